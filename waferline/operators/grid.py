@@ -20,6 +20,7 @@ from waferline.operators.joins import attach_chip_limits
 from waferline.operators.per_map import for_each_map, spread
 from waferline.schema import LIMITS, MAP_KEY
 from waferline.settings import Bounds
+from waferline.sources.scratch import checkpoint
 
 
 def chip_grid(maps: DataFrame, limits: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -29,6 +30,17 @@ def chip_grid(maps: DataFrame, limits: DataFrame, key: Sequence[str]) -> DataFra
     return lines.select(*key, F.explode(F.sequence("xmin", "xmax")).alias("x"), "y")
 
 
+def probe_coverage(dies: DataFrame, limits: DataFrame) -> DataFrame:
+    """From die rows: on how many maps and wafers each cell of a probed chip's grid was measured."""
+    probed = checkpoint(
+        dies.groupBy("chip", "x", "y").agg(
+            F.count("*").alias("maps"), F.count_distinct("wafer_nr").alias("wafers")
+        )
+    )
+    cells = chip_grid(probed.select("chip").distinct(), limits, ["chip"])
+    return cells.join(probed, ["chip", "x", "y"], "left").fillna(0)
+
+
 def entries_outside(maps: DataFrame, limits: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each stored map's limits, grid size and entries beyond them; nulls for an unknown chip."""
     outside = array_count(

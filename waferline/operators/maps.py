@@ -112,7 +112,7 @@ def merge_wafermaps(stored: DataFrame, fresh: DataFrame, key: Sequence[str] = MA
     Positions keep their maximum, so the order of merges and repeats of one make no difference.
     """
     previous = F.col("previous")
-    rows = stored.select(*key, F.struct(*stored.drop(*key).columns).alias("previous"))
+    rows = stored.select(*key, F.struct("*").alias("previous"))
     both = highest_per_position(F.concat(previous.wafer_map, F.col("wafer_map")))
     merged = join_on_key(fresh, rows, key, "left")
     merged = merged.withColumn("wafer_map", F.coalesce(both, "wafer_map"))

@@ -1,9 +1,8 @@
 """Choosing the source rows that make wafer maps. Everything here works on streams too."""
 
-from collections.abc import Iterable
 from datetime import datetime
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +21,9 @@ def drop_missing_values(measurements: DataFrame) -> DataFrame:
     return measurements.where(F.col("value_real").isNotNull())
 
 
-def filter_products(measurements: DataFrame, products: Iterable[str]) -> DataFrame:
-    """Keep rows of the listed products."""
-    return measurements.where(F.col("product").isin(list(products)))
+def filter_products(measurements: DataFrame, rules: DataFrame) -> DataFrame:
+    """Keep rows of the products that have a rule."""
+    return _listed_in(measurements, rules.select("product"))
 
 
 def filter_process_step(
@@ -46,16 +45,7 @@ def filter_since(measurements: DataFrame, earliest_start: datetime | None) -> Da
 
 def match_product_measurement(measurements: DataFrame, rules: DataFrame) -> DataFrame:
     """Keep rows whose measurement is the one that their product's rule names."""
-    pairs = rules.select("product", "measurement_name")
-    listed = pairs.take(INLINE_RULES + 1)
-    if len(listed) > INLINE_RULES:
-        matched = measurements.join(broadcast_if_small(pairs), pairs.columns, "left_semi")
-        return matched.select(*measurements.columns)
-    tests = (
-        (F.col("product") == product) & (F.col("measurement_name") == name)
-        for product, name in listed
-    )
-    return measurements.where(reduce(or_, tests, F.lit(False)))
+    return _listed_in(measurements, rules.select("product", "measurement_name"))
 
 
 def project_points(measurements: DataFrame) -> DataFrame:
@@ -84,3 +74,12 @@ def select_points(
 def usable_points(points: DataFrame) -> DataFrame:
     """Keep points with both coordinates and a finite value: the readings that analyses use."""
     return points.where(is_usable(F.col("x"), F.col("y"), F.col(VALUE)))
+
+
+def _listed_in(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """A semi-join that, for a short list, becomes a filter and so reaches the file scan."""
+    listed = wanted.take(INLINE_RULES + 1)
+    if len(listed) > INLINE_RULES:
+        return rows.join(broadcast_if_small(wanted), wanted.columns, "left_semi").select(rows.columns)
+    tests = (reduce(and_, (F.col(name) == rule[name] for name in wanted.columns)) for rule in listed)
+    return rows.where(reduce(or_, tests, F.lit(False)))

@@ -1,4 +1,4 @@
-"""Yield reports. They take *verdicts*: one row per map, from ``with_verdict(wafer_stats(...))``."""
+"""Yield reports. Most take *verdicts*: one row per map, from ``with_verdict(wafer_stats(...))``."""
 
 from collections.abc import Iterable
 
@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waferline.functions.instants import utc_date, utc_month, utc_week
-from waferline.functions.verdict import FAIL, PASS, count_status
+from waferline.functions.verdict import FAIL, PASS, count_status, wafer_status
 from waferline.operators.labels import NO_DEFECT
+from waferline.operators.maps import kept_value
 from waferline.operators.retests import WAFER, run_order
 from waferline.schema import MAP_KEY, START
+from waferline.settings import Scoring
 
 
 def daily_counts(verdicts: DataFrame) -> DataFrame:
@@ -101,6 +103,26 @@ def threshold_sweep(
     )
 
 
+def duplicate_policy_impact(points: DataFrame, threshold: float = Scoring.threshold) -> DataFrame:
+    """From usable points: each map with repeated dies, and its status under each duplicate policy."""
+    policies = ("max", "mean", "latest")
+    statuses = [f"status_by_{policy}" for policy in policies]
+    return (
+        points.groupBy(*MAP_KEY, "x", "y")
+        .agg(F.count("*").alias("readings"), *(kept_value(name).alias(name) for name in policies))
+        .groupBy(*MAP_KEY)
+        .agg(
+            F.count_if(F.col("readings") > 1).alias("repeated_dies"),
+            *(
+                wafer_status(F.min(policy), F.max(policy), threshold).alias(status)
+                for policy, status in zip(policies, statuses, strict=True)
+            ),
+        )
+        .where(F.col("repeated_dies") > 0)
+        .withColumn("policy_decides", F.least(*statuses) != F.greatest(*statuses))
+    )
+
+
 def worst_maps_per_week(verdicts: DataFrame, count: int = 5) -> DataFrame:
     """Each chip's lowest-scoring maps per UTC week; the wider spread goes first among equals."""
     worst_first = Window.partitionBy("chip", "week_start").orderBy(

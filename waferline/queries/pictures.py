@@ -78,6 +78,12 @@ def map_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid.map_coverage(inputs.dies(), inputs.limits())
 
 
+def probe_plan_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each grid cell is measured, which shows where images are only ever interpolated."""
+    inputs = Inputs(spark, data_dir)
+    return grid.probe_coverage(inputs.dies(), inputs.limits())
+
+
 def image_contrast_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grey range that the bulk of each map's dies use, and whether its image is washed out."""
     return images.image_contrast(Inputs(spark, data_dir).maps())

@@ -27,6 +27,11 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return yields.threshold_sweep(inputs.verdicts(), inputs.labels())
 
 
+def duplicate_policy_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each map with repeated dies, whether the choice of reading decides its verdict."""
+    return yields.duplicate_policy_impact(Inputs(spark, data_dir).readings())
+
+
 def worst_maps_per_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each chip's five lowest-scoring maps of every week."""
     return yields.worst_maps_per_week(Inputs(spark, data_dir).verdicts())
