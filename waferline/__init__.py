@@ -10,4 +10,3 @@ from waferline.settings import Bounds, Scoring, Selection
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 __all__ = ["Bounds", "Scoring", "Selection"]
-__version__ = "0.1.0"

@@ -15,9 +15,9 @@ def interpolate_at(
     places = line_of * len(columns) + column_of
     first = np.searchsorted(places, line * len(columns) + np.searchsorted(columns, left, "left"))
     stop = np.searchsorted(places, line * len(columns) + np.searchsorted(columns, right, "right"))
-    span, target = _expand(first, stop)
+    target, left, level, slope = _expand(first, stop, left, level, slope)
     surface = np.full(len(at_x), np.nan)
-    surface[target] = level[span] + slope[span] * (at_x[target] - left[span])
+    surface[target] = level + slope * (at_x[target] - left)
     return surface
 
 
@@ -29,16 +29,20 @@ def draw_grid(
     if not len(triangles):
         return None
     width, height = xmax - xmin + 1, ymax - ymin + 1
-    x, y = x.astype(np.int64) - xmin, y.astype(np.int64) - ymin
-    line, left, right, level, slope = _spans(x, y, values, triangles, np.arange(height))
-    first = np.ceil(left).clip(0, width).astype(np.int64)
-    stop = (np.floor(right) + 1).clip(0, width).astype(np.int64)
-    span, column = _expand(first, stop)
-    surface = np.zeros(height * width)
-    surface[(line * width)[span] + column] = level[span] + slope[span] * (column - left[span])
+    x, y, greys = x.astype(np.int64) - xmin, y.astype(np.int64) - ymin, values * 255
+    line, left, right, level, slope = _spans(x, y, greys, triangles, np.arange(height))
+    line_start = line * width
+    first = line_start + np.ceil(left).clip(0, width).astype(np.int64)
+    stop = line_start + (np.floor(right) + 1).clip(0, width).astype(np.int64)
+    cell, level, slope = _expand(first, stop, level - slope * (line_start + left), slope)
+    slope *= cell
+    level += slope
+
+    picture = np.zeros(height * width, np.uint8)
+    picture[cell] = level.clip(0, 255, out=level).astype(np.uint8)
     inside = (x >= 0) & (x < width) & (y >= 0) & (y < height)
-    surface[(y * width + x)[inside]] = values[inside]
-    return (np.fmin(np.fmax(surface, 0), 1) * 255).astype(np.uint8).reshape(height, width)
+    picture[(y * width + x)[inside]] = greys[inside].clip(0, 255)
+    return picture.reshape(height, width)
 
 
 def resize(levels: np.ndarray, size: int) -> np.ndarray:
@@ -47,15 +51,20 @@ def resize(levels: np.ndarray, size: int) -> np.ndarray:
 
 
 def _resize_rows(levels: np.ndarray, size: int) -> np.ndarray:
-    length = len(levels)
+    """Distances are counted in units of ``1 / (2 * size)`` source rows, which makes them whole."""
+    levels, length = np.ascontiguousarray(levels), len(levels)
     reach = 2 * max(length, size)
     centers = (2 * np.arange(size) + 1) * length
     taps = (centers - reach + size) // (2 * size) + np.arange(-(-reach // size))[:, None]
     weights = np.maximum(0, reach - np.abs((2 * taps + 1) * size - centers))
-    weights = weights * ((taps >= 0) & (taps < length))
-    rows = np.ascontiguousarray(levels)[taps.clip(0, length - 1)]
-    sums = np.einsum("to,toc->oc", weights.astype(float), rows)
-    return (sums / weights.sum(axis=0)[:, None] + 0.5).astype(np.uint8)
+    weights[(taps < 0) | (taps >= length)] = 0
+    totals = weights.sum(axis=0)[:, None]
+    exact = np.min_scalar_type(256 * totals.max())
+    sums = np.repeat((totals // 2).astype(exact), levels.shape[1], axis=1)
+    for rows, weight in zip(taps.clip(0, length - 1), weights.astype(exact), strict=True):
+        sums += weight[:, None] * levels[rows]
+    sums //= totals.astype(exact)
+    return sums.astype(np.uint8)
 
 
 def _spans(
@@ -69,20 +78,21 @@ def _spans(
     xs, ys, vs = x[corners].astype(float), y[corners].astype(float), values[corners]
     (bx, cx), (by, cy), (bv, cv) = xs[1:] - xs[0], ys[1:] - ys[0], vs[1:] - vs[0]
     area = bx * cy - by * cx
-    slope_x, slope_y = (bv * cy - cv * by) / area, (cv * bx - bv * cx) / area
+    plane = vs[0], (bv * cy - cv * by) / area, (cv * bx - bv * cx) / area
 
-    own, line = _expand(np.searchsorted(lines, ys[0]), np.searchsorted(lines, ys[2], "right"))
-    (x0, x1, x2), (y0, y1, y2), at = xs[:, own], ys[:, own], lines[line]
+    crossed = np.searchsorted(lines, ys[0]), np.searchsorted(lines, ys[2], "right")
+    line, x0, x1, x2, y0, y1, y2, origin, slope, rise = _expand(*crossed, *xs, *ys, *plane)
+    at = lines.astype(float)[line]
     long_side = x0 + (x2 - x0) * (at - y0) / (y2 - y0)
     far_x, far_y = np.where(at < y1, x0, x2), np.where(at < y1, y0, y2)
     short_side = x1 + (far_x - x1) * np.abs(at - y1) / np.maximum(np.abs(far_y - y1), 1)
     left, right = np.minimum(long_side, short_side), np.maximum(long_side, short_side)
-    level = vs[0, own] + slope_x[own] * (left - x0) + slope_y[own] * (at - y0)
-    return line, left, right, level, slope_x[own]
+    return line, left, right, origin + slope * (left - x0) + rise * (at - y0), slope
 
 
-def _expand(first: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every integer of the ranges ``first..stop - 1``, beside the index of its range."""
+def _expand(first: np.ndarray, stop: np.ndarray, *facts: np.ndarray) -> list[np.ndarray]:
+    """Every integer of the ranges ``first..stop - 1``, beside the facts of its range."""
     counts = np.maximum(stop - first, 0)
-    owner = np.repeat(np.arange(len(counts)), counts)
-    return owner, np.arange(len(owner)) + (first + counts - np.cumsum(counts))[owner]
+    integers = np.repeat(first + counts - np.cumsum(counts), counts)
+    integers += np.arange(len(integers))
+    return [integers, *(np.repeat(fact, counts) for fact in facts)]

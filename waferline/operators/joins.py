@@ -1,8 +1,6 @@
 """Joins on keys that may hold nulls, and joins with lookup tables."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +11,7 @@ BROADCAST_ROWS = 20_000
 def join_on_key(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """Like ``left.join(right, key, how)``, except that a null in the key matches a null."""
     twins = {name: f"_right_{name}" for name in key}
-    same = reduce(and_, (F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items()))
+    same = F.expr(" AND ".join(f"{name} <=> {twin}" for name, twin in twins.items()))
     joined = left.join(right.withColumnsRenamed(twins), same, how)
     if how == "full":
         joined = joined.withColumns({name: F.coalesce(name, twin) for name, twin in twins.items()})

@@ -11,7 +11,7 @@ from waferline.operators.scoring import daily_summary
 from waferline.operators.selection import select_points
 from waferline.plans import gold, silver
 from waferline.plans.tables import DAILY_SUMMARY, FEATURES, MAP_IMAGES, PREDICTIONS, WAFER_MAPS
-from waferline.schema import MAP_KEY, MEASUREMENTS, START
+from waferline.schema import MAP_KEY, MAP_SOURCE, START
 from waferline.settings import Bounds, Scoring, Selection
 from waferline.sources.namespace import Namespace
 from waferline.sources.readers import scan_stream, scan_table
@@ -34,7 +34,7 @@ def update_silver(
     Rows seen under another selection or other rules are not read again; ``backfill_maps`` and
     ``onboard_products`` add those.
     """
-    stream = scan_stream(namespace.spark, source, MEASUREMENTS, files_per_batch)
+    stream = scan_stream(namespace.spark, source, MAP_SOURCE, files_per_batch)
     stream_wafermaps(namespace, select_points(stream, rules, selection))
     if namespace.exists(WAFER_MAPS):
         silver.update_images(namespace, limits, bounds)
@@ -57,7 +57,7 @@ def refresh_layers(
     unknown = set(only or ()) - {table.name for table in LAYERS}
     if unknown:
         raise ValueError(f"not among the tables to refresh: {', '.join(sorted(unknown))}")
-    points = select_points(scan_table(namespace.spark, source, MEASUREMENTS), rules, selection)
+    points = select_points(scan_table(namespace.spark, source, MAP_SOURCE), rules, selection)
     wanted = {table for table in LAYERS if only is None or table.name in only}
 
     if WAFER_MAPS in wanted:

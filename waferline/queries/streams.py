@@ -9,11 +9,10 @@ from waferline.operators import selection
 from waferline.plans import learning, tables
 from waferline.queries.inputs import Inputs
 from waferline.queries.learning import DEFECT_MODEL
-from waferline.schema import MAP_KEY, MEASUREMENTS, START, VALUE
+from waferline.schema import MAP_KEY, START, VALUE
 from waferline.settings import Selection
 from waferline.sources.namespace import Namespace
-from waferline.sources.readers import scan_stream
-from waferline.sources.replay import monthly_deliveries
+from waferline.sources.replay import MonthlyReplay
 from waferline.streaming import maps, monitoring, readings, scoring
 
 
@@ -29,22 +28,18 @@ def stream_validate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_maps_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the measurements month by month under the lateness limit: each run's count and sum."""
-    inputs, namespace = Inputs(spark, data_dir), Namespace.scratch(spark)
-    rules = inputs.rules()
-    for inbox in monthly_deliveries(inputs.table("measurements")):
-        points = selection.select_points(scan_stream(spark, inbox, MEASUREMENTS), rules)
-        maps.stream_wafermaps_bounded(namespace, points)
+    namespace, replay = Namespace.scratch(spark), _replay(Inputs(spark, data_dir).points())
+    for _ in replay.deliveries():
+        maps.stream_wafermaps_bounded(namespace, replay.stream)
     value_sum = array_sum(F.filter("wafer_map.rh", is_finite)).alias("value_sum")
     return namespace.read(tables.BOUNDED_MAPS).select(*maps.RUN_KEY, "measurement_count", value_sum)
 
 
 def stream_closed_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the measurements month by month: the verdicts of the runs past the lateness limit."""
-    inputs, namespace = Inputs(spark, data_dir), Namespace.scratch(spark)
-    rules = inputs.rules()
-    for inbox in monthly_deliveries(inputs.table("measurements")):
-        points = selection.select_points(scan_stream(spark, inbox, MEASUREMENTS), rules)
-        maps.stream_closed_maps(namespace, selection.usable_points(points))
+    namespace, replay = Namespace.scratch(spark), _replay(Inputs(spark, data_dir).readings())
+    for _ in replay.deliveries():
+        maps.stream_closed_maps(namespace, replay.stream)
     return namespace.read(tables.CLOSED_MAPS)
 
 
@@ -120,3 +115,7 @@ def stream_classify_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     scoring.classify_arriving_maps(namespace, inputs.stream("stored_maps"), limits, model)
     predictions = namespace.read(tables.LIVE_DEFECT_PREDICTIONS)
     return predictions.select("map_id", "dies", "scored", "predicted_class", "confidence")
+
+
+def _replay(points: DataFrame) -> MonthlyReplay:
+    return MonthlyReplay(points.select(*MAP_KEY, "x", "y", VALUE, START, "ingested_at"))

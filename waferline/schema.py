@@ -21,7 +21,8 @@ VALUE = "rh_measurement"
 
 WAFER_MAP_TYPE = "array<struct<x:int,y:int,rh:double>>"
 
-MEASUREMENTS: Schema = {
+# The columns of the measurement table that maps are built from.
+MAP_SOURCE: Schema = {
     "input_substrate_name": "string",
     "serial_number": "string",
     "measurement_session": "string",
@@ -34,9 +35,10 @@ MEASUREMENTS: Schema = {
     "y_input_substrate": "int",
     "value_real": "double",
     START: "timestamp",
-    "ingested_at": "timestamp",
 }
 
+MEASUREMENTS: Schema = {**MAP_SOURCE, "ingested_at": "timestamp"}
+
 PRODUCT_RULES: Schema = {"product": "string", "measurement_name": "string"}
 
 CHIP_LIMITS: Schema = {"chip": "string", **dict.fromkeys(LIMITS, "int")}
@@ -73,8 +75,3 @@ DEFECT_LABELS: Schema = {
     "defect_class": "string",
     "labeled_at": "timestamp",
 }
-
-
-def as_ddl(schema: Schema) -> str:
-    """Write a schema the way ``DataFrameReader.schema`` takes it."""
-    return ", ".join(f"{name} {data_type}" for name, data_type in schema.items())

@@ -1,64 +1,65 @@
 """Small file operations on any file system that the Spark session can reach."""
 
+from copy import copy
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 class SharedPath:
-    """A file or folder, resolved with the session's Hadoop configuration."""
+    """A file or folder, resolved to a full URI with the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(location)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        path = self._new_path(location)
+        self._files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._location = self._files.makeQualified(path).toString()
 
     def __str__(self) -> str:
-        return self._path.toString()
+        return self._location
 
     def __truediv__(self, name: str) -> "SharedPath":
-        return SharedPath(self._spark, f"{self}/{name}")
+        return self._at(f"{self}/{name}")
 
     @property
     def name(self) -> str:
-        return self._path.getName()
+        return self._location.rpartition("/")[2]
 
     @property
     def parent(self) -> "SharedPath":
-        return SharedPath(self._spark, self.absolute()._path.getParent().toString())
-
-    def absolute(self) -> "SharedPath":
-        return SharedPath(self._spark, self._files.makeQualified(self._path).toString())
+        return self._at(self._location.rpartition("/")[0])
 
     def exists(self) -> bool:
-        return self._files.exists(self._path)
+        return self._files.exists(self._path())
 
     def is_file(self) -> bool:
-        return self.exists() and self._files.getFileStatus(self._path).isFile()
+        return self._files.isFile(self._path())
 
     def children(self) -> list["SharedPath"]:
         """The folder's entries by name; none if it does not exist."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._path))
+        names = (status.getPath().getName() for status in self._files.listStatus(self._path()))
         return [self / name for name in sorted(names)]
 
     def make_folder(self) -> None:
-        self._files.mkdirs(self._path)
+        self._files.mkdirs(self._path())
 
     def move_to(self, target: "SharedPath") -> None:
-        if not self._files.rename(self._path, target._path):
+        if not self._files.rename(self._path(), target._path()):
             raise OSError(f"could not move {self} to {target}")
 
     def read_text(self) -> str:
-        stream = self._files.open(self._path)
+        stream = self._files.open(self._path())
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def create(self, text: str = "") -> None:
+    def create(self, text: str) -> None:
         """Write a new small file so that it is either complete or absent."""
-        draft = self.parent / f"{self.name}.draft"
-        stream = self._files.create(draft._path, True)
+        draft = self._at(f"{self}.draft")
+        stream = self._files.create(draft._path(), True)
         try:
             stream.write(bytearray(text.encode()))
         finally:
@@ -67,4 +68,12 @@ class SharedPath:
 
     def remove(self) -> None:
         """Remove a working folder that the caller has made itself."""
-        self._files.delete(self._path, True)
+        self._files.delete(self._path(), True)
+
+    def _at(self, location: str) -> "SharedPath":
+        other = copy(self)
+        other._location = location
+        return other
+
+    def _path(self) -> JavaObject:
+        return self._new_path(self._location)

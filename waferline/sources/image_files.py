@@ -21,7 +21,7 @@ def write_png_files(pictures: DataFrame, folder: str) -> DataFrame:
     then moved, so a retried task or a repeated export leaves one complete file per map. ``folder``
     must be on a file system that the executors share.
     """
-    location = str(SharedPath(pictures.sparkSession, folder).absolute())
+    location = str(SharedPath(pictures.sparkSession, folder))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = _open(location)

@@ -67,9 +67,12 @@ class Namespace:
             raise ValueError(f"{name!r} is not a namespace or catalog.namespace")
         self.spark = spark
         self.name = name
-        place = f"LOCATION {_quoted(SharedPath(spark, location).absolute())}" if location else ""
+        wanted = SharedPath(spark, location) if location else None
+        place = f"LOCATION {_quoted(wanted)}" if wanted else ""
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} {place}")
-        self.folder = SharedPath(spark, spark.catalog.getDatabase(name).locationUri)
+        self.folder = SharedPath(spark, unquote(spark.catalog.getDatabase(name).locationUri))
+        if wanted and str(wanted) != str(self.folder):
+            raise ValueError(f"namespace {name} already exists, at {self.folder}")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Namespace":

@@ -1,13 +1,14 @@
 """Snapshots and streams of input tables.
 
 A *source* is the name of a catalog table or, if it has a slash, the path of a Parquet file or
-folder. Readers return exactly the columns of the schema that they are given.
+folder. Readers return exactly the columns of the schema that they are given. Case and underscores
+in a source's column names do not matter, so ``SerialNumber`` is read as ``serial_number``.
 """
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from waferline.schema import Schema, as_ddl
+from waferline.schema import Schema
 from waferline.sources.files import SharedPath
 
 
@@ -34,16 +35,17 @@ def scan_stream(
     if not _is_path(source):
         return _conform(reader.table(source), source, schema)
 
-    # Under a declared schema a missing column would read as nulls, so look at the files first.
+    # Read with the declared schema alone, a missing column would pass as a column of nulls.
     try:
-        scan_table(spark, source, schema)
+        reader = reader.schema(spark.read.parquet(source).schema)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
+        reader = reader.schema(", ".join(f"{name} {kind}" for name, kind in schema.items()))
     path = SharedPath(spark, source)
     # File streams take folders and patterns only; braces make a pattern of a single file.
     location = f"{path.parent}/{{{path.name}}}" if path.is_file() else source
-    return reader.schema(as_ddl(schema)).parquet(location).select(*schema)
+    return _conform(reader.parquet(location), source, schema)
 
 
 def _is_path(source: str) -> bool:
@@ -51,8 +53,14 @@ def _is_path(source: str) -> bool:
 
 
 def _conform(rows: DataFrame, source: str, schema: Schema) -> DataFrame:
-    present = {name.lower() for name in rows.columns}
-    missing = [name for name in schema if name not in present]
+    found = {_letters(name): name for name in rows.columns}
+    missing = [name for name in schema if _letters(name) not in found]
     if missing:
         raise MissingColumnsError(f"{source} lacks the columns {', '.join(missing)}")
-    return rows.selectExpr(*(f"cast({name} as {kind}) as {name}" for name, kind in schema.items()))
+    return rows.selectExpr(
+        *(f"cast(`{found[_letters(name)]}` as {kind}) as {name}" for name, kind in schema.items())
+    )
+
+
+def _letters(name: str) -> str:
+    return name.replace("_", "").lower()

@@ -8,22 +8,28 @@ from waferline.functions.instants import utc_month
 from waferline.sources.scratch import new_folder
 
 
-def monthly_deliveries(rows: DataFrame) -> Iterator[str]:
-    """Deliver rows to a new inbox, one UTC month of ``ingested_at`` at a time, oldest first.
-
-    After each delivery this yields the inbox as a stream source and waits for the caller to catch
-    up. A delivery may have any number of files. A table without rows makes one empty delivery.
-    """
-    folder = new_folder(rows.sparkSession, "replay")
-    waiting, inbox = folder / "waiting", folder / "inbox"
-    rows.withColumn("month", utc_month("ingested_at")).write.parquet(
-        str(waiting), partitionBy="month"
-    )
-    months = [child for child in waiting.children() if child.name.startswith("month=")]
-    if not months:
-        months = [waiting / "nothing"]
-        rows.write.parquet(str(months[0]))
-    inbox.make_folder()
-    for month in months:
-        month.move_to(inbox / month.name.removeprefix("month="))
-        yield f"{inbox}/*"
+class MonthlyReplay:
+    """A ``stream`` that receives the given rows one UTC month of ``ingested_at`` at a time."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        folder = new_folder(rows.sparkSession, "replay")
+        self._rows, self._waiting, self._inbox = rows, folder / "waiting", folder / "inbox"
+        dated = rows.withColumn("month", utc_month("ingested_at"))
+        dated.write.partitionBy("month").parquet(str(self._waiting))
+        self._inbox.make_folder()
+        reader = rows.sparkSession.readStream.schema(rows.schema)
+        self.stream = reader.parquet(str(self._inbox), recursiveFileLookup=True)
+
+    def deliveries(self) -> Iterator[str]:
+        """Deliver the months, oldest first, yielding after each so that a job can catch up.
+
+        A delivery may have any number of files. A table without rows makes one empty delivery.
+        """
+        folders = [child for child in self._waiting.children() if child.name.startswith("month=")]
+        if not folders:
+            folders = [self._waiting / "nothing"]
+            self._rows.limit(0).write.parquet(str(folders[0]))
+        for folder in folders:
+            month = folder.name.removeprefix("month=")
+            folder.move_to(self._inbox / month)
+            yield month
