@@ -29,14 +29,20 @@ class Fit(NamedTuple):
     maps: DataFrame
 
 
-def cluster_patterns(signatures: DataFrame, key: Sequence[str] = MAP_KEY, clusters: int = 8) -> Fit:
-    """Group maps by k-means: each cluster's size and mean, and each map's cluster and distance."""
+def cluster_patterns(
+    signatures: DataFrame, key: Sequence[str] = MAP_KEY, clusters: int = 8, starts: int = 3
+) -> Fit:
+    """Group maps by k-means: each cluster's size and mean, and each map's cluster and distance.
+
+    A start can settle in a poor optimum, so the tightest result of several is kept.
+    """
     rows = _with_vectors(signatures, key)
-    if rows.isEmpty():
+    if _mean_if_varied(rows) is None:
         assigned = rows.withColumn("cluster_id", F.lit(0))
     else:
-        kmeans = KMeans(k=clusters, predictionCol="cluster_id", maxIter=50, tol=0.01, seed=0)
-        assigned = kmeans.fit(rows).transform(rows)
+        kmeans = KMeans(k=clusters, predictionCol="cluster_id", maxIter=50, tol=0.01)
+        fits = (kmeans.setSeed(seed).fit(rows) for seed in range(starts))
+        assigned = min(fits, key=lambda fit: fit.summary.trainingCost).transform(rows)
     families = broadcast_if_small(
         assigned.groupBy("cluster_id").agg(
             F.count("*").alias("maps"),
@@ -51,16 +57,14 @@ def cluster_patterns(signatures: DataFrame, key: Sequence[str] = MAP_KEY, cluste
 def principal_components(signatures: DataFrame, key: Sequence[str] = MAP_KEY, count: int = 4) -> Fit:
     """The main directions of variation, and each map's score on each; none without variation."""
     rows = _with_vectors(signatures, key)
-    components = []
-    if not rows.isEmpty():
-        (facts,) = rows.agg(Summarizer.metrics("mean", "min", "max").summary(rows.features)).first()
-        if facts.min != facts.max:
-            fitted = PCA(k=count, inputCol="features").fit(rows)
-            modes = zip(fitted.explainedVariance, fitted.pc.toArray().T, strict=True)
-            components = [
-                (number, float(share), facts.mean.tolist(), _upright(direction))
-                for number, (share, direction) in enumerate(modes, start=1)
-            ]
+    mean, components = _mean_if_varied(rows), []
+    if mean is not None:
+        fitted = PCA(k=count, inputCol="features").fit(rows)
+        modes = zip(fitted.explainedVariance, fitted.pc.toArray().T, strict=True)
+        components = [
+            (number, float(share), mean, _upright(direction))
+            for number, (share, direction) in enumerate(modes, start=1)
+        ]
     model = F.array(*(F.struct(*map(F.lit, row)) for row in components))
     per_component = F.inline(model.cast(f"array<struct<{_COMPONENTS}>>"))
     scores = rows.select("*", per_component).select(
@@ -74,6 +78,14 @@ def _with_vectors(signatures: DataFrame, key: Sequence[str]) -> DataFrame:
     return checkpoint(signatures.select(*key, "signature", vector))
 
 
+def _mean_if_varied(rows: DataFrame) -> list[float] | None:
+    """The mean signature; ``None`` unless at least two signatures differ."""
+    if rows.isEmpty():
+        return None
+    (facts,) = rows.agg(Summarizer.metrics("mean", "min", "max").summary(rows.features)).first()
+    return facts.mean.tolist() if facts.min != facts.max else None
+
+
 def _upright(direction: np.ndarray) -> list[float]:
     """Fix a direction's sign, so that scores keep theirs from run to run."""
     return (direction * np.sign(direction[np.abs(direction).argmax()])).tolist()
