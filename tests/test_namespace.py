@@ -81,6 +81,12 @@ def test_tables_are_found_again_by_a_catalog_that_never_saw_them(spark, table_of
         Namespace(spark, "first_session", str(tmp_path / "elsewhere"))
 
 
+def test_foreign_data_is_never_overwritten(namespace, table_of):
+    table_of(STOCK).write.parquet(str(namespace.folder / FLAT.name))
+    with pytest.raises(FileExistsError):
+        namespace.materialize(FLAT, table_of([]))
+
+
 def test_namespaces_stay_apart(spark, namespace, table_of):
     namespace.materialize(FLAT, table_of(STOCK))
     with pytest.raises(LookupError):

@@ -14,8 +14,8 @@ from waferline.queries.catalog import all_queries
 
 @pytest.fixture
 def plan_of(spark, odd_dir, capsys):
-    def explain(name):
-        all_queries()[name](spark, odd_dir).explain("formatted")
+    def explain(name, data_dir=odd_dir):
+        all_queries()[name](spark, data_dir).explain("formatted")
         return capsys.readouterr().out
 
     return explain
@@ -56,8 +56,10 @@ def test_per_map_queries_shuffle_to_dies_then_to_maps_and_stay_in_the_jvm(plan_o
 
 
 @pytest.mark.parametrize("name", ["attach_chip_limits", "chip_grid_gaps", "quantize_cells"])
-def test_stored_maps_meet_their_limits_without_a_shuffle(plan_of, name):
-    plan = plan_of(name)
+def test_an_archive_of_many_files_is_not_shuffled(spark, odd_dir, tmp_path, plan_of, name):
+    for table in ("stored_maps.parquet", "chip_limits.parquet"):
+        spark.read.parquet(f"{odd_dir}/{table}").repartition(9).write.save(str(tmp_path / table))
+    plan = plan_of(name, str(tmp_path))
     assert "BroadcastHashJoin" in plan
     assert "hashpartitioning" not in plan
 

@@ -14,9 +14,10 @@ from waferline.plans import tables
 from waferline.queries.statements import statement
 from waferline.schema import MEASUREMENTS, START, WAFER_FEATURES
 from waferline.settings import Selection
-from waferline.sources.namespace import Namespace
+from waferline.sources.namespace import Namespace, Table
 from waferline.sources.readers import scan_stream
 from waferline.streaming import maps, monitoring, readings, scoring
+from waferline.streaming.sinks import append_stream
 
 
 def usable(stream, rules):
@@ -82,6 +83,8 @@ def test_runs_at_the_lateness_limit_take_no_more_rows_and_keep_no_state(spark, n
     closed = []
     for rows in deliveries:
         inbox.deliver(rows)
+        with stopped_at(Namespace, "upsert", after=True):
+            maps.stream_wafermaps_bounded(namespace, project_points(inbox.stream()))
         maps.stream_wafermaps_bounded(namespace, project_points(inbox.stream()))
         maps.stream_closed_maps(namespace, project_points(inbox.stream()))
         closed.append(rows_of(namespace.read(tables.CLOSED_MAPS), "wafer_nr", "wafer_status"))
@@ -89,8 +92,8 @@ def test_runs_at_the_lateness_limit_take_no_more_rows_and_keep_no_state(spark, n
     counts = rows_of(namespace.read(tables.BOUNDED_MAPS), "wafer_nr", "measurement_count")
     assert counts == [("A", 1), ("B", 2), ("C", 1), ("D", 1)]
     assert closed == [[("A", "PASS")], [("A", "PASS")], [("A", "PASS"), ("B", "FAIL")]]
-    progress = namespace.folder / "_progress" / tables.BOUNDED_MAPS.name
-    state = spark.read.format("statestore").load(str(progress))
+    progress = namespace.folder / "_progress" / tables.CLOSED_MAPS.name
+    state = spark.read.format("statestore").load(str(progress), operatorId=1)
     assert rows_of(state, "key.wafer_nr") == [("C",), ("D",)]
 
 
@@ -150,9 +153,17 @@ def test_a_record_counts_once_however_late_its_copy_comes(namespace, inbox):
 
 
 def test_files_of_an_unfinished_append_are_not_read(namespace, inbox):
+    table = Table("copy")
     inbox.deliver(triangle("A"))
-    readings.deduplicate_readings(namespace, project_points(inbox.stream()))
-    table = namespace.read(tables.DISTINCT_READINGS)
-    folder = str(namespace.folder / tables.DISTINCT_READINGS.name).removeprefix("file:")
-    pq.write_table(table.toArrow(), f"{folder}/part-unfinished.parquet")
-    assert namespace.read(tables.DISTINCT_READINGS).count() == 3
+    append_stream(namespace, table, inbox.stream())
+    folder = str(namespace.folder / table.name).removeprefix("file:")
+    pq.write_table(namespace.read(table).toArrow(), f"{folder}/part-unfinished.parquet")
+    assert namespace.read(table).count() == 3
+
+
+def test_a_prober_reading_that_comes_after_its_final_test_is_paired_once(namespace, inbox):
+    final, probe = reading("A", 0, 0, 41, day(30), process="FinalTest"), reading("A", 0, 0, 40)
+    for rows in ([final], [], [probe, probe], [final, probe]):
+        inbox.deliver(rows)
+        readings.pair_probe_and_final(namespace, project_points(inbox.stream()))
+    assert rows_of(namespace.read(tables.PROBE_FINAL_PAIRS), "value_shift") == [(1,)]

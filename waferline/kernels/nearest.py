@@ -2,20 +2,26 @@
 
 import numpy as np
 
-_QUERIES_AT_ONCE = 256
+_QUERIES_AT_ONCE = 32
 
 
 def nearest_in_block(
     query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, block: np.ndarray, count: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query id, neighbour id and distance for each query's ``count`` nearest others in the block."""
-    count, lengths, picks = min(count, len(ids)), (block * block).sum(axis=1), []
+    """Query id, neighbour id and distance for at least the ``count`` nearest others of each query.
+
+    Among equally near rows of the block, the earlier ones are taken.
+    """
+    # One more than asked for, because a query may find itself.
+    picks = np.empty((len(queries), min(count + 1, len(ids))), np.int64)
+    lengths, weights = (block * block).sum(axis=1), np.ascontiguousarray(-2 * block.T)
     for start in range(0, len(queries), _QUERIES_AT_ONCE):
         part = slice(start, start + _QUERIES_AT_ONCE)
-        closeness = lengths - 2 * queries[part] @ block.T
-        closeness[query_ids[part, None] == ids] = np.inf
-        picks.append(np.argpartition(closeness, count - 1, axis=1)[:, :count].ravel())
-    query, pick = np.repeat(np.arange(len(queries)), count), np.concatenate(picks)
-    distances = np.linalg.norm(queries[query] - block[pick], axis=1)
-    other = query_ids[query] != ids[pick]
-    return query_ids[query][other], ids[pick][other], distances[other]
+        remoteness = queries[part] @ weights
+        remoteness += lengths
+        for rank in picks[part].T:
+            rank[:] = remoteness.argmin(axis=1)
+            remoteness[np.arange(len(rank)), rank] = np.inf
+    query, rank = np.nonzero(ids[picks] != query_ids[:, None])
+    pick = picks[query, rank]
+    return query_ids[query], ids[pick], np.linalg.norm(queries[query] - block[pick], axis=1)

@@ -32,7 +32,7 @@ class DefectClassifier:
     ) -> "DefectClassifier":
         """Learn from rows with a ``features`` array and a ``defect_class``."""
         # The forest draws its samples by position, so a fixed order makes training repeatable.
-        rows = spread(examples.select("features", "defect_class"), ["features"])
+        rows = spread(examples, examples.columns).select("features", "defect_class")
         rows = checkpoint(_with_vector(rows.sortWithinPartitions(*rows.columns)))
         if rows.isEmpty():
             return cls(version, PipelineModel([]))

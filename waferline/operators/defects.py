@@ -97,30 +97,45 @@ def defect_clusters(maps: DataFrame, deviation: float = BAD_DIE_DEVIATION) -> Da
 
 def sigma_clipped_stats(maps: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Each map's statistics after stripping stray dies until none is left."""
+    values, kept = F.col("values"), F.col("result.dies").cast("long")
+    low, high = F.col("result.low"), F.col("result.high")
 
-    def state(kept: Column, rounds: Column, settled: Column) -> Column:
-        return F.struct(kept.alias("kept"), rounds.alias("rounds"), settled.alias("settled"))
+    def remaining(state: Column) -> Column:
+        return F.filter(values, lambda value: value.between(state.low, state.high))
+
+    # Spark copies the state at every step, so it holds the range of the kept dies, not the dies.
+    def state_of(dies: Column, rounds: Column, settled: Column) -> Column:
+        facts = {"low": F.array_min(dies), "high": F.array_max(dies), "dies": F.array_size(dies)}
+        facts |= {"rounds": rounds, "settled": settled}
+        return F.struct(*(fact.alias(name) for name, fact in facts.items()))
 
     def next_round(before: Column, _: Column) -> Column:
-        def outcome(kept: Column) -> Column:
-            settled = F.array_size(kept) == F.array_size(before.kept)
-            return state(kept, before.rounds + (~settled).cast("int"), settled)
+        def after(dies: Column) -> Column:
+            settled = F.array_size(dies) == before.dies
+            return state_of(dies, before.rounds + (~settled).cast("int"), settled)
 
-        clipped = bind(_within_sigmas(before.kept, sigmas), outcome)
+        clipped = bind(bind(remaining(before), lambda dies: _within_sigmas(dies, sigmas)), after)
         return F.when(before.settled, before).otherwise(clipped)
 
     # Every round but the last removes a die, so one step per die is always enough.
-    values, kept = F.col("wafer_map.rh"), F.col("result.kept")
-    result = F.aggregate(values, state(values, F.lit(0), F.lit(False)), next_round)
-    low, high = F.array_min(kept), F.array_max(kept)
-    return maps.withColumn("result", result).select(
-        *MAP_KEY,
-        "result.rounds",
-        F.array_size(kept).cast("long").alias("kept_dies"),
-        (F.array_size(values) - F.array_size(kept)).cast("long").alias("removed_dies"),
-        array_mean(kept).alias("clipped_mean"),
-        (high - low).alias("clipped_spread"),
-        wafer_status(low, high).alias("clipped_status"),
+    result = F.aggregate(
+        values,
+        state_of(values, F.lit(0), F.lit(False)),
+        next_round,
+        lambda last: last.withField("mean", array_mean(remaining(last))),
+    )
+    return (
+        maps.withColumn("values", F.col("wafer_map.rh"))
+        .withColumn("result", result)
+        .select(
+            *MAP_KEY,
+            "result.rounds",
+            kept.alias("kept_dies"),
+            (F.array_size(values) - kept).alias("removed_dies"),
+            F.col("result.mean").alias("clipped_mean"),
+            (high - low).alias("clipped_spread"),
+            wafer_status(low, high).alias("clipped_status"),
+        )
     )
 
 

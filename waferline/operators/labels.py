@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waferline.schema import MAP_KEY
+
 NO_DEFECT = "none"
 
 
@@ -16,3 +18,14 @@ def latest_labels(reviews: DataFrame) -> DataFrame:
             F.max("labeled_at").alias("labeled_at"),
         )
     )
+
+
+def attach_labels(maps: DataFrame, labels: DataFrame, salts: int = 8) -> DataFrame:
+    """Give each map its wafer's label, or nulls.
+
+    The join is salted, because the check wafer has a large share of all maps. That also puts a
+    shuffle on both sides, which adaptive execution needs in order to split that wafer further.
+    """
+    salted = maps.withColumn("_salt", F.pmod(F.hash(*MAP_KEY), F.lit(salts)))
+    copies = labels.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted.join(copies, ["wafer_nr", "_salt"], "left").drop("_salt")

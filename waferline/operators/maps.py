@@ -50,33 +50,25 @@ def gathered_dies() -> Column:
     return F.sort_array(F.collect_list(die)).alias("wafer_map")
 
 
-def gather_maps(dies: DataFrame, key: Sequence[str] = MAP_KEY) -> DataFrame:
-    """One row per map from one row per die."""
-    count = F.count("*").alias("measurement_count")
-    return dies.groupBy(*key).agg(gathered_dies(), count, *_times(dies, key))
-
-
 def assemble_wafermaps(
     points: DataFrame, on_duplicate: DuplicatePolicy = "max", key: Sequence[str] = MAP_KEY
 ) -> DataFrame:
     """One row per map, with its dies, their number, its earliest start and its latest arrival."""
-    return gather_maps(resolve_dies(points, on_duplicate, key), key)
+    dies, count = resolve_dies(points, on_duplicate, key), F.count("*").alias("measurement_count")
+    return dies.groupBy(*key).agg(gathered_dies(), count, *_times(dies, key))
 
 
 def wafer_stats(
     points: DataFrame, on_duplicate: DuplicatePolicy = "max", key: Sequence[str] = MAP_KEY
 ) -> DataFrame:
     """One row per map, with the count, mean and extremes of its dies and its earliest start."""
-    return (
-        resolve_dies(points, on_duplicate, key)
-        .groupBy(*key)
-        .agg(
-            F.count("*").alias("measurement_count"),
-            F.avg(VALUE).alias("mean_value"),
-            F.min(VALUE).alias("min_value"),
-            F.max(VALUE).alias("max_value"),
-            F.min(START).alias(START),
-        )
+    dies = resolve_dies(points, on_duplicate, key).drop("ingested_at")
+    return dies.groupBy(*key).agg(
+        F.count("*").alias("measurement_count"),
+        F.avg(VALUE).alias("mean_value"),
+        F.min(VALUE).alias("min_value"),
+        F.max(VALUE).alias("max_value"),
+        *_times(dies, key),
     )
 
 
@@ -153,6 +145,7 @@ def stamp_layer(
 
 
 def _times(rows: DataFrame, key: Sequence[str]) -> list[Column]:
+    """Aggregates: the earliest start and the latest arrival, as far as the rows have them."""
     extremes = {START: F.min, "ingested_at": F.max}
     carried = [name for name in extremes if name in rows.columns and name not in key]
     return [extremes[name](name).alias(name) for name in carried]

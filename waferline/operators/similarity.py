@@ -95,6 +95,7 @@ def _ids_and_vectors(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _search(queries: pa.Table, block: pa.Table, count: int) -> pa.Table:
+    block = block.sort_by("map_id")
     matches = nearest_in_block(*_ids_and_vectors(queries), *_ids_and_vectors(block), count)
     return pa.table(list(matches), names=_MATCH_COLUMNS)
 

@@ -9,6 +9,7 @@ from waferline.models.classifier import DefectClassifier
 from waferline.models.features import map_features
 from waferline.models.image_features import image_features
 from waferline.operators.images import rasterize_wafermaps
+from waferline.operators.labels import attach_labels
 from waferline.operators.maps import stamp_layer
 from waferline.plans.tables import DEFECT_PREDICTIONS, IMAGE_PREDICTIONS
 from waferline.schema import MAP_KEY
@@ -20,7 +21,7 @@ _MODELS = "_models"
 
 def labelled_features(maps: DataFrame, limits: DataFrame, labels: DataFrame) -> DataFrame:
     """Each map's pattern features, with its wafer's label if it has one."""
-    return map_features(maps, limits, MAP_KEY).join(labels, "wafer_nr", "left")
+    return attach_labels(map_features(maps, limits, MAP_KEY), labels)
 
 
 def load_model(namespace: Namespace, version: str) -> DefectClassifier:
@@ -65,8 +66,8 @@ def train_image_model(
     namespace: Namespace, maps: DataFrame, limits: DataFrame, labels: DataFrame, version: str
 ) -> DefectClassifier:
     """Draw the maps of labelled wafers, learn from the pictures and save the model."""
-    labelled = maps.select(*MAP_KEY, "wafer_map").join(labels, "wafer_nr")
-    images = rasterize_wafermaps(labelled, limits, MAP_KEY)
+    labelled = attach_labels(maps.select(*MAP_KEY, "wafer_map"), labels)
+    images = rasterize_wafermaps(labelled.where(F.isnotnull("defect_class")), limits, MAP_KEY)
     return train_model(namespace, image_features(images, [*MAP_KEY, "defect_class"]), version)
 
 

@@ -55,8 +55,9 @@ PATTERN_COMPONENTS = Table("model_pattern_components")
 # Streams
 VALID_READINGS = Table("live_valid_readings", partition=BATCH)
 REJECTED_READINGS = Table("quarantine_readings", partition=BATCH)
-DISTINCT_READINGS = Table("live_distinct_readings")
-PROBE_FINAL_PAIRS = Table("live_probe_final_pairs")
+DISTINCT_READINGS = Table("live_distinct_readings", partition=BATCH)
+PAIRING_READINGS = Table("live_pairing_readings", partition=BATCH)
+PROBE_FINAL_PAIRS = Table("live_probe_final_pairs", partition=BATCH)
 BOUNDED_MAPS = _weekly("live_bounded_maps", (*MAP_KEY, START))
 CLOSED_MAPS = Table("live_closed_maps")
 WAFER_STATUS = _weekly("live_wafer_status")

@@ -1,11 +1,13 @@
-WITH marked AS (
-    SELECT *, ingested_at > lag(ingested_at) OVER w + INTERVAL 2 HOURS AS begins
-    FROM measurements WINDOW w AS (PARTITION BY measurement_session ORDER BY ingested_at)
+WITH loads AS (
+    SELECT measurement_session, ingested_at, count(*) AS n, count(*) - count(value_real) AS lacking,
+        if(ingested_at > lag(ingested_at) OVER w + INTERVAL 2 HOURS, 1, 0) AS begins
+    FROM measurements GROUP BY measurement_session, ingested_at
+    WINDOW w AS (PARTITION BY measurement_session ORDER BY ingested_at)
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (begins) OVER w AS burst
-    FROM marked WINDOW w AS (PARTITION BY measurement_session ORDER BY ingested_at)
+    SELECT *, sum(begins) OVER (PARTITION BY measurement_session ORDER BY ingested_at) AS burst
+    FROM loads
 )
 SELECT measurement_session, min(ingested_at) AS first_at, max(ingested_at) AS last_at,
-    count(*) AS row_count, count(*) FILTER (value_real IS NULL) AS null_values
+    sum(n)::BIGINT AS row_count, sum(lacking)::BIGINT AS null_values
 FROM numbered GROUP BY measurement_session, burst

@@ -11,7 +11,7 @@ from waferline.queries.inputs import Inputs
 from waferline.queries.learning import DEFECT_MODEL
 from waferline.schema import MAP_KEY, START, VALUE
 from waferline.settings import Selection
-from waferline.sources.namespace import Namespace
+from waferline.sources.namespace import BATCH, Namespace
 from waferline.sources.replay import MonthlyReplay
 from waferline.streaming import maps, monitoring, readings, scoring
 
@@ -102,7 +102,7 @@ def stream_probe_final_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     namespace = Namespace.scratch(spark)
     points = Inputs(spark, data_dir).point_stream(Selection(process=None, earliest_start=None))
     readings.pair_probe_and_final(namespace, points)
-    return namespace.read(tables.PROBE_FINAL_PAIRS)
+    return namespace.read(tables.PROBE_FINAL_PAIRS).drop(BATCH)
 
 
 def stream_classify_maps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,16 +48,6 @@ class Table:
         return rows.withColumn(self.partition, self.partition_value())
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows in memory or on disk while several writes use them."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 class Namespace:
     """A catalog namespace and the folder that holds its tables, stream progress and models."""
 
@@ -105,6 +95,7 @@ class Namespace:
     def ensure(self, table: Table, like: DataFrame) -> None:
         """Create the table, empty and with the columns of ``like``, unless it exists."""
         if not self.exists(table):
+            self._claim(table)
             schema = table.with_partition(like).schema
             (self.folder / table.name / _SCHEMA_FILE).create(schema.json())
 
@@ -128,19 +119,16 @@ class Namespace:
         if not self.exists(table):
             self.materialize(table, combine(changes.limit(0), changes) if combine else changes)
             return
-        stored = self.read(table)
-        with cached(changes):
-            keys = changes.select(*table.key)
-            partitions = None
+        with _cached(changes):
+            # Counting fills the cache, so the joins below are planned on the real size.
+            if not changes.count():
+                return
+            stored, keys, partitions = self.read(table), changes.select(*table.key), None
             if table.partition:
                 old = join_on_key(stored, keys, table.key, "left_semi").select(table.partition)
                 touched = old.union(changes.select(table.partition)).distinct()
                 partitions = [value for (value,) in touched.collect()]
-                if not partitions:
-                    return
                 stored = stored.where(F.col(table.partition).isin(partitions))
-            elif changes.isEmpty():
-                return
             replacements = changes
             if combine:
                 replaced = join_on_key(stored, keys, table.key, "left_semi")
@@ -159,6 +147,14 @@ class Namespace:
     def _staging(self, table: Table) -> SharedPath:
         return self.folder / "_staging" / table.name
 
+    def _claim(self, table: Table) -> None:
+        """Mark the table as ours, by its staging folder; never write over anyone else's data."""
+        if not self._staging(table).exists():
+            name = self.full_name(table)
+            if self.spark.catalog.tableExists(name) or (self.folder / table.name).children():
+                raise FileExistsError(f"{name} exists but was not written by this library")
+            self._staging(table).make_folder()
+
     def _stage_and_publish(
         self, table: Table, rows: DataFrame, partitions: list[str] | None
     ) -> None:
@@ -182,6 +178,7 @@ class Namespace:
         (staging / _STAGED_FILE).move_to(staging / _PUBLISHED_FILE)
 
     def _overwrite_table(self, table: Table, rows: DataFrame) -> None:
+        self._claim(table)
         folder = self.folder / table.name
         _writer(table, rows).option("path", str(folder)).saveAsTable(self.full_name(table))
         (folder / _SCHEMA_FILE).create(rows.schema.json())
@@ -214,6 +211,15 @@ class Namespace:
             self.spark.catalog.recoverPartitions(self.full_name(table))
 
 
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[None]:
+    rows.persist()
+    try:
+        yield
+    finally:
+        rows.unpersist()
+
+
 def _gathered(table: Table, rows: DataFrame) -> DataFrame:
     """Bring each partition's rows together in files of even size, splitting large partitions."""
     return rows.hint("rebalance", table.partition) if table.partition else rows

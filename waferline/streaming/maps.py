@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from waferline.functions.arrays import array_mean
 from waferline.functions.instants import microseconds
-from waferline.operators.maps import assemble_wafermaps, gather_maps, merge_wafermaps, resolve_dies
+from waferline.operators.maps import assemble_wafermaps, merge_wafermaps, wafer_stats
 from waferline.operators.scoring import with_verdict
 from waferline.plans.silver import merge_maps, merge_points
 from waferline.plans.tables import BOUNDED_MAPS, CLOSED_MAPS, WAFER_MAPS, WAFER_STATUS
@@ -16,9 +16,12 @@ from waferline.settings import LATENESS_LIMIT, Scoring
 from waferline.sources.namespace import Namespace
 from waferline.streaming.sinks import append_stream, write_incremental
 
-# A watermark only bounds state that has the event time in its key.
+# Lateness is judged by the start, so under a limit each start of a resumed run makes its own map.
 RUN_KEY = (*MAP_KEY, START)
 
+# Spark does not prune columns across ``foreachBatch``, so streams select what they need up front.
+_DIE_COLUMNS = (*RUN_KEY, "x", "y", VALUE)
+
 
 def stream_wafermaps(namespace: Namespace, points: DataFrame) -> None:
     """Keep the map table current. Rows count however late they come.
@@ -26,7 +29,8 @@ def stream_wafermaps(namespace: Namespace, points: DataFrame) -> None:
     The table itself is the state: each batch is merged into the stored dies of its maps. Merging
     keeps the maximum, so a replayed batch changes nothing.
     """
-    write_incremental(namespace, WAFER_MAPS, points, lambda batch, _: merge_points(namespace, batch))
+    rows = points.select(*_DIE_COLUMNS)
+    write_incremental(namespace, WAFER_MAPS, rows, lambda batch, _: merge_points(namespace, batch))
 
 
 def stream_wafermaps_bounded(
@@ -34,14 +38,19 @@ def stream_wafermaps_bounded(
 ) -> None:
     """Keep a table with one map per key and start, ignoring runs that are past the lateness limit.
 
-    A run is past the limit once a run that started ``lateness`` or more after it has been seen. Its
-    state is then dropped and its stored map is never touched again.
+    A run is past the limit once an earlier batch has brought a run that started ``lateness`` or more
+    after it. Its stored map is never touched again, so a batch rewrites recent weeks only. The limit
+    is read off the table: a watermark would need a second copy of every open die as stream state.
     """
 
-    def write(changed_dies: DataFrame, _: int) -> None:
-        merge_maps(namespace, gather_maps(changed_dies, RUN_KEY), BOUNDED_MAPS)
+    def write(batch: DataFrame, _: int) -> None:
+        if namespace.exists(BOUNDED_MAPS):
+            (newest,) = namespace.read(BOUNDED_MAPS).agg(F.unix_micros(F.max(START))).first()
+            if newest is not None:
+                batch = batch.where(F.unix_micros(START) > newest - microseconds(lateness))
+        merge_maps(namespace, assemble_wafermaps(batch, key=RUN_KEY), BOUNDED_MAPS)
 
-    write_incremental(namespace, BOUNDED_MAPS, _open_dies(points, lateness), write, "update")
+    write_incremental(namespace, BOUNDED_MAPS, points.select(*_DIE_COLUMNS), write)
 
 
 def stream_closed_maps(
@@ -50,22 +59,14 @@ def stream_closed_maps(
     lateness: timedelta = LATENESS_LIMIT,
     threshold: float = Scoring.threshold,
 ) -> None:
-    """Append each run's verdict once, when the run passes the lateness limit and so is final."""
-    stats = (
-        _open_dies(readings, lateness)
-        .groupBy(*RUN_KEY)
-        .agg(
-            F.count("*").alias("measurement_count"),
-            F.min(VALUE).alias("min_value"),
-            F.max(VALUE).alias("max_value"),
-        )
-    )
-    verdicts = with_verdict(stats, threshold)
-    append_stream(
-        namespace,
-        CLOSED_MAPS,
-        verdicts.select(*RUN_KEY, "measurement_count", "spread", "wafer_status"),
-    )
+    """Append each run's verdict once, when the watermark passes its start and so makes it final.
+
+    The state is one row per die of each open run, so no map's state sits in a single task.
+    """
+    timely = readings.withWatermark(START, f"{microseconds(lateness)} microseconds")
+    verdicts = with_verdict(wafer_stats(timely.select(*_DIE_COLUMNS), key=RUN_KEY), threshold)
+    closed = verdicts.select(*RUN_KEY, "measurement_count", "spread", "wafer_status")
+    append_stream(namespace, CLOSED_MAPS, closed)
 
 
 def stream_wafer_status(
@@ -91,10 +92,4 @@ def stream_wafer_status(
         fresh = assemble_wafermaps(batch).withColumnRenamed("ingested_at", "last_ingested_at")
         namespace.upsert(WAFER_STATUS, fresh, combine)
 
-    write_incremental(namespace, WAFER_STATUS, readings, write)
-
-
-def _open_dies(points: DataFrame, lateness: timedelta) -> DataFrame:
-    """One state row per die of each open run, so that no map's state sits in a single task."""
-    timely = points.withWatermark(START, f"{microseconds(lateness)} microseconds")
-    return resolve_dies(timely.select(*RUN_KEY, "x", "y", VALUE), key=RUN_KEY)
+    write_incremental(namespace, WAFER_STATUS, readings.select(*_DIE_COLUMNS, "ingested_at"), write)

@@ -47,17 +47,16 @@ def raise_fail_alerts(
                 .agg(*totals, F.max("ingested_at").alias("ingested_at"), F.min("alert").alias("alert"))
             )
 
-        arrivals = (
-            batch.withColumns({"readings": F.lit(1), "low": F.col(VALUE), "high": F.col(VALUE)})
-            .groupBy(*MAP_KEY, "ingested_at")
-            .agg(*totals, F.lit(None).alias("alert"))
-        )
+        arrivals = batch.groupBy(*MAP_KEY, "ingested_at").agg(*totals, F.lit(None).alias("alert"))
         upsert_once(namespace, RUNNING_SPREADS, arrivals, combine, batch_id)
         raised = namespace.read(RUNNING_SPREADS).where(F.col("alert.raised_in") == batch_id)
         alerts = raised.select(*MAP_KEY, "alert.*").drop("raised_in")
         namespace.append_batch(FAIL_ALERTS, alerts, batch_id)
 
-    write_incremental(namespace, FAIL_ALERTS, readings, write)
+    value = F.col(VALUE)
+    single = F.lit(1).alias("readings"), value.alias("low"), value.alias("high")
+    rows = readings.select(*MAP_KEY, START, "ingested_at", *single)
+    write_incremental(namespace, FAIL_ALERTS, rows, write)
 
 
 def monitor_ingest_rate(
@@ -98,17 +97,17 @@ def track_arrival_bursts(
         return merged.drop("session_window")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(
-            "measurement_session",
-            F.col("ingested_at").alias("first_at"),
-            F.col("ingested_at").alias("last_at"),
-            F.lit(1).alias("row_count"),
-            F.isnull("value_real").cast("int").alias("null_values"),
-        )
         # Rows within one stretch as long as the gap always share a burst, so even the busiest
         # session shrinks to a few pieces per day before its bursts are formed.
         stretch = period_number("first_at", gap).alias("stretch")
-        pieces = rows.groupBy("measurement_session", stretch).agg(*totals).drop("stretch")
+        pieces = batch.groupBy("measurement_session", stretch).agg(*totals).drop("stretch")
         upsert_once(namespace, ARRIVAL_BURSTS, pieces, combine, batch_id)
 
-    write_incremental(namespace, ARRIVAL_BURSTS, measurements, write)
+    rows = measurements.select(
+        "measurement_session",
+        F.col("ingested_at").alias("first_at"),
+        F.col("ingested_at").alias("last_at"),
+        F.lit(1).alias("row_count"),
+        F.isnull("value_real").cast("int").alias("null_values"),
+    )
+    write_incremental(namespace, ARRIVAL_BURSTS, rows, write)

@@ -1,23 +1,29 @@
-"""Checking, deduplicating and pairing single readings as they arrive."""
+"""Checking, deduplicating and pairing single readings as they arrive.
+
+A copy or a partner can come at any later time, so no reading may ever be forgotten. That history
+is kept in tables: as stream state it would grow on the executors without limit.
+"""
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waferline.functions.instants import elapsed, microseconds
 from waferline.functions.numeric import is_finite
+from waferline.operators.joins import join_on_key
 from waferline.operators.profiling import with_rejection_reason
 from waferline.plans.tables import (
     DISTINCT_READINGS,
+    PAIRING_READINGS,
     PROBE_FINAL_PAIRS,
     REJECTED_READINGS,
     VALID_READINGS,
 )
 from waferline.schema import START, VALUE
 from waferline.settings import FINAL_TEST, PROBER
-from waferline.sources.namespace import Namespace
-from waferline.streaming.sinks import append_stream, write_incremental
+from waferline.sources.namespace import BATCH, Namespace
+from waferline.streaming.sinks import write_incremental
 
 
 def validate_readings(namespace: Namespace, points: DataFrame, limits: DataFrame) -> None:
@@ -36,40 +42,60 @@ def deduplicate_readings(namespace: Namespace, points: DataFrame) -> None:
 
     Copies agree in everything but ``ingested_at``; a die measured again with another value stays.
     """
-    readings = points.drop("ingested_at").withColumn(VALUE, _canonical(F.col(VALUE)))
-    append_stream(namespace, DISTINCT_READINGS, readings.dropDuplicates())
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.distinct()
+        if namespace.exists(DISTINCT_READINGS):
+            stored = _started_near(namespace.read(DISTINCT_READINGS), batch)
+            earlier = stored.where(F.col(BATCH) != str(batch_id))
+            fresh = join_on_key(fresh, earlier, fresh.columns, "left_anti")
+        namespace.append_batch(DISTINCT_READINGS, fresh, batch_id)
+
+    write_incremental(namespace, DISTINCT_READINGS, points.drop("ingested_at"), write)
 
 
 def pair_probe_and_final(
-    namespace: Namespace, points: DataFrame, within: timedelta = timedelta(days=30), salts: int = 4
+    namespace: Namespace, points: DataFrame, within: timedelta = timedelta(days=30)
 ) -> None:
-    """Append each pair of a die's prober reading and a final test that started ``within`` after it.
+    """Append each pair of a die's prober reading and a final test that began ``within`` after it.
 
-    Either side may come first, however late, so both stay in state. Dies of the check wafer are
-    probed without end: their readings are split over ``salts`` groups, and each of the far fewer
-    final readings goes to all of them. ``salts`` must not change between runs.
+    Either side may come first, however late. A pair belongs to the batch that first brought the
+    later of its two readings, so it is written once.
     """
+    die = ["serial_number", "chip"]
+
+    def distinct(rows: DataFrame, side: str) -> DataFrame:
+        reading = F.col(START).alias(f"{side}_start"), F.col(VALUE).alias(f"{side}_value")
+        return rows.groupBy(*die, *reading).agg(F.min(F.col(BATCH).cast("long")).alias(side))
 
-    def readings(process: str, side: str) -> DataFrame:
-        rows = points.where((F.col("process") == process) & is_finite(F.col(VALUE))).select(
-            "serial_number",
-            "chip",
-            F.col(START).alias(f"{side}_start"),
-            _canonical(F.col(VALUE)).alias(f"{side}_value"),
+    def write(batch: DataFrame, batch_id: int) -> None:
+        namespace.append_batch(PAIRING_READINGS, batch, batch_id)
+        stored = namespace.read(PAIRING_READINGS)
+        near = _started_near(stored, stored.where(F.col(BATCH) == str(batch_id)), within)
+        probes, finals = (near.where(F.col("process") == name) for name in (PROBER, FINAL_TEST))
+        # Most dies, and above all those of the much-probed check wafer, have no final test.
+        # Rebalancing what is left lets adaptive execution split a die with very many readings.
+        probes = probes.join(finals.select(*die), die, "left_semi").hint("rebalance")
+        pairs = (
+            distinct(probes, "probe")
+            .join(distinct(finals, "final"), die)
+            .where(F.greatest("probe", "final") == batch_id)
+            .where(elapsed("probe_start", "final_start").between(0, microseconds(within)))
+            .withColumn("value_shift", F.col("final_value") - F.col("probe_value"))
         )
-        return rows.dropna().dropDuplicates()
-
-    own_salt = F.pmod(F.hash("probe_start", "probe_value"), F.lit(salts))
-    probes = readings(PROBER, "probe").withColumn("salt", own_salt)
-    finals = readings(FINAL_TEST, "final").withColumn("salt", F.explode(F.lit(list(range(salts)))))
-    pairs = (
-        probes.join(finals, ["serial_number", "chip", "salt"])
-        .where(elapsed("probe_start", "final_start").between(0, microseconds(within)))
-        .withColumn("value_shift", F.col("final_value") - F.col("probe_value"))
-    )
-    append_stream(namespace, PROBE_FINAL_PAIRS, pairs.drop("salt"))
-
-
-def _canonical(value: Column) -> Column:
-    """State compares keys by their bits, so give every NaN, and either zero, the same ones."""
-    return F.nanvl(value + 0.0, F.lit(float("nan")))
+        namespace.append_batch(PROBE_FINAL_PAIRS, pairs.drop("probe", "final"), batch_id)
+
+    taken = points.where(F.col("process").isin(PROBER, FINAL_TEST) & is_finite(F.col(VALUE)))
+    readings = taken.select(*die, "process", START, VALUE).dropna()
+    write_incremental(namespace, PROBE_FINAL_PAIRS, readings, write)
+
+
+def _started_near(stored: DataFrame, batch: DataFrame, margin: timedelta = timedelta()) -> DataFrame:
+    """The stored rows that are undated or start within ``margin`` of the batch's range of starts.
+
+    The bounds reach the scan, which then skips the files of other periods.
+    """
+    start, slack = F.unix_micros(START), microseconds(margin)
+    bounds = batch.agg(F.min(start) - slack, F.max(start) + slack).first()
+    first, last = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds)
+    return stored.where(F.col(START).between(first, last) | F.isnull(START))
