@@ -24,8 +24,8 @@ def has_empty_circle(corners, positions):
 
 def delaunay_triangles(positions):
     """Every triangle that belongs to some Delaunay triangulation."""
-    triples = combinations(positions, 3)
-    return [corners for corners in triples if turn(*corners) and has_empty_circle(corners, positions)]
+    triangles = (corners for corners in combinations(positions, 3) if turn(*corners))
+    return [corners for corners in triangles if has_empty_circle(corners, positions)]
 
 
 def hull_edges(positions):

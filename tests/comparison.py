@@ -26,7 +26,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e
     assert actual.column_names == expected.column_names, actual.column_names
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
     actual, expected = _ordered(actual), _ordered(expected)
-    for name, got, wanted in zip(actual.column_names, actual.columns, expected.columns, strict=True):
+    for name in actual.column_names:
+        got, wanted = actual[name], expected[name]
         if pa.types.is_timestamp(got.type):
             got, wanted = got.cast(pa.int64()), wanted.cast(got.type).cast(pa.int64())
         assert got.type == wanted.type, f"{name} is {got.type}, not {wanted.type}"

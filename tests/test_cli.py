@@ -2,9 +2,10 @@
 
 import pytest
 
-from tests.builders import LIMITS, RULES, day, rows_of, triangle, write_inputs
+from tests.builders import LIMITS, RULES, day, frame, rows_of, triangle, write_inputs
 from waferline.cli import main
 from waferline.plans.tables import MAP_IMAGES, PREDICTIONS
+from waferline.schema import PRODUCT_RULES
 
 
 @pytest.fixture
@@ -27,6 +28,13 @@ def test_update_then_backfill(namespace, job):
     assert rows_of(namespace.read(MAP_IMAGES), "wafer_nr") == [("new",), ("old",)]
 
 
+def test_onboard_extends_the_rules(spark, namespace, job, tmp_path):
+    frame(spark, RULES[1:], PRODUCT_RULES).write.parquet(f"{tmp_path}/fewer_rules")
+    new_rules = f"--new-rules={tmp_path}/product_rules.parquet"
+    main(["onboard", *job, f"--rules={tmp_path}/fewer_rules", new_rules])
+    assert rows_of(namespace.read(MAP_IMAGES), "wafer_nr", "has_image") == [("new", True)]
+
+
 def test_refresh_takes_the_scoring_settings(namespace, job):
     main(["refresh", *job, "--threshold=8", "--model-version=TIGHT"])
     verdicts = rows_of(namespace.read(PREDICTIONS), "substrate_id", "wafer_status", "model_version")

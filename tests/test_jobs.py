@@ -25,10 +25,11 @@ from waferline.operators.scoring import with_verdict
 from waferline.operators.selection import select_points
 from waferline.operators.yields import daily_counts
 from waferline.plans import archive, gold, maintenance, silver, tables
-from waferline.plans.refresh import LAYERS, refresh_layers, update_silver
+from waferline.plans.refresh import LAYERS, refresh_layers
 from waferline.schema import CHIP_LIMITS, PRODUCT_RULES, START, STORED_MAPS, WAFER_FEATURES
 from waferline.settings import Bounds, Scoring
 from waferline.sources.readers import MissingColumnsError
+from waferline.streaming.silver_update import update_silver
 
 
 def by_wafer(namespace, table):

@@ -55,12 +55,15 @@ def test_upsert_leaves_other_partitions_and_no_staged_copy(namespace, table_of):
     assert (namespace.folder / "_staging" / SHELVED.name).children() == []
 
 
-def test_an_upsert_stopped_while_copying_is_completed(namespace, table_of):
+@pytest.mark.parametrize("new_session", [False, True])
+def test_an_upsert_stopped_while_copying_is_completed(spark, namespace, table_of, new_session):
     namespace.materialize(SHELVED, table_of(STOCK))
     with stopped_at(Namespace, "_overwrite_partitions"):
         namespace.upsert(SHELVED, table_of([("a", 10, "top")]))
     # The worst moment: the old partition is gone and the new one is not there yet.
     (namespace.folder / SHELVED.name / "shelf=top").remove()
+    if new_session:
+        namespace = Namespace(spark, f"{namespace.name}_again", str(namespace.folder))
     assert rows_of(namespace.read(SHELVED)) == [("a", 10, "top"), *STOCK[1:]]
     namespace.upsert(SHELVED, table_of(STOCK[:1]))
     assert rows_of(namespace.read(SHELVED)) == STOCK

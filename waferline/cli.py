@@ -7,8 +7,8 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
-from waferline.plans.maintenance import backfill_maps
-from waferline.plans.refresh import LAYERS, refresh_layers, update_silver
+from waferline.plans.maintenance import backfill_maps, onboard_products
+from waferline.plans.refresh import LAYERS, refresh_layers
 from waferline.plans.silver import update_images
 from waferline.queries.catalog import all_queries
 from waferline.schema import CHIP_LIMITS, MAP_SOURCE, PRODUCT_RULES, START
@@ -16,6 +16,7 @@ from waferline.session import build_session
 from waferline.settings import Bounds, Scoring, Selection
 from waferline.sources.namespace import Namespace
 from waferline.sources.readers import scan_table
+from waferline.streaming.silver_update import update_silver
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -51,6 +52,11 @@ def _run_job(spark: SparkSession, arguments: Arguments) -> None:
         as_of = START if arguments.date_by == "start" else None
         scoring = Scoring(arguments.threshold, arguments.model_version, as_of)
         refresh_layers(namespace, source, rules, limits, selection, bounds, scoring, arguments.only)
+    elif arguments.command == "onboard":
+        measurements = scan_table(spark, source, MAP_SOURCE)
+        proposed = scan_table(spark, arguments.new_rules, PRODUCT_RULES)
+        maps = onboard_products(namespace, measurements, rules, proposed, limits, selection, bounds)
+        maps.groupBy("chip", "image_state").count().show()
     else:
         backfill_maps(namespace, scan_table(spark, source, MAP_SOURCE), rules, selection)
         update_images(namespace, limits, bounds)
@@ -75,6 +81,9 @@ def _parser() -> ArgumentParser:
 
     commands.add_parser("backfill", parents=job, help="add the runs from before --since")
 
+    onboard = commands.add_parser("onboard", parents=job, help="add products and their history")
+    onboard.add_argument("--new-rules", required=True, help="their rules: table name or path")
+
     commands.add_parser("list", help="describe the ready-made queries")
     query = commands.add_parser("query", help="run a ready-made query")
     query.add_argument("name", choices=all_queries(), metavar="NAME")

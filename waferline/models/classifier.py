@@ -38,7 +38,9 @@ class DefectClassifier:
             return cls(version, PipelineModel([]))
         # The spare index that "keep" adds lets the forest train on a single class too.
         indexer = StringIndexer(inputCol="defect_class", outputCol="label", handleInvalid="keep")
-        forest = RandomForestClassifier(featuresCol="vector", numTrees=trees, maxDepth=depth, seed=0)
+        forest = RandomForestClassifier(
+            featuresCol="vector", numTrees=trees, maxDepth=depth, seed=0
+        )
         return cls(version, Pipeline(stages=[indexer, forest]).fit(rows))
 
     @classmethod

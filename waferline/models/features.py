@@ -1,4 +1,4 @@
-"""Numbers that describe the pattern on a wafer, whichever way it is turned and however it is probed."""
+"""Numbers that describe the pattern on a wafer, however it is turned and probed."""
 
 from collections.abc import Sequence
 from itertools import pairwise

@@ -38,7 +38,11 @@ def die_outcomes(probed: DataFrame, finals: DataFrame, train_before: datetime) -
         probed.unionByName(finals, allowMissingColumns=True)
         .dropna(subset=["serial_number"])
         .groupBy("serial_number")
-        .agg(split.alias("data_split"), *(F.max(c).alias(c) for c in ("probe_value", "final_value")))
+        .agg(
+            split.alias("data_split"),
+            F.max("probe_value").alias("probe_value"),
+            F.max("final_value").alias("final_value"),
+        )
         .where(F.col("probe_value").isNotNull())
     )
 
@@ -54,7 +58,7 @@ def fit_resistant_line(dies: DataFrame) -> Line | None:
     if thirds is None:
         return None
     outer = (probe <= thirds[0], probe >= thirds[1])
-    medians = (F.percentile_approx(F.when(third, v), 0.5) for third in outer for v in (probe, final))
+    medians = (F.percentile_approx(F.when(side, v), 0.5) for side in outer for v in (probe, final))
     left_x, left_y, right_x, right_y = dies.agg(*medians).first()
     slope = (right_y - left_y) / (right_x - left_x) if right_x > left_x else 0.0
 
@@ -66,7 +70,7 @@ def fit_resistant_line(dies: DataFrame) -> Line | None:
 
 
 def predict_final_values(outcomes: DataFrame) -> DataFrame:
-    """Add every die's ``predicted_value``, learned from the ``train`` dies; null if there are none."""
+    """Add every die's ``predicted_value``, learned from the ``train`` dies; null without any."""
     outcomes = checkpoint(outcomes)
     line = fit_resistant_line(outcomes.where(F.col("data_split") == "train"))
     value = F.lit(None) if line is None else line.intercept + line.slope * F.col("probe_value")

@@ -54,7 +54,9 @@ def cluster_patterns(
     return Fit(families, members.select(*key, "cluster_id", distance.alias("signature_distance")))
 
 
-def principal_components(signatures: DataFrame, key: Sequence[str] = MAP_KEY, count: int = 4) -> Fit:
+def principal_components(
+    signatures: DataFrame, key: Sequence[str] = MAP_KEY, count: int = 4
+) -> Fit:
     """The main directions of variation, and each map's score on each; none without variation."""
     rows = _with_vectors(signatures, key)
     mean, components = _mean_if_varied(rows), []

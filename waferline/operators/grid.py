@@ -11,7 +11,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waferline.functions.arrays import array_count, array_sum, bind
-from waferline.functions.geometry import convex_chain, crossing, grid_size, on_grid, spans_area, turn
+from waferline.functions.geometry import (
+    convex_chain,
+    crossing,
+    grid_size,
+    on_grid,
+    spans_area,
+    turn,
+)
 from waferline.functions.numeric import clamp, whole_quotient
 from waferline.functions.wafer_map import normalized_map
 from waferline.kernels.delaunay import triangulate
@@ -128,7 +135,8 @@ def interpolate_grid(
     )
 
     x, x_from, x_to = F.col("x"), F.col("x_from"), F.col("x_to")
-    earlier = Window.partitionBy(*key, "y").orderBy(x_from).rowsBetween(Window.unboundedPreceding, -1)
+    line = Window.partitionBy(*key, "y").orderBy(x_from)
+    earlier = line.rowsBetween(Window.unboundedPreceding, -1)
     die = F.when(x == x_from, F.col("first_die")).when(x == x_to, F.col("last_die"))
     source = F.when(x < x_from, "fill").when(die.isNull(), "interpolated").otherwise("measured")
     on_plane = F.col("first_value") + F.col("slope") * (x - x_from)
@@ -182,10 +190,11 @@ def map_coverage(dies: DataFrame, limits: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("y", "left", "right"))).alias("lines"),
         F.sum(measured).alias("measured_cells"),
     )
+    sides = {side: _left_of_hull_side(side) for side in ("left", "right")}
     left, right = F.col("left"), F.col("right")
     area = right.area - left.area
     interpolated = F.when(area > 0, (right.cells - left.cells).cast("long") - measured).otherwise(0)
-    return outlines.withColumns({side: _left_of_hull_side(side) for side in ("left", "right")}).select(
+    return outlines.withColumns(sides).select(
         *MAP_KEY,
         measured,
         interpolated.alias("interpolated_cells"),

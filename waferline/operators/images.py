@@ -1,4 +1,4 @@
-"""Greyscale pictures of wafer maps. The top row of a picture is ``ymin``, its left column ``xmin``."""
+"""Greyscale pictures of wafer maps. The top row is ``ymin`` and the left column ``xmin``."""
 
 from collections.abc import Iterator, Mapping, Sequence
 
@@ -128,8 +128,8 @@ def with_saturation(maps: DataFrame, bounds: Bounds) -> DataFrame:
 def image_contrast(maps: DataFrame, least_range: int = 32) -> DataFrame:
     """The grey levels at the 5th and 95th percentile of each map's dies.
 
-    An image is ``washed_out`` if they lie closer than ``least_range``, as happens when a few extreme
-    dies take up the scale.
+    An image is ``washed_out`` if they lie closer than ``least_range``, as happens when a few
+    extreme dies take up the scale.
     """
     scaled, levels = normalized_map(F.col("wafer_map")).rh, F.col("levels")
 
@@ -170,12 +170,15 @@ def composite_images(images: DataFrame, size: int = IMAGE_SIZE) -> DataFrame:
             whole_quotient(F.col("pixel"), size).cast("int").alias("pixel_row"),
             (F.col("pixel") % size).alias("pixel_col"),
         )
-        .agg(F.sum("images").alias("images"), (F.sum("level") / F.sum("images")).alias("mean_level"))
+        .agg(
+            F.sum("images").alias("images"),
+            (F.sum("level") / F.sum("images")).alias("mean_level"),
+        )
     )
 
 
 def _filter_weights(limits: DataFrame, axis: str, size: int) -> DataFrame:
-    """Per chip, the ``weight`` of each ``source`` index in each ``target``, and that target's total.
+    """Per chip, the ``weight`` of each ``source`` index in each ``target``, and their ``total``.
 
     Distances are counted in units of ``1 / (2 * size)`` source pixels, which makes them whole.
     """

@@ -42,7 +42,7 @@ def normalize_per_wafer(maps: DataFrame, keep: Sequence[str] = MAP_KEY) -> DataF
 
 
 def normalize_global_bounds(maps: DataFrame) -> DataFrame:
-    """Dies scaled to 0..1 between ``vmin`` and ``vmax``, the extreme centred values of their chip."""
+    """Dies scaled to 0..1 between ``vmin`` and ``vmax``, their chip's extreme centred values."""
     maps = checkpoint(with_median(maps.select(*MAP_KEY, "wafer_map")))
     median = F.col("median_value")
     bounds = maps.groupBy("chip").agg(

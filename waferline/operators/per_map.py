@@ -21,7 +21,7 @@ def task_count(spark: SparkSession) -> int:
 def spread(maps: DataFrame, key: Sequence[str]) -> DataFrame:
     """Share maps out over all cores ahead of work that costs far more than moving them.
 
-    Spark sizes tasks by input bytes, and a map of a few kilobytes grows to a hundred thousand cells.
+    Spark sizes tasks by input bytes, and a map of a few kilobytes grows to 100,000 cells.
     """
     return maps.repartition(task_count(maps.sparkSession), *key)
 
@@ -33,10 +33,10 @@ def for_each_map(
     keep: Sequence[str],
     arguments: Sequence[str] = (),
 ) -> DataFrame:
-    """Turn each map into the rows of ``step(x, y, values, *arguments)``, beside its ``keep`` columns.
+    """Turn each map into the rows of ``step(x, y, values, *arguments)`` and its ``keep`` columns.
 
-    ``wafer_map`` must hold usable dies, ordered by x, then y. The step gets them as three arrays and
-    returns one sequence per column of ``result_schema``, all of the same length.
+    ``wafer_map`` must hold usable dies, ordered by x, then y. The step gets them as three arrays
+    and returns one sequence per column of ``result_schema``, all of the same length.
     """
     results = StructType.fromDDL(result_schema)
     result_types = [to_arrow_type(field.dataType) for field in results]

@@ -19,7 +19,7 @@ def run_order() -> list[Column]:
 
 
 def retest_history(verdicts: DataFrame) -> DataFrame:
-    """Each run of a retested wafer, with the change in status, level and time since the one before."""
+    """Each run of a retested wafer, with the change in status, level and time since the last."""
     runs = _with_previous_run(verdicts, "wafer_status", "mean_value")
     return runs.select(
         *MAP_KEY,
@@ -83,7 +83,7 @@ def _with_previous_run(maps: DataFrame, *facts: str) -> DataFrame:
 
 
 def _differences(earlier: Column, later: Column) -> Column:
-    """Later minus earlier value at each shared position; sorted together, such dies are adjacent."""
+    """Later minus earlier value at each shared position, whose two dies sort side by side."""
 
     def signed(dies: Column, sign: int) -> Column:
         return F.transform(

@@ -46,7 +46,7 @@ def normalized_wafermaps(points: DataFrame, on_duplicate: DuplicatePolicy = "max
 
 
 def with_verdict(stats: DataFrame, threshold: float = Scoring.threshold) -> DataFrame:
-    """Add ``spread``, ``wafer_status`` and ``quality_score`` from ``min_value`` and ``max_value``."""
+    """Add ``spread``, ``wafer_status`` and ``quality_score`` from each row's extreme values."""
     low, high = F.col("min_value"), F.col("max_value")
     return stats.withColumns(
         {
@@ -74,7 +74,7 @@ def verdict_counts() -> list[Column]:
 
 
 def daily_summary(predictions: DataFrame, *more: Column) -> DataFrame:
-    """Counts and unweighted means per UTC date of prediction, followed by any ``more`` aggregates."""
+    """Counts and unweighted means per UTC date of prediction, then any ``more`` aggregates."""
     return predictions.groupBy(utc_date("prediction_timestamp").alias("prediction_date")).agg(
         *verdict_counts(),
         (F.round(mean_score(F.col("quality_score"))) / 100).alias("avg_quality_score"),

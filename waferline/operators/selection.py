@@ -78,8 +78,8 @@ def usable_points(points: DataFrame) -> DataFrame:
 
 def _listed_in(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """A semi-join that, for a short list, becomes a filter and so reaches the file scan."""
-    listed = wanted.take(INLINE_RULES + 1)
+    names, listed = wanted.columns, wanted.take(INLINE_RULES + 1)
     if len(listed) > INLINE_RULES:
-        return rows.join(broadcast_if_small(wanted), wanted.columns, "left_semi").select(rows.columns)
-    tests = (reduce(and_, (F.col(name) == rule[name] for name in wanted.columns)) for rule in listed)
+        return rows.join(broadcast_if_small(wanted), names, "left_semi").select(rows.columns)
+    tests = (reduce(and_, (F.col(name) == rule[name] for name in names)) for rule in listed)
     return rows.where(reduce(or_, tests, F.lit(False)))

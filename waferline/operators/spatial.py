@@ -85,7 +85,6 @@ def _from_centroid(dies: Column) -> Column:
 
 def _plane_fit(dies: Column) -> Column:
     """Fit a plane through the origin to dies that are measured from their centroid."""
-    pairs = {"xx": ("x", "x"), "xy": ("x", "y"), "yy": ("y", "y"), "xv": ("x", "rh"), "yv": ("y", "rh")}
 
     def moment(first: str, second: str) -> Column:
         return array_sum(dies, lambda die: die[first] * die[second])
@@ -108,5 +107,11 @@ def _plane_fit(dies: Column) -> Column:
             ),
         )
 
-    moments = F.struct(*(moment(*fields).alias(name) for name, fields in pairs.items()))
+    moments = F.struct(
+        moment("x", "x").alias("xx"),
+        moment("x", "y").alias("xy"),
+        moment("y", "y").alias("yy"),
+        moment("x", "rh").alias("xv"),
+        moment("y", "rh").alias("yv"),
+    )
     return bind(bind(moments, solve), describe)

@@ -84,7 +84,7 @@ def lot_yield(verdicts: DataFrame) -> DataFrame:
 def threshold_sweep(
     verdicts: DataFrame, labels: DataFrame, thresholds: Iterable[int] = range(1, 21)
 ) -> DataFrame:
-    """Per chip and whole threshold: passing maps, defective ones among them, and sound ones failed."""
+    """Per chip and whole threshold: passing maps, defective ones passed and sound ones failed."""
     defective, passes = F.col("defect_class") != NO_DEFECT, F.col("step") < F.col("threshold")
     # Against whole thresholds only the whole part of a spread matters, so a wafer with very many
     # maps shrinks to a few rows before it meets its label.
@@ -104,7 +104,7 @@ def threshold_sweep(
 
 
 def duplicate_policy_impact(points: DataFrame, threshold: float = Scoring.threshold) -> DataFrame:
-    """From usable points: each map with repeated dies, and its status under each duplicate policy."""
+    """From usable points: each map with repeated dies, and its status under each policy."""
     policies = ("max", "mean", "latest")
     statuses = [f"status_by_{policy}" for policy in policies]
     return (

@@ -81,7 +81,7 @@ def publish_counts(namespace: Namespace, verdicts: DataFrame) -> DataFrame:
 
 
 def restate_counts(namespace: Namespace, verdicts: DataFrame) -> DataFrame:
-    """Correct the published days whose counts differ from those of ``verdicts``; return those days."""
+    """Correct and return the published days whose counts differ from those of ``verdicts``."""
     table, counts = tables.PUBLISHED_COUNTS, ("passed", "failed")
     before = {name: f"{name}_before" for name in counts}
     after = {name: f"{name}_after" for name in counts}

@@ -47,7 +47,10 @@ def absorb_points(
 
 
 def backfill_maps(
-    namespace: Namespace, measurements: DataFrame, rules: DataFrame, selection: Selection = Selection()
+    namespace: Namespace,
+    measurements: DataFrame,
+    rules: DataFrame,
+    selection: Selection = Selection(),
 ) -> DataFrame:
     """Add the runs from before the earliest start of ``selection`` and report on their maps.
 
@@ -101,7 +104,9 @@ def onboard_products(
     )
 
 
-def assemble_strictly(namespace: Namespace, points: DataFrame, quarantine: bool = True) -> DataFrame:
+def assemble_strictly(
+    namespace: Namespace, points: DataFrame, quarantine: bool = True
+) -> DataFrame:
     """Build the map table from the maps without a repeated die, and report on every map.
 
     All points of the other maps go to a quarantine table. Without ``quarantine``, a repeated die

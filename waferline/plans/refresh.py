@@ -1,4 +1,4 @@
-"""The two jobs to schedule: the incremental silver update and the refresh of all layers."""
+"""Rebuilding the silver and gold layers from the source."""
 
 from collections.abc import Collection
 
@@ -14,32 +14,11 @@ from waferline.plans.tables import DAILY_SUMMARY, FEATURES, MAP_IMAGES, PREDICTI
 from waferline.schema import MAP_KEY, MAP_SOURCE, START
 from waferline.settings import Bounds, Scoring, Selection
 from waferline.sources.namespace import Namespace
-from waferline.sources.readers import scan_stream, scan_table
-from waferline.streaming.maps import stream_wafermaps
+from waferline.sources.readers import scan_table
 
 LAYERS = (WAFER_MAPS, MAP_IMAGES, FEATURES, PREDICTIONS, DAILY_SUMMARY)
 
 
-def update_silver(
-    namespace: Namespace,
-    source: str,
-    rules: DataFrame,
-    limits: DataFrame,
-    selection: Selection = Selection(),
-    bounds: Bounds = Bounds(),
-    files_per_batch: int | None = None,
-) -> None:
-    """Add the source rows that no earlier update has seen to the maps, then update their images.
-
-    Rows seen under another selection or other rules are not read again; ``backfill_maps`` and
-    ``onboard_products`` add those.
-    """
-    stream = scan_stream(namespace.spark, source, MAP_SOURCE, files_per_batch)
-    stream_wafermaps(namespace, select_points(stream, rules, selection))
-    if namespace.exists(WAFER_MAPS):
-        silver.update_images(namespace, limits, bounds)
-
-
 def refresh_layers(
     namespace: Namespace,
     source: str,

@@ -42,7 +42,9 @@ FEATURES = Table("gold_wafer_features")
 CHECKED_FEATURES = Table("gold_checked_features")
 UNTRUSTED_FEATURES = Table("quarantine_features")
 PREDICTIONS = Table("gold_predictions")
-PREDICTION_HISTORY = Table("gold_prediction_history", ("record_id", "model_version"), "model_version")
+PREDICTION_HISTORY = Table(
+    "gold_prediction_history", ("record_id", "model_version"), partition="model_version"
+)
 DAILY_SUMMARY = Table("gold_daily_summary")
 PUBLISHED_COUNTS = Table("gold_published_counts", ("prediction_date",))
 

@@ -12,6 +12,7 @@ from waferline.schema import MAP_KEY, START, VALUE
 from waferline.settings import Scoring
 from waferline.sources.namespace import Namespace
 from waferline.streaming.maps import stream_wafermaps
+from waferline.streaming.silver_update import update_silver
 
 _SILVER_FACTS = ("measurement_count", START, "generated_at", "layer")
 _IMAGE_COLUMNS = (*MAP_KEY, "raster_png", "has_image", *_SILVER_FACTS)
@@ -37,7 +38,7 @@ def silver_map_images(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the incremental update of maps and images, and return the image table."""
     inputs, namespace = Inputs(spark, data_dir), Namespace.scratch(spark)
-    refresh.update_silver(namespace, inputs.path("measurements"), inputs.rules(), inputs.limits())
+    update_silver(namespace, inputs.path("measurements"), inputs.rules(), inputs.limits())
     return namespace.read(tables.MAP_IMAGES).select(*_IMAGE_COLUMNS)
 
 

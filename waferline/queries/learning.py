@@ -70,7 +70,7 @@ def predict_final_test(
 def infer_image_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the images of inspected wafers: a class and a score for every stored map's image."""
     inputs, namespace = Inputs(spark, data_dir), Namespace.scratch(spark)
-    limits = inputs.limits()
-    model = learning.train_image_model(namespace, inputs.maps(), limits, inputs.labels(), IMAGE_MODEL)
+    limits, labels = inputs.limits(), inputs.labels()
+    model = learning.train_image_model(namespace, inputs.maps(), limits, labels, IMAGE_MODEL)
     images = archive.draw_archive(namespace, inputs.table("stored_maps"), limits)
     return learning.score_images(namespace, images, model)

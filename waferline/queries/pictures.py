@@ -64,7 +64,7 @@ def export_png(spark: SparkSession, data_dir: str) -> DataFrame:
 def rasterize_fixed_bounds(
     spark: SparkSession, data_dir: str, bounds: Bounds = COMMON_SCALE
 ) -> DataFrame:
-    """Store and return images of the stored maps on one grey scale, so that they can be compared."""
+    """Store and return images of the stored maps on one grey scale, for comparing wafers."""
     inputs, namespace = Inputs(spark, data_dir), Namespace.scratch(spark)
     drawn = archive.draw_archive(
         namespace, inputs.table("stored_maps"), inputs.limits(), bounds, COMMON_SCALE_IMAGES

@@ -4,5 +4,6 @@ WITH per_day AS (
 )
 SELECT a.chip, a.run_date, a.maps, a.passed, a.passed / a.maps AS pass_rate,
     sum(b.maps)::BIGINT AS maps_7d, sum(b.passed) / sum(b.maps) AS pass_rate_7d
-FROM per_day a JOIN per_day b ON a.chip = b.chip AND b.run_date BETWEEN a.run_date - 6 AND a.run_date
+FROM per_day a
+JOIN per_day b ON a.chip = b.chip AND b.run_date BETWEEN a.run_date - 6 AND a.run_date
 GROUP BY ALL

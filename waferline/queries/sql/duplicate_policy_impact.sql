@@ -1,5 +1,6 @@
 WITH kept AS (
-    SELECT k, count(*) AS n, max(v) AS a, avg(v) AS b, first(v ORDER BY ingested_at DESC, v DESC) AS c
+    SELECT k, count(*) AS n, max(v) AS a, avg(v) AS b,
+        first(v ORDER BY ingested_at DESC, v DESC) AS c
     FROM readings GROUP BY k, x, y
 ),
 maps AS (

@@ -17,9 +17,12 @@ edges AS (
     SELECT *, lead(x) OVER s AS next_x, lead(y) OVER s AS next_y
     FROM corners WINDOW s AS (PARTITION BY k, side ORDER BY y)
 ),
-areas AS (SELECT k, coalesce(sum((x + next_x) * (next_y - y)) / 2, 0) AS area FROM edges GROUP BY k),
+areas AS (
+    SELECT k, coalesce(sum((x + next_x) * (next_y - y)) / 2, 0) AS area FROM edges GROUP BY k
+),
 reach AS (
-    SELECT k, side, line, side * floor(x + coalesce((next_x - x) * (line - y) / (next_y - y), 0)) AS x
+    SELECT k, side, line,
+        side * floor(x + coalesce((next_x - x) * (line - y) / (next_y - y), 0)) AS x
     FROM (SELECT *, unnest(range(y, coalesce(next_y, y + 1))) AS line FROM edges)
 ),
 lines AS (

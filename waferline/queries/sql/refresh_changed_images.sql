@@ -11,6 +11,7 @@ maps AS (
     FROM compared JOIN ends USING (k) GROUP BY ALL
 )
 SELECT unnest(k),
-    CASE WHEN dies_before = 0 THEN 'new' WHEN differs THEN 'changed' ELSE 'unchanged' END AS outcome,
+    CASE WHEN dies_before = 0 THEN 'new' WHEN differs THEN 'changed' ELSE 'unchanged' END
+        AS outcome,
     dies_before, dies_after, differs AND area AND xmin IS NOT NULL AS redrawn
 FROM maps LEFT JOIN chip_limits USING (chip)

@@ -4,7 +4,10 @@ weights AS (
     SELECT *, sum(w) OVER (PARTITION BY size, i) AS total
     FROM (
         SELECT *, greatest(size / 256, 1) - abs(j + 0.5 - (i + 0.5) * (size / 256)) AS w
-        FROM (SELECT *, unnest(range(256)) AS i FROM (SELECT size, unnest(range(size)) AS j FROM sizes))
+        FROM (
+            SELECT *, unnest(range(256)) AS i
+            FROM (SELECT size, unnest(range(size)) AS j FROM sizes)
+        )
     )
     WHERE w > 0
 ),

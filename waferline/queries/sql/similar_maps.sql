@@ -7,7 +7,8 @@ WITH filled AS (
 maps AS (SELECT map_id, chip, max(v) - min(v) AS spread FROM stored_on_grid GROUP BY ALL),
 signatures AS (
     SELECT map_id, chip, spread, list(coalesce(mean, 0) ORDER BY z) AS signature
-    FROM (SELECT *, unnest(range(64)) AS z FROM maps) LEFT JOIN filled USING (map_id, z) GROUP BY ALL
+    FROM (SELECT *, unnest(range(64)) AS z FROM maps) LEFT JOIN filled USING (map_id, z)
+    GROUP BY ALL
 ),
 probes AS (
     SELECT * FROM signatures

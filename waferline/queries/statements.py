@@ -17,6 +17,14 @@ def statement_names() -> list[str]:
 
 
 def statement(name: str) -> str:
-    """A complete statement: the shared views, then the named query on top of them."""
-    shared, own = ((_FOLDER / f"{part}.sql").read_text() for part in (_SHARED, name))
-    return f"{shared}SELECT * FROM (\n{own})"
+    """The complete statement of this name."""
+    return over_shared_views(_read(name))
+
+
+def over_shared_views(query: str) -> str:
+    """Complete a query that uses the shared views."""
+    return f"{_read(_SHARED)}SELECT * FROM (\n{query})"
+
+
+def _read(name: str) -> str:
+    return (_FOLDER / f"{name}.sql").read_text()

@@ -5,7 +5,6 @@ Where a job works on existing tables, its query first builds them as they stood
 
 from datetime import UTC, datetime
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +19,6 @@ from waferline.sources.namespace import Namespace
 IMAGES_LAST_UPDATED = datetime(2026, 4, 1, tzinfo=UTC)
 COUNTS_LAST_PUBLISHED = datetime(2026, 3, 1, tzinfo=UTC)
 TIGHTER_SCORING = Scoring(threshold=8.0, model_version="SPREAD_8_V2")
-# Products that wait for a rule, with the measurement that is to make their maps.
-PROPOSED_RULES = {"Helena": "HLN_40_01_01", "Monsun": "MSN_40_01_01", "Vesper": "VSP_40_01_01"}
 
 
 def upsert_map_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,21 +56,6 @@ def backfill_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.backfill_maps(namespace, inputs.table("measurements"), inputs.rules())
 
 
-def onboard_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Adopt ``PROPOSED_RULES``: the added products' maps, and why any has no image."""
-    inputs = Inputs(spark, data_dir)
-    proposed = pa.table(
-        {"product": list(PROPOSED_RULES), "measurement_name": list(PROPOSED_RULES.values())}
-    )
-    return maintenance.onboard_products(
-        Namespace.scratch(spark),
-        inputs.table("measurements"),
-        inputs.rules(),
-        spark.createDataFrame(proposed),
-        inputs.limits(),
-    )
-
-
 def assemble_maps_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accept the maps in which no die repeats and quarantine the others: each map's counts."""
     return maintenance.assemble_strictly(Namespace.scratch(spark), Inputs(spark, data_dir).points())

@@ -1,4 +1,4 @@
-"""A Spark session for the command line and for local work. The jobs run on any other session too."""
+"""A Spark session for the command line and for local work. The jobs accept any session."""
 
 from pyspark.sql import SparkSession
 

@@ -30,7 +30,8 @@ def write_png_files(pictures: DataFrame, folder: str) -> DataFrame:
             chips = [_folder_name(chip) for chip in batch["chip"].to_pylist()]
             for name in {_DRAFTS, *chips}:
                 files.create_dir(f"{root}/{name}")
-            names = [f"{c}/{i}.png" for c, i in zip(chips, batch["map_id"].to_pylist(), strict=True)]
+            ids = batch["map_id"].to_pylist()
+            names = [f"{chip}/{map_id}.png" for chip, map_id in zip(chips, ids, strict=True)]
             for name, png in zip(names, batch["png"], strict=True):
                 with files.open_output_stream(draft) as stream:
                     stream.write(png.as_buffer())
@@ -38,7 +39,8 @@ def write_png_files(pictures: DataFrame, folder: str) -> DataFrame:
             paths = pa.array([f"{location}/{name}" for name in names], pa.string())
             yield batch.append_column("file", paths)
 
-    return pictures.mapInArrow(write, StructType([*pictures.schema, StructField("file", StringType())]))
+    schema = StructType([*pictures.schema, StructField("file", StringType())])
+    return pictures.mapInArrow(write, schema)
 
 
 def _open(location: str) -> tuple[fs.FileSystem, str]:

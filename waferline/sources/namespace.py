@@ -2,7 +2,8 @@
 
 Parquet has no transactions, so a change to an existing table is first written in full to a staging
 folder and then copied into place. A run that stops while copying is completed by the next use of
-the table. A namespace supports one writer per table at a time.
+the table. So only one job at a time may use a table through a ``Namespace``; others read it by its
+catalog name.
 """
 
 import json
@@ -57,6 +58,7 @@ class Namespace:
             raise ValueError(f"{name!r} is not a namespace or catalog.namespace")
         self.spark = spark
         self.name = name
+        self._registered: set[str] = set()
         wanted = SharedPath(spark, location) if location else None
         place = f"LOCATION {_quoted(wanted)}" if wanted else ""
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} {place}")
@@ -76,14 +78,13 @@ class Namespace:
 
     def exists(self, table: Table) -> bool:
         """Whether the table has been written, by this session or an earlier one."""
+        schema_file = self.folder / table.name / _SCHEMA_FILE
+        if table.name not in self._registered and schema_file.exists():
+            self._register(table)
         for staging in self._staging(table).children():
             if (staging / _STAGED_FILE).exists():
                 self._publish(table, staging)
-        if not (self.folder / table.name / _SCHEMA_FILE).exists():
-            return False
-        if not self.spark.catalog.tableExists(self.full_name(table)):
-            self._register(table)
-        return True
+        return schema_file.exists()
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows."""
@@ -182,6 +183,7 @@ class Namespace:
         folder = self.folder / table.name
         _writer(table, rows).option("path", str(folder)).saveAsTable(self.full_name(table))
         (folder / _SCHEMA_FILE).create(rows.schema.json())
+        self._registered.add(table.name)
 
     def _overwrite_partitions(self, table: Table, rows: DataFrame, values: list[str]) -> None:
         _writer(table, rows, overwrite="dynamic").save(str(self.folder / table.name))
@@ -198,17 +200,18 @@ class Namespace:
         )
 
     def _register(self, table: Table) -> None:
-        """Enter a table in a catalog that has forgotten it, as Spark's in-memory one does."""
+        """Bring the catalog in line with the folder; Spark's in-memory one starts out empty."""
         folder = self.folder / table.name
         schema = StructType.fromJson(json.loads((folder / _SCHEMA_FILE).read_text()))
         columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
         layout = f"PARTITIONED BY ({table.partition})" if table.partition else ""
         self.spark.sql(
-            f"CREATE TABLE {self.full_name(table)} ({columns}) USING parquet {layout} "
-            f"LOCATION {_quoted(folder)}"
+            f"CREATE TABLE IF NOT EXISTS {self.full_name(table)} ({columns}) "
+            f"USING parquet {layout} LOCATION {_quoted(folder)}"
         )
         if table.partition:
             self.spark.catalog.recoverPartitions(self.full_name(table))
+        self._registered.add(table.name)
 
 
 @contextmanager

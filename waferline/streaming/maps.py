@@ -38,9 +38,9 @@ def stream_wafermaps_bounded(
 ) -> None:
     """Keep a table with one map per key and start, ignoring runs that are past the lateness limit.
 
-    A run is past the limit once an earlier batch has brought a run that started ``lateness`` or more
-    after it. Its stored map is never touched again, so a batch rewrites recent weeks only. The limit
-    is read off the table: a watermark would need a second copy of every open die as stream state.
+    A run is past the limit once an earlier batch has brought one that started ``lateness`` or more
+    after it. Its stored map is never touched again, so a batch rewrites recent weeks only. The
+    limit is read off the table; a watermark would keep a second copy of each open die as state.
     """
 
     def write(batch: DataFrame, _: int) -> None:

@@ -29,6 +29,7 @@ def raise_fail_alerts(
         F.max("high").alias("high"),
         F.min(START).alias(START),
     ]
+    last_arrival = F.max("ingested_at").alias("ingested_at")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         def combine(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -44,7 +45,7 @@ def raise_fail_alerts(
                 stored.unionByName(arrivals)
                 .withColumn("alert", F.coalesce("alert", F.when(spread >= threshold, alert)))
                 .groupBy(*MAP_KEY)
-                .agg(*totals, F.max("ingested_at").alias("ingested_at"), F.min("alert").alias("alert"))
+                .agg(*totals, last_arrival, F.min("alert").alias("alert"))
             )
 
         arrivals = batch.groupBy(*MAP_KEY, "ingested_at").agg(*totals, F.lit(None).alias("alert"))

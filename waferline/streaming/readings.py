@@ -90,7 +90,9 @@ def pair_probe_and_final(
     write_incremental(namespace, PROBE_FINAL_PAIRS, readings, write)
 
 
-def _started_near(stored: DataFrame, batch: DataFrame, margin: timedelta = timedelta()) -> DataFrame:
+def _started_near(
+    stored: DataFrame, batch: DataFrame, margin: timedelta = timedelta()
+) -> DataFrame:
     """The stored rows that are undated or start within ``margin`` of the batch's range of starts.
 
     The bounds reach the scan, which then skips the files of other periods.

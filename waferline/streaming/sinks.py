@@ -32,7 +32,11 @@ def write_incremental(
 
 def upsert_stream(namespace: Namespace, table: Table, aggregate: DataFrame) -> None:
     """Upsert the groups of a streaming aggregate whenever they change."""
-    write_incremental(namespace, table, aggregate, lambda rows, _: namespace.upsert(table, rows), "update")
+
+    def write(changed_groups: DataFrame, _: int) -> None:
+        namespace.upsert(table, changed_groups)
+
+    write_incremental(namespace, table, aggregate, write, "update")
 
 
 def append_stream(namespace: Namespace, table: Table, stream: DataFrame) -> None:
@@ -45,7 +49,7 @@ def append_stream(namespace: Namespace, table: Table, stream: DataFrame) -> None
 def upsert_once(
     namespace: Namespace, table: Table, changes: DataFrame, combine: Combine, batch_id: int
 ) -> None:
-    """Upsert a batch whose ``combine`` adds things up, unless the table already holds that batch."""
+    """Upsert a batch whose ``combine`` adds things up, unless the table already holds it."""
     last_batch = F.lit(batch_id).cast("long")
 
     def marked(stored: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -61,7 +65,7 @@ def upsert_once(
 def _run(namespace: Namespace, table: Table, writer: DataStreamWriter) -> None:
     progress = namespace.folder / "_progress" / table.name
     with _defaults(namespace.spark, STATE_SETTINGS):
-        query = writer.option("checkpointLocation", str(progress)).trigger(availableNow=True).start()
+        query = writer.trigger(availableNow=True).start(checkpointLocation=str(progress))
     try:
         query.awaitTermination()
     finally:
