@@ -4,7 +4,7 @@ import pytest
 
 from tests.builders import LIMITS, RULES, day, frame, rows_of, triangle, write_inputs
 from waferline.cli import main
-from waferline.plans.tables import MAP_IMAGES, PREDICTIONS
+from waferline.plans.tables import INGEST_RATE, MAP_IMAGES, PREDICTIONS
 from waferline.schema import PRODUCT_RULES
 
 
@@ -46,3 +46,9 @@ def test_queries_are_listed_and_run_by_name(spark, job, tmp_path, capsys):
     assert "lot_yield: Each lot's" in capsys.readouterr().out
     main(["query", "lot_yield", f"--data={tmp_path}", f"--output={tmp_path}/result"])
     assert rows_of(spark.read.parquet(f"{tmp_path}/result"), "lot") == [("new",), ("old",)]
+
+
+def test_a_streaming_query_resumes_in_its_namespace(namespace, job, tmp_path):
+    for _ in range(2):
+        main(["query", "stream_ingest_rate", f"--data={tmp_path}", f"--namespace={namespace.name}"])
+    assert rows_of(namespace.read(INGEST_RATE), "row_count") == [(3,)] * 8

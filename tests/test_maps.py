@@ -10,6 +10,7 @@ from tests.builders import BIRCH, NAN, day, feature, frame, points, reading, row
 from waferline.functions.wafer_map import position_lookup
 from waferline.operators.maps import assemble_wafermaps, explode_wafermaps
 from waferline.operators.normalize import center_by_median, normalize_fixed_bounds
+from waferline.operators.retests import drift_chart
 from waferline.operators.scoring import (
     daily_summary,
     newest_first,
@@ -101,3 +102,8 @@ def test_the_summary_counts_named_wafers_and_lists_undated_ones_last(spark):
         (date(2026, 1, 2), 2, 3),
         (None, 1, 1),
     ]
+
+
+def test_a_perfectly_steady_wafer_raises_no_drift_alarm(spark):
+    runs = [reading("A", 0, 0, 40.1, day(n), measurement_series=f"R{n}") for n in range(25)]
+    assert drift_chart(assemble_wafermaps(points(spark, runs))).where("out_of_control").isEmpty()

@@ -147,6 +147,13 @@ def test_with_nothing_to_learn_every_row_stays(spark, unlabelled_dir):
     assert classes == {(True, "none"), (False, None)}
 
 
+def test_a_saved_version_is_never_overwritten(spark, namespace):
+    nothing = spark.createDataFrame([], "features array<double>, defect_class string")
+    jobs.train_model(namespace, nothing, "V1")
+    with pytest.raises(FileExistsError):
+        jobs.train_model(namespace, nothing, "V1")
+
+
 def test_a_single_class_can_be_learned(spark):
     examples = spark.createDataFrame([([1.0, 2.0], "spot")], ["features", "defect_class"])
     predicted = DefectClassifier.train(examples, "V1").predict(examples).first()

@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.builders import LIMITS, archive, frame, rows_of, stored_map
 from waferline.functions.numeric import grey_level
-from waferline.operators.grid import interpolate_grid, interpolation_error, triangulate_maps
 from waferline.operators.images import resize_rasters
+from waferline.operators.interpolation import (
+    interpolate_grid,
+    interpolation_error,
+    triangulate_maps,
+)
 from waferline.operators.maps import explode_wafermaps
 from waferline.plans.archive import export_pictures
 from waferline.plans.tables import EXPORT_MANIFEST
@@ -120,7 +124,7 @@ def test_images_equal_the_steps_taken_one_by_one(spark, odd_dir, inputs, bounds)
         )
     )
     expected = as_pictures(resize_rasters(pixels, limits, KEY))
-    drawn = pictures.rasterize_fixed_bounds(spark, odd_dir, bounds).where("has_image")
+    drawn = pictures.rasterize_fixed_bounds(spark, odd_dir, bounds=bounds).where("has_image")
     for image in drawn.collect():
         # A value that falls exactly on a grey level may be rounded down from either side of it.
         assert np.abs(brute_force.read_png(image.raster_png) - expected[image.map_id]).max() <= 1

@@ -94,7 +94,7 @@ def test_runs_at_the_lateness_limit_take_no_more_rows_and_keep_no_state(spark, n
     assert closed == [[("A", "PASS")], [("A", "PASS")], [("A", "PASS"), ("B", "FAIL")]]
     progress = namespace.folder / "_progress" / tables.CLOSED_MAPS.name
     state = spark.read.format("statestore").load(str(progress), operatorId=1)
-    assert rows_of(state, "key.wafer_nr") == [("C",), ("D",)]
+    assert rows_of(state, "key.map.wafer_nr") == [("C",), ("D",)]
 
 
 def test_a_stop_between_the_two_tables_leaves_each_reading_in_one(namespace, inbox, limits):

@@ -4,6 +4,7 @@ from argparse import ArgumentParser
 from argparse import Namespace as Arguments
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from inspect import signature
 
 from pyspark.sql import SparkSession
 
@@ -32,7 +33,12 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _run_query(spark: SparkSession, arguments: Arguments) -> None:
-    result = all_queries()[arguments.name](spark, arguments.data)
+    query, options = all_queries()[arguments.name], {}
+    if arguments.namespace:
+        if "namespace" not in signature(query).parameters:
+            raise SystemExit(f"{arguments.name} keeps no tables; use --output")
+        options["namespace"] = Namespace(spark, arguments.namespace, arguments.location)
+    result = query(spark, arguments.data, **options)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -89,6 +95,7 @@ def _parser() -> ArgumentParser:
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("--data", required=True, help="folder of the input tables")
     query.add_argument("--output", help="new folder for the result; otherwise its head is shown")
+    _add_namespace(query, required=False)
     return parser
 
 
@@ -97,8 +104,7 @@ def _job_options() -> ArgumentParser:
     options.add_argument("--source", required=True, help="measurements: table name or path")
     options.add_argument("--rules", required=True, help="product rules: table name or path")
     options.add_argument("--limits", required=True, help="chip limits: table name or path")
-    options.add_argument("--namespace", required=True, help="namespace of the tables to keep")
-    options.add_argument("--location", help="the namespace's folder, if not in the warehouse")
+    _add_namespace(options, required=True)
     options.add_argument("--process", default=Selection.process)
     options.add_argument("--series-suffix", default=Selection.series_suffix)
     options.add_argument(
@@ -109,6 +115,11 @@ def _job_options() -> ArgumentParser:
     return options
 
 
+def _add_namespace(parser: ArgumentParser, required: bool) -> None:
+    parser.add_argument("--namespace", required=required, help="namespace of the tables to keep")
+    parser.add_argument("--location", help="the namespace's folder, if not in the warehouse")
+
+
 def _instant(text: str) -> datetime:
     instant = datetime.fromisoformat(text)
     return instant if instant.tzinfo else instant.replace(tzinfo=UTC)

@@ -16,6 +16,17 @@ def grid_size(axis: str) -> Column:
     return F.col(f"{axis}max") - F.col(f"{axis}min") + 1
 
 
+def grid_cells() -> Column:
+    """The number of cells of the chip's grid."""
+    return grid_size("x").cast("long") * grid_size("y")
+
+
+def lines_between(low: Column, high: Column) -> Column:
+    """The lines of the chip's grid from y ``low`` to ``high``, which may be none."""
+    first, last = F.greatest(low, "ymin"), F.least(high, "ymax")
+    return F.when(first <= last, F.sequence(first, last)).otherwise(F.array())
+
+
 def on_grid(x: Column, y: Column) -> Column:
     """Whether a position lies within the chip's limits, whose ends are inside."""
     return x.between(F.col("xmin"), F.col("xmax")) & y.between(F.col("ymin"), F.col("ymax"))

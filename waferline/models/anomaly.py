@@ -18,16 +18,18 @@ def anomaly_scores(maps: DataFrame) -> DataFrame:
     distances. It is null if there are no reference rows.
     """
     maps = checkpoint(maps)
-    quantiles = (
+    # One row per feature, however many maps there are.
+    quantiles = sorted(
         maps.where("is_reference")
         .select(F.posexplode("features").alias("feature", "value"))
         .groupBy("feature")
         .agg(F.percentile_approx("value", [0.1, 0.5, 0.9]))
         .collect()
     )
-    squares = [
-        ((F.col("features")[feature] - middle) / (high - low + LEAST_SCALE)) ** 2
-        for feature, (low, middle, high) in sorted(quantiles)
-    ]
-    score = F.sqrt(array_mean(F.array(*squares).cast("array<double>")))
-    return maps.withColumn("anomaly_score", score).drop("features")
+    norms = [[middle, high - low + LEAST_SCALE] for _, (low, middle, high) in quantiles]
+    squares = F.zip_with(
+        "features",
+        F.lit(norms).cast("array<array<double>>"),
+        lambda value, norm: ((value - norm[0]) / norm[1]) ** 2,
+    )
+    return maps.withColumn("anomaly_score", F.sqrt(array_mean(squares))).drop("features")

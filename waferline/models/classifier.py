@@ -1,6 +1,7 @@
 """A random forest that names the defect pattern of a wafer."""
 
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 from waferline.models.features import map_features
 from waferline.operators.joins import attach_chip_limits
 from waferline.operators.labels import NO_DEFECT
-from waferline.operators.per_map import spread
+from waferline.operators.per_map import distribute
+from waferline.sources.files import SharedPath
 from waferline.sources.scratch import checkpoint
 
 # Fewer dies than this show no pattern.
@@ -32,7 +34,7 @@ class DefectClassifier:
     ) -> "DefectClassifier":
         """Learn from rows with a ``features`` array and a ``defect_class``."""
         # The forest draws its samples by position, so a fixed order makes training repeatable.
-        rows = spread(examples, examples.columns).select("features", "defect_class")
+        rows = distribute(examples, examples.columns).select("features", "defect_class")
         rows = checkpoint(_with_vector(rows.sortWithinPartitions(*rows.columns)))
         if rows.isEmpty():
             return cls(version, PipelineModel([]))
@@ -44,13 +46,17 @@ class DefectClassifier:
         return cls(version, Pipeline(stages=[indexer, forest]).fit(rows))
 
     @classmethod
-    def load(cls, folder: str, version: str) -> "DefectClassifier":
+    def load(cls, folder: SharedPath, version: str) -> "DefectClassifier":
         """Read a model that ``save`` has put in ``folder``."""
-        return cls(version, PipelineModel.load(f"{folder}/{version}"))
-
-    def save(self, folder: str) -> None:
-        """Store the model under its version. A saved version is never overwritten."""
-        self.fitted.save(f"{folder}/{self.version}")
+        return cls(version, PipelineModel.load(str(folder / version)))
+
+    def save(self, folder: SharedPath) -> None:
+        """Store the model under its version, which appears only once it is complete."""
+        if (folder / self.version).exists():
+            raise FileExistsError(f"model version {self.version} is taken")
+        draft = folder / f"_draft_{uuid4().hex}"
+        self.fitted.save(str(draft))
+        draft.move_to(folder / self.version)
 
     @property
     def classes(self) -> list[str]:

@@ -1,53 +1,30 @@
-"""Maps laid over their chip's grid: gaps, triangles, interpolated cells and coverage.
-
-Unless stated otherwise, operators take maps of usable dies and leave out chips without limits.
-"""
+"""Maps laid over their chip's grid."""
 
 from collections.abc import Sequence
-from itertools import combinations
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waferline.functions.arrays import array_count, array_sum, bind
-from waferline.functions.geometry import (
-    convex_chain,
-    crossing,
-    grid_size,
-    on_grid,
-    spans_area,
-    turn,
-)
-from waferline.functions.numeric import clamp, whole_quotient
-from waferline.functions.wafer_map import normalized_map
-from waferline.kernels.delaunay import triangulate
-from waferline.kernels.raster import interpolate_at
+from waferline.functions.arrays import array_count, bind
+from waferline.functions.geometry import grid_cells, grid_size, on_grid
+from waferline.functions.numeric import whole_quotient
 from waferline.operators.joins import attach_chip_limits
-from waferline.operators.per_map import for_each_map, spread
-from waferline.schema import LIMITS, MAP_KEY
-from waferline.settings import Bounds
-from waferline.sources.scratch import checkpoint
+from waferline.operators.per_map import distribute
+from waferline.schema import LIMITS
+
+
+def grid_lines(maps: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per map that has its chip's limits attached and line ``y`` of that grid."""
+    return maps.select(*key, *LIMITS, F.explode(F.sequence("ymin", "ymax")).alias("y"))
 
 
 def chip_grid(maps: DataFrame, limits: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per map and cell ``(x, y)`` of its chip's grid."""
     bounded = attach_chip_limits(maps, limits, required=True).select(*key, *LIMITS)
-    lines = _grid_lines(spread(bounded, key), key)
+    lines = grid_lines(distribute(bounded, key), key)
     return lines.select(*key, F.explode(F.sequence("xmin", "xmax")).alias("x"), "y")
 
 
-def probe_coverage(dies: DataFrame, limits: DataFrame) -> DataFrame:
-    """From die rows: on how many maps and wafers each cell of a probed chip's grid was measured."""
-    probed = checkpoint(
-        dies.groupBy("chip", "x", "y").agg(
-            F.count("*").alias("maps"), F.count_distinct("wafer_nr").alias("wafers")
-        )
-    )
-    cells = chip_grid(probed.select("chip").distinct(), limits, ["chip"])
-    return cells.join(probed, ["chip", "x", "y"], "left").fillna(0)
-
-
 def entries_outside(maps: DataFrame, limits: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each stored map's limits, grid size and entries beyond them; nulls for an unknown chip."""
     outside = array_count(
@@ -58,13 +35,13 @@ def entries_outside(maps: DataFrame, limits: DataFrame, key: Sequence[str]) -> D
         *key,
         "chip",
         *LIMITS,
-        _grid_cells().alias("grid_cells"),
+        grid_cells().alias("grid_cells"),
         F.when(F.col("xmin").isNotNull(), outside).alias("entries_outside"),
     )
 
 
 def grid_gaps(maps: DataFrame, limits: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The runs of unmeasured cells on every grid line, from ``x_from`` to ``x_to``.
+    """For maps of usable dies: the runs of unmeasured cells on every grid line.
 
     With cells numbered in reading order, a gap is what lies between two consecutive dies. It is
     then cut at the ends of lines, so the grid itself is never generated.
@@ -76,7 +53,7 @@ def grid_gaps(maps: DataFrame, limits: DataFrame, key: Sequence[str]) -> DataFra
     def between(taken: Column) -> Column:
         return F.zip_with(
             F.array_prepend(taken, F.lit(-1).cast("long")),
-            F.array_append(taken, _grid_cells()),
+            F.array_append(taken, grid_cells()),
             lambda before, after: F.struct((before + 1).alias("first"), (after - 1).alias("last")),
         )
 
@@ -96,199 +73,3 @@ def grid_gaps(maps: DataFrame, limits: DataFrame, key: Sequence[str]) -> DataFra
             (end - start + 1).cast("int").alias("cells"),
         )
     )
-
-
-def triangulate_maps(maps: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per Delaunay triangle of each map's dies, whatever the chip.
-
-    Corners ``(x1, y1, rh1)`` to ``(x3, y3, rh3)`` ascend by x, then y. Where dies share a circle,
-    the choice among the valid meshes depends on their positions alone.
-    """
-
-    def triangles(x: np.ndarray, y: np.ndarray, values: np.ndarray) -> list[np.ndarray]:
-        mesh = np.sort(triangulate(x, y), axis=1)
-        corners = [field[corner] for corner in mesh.T for field in (x, y, values)]
-        return [np.arange(1, len(mesh) + 1), *corners]
-
-    corner_columns = ", ".join(f"x{n} int, y{n} int, rh{n} double" for n in "123")
-    return for_each_map(maps, triangles, f"triangle_no int, {corner_columns}", keep)
-
-
-def interpolate_grid(
-    maps: DataFrame,
-    limits: DataFrame,
-    key: Sequence[str],
-    bounds: Bounds = Bounds(),
-    fill: float = 0.0,
-) -> DataFrame:
-    """Scaled values on every grid cell of the maps whose dies span an area.
-
-    ``cell_source`` tells whether a cell is ``measured``, ``interpolated`` within the dies' hull, or
-    ``fill``. Only stretches of grid lines are shuffled; cells are generated last.
-    """
-    bounded = spread(attach_chip_limits(maps, limits, required=True), key)
-    scaled = bounded.withColumn("wafer_map", normalized_map(F.col("wafer_map"), bounds))
-    covered = _covered_stretches(triangulate_maps(scaled, [*key, *LIMITS]), key)
-    # An empty stretch past the end of each line accounts for the cells after the last triangle.
-    line_ends = _grid_lines(bounded.where(spans_area(F.col("wafer_map"))), key).select(
-        *key, "xmin", "y", (F.col("xmax") + 1).alias("x_from"), F.col("xmax").alias("x_to")
-    )
-
-    x, x_from, x_to = F.col("x"), F.col("x_from"), F.col("x_to")
-    line = Window.partitionBy(*key, "y").orderBy(x_from)
-    earlier = line.rowsBetween(Window.unboundedPreceding, -1)
-    die = F.when(x == x_from, F.col("first_die")).when(x == x_to, F.col("last_die"))
-    source = F.when(x < x_from, "fill").when(die.isNull(), "interpolated").otherwise("measured")
-    on_plane = F.col("first_value") + F.col("slope") * (x - x_from)
-    value = F.when(x < x_from, float(fill)).otherwise(F.coalesce(die, on_plane))
-    return (
-        covered.unionByName(line_ends, allowMissingColumns=True)
-        .withColumn("unclaimed", F.coalesce(F.max(x_to).over(earlier) + 1, "xmin"))
-        .where(F.col("unclaimed") <= x_to)
-        .withColumn("x", F.explode(F.sequence("unclaimed", x_to)))
-        .select(*key, x, "y", source.alias("cell_source"), value.alias("cell_value"))
-    )
-
-
-def interpolation_error(maps: DataFrame, key: Sequence[str], every: int = 5) -> DataFrame:
-    """Hold out each ``every``-th die in reading order and predict it from the rest of its map."""
-
-    def errors(x: np.ndarray, y: np.ndarray, values: np.ndarray) -> list[np.ndarray]:
-        held = np.lexsort((x, y))[every - 1 :: every]
-        rest = (np.delete(field, held) for field in (x, y, values))
-        return [np.abs(interpolate_at(*rest, x[held], y[held]) - values[held])]
-
-    error = F.nanvl("error", F.lit(None))
-    return (
-        for_each_map(spread(maps, key), errors, "error double", key)
-        .groupBy(*key)
-        .agg(
-            F.count("*").alias("held_out"),
-            F.count(error).alias("covered"),
-            F.avg(error).alias("mean_error"),
-            F.max(error).alias("max_error"),
-        )
-    )
-
-
-def map_coverage(dies: DataFrame, limits: DataFrame) -> DataFrame:
-    """From usable die rows, how many grid cells of each map are measured, interpolated or fill.
-
-    Only the two outermost dies of a grid line can be on the hull, so no more are gathered.
-    """
-    measured = F.col("measured_cells")
-    lines = (
-        attach_chip_limits(dies, limits, required=True)
-        .groupBy(*MAP_KEY, *LIMITS, "y")
-        .agg(
-            F.min("x").alias("left"),
-            F.max("x").alias("right"),
-            F.count_if(on_grid(F.col("x"), F.col("y"))).alias("measured_cells"),
-        )
-    )
-    outlines = lines.groupBy(*MAP_KEY, *LIMITS).agg(
-        F.sort_array(F.collect_list(F.struct("y", "left", "right"))).alias("lines"),
-        F.sum(measured).alias("measured_cells"),
-    )
-    sides = {side: _left_of_hull_side(side) for side in ("left", "right")}
-    left, right = F.col("left"), F.col("right")
-    area = right.area - left.area
-    interpolated = F.when(area > 0, (right.cells - left.cells).cast("long") - measured).otherwise(0)
-    return outlines.withColumns(sides).select(
-        *MAP_KEY,
-        measured,
-        interpolated.alias("interpolated_cells"),
-        (_grid_cells() - measured - interpolated).alias("fill_cells"),
-        area.alias("hull_area"),
-    )
-
-
-def _grid_cells() -> Column:
-    return grid_size("x").cast("long") * grid_size("y")
-
-
-def _grid_lines(maps: DataFrame, key: Sequence[str]) -> DataFrame:
-    return maps.select(*key, *LIMITS, F.explode(F.sequence("ymin", "ymax")).alias("y"))
-
-
-def _lines_between(low: Column, high: Column) -> Column:
-    """The grid lines from ``low`` to ``high``, which may be none."""
-    first, last = F.greatest(low, "ymin"), F.least(high, "ymax")
-    return F.when(first <= last, F.sequence(first, last)).otherwise(F.array())
-
-
-def _covered_stretches(triangles: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The cells that each triangle covers on each grid line, and its plane along them."""
-    corners = a, b, c = [
-        F.struct(*(F.col(f"{name}{n}").cast("double").alias(name) for name in ("x", "y", "rh")))
-        for n in "123"
-    ]
-    y, x_from, x_to = F.col("y"), F.col("x_from"), F.col("x_to")
-    slopes = {
-        "slope": ((b.rh - a.rh) * (c.y - a.y) - (c.rh - a.rh) * (b.y - a.y)) / turn(a, b, c),
-        "rise": ((c.rh - a.rh) * (b.x - a.x) - (b.rh - a.rh) * (c.x - a.x)) / turn(a, b, c),
-    }
-    crossed = _lines_between(F.least("y1", "y2", "y3"), F.greatest("y1", "y2", "y3"))
-    sides = [
-        F.when((y - p.y) * (y - q.y) <= 0, crossing(p, q, y)) for p, q in combinations(corners, 2)
-    ]
-    ends = {
-        "x_from": F.greatest(F.ceil(F.least(*sides)), "xmin").cast("int"),
-        "x_to": F.least(F.floor(F.greatest(*sides)), "xmax").cast("int"),
-    }
-
-    def die_at(x: Column) -> Column:
-        return F.coalesce(*(F.when((p.x == x) & (p.y == y), p.rh) for p in corners))
-
-    first_value = a.rh + F.col("slope") * (x_from - a.x) + F.col("rise") * (y - a.y)
-    return (
-        triangles.withColumns(slopes)
-        .withColumn("y", F.explode(crossed))
-        .withColumns(ends)
-        .where(x_from <= x_to)
-        .select(
-            *key,
-            "xmin",
-            y,
-            x_from,
-            x_to,
-            first_value.alias("first_value"),
-            "slope",
-            die_at(x_from).alias("first_die"),
-            die_at(x_to).alias("last_die"),
-        )
-    )
-
-
-def _left_of_hull_side(side: str) -> Column:
-    """The area and the grid cells to the left of one side of the hull; the hull is the difference.
-
-    Cells on the right side count as left of it, so both sides belong to the hull.
-    """
-    outline = F.transform("lines", lambda line: F.struct(line[side].alias("x"), line.y.alias("y")))
-    xmin, xmax = F.col("xmin"), F.col("xmax")
-
-    def cells_before(x: Column) -> Column:
-        return clamp(F.floor(x) + 1 if side == "right" else F.ceil(x), xmin, xmax + 1) - xmin
-
-    def cells_along(edge: Column) -> Column:
-        lines = _lines_between(edge.a.y + 1, edge.b.y)
-        return array_sum(lines, lambda y: cells_before(crossing(edge.a, edge.b, y)))
-
-    def area_along(edge: Column) -> Column:
-        return (edge.a.x / 2 + edge.b.x / 2) * (edge.b.y.cast("double") - edge.a.y)
-
-    def measure(chain: Column) -> Column:
-        count, first = F.array_size(chain) - 1, chain[0]
-        edges = F.zip_with(
-            F.slice(chain, 1, count),
-            F.slice(chain, 2, count),
-            lambda a, b: F.struct(a.alias("a"), b.alias("b")),
-        )
-        first_line = array_sum(_lines_between(first.y, first.y), lambda _: cells_before(first.x))
-        return F.struct(
-            array_sum(edges, area_along).alias("area"),
-            (first_line + array_sum(edges, cells_along)).alias("cells"),
-        )
-
-    return bind(convex_chain(outline, 1 if side == "right" else -1), measure)

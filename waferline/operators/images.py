@@ -15,7 +15,7 @@ from waferline.kernels.png import decode_png, encode_png
 from waferline.kernels.raster import draw_grid, resize
 from waferline.operators.joins import attach_chip_limits, broadcast_if_small
 from waferline.operators.normalize import normalize_fixed_bounds
-from waferline.operators.per_map import for_each_map, spread
+from waferline.operators.per_map import distribute, for_each_map
 from waferline.schema import LIMITS, MAP_KEY
 from waferline.settings import IMAGE_SIZE, Bounds
 
@@ -85,7 +85,7 @@ def export_png(maps: DataFrame, limits: DataFrame, key: Sequence[str]) -> DataFr
         "level_sum": array_sum(dies.rh).cast("long"),
     }
     pixels = (
-        spread(attach_chip_limits(maps, limits, required=True), key)
+        distribute(attach_chip_limits(maps, limits, required=True), key)
         .where(F.array_size(dies) > 0)
         .withColumn("wafer_map", F.transform(inside, as_pixel))
         .withColumns(facts)
@@ -112,7 +112,7 @@ def rasterize_wafermaps(
         levels = None if None in grid else draw_grid(x, y, values, *grid)
         return [[None if levels is None else encode_png(resize(levels, size))]]
 
-    bounded = spread(attach_chip_limits(maps, limits), key)
+    bounded = distribute(attach_chip_limits(maps, limits), key)
     scaled = bounded.withColumn("wafer_map", normalized_map(F.col("wafer_map"), bounds))
     keep = maps.drop("wafer_map").columns
     drawn = for_each_map(scaled, picture, "raster_png binary", keep, LIMITS)

@@ -14,8 +14,21 @@ from waferline.schema import MAP_KEY, START, VALUE
 DuplicatePolicy = Literal["max", "mean", "latest", "error"]
 
 
-def kept_value(policy: DuplicatePolicy, key: Sequence[str] = MAP_KEY) -> Column:
-    """Aggregate: the value that a die keeps when it was read more than once.
+def per_position(points: DataFrame, *aggregates: Column, key: Sequence[str] = MAP_KEY) -> DataFrame:
+    """Aggregate the points of each map and position.
+
+    This shuffles by position as well as by map, so a map with a flood of readings is spread out.
+    """
+    # Grouping by one struct takes about a fifth less time than by its five strings. A start stays
+    # outside it, where a watermark can see it.
+    labels = F.struct(*(name for name in key if name != START))
+    start = [START] if START in key else []
+    positions = points.withColumn("map", labels).groupBy("map", *start, "x", "y").agg(*aggregates)
+    return positions.select("map.*", *positions.columns[1:])
+
+
+def kept_value(policy: DuplicatePolicy) -> Column:
+    """Aggregate for ``per_position``: the value that a die keeps when it was read more than once.
 
     ``latest`` goes by ``ingested_at``, then the larger value. ``error`` fails the job and names
     the die. Only ``max`` gives the same result however often a row is delivered.
@@ -27,7 +40,7 @@ def kept_value(policy: DuplicatePolicy, key: Sequence[str] = MAP_KEY) -> Column:
     if policy == "latest":
         return F.max(F.struct("ingested_at", VALUE))[VALUE]
     if policy == "error":
-        die = F.to_json(F.struct(*key, "x", "y"), {"ignoreNullFields": "false"})
+        die = F.to_json(F.struct("map", "x", "y"), {"ignoreNullFields": "false"})
         refusal = F.raise_error(F.concat(F.lit("die measured more than once: "), die))
         return F.when(F.count("*") > 1, refusal).otherwise(F.max(VALUE))
     raise ValueError(f"unknown duplicate policy {policy!r}")
@@ -36,12 +49,9 @@ def kept_value(policy: DuplicatePolicy, key: Sequence[str] = MAP_KEY) -> Column:
 def resolve_dies(
     points: DataFrame, on_duplicate: DuplicatePolicy = "max", key: Sequence[str] = MAP_KEY
 ) -> DataFrame:
-    """One row per map and position, with its value, earliest start and latest arrival.
-
-    This shuffles by position as well as by map, so a map with a flood of readings is spread out.
-    """
-    value = kept_value(on_duplicate, key).alias(VALUE)
-    return points.groupBy(*key, "x", "y").agg(value, *_times(points, key))
+    """One row per map and position, with its value, earliest start and latest arrival."""
+    value = kept_value(on_duplicate).alias(VALUE)
+    return per_position(points, value, *_times(points, key), key=key)
 
 
 def gathered_dies() -> Column:
@@ -74,17 +84,14 @@ def wafer_stats(
 
 def repeated_dies(points: DataFrame) -> DataFrame:
     """The dies read more than once, with the value that each duplicate policy would keep."""
-    return (
-        points.groupBy(*MAP_KEY, "x", "y")
-        .agg(
-            F.count("*").alias("readings"),
-            kept_value("max").alias("max_value"),
-            kept_value("mean").alias("mean_value"),
-            kept_value("latest").alias("latest_value"),
-            (F.max(VALUE) - F.min(VALUE)).alias("value_range"),
-        )
-        .where(F.col("readings") > 1)
-    )
+    return per_position(
+        points,
+        F.count("*").alias("readings"),
+        kept_value("max").alias("max_value"),
+        kept_value("mean").alias("mean_value"),
+        kept_value("latest").alias("latest_value"),
+        (F.max(VALUE) - F.min(VALUE)).alias("value_range"),
+    ).where(F.col("readings") > 1)
 
 
 def explode_wafermaps(maps: DataFrame, *keep: Column | str) -> DataFrame:

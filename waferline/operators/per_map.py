@@ -18,7 +18,7 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
-def spread(maps: DataFrame, key: Sequence[str]) -> DataFrame:
+def distribute(maps: DataFrame, key: Sequence[str]) -> DataFrame:
     """Share maps out over all cores ahead of work that costs far more than moving them.
 
     Spark sizes tasks by input bytes, and a map of a few kilobytes grows to 100,000 cells.

@@ -39,9 +39,12 @@ def drift_chart(
 
     def baseline(runs: WindowSpec) -> dict[str, Column]:
         before, enough = runs.rowsBetween(-baseline_runs, -1), F.col("ordinal") > least_runs
+        deviation = F.stddev_samp(median).over(before)
+        # Summing equal values can round, which against no deviation at all would raise an alarm.
+        level = F.when(deviation == 0, F.lag(median).over(runs))
         return {
-            "baseline_mean": F.when(enough, F.avg(median).over(before)),
-            "baseline_sd": F.when(enough, F.stddev_samp(median).over(before)),
+            "baseline_mean": F.when(enough, level.otherwise(F.avg(median).over(before))),
+            "baseline_sd": F.when(enough, deviation),
         }
 
     runs = _numbered_runs(with_median(maps), "median_value")

@@ -11,7 +11,7 @@ from waferline.functions.geometry import grid_size, half_cells_from_center, span
 from waferline.kernels.lattice import fill_holes, polish
 from waferline.operators.joins import attach_chip_limits
 from waferline.operators.normalize import center_by_median
-from waferline.operators.per_map import for_each_map, spread
+from waferline.operators.per_map import distribute, for_each_map
 from waferline.schema import LIMITS, MAP_KEY, VALUE
 
 RINGS = 10
@@ -67,7 +67,7 @@ def fill_map_holes(
     maps: DataFrame, limits: DataFrame, key: Sequence[str], support: int = 4, rounds: int = 10
 ) -> DataFrame:
     """The empty cells that get a value from ``support`` or more neighbours, round after round."""
-    bounded = spread(attach_chip_limits(maps, limits, required=True), key)
+    bounded = distribute(attach_chip_limits(maps, limits, required=True), key)
     step = partial(fill_holes, support=support, rounds=rounds)
     columns = "x int, y int, fill_round int, cell_value double"
     return for_each_map(bounded, step, columns, key, LIMITS)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from waferline.functions.instants import utc_date, utc_month, utc_week
 from waferline.functions.verdict import FAIL, PASS, count_status, wafer_status
 from waferline.operators.labels import NO_DEFECT
-from waferline.operators.maps import kept_value
+from waferline.operators.maps import kept_value, per_position
 from waferline.operators.retests import WAFER, run_order
 from waferline.schema import MAP_KEY, START
 from waferline.settings import Scoring
@@ -107,9 +107,9 @@ def duplicate_policy_impact(points: DataFrame, threshold: float = Scoring.thresh
     """From usable points: each map with repeated dies, and its status under each policy."""
     policies = ("max", "mean", "latest")
     statuses = [f"status_by_{policy}" for policy in policies]
+    values = (kept_value(policy).alias(policy) for policy in policies)
     return (
-        points.groupBy(*MAP_KEY, "x", "y")
-        .agg(F.count("*").alias("readings"), *(kept_value(name).alias(name) for name in policies))
+        per_position(points, F.count("*").alias("readings"), *values)
         .groupBy(*MAP_KEY)
         .agg(
             F.count_if(F.col("readings") > 1).alias("repeated_dies"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from waferline.operators.images import export_png, rasterize_wafermaps, with_saturation
 from waferline.operators.joins import join_on_key
 from waferline.operators.maps import clean_wafermaps, current_versions, stamp_layer
-from waferline.operators.per_map import spread
+from waferline.operators.per_map import distribute
 from waferline.plans.tables import ARCHIVE_IMAGES, CURRENT_VERSIONS, EXPORT_MANIFEST, MERGED_MAPS
 from waferline.schema import MAP_KEY, START
 from waferline.settings import Bounds
@@ -55,7 +55,7 @@ def draw_archive(
     table: Table = ARCHIVE_IMAGES,
 ) -> DataFrame:
     """Replace an image table by one row per stored version, and return it."""
-    maps = with_saturation(clean_wafermaps(spread(versions, ["map_id"])), bounds)
+    maps = with_saturation(clean_wafermaps(distribute(versions, ["map_id"])), bounds)
     images = rasterize_wafermaps(maps, limits, ["map_id"], bounds)
     return namespace.materialize(table, stamp_layer(images, "silver"))
 
@@ -67,7 +67,7 @@ def export_pictures(
 
     The manifest is replaced only once every file is in place.
     """
-    pictures = export_png(clean_wafermaps(spread(versions, ["map_id"])), limits, ["map_id"])
+    pictures = export_png(clean_wafermaps(distribute(versions, ["map_id"])), limits, ["map_id"])
     written = checkpoint(write_png_files(pictures, folder))
     namespace.materialize(EXPORT_MANIFEST, written.drop("png"))
     return written

@@ -24,15 +24,20 @@ def labelled_features(maps: DataFrame, limits: DataFrame, labels: DataFrame) ->
     return attach_labels(map_features(maps, limits, MAP_KEY), labels)
 
 
+def has_model(namespace: Namespace, version: str) -> bool:
+    """Whether a model has been saved under this version."""
+    return (namespace.folder / _MODELS / version).exists()
+
+
 def load_model(namespace: Namespace, version: str) -> DefectClassifier:
     """A model that the namespace holds."""
-    return DefectClassifier.load(str(namespace.folder / _MODELS), version)
+    return DefectClassifier.load(namespace.folder / _MODELS, version)
 
 
 def train_model(namespace: Namespace, examples: DataFrame, version: str) -> DefectClassifier:
     """Learn from the examples that have a label, and save the model as a new version."""
     model = DefectClassifier.train(examples.where(F.isnotnull("defect_class")), version)
-    model.save(str(namespace.folder / _MODELS))
+    model.save(namespace.folder / _MODELS)
     return model
 
 

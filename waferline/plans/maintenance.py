@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waferline.operators.joins import attach_chip_limits, join_on_key
-from waferline.operators.maps import assemble_wafermaps, gathered_dies
+from waferline.operators.maps import assemble_wafermaps, gathered_dies, per_position
 from waferline.operators.selection import select_points, usable_points
 from waferline.plans.silver import map_rows, merge_maps, merge_points, update_images
 from waferline.plans.tables import MAP_IMAGES, PRODUCT_RULES, REPEATED_READINGS, WAFER_MAPS
@@ -112,7 +112,8 @@ def assemble_strictly(
     All points of the other maps go to a quarantine table. Without ``quarantine``, a repeated die
     raises ``RepeatedDieError`` instead, before anything is written.
     """
-    positions = points.groupBy(*MAP_KEY, "x", "y").agg(
+    positions = per_position(
+        points,
         F.count("*").alias("rows"),
         (F.min(VALUE) != F.max(VALUE)).alias("conflicting"),
         F.max(VALUE).alias(VALUE),
@@ -130,7 +131,9 @@ def assemble_strictly(
             raise RepeatedDieError(f"die measured more than once: {die.asDict()}")
     maps = checkpoint(
         positions.groupBy(*MAP_KEY).agg(
-            gathered_dies(), F.min(START).alias(START), *(counts[n].alias(n) for n in counts)
+            gathered_dies(),
+            F.min(START).alias(START),
+            *(count.alias(name) for name, count in counts.items()),
         )
     )
     accepted = F.col("repeated_positions") == 0

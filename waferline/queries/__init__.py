@@ -1,7 +1,7 @@
 """Ready-made queries over a folder of input tables, each a function of ``(spark, data_dir)``.
 
-A query that keeps tables writes them to a new namespace under ``spark.checkpoint.dir`` and returns
-what they hold. To keep such tables in a namespace of your own, call the job that the query calls.
+A query that keeps tables also takes a ``namespace``. Given the same one again, it resumes its
+stream or replaces its tables. Without one it starts afresh, under ``spark.checkpoint.dir``.
 
 Most queries have an independent statement of their result in ``sql/``, in DuckDB's dialect.
 """

@@ -21,9 +21,12 @@ def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.source_profile(Inputs(spark, data_dir).table("measurements"))
 
 
-def feature_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_audit(
+    spark: SparkSession, data_dir: str, namespace: Namespace | None = None
+) -> DataFrame:
     """Quarantine the delivered records that contradict their own maps: one row per problem."""
-    return check_features(Namespace.scratch(spark), Inputs(spark, data_dir).table("wafer_features"))
+    namespace = namespace or Namespace.scratch(spark)
+    return check_features(namespace, Inputs(spark, data_dir).table("wafer_features"))
 
 
 def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:

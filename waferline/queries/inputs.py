@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from waferline import schema
 from waferline.operators.labels import latest_labels
 from waferline.operators.maps import assemble_wafermaps, clean_wafermaps, resolve_dies, wafer_stats
-from waferline.operators.per_map import spread
+from waferline.operators.per_map import distribute
 from waferline.operators.scoring import with_verdict
 from waferline.operators.selection import select_points, usable_points
 from waferline.settings import Selection
@@ -77,5 +77,5 @@ class Inputs:
         """Every stored map version, reduced to its usable dies."""
         versions = self.table("stored_maps")
         if len(versions.inputFiles()) < self.spark.sparkContext.defaultParallelism:
-            versions = spread(versions, ["map_id"])
+            versions = distribute(versions, ["map_id"])
         return clean_wafermaps(versions)

@@ -19,32 +19,42 @@ _IMAGE_COLUMNS = (*MAP_KEY, "raster_png", "has_image", *_SILVER_FACTS)
 _STATISTICS = ("mean_value", "min_value", "max_value", "measurement_count")
 
 
-def silver_wafer_maps(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_wafer_maps(
+    spark: SparkSession, data_dir: str, namespace: Namespace | None = None
+) -> DataFrame:
     """Stream the measurements into the map table, and return that table with one row per die."""
-    namespace = Namespace.scratch(spark)
+    namespace = namespace or Namespace.scratch(spark)
     stream_wafermaps(namespace, Inputs(spark, data_dir).point_stream())
     dies = explode_wafermaps(namespace.read(tables.WAFER_MAPS), *MAP_KEY, *_SILVER_FACTS)
     return dies.select(*MAP_KEY, "x", "y", VALUE, *_SILVER_FACTS)
 
 
-def silver_map_images(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_map_images(
+    spark: SparkSession, data_dir: str, namespace: Namespace | None = None
+) -> DataFrame:
     """Store and return a 256x256 greyscale PNG of every stored map, each on its own grey scale."""
+    namespace = namespace or Namespace.scratch(spark)
     inputs = Inputs(spark, data_dir)
-    namespace = Namespace.scratch(spark)
     images = archive.draw_archive(namespace, inputs.table("stored_maps"), inputs.limits())
     return images.select("map_id", *_IMAGE_COLUMNS)
 
 
-def silver_update(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_update(
+    spark: SparkSession, data_dir: str, namespace: Namespace | None = None
+) -> DataFrame:
     """Run the incremental update of maps and images, and return the image table."""
-    inputs, namespace = Inputs(spark, data_dir), Namespace.scratch(spark)
+    namespace = namespace or Namespace.scratch(spark)
+    inputs = Inputs(spark, data_dir)
     update_silver(namespace, inputs.path("measurements"), inputs.rules(), inputs.limits())
     return namespace.read(tables.MAP_IMAGES).select(*_IMAGE_COLUMNS)
 
 
-def gold_input_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_input_features(
+    spark: SparkSession, data_dir: str, namespace: Namespace | None = None
+) -> DataFrame:
     """Store the scoring input; return its statistics and the sum of each normalised map."""
-    features = gold.build_features(Namespace.scratch(spark), Inputs(spark, data_dir).points())
+    namespace = namespace or Namespace.scratch(spark)
+    features = gold.build_features(namespace, Inputs(spark, data_dir).points())
     return features.select(
         "substrate_id",
         *MAP_KEY[1:],
@@ -56,10 +66,13 @@ def gold_input_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def gold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_predictions(
+    spark: SparkSession, data_dir: str, namespace: Namespace | None = None
+) -> DataFrame:
     """Store and return a status and a quality score for every delivered feature row."""
+    namespace = namespace or Namespace.scratch(spark)
     features = Inputs(spark, data_dir).table("wafer_features")
-    return gold.publish_predictions(Namespace.scratch(spark), features).select(
+    return gold.publish_predictions(namespace, features).select(
         "record_id",
         "substrate_id",
         "serial_number",
@@ -75,15 +88,21 @@ def gold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def gold_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_daily_summary(
+    spark: SparkSession, data_dir: str, namespace: Namespace | None = None
+) -> DataFrame:
     """Score the delivered features as of their start; store and return the summary per day."""
-    namespace, features = Namespace.scratch(spark), Inputs(spark, data_dir).table("wafer_features")
+    namespace = namespace or Namespace.scratch(spark)
+    features = Inputs(spark, data_dir).table("wafer_features")
     gold.publish_predictions(namespace, features, Scoring(as_of=START))
     return gold.publish_summary(namespace)
 
 
-def refresh_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_all_layers(
+    spark: SparkSession, data_dir: str, namespace: Namespace | None = None
+) -> DataFrame:
     """Rebuild all five tables from the measurements; return the daily summary, newest first."""
-    inputs, namespace = Inputs(spark, data_dir), Namespace.scratch(spark)
+    namespace = namespace or Namespace.scratch(spark)
+    inputs = Inputs(spark, data_dir)
     refresh.refresh_layers(namespace, inputs.path("measurements"), inputs.rules(), inputs.limits())
     return newest_first(namespace.read(tables.DAILY_SUMMARY))

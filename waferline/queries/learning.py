@@ -21,12 +21,17 @@ IMAGE_MODEL = "IMAGE_FOREST_V1"
 
 
 def classify_defects(
-    spark: SparkSession, data_dir: str, train_before: datetime = TRAIN_BEFORE
+    spark: SparkSession,
+    data_dir: str,
+    namespace: Namespace | None = None,
+    train_before: datetime = TRAIN_BEFORE,
+    version: str = DEFECT_MODEL,
 ) -> DataFrame:
     """Learn defect patterns from inspected wafers: the predicted class of every map."""
+    namespace = namespace or Namespace.scratch(spark)
     inputs = Inputs(spark, data_dir)
     examples = learning.labelled_features(inputs.maps(), inputs.limits(), inputs.labels())
-    stored = learning.classify_maps(Namespace.scratch(spark), examples, train_before, DEFECT_MODEL)
+    stored = learning.classify_maps(namespace, examples, train_before, version)
     return stored.select(*MAP_KEY, "data_split", "reviewed_class", "predicted_class", "confidence")
 
 
@@ -41,19 +46,25 @@ def map_anomaly_scores(
     return anomaly.anomaly_scores(examples.select(*MAP_KEY, reference, "features"))
 
 
-def cluster_map_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_map_patterns(
+    spark: SparkSession, data_dir: str, namespace: Namespace | None = None
+) -> DataFrame:
     """Store eight families of similar maps: each map's family and its distance from the mean."""
+    namespace = namespace or Namespace.scratch(spark)
     inputs = Inputs(spark, data_dir)
     fit = patterns.cluster_patterns(map_signatures(inputs.maps(), inputs.limits()))
-    Namespace.scratch(spark).materialize(tables.PATTERN_FAMILIES, fit.model)
+    namespace.materialize(tables.PATTERN_FAMILIES, fit.model)
     return fit.maps
 
 
-def map_principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def map_principal_components(
+    spark: SparkSession, data_dir: str, namespace: Namespace | None = None
+) -> DataFrame:
     """Store the four main modes of spatial variation: each map's score on each of them."""
+    namespace = namespace or Namespace.scratch(spark)
     inputs = Inputs(spark, data_dir)
     fit = patterns.principal_components(map_signatures(inputs.maps(), inputs.limits()))
-    Namespace.scratch(spark).materialize(tables.PATTERN_COMPONENTS, fit.model)
+    namespace.materialize(tables.PATTERN_COMPONENTS, fit.model)
     return fit.maps
 
 
@@ -67,10 +78,14 @@ def predict_final_test(
     return final_test.predict_final_values(outcomes)
 
 
-def infer_image_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def infer_image_model(
+    spark: SparkSession, data_dir: str, namespace: Namespace | None = None
+) -> DataFrame:
     """Train on the images of inspected wafers: a class and a score for every stored map's image."""
-    inputs, namespace = Inputs(spark, data_dir), Namespace.scratch(spark)
-    limits, labels = inputs.limits(), inputs.labels()
-    model = learning.train_image_model(namespace, inputs.maps(), limits, labels, IMAGE_MODEL)
+    namespace = namespace or Namespace.scratch(spark)
+    inputs = Inputs(spark, data_dir)
+    limits = inputs.limits()
+    if not learning.has_model(namespace, IMAGE_MODEL):
+        learning.train_image_model(namespace, inputs.maps(), limits, inputs.labels(), IMAGE_MODEL)
     images = archive.draw_archive(namespace, inputs.table("stored_maps"), limits)
-    return learning.score_images(namespace, images, model)
+    return learning.score_images(namespace, images, learning.load_model(namespace, IMAGE_MODEL))

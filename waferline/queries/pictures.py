@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waferline.operators import grid, images
-from waferline.operators.per_map import spread
+from waferline.operators import coverage, grid, images, interpolation
+from waferline.operators.per_map import distribute
 from waferline.plans import archive
 from waferline.plans.tables import COMMON_SCALE_IMAGES
 from waferline.queries.inputs import Inputs
@@ -27,14 +27,14 @@ def chip_grid_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def triangulate_dies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Delaunay triangles over each stored map's dies."""
-    maps = spread(Inputs(spark, data_dir).archive(), _KEY)
-    return grid.triangulate_maps(maps, _KEY).drop("rh1", "rh2", "rh3")
+    maps = distribute(Inputs(spark, data_dir).archive(), _KEY)
+    return interpolation.triangulate_maps(maps, _KEY).drop("rh1", "rh2", "rh3")
 
 
 def interpolate_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored map's scaled value on every cell of its chip's grid."""
     inputs = Inputs(spark, data_dir)
-    return grid.interpolate_grid(inputs.archive(), inputs.limits(), _KEY)
+    return interpolation.interpolate_grid(inputs.archive(), inputs.limits(), _KEY)
 
 
 def quantize_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,24 +48,29 @@ def resize_rasters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lit pixels of each stored map's picture of measured dies, resized to 256x256."""
     inputs = Inputs(spark, data_dir)
     # Partitioned by map once, the pixels go through both passes of the filter without a shuffle.
-    maps, limits = spread(inputs.archive(), _KEY), inputs.limits()
+    maps, limits = distribute(inputs.archive(), _KEY), inputs.limits()
     pixels = images.quantize_cells(maps, limits, [*_KEY, "chip"], {"grey_level": Bounds()})
     return images.resize_rasters(pixels, limits, _KEY)
 
 
-def export_png(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_png(spark: SparkSession, data_dir: str, namespace: Namespace | None = None) -> DataFrame:
     """Write each stored map's measured dies as a full-size PNG file; return the pictures."""
-    inputs, namespace = Inputs(spark, data_dir), Namespace.scratch(spark)
+    namespace = namespace or Namespace.scratch(spark)
+    inputs = Inputs(spark, data_dir)
     folder = str(namespace.folder / "pictures")
     files = archive.export_pictures(namespace, inputs.table("stored_maps"), inputs.limits(), folder)
     return files.select("map_id", "chip", "png", "width", "height", "lit_pixels", "level_sum")
 
 
 def rasterize_fixed_bounds(
-    spark: SparkSession, data_dir: str, bounds: Bounds = COMMON_SCALE
+    spark: SparkSession,
+    data_dir: str,
+    namespace: Namespace | None = None,
+    bounds: Bounds = COMMON_SCALE,
 ) -> DataFrame:
     """Store and return images of the stored maps on one grey scale, for comparing wafers."""
-    inputs, namespace = Inputs(spark, data_dir), Namespace.scratch(spark)
+    namespace = namespace or Namespace.scratch(spark)
+    inputs = Inputs(spark, data_dir)
     drawn = archive.draw_archive(
         namespace, inputs.table("stored_maps"), inputs.limits(), bounds, COMMON_SCALE_IMAGES
     )
@@ -75,13 +80,13 @@ def rasterize_fixed_bounds(
 def map_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many cells of each map's image are measured, interpolated and mere fill."""
     inputs = Inputs(spark, data_dir)
-    return grid.map_coverage(inputs.dies(), inputs.limits())
+    return coverage.map_coverage(inputs.dies(), inputs.limits())
 
 
 def probe_plan_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each grid cell is measured, which shows where images are only ever interpolated."""
     inputs = Inputs(spark, data_dir)
-    return grid.probe_coverage(inputs.dies(), inputs.limits())
+    return coverage.probe_coverage(inputs.dies(), inputs.limits())
 
 
 def image_contrast_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,4 +103,4 @@ def composite_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interpolation_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well every fifth die of each stored map is predicted from the others."""
-    return grid.interpolation_error(Inputs(spark, data_dir).archive(), _KEY)
+    return interpolation.interpolation_error(Inputs(spark, data_dir).archive(), _KEY)

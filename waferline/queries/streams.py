@@ -16,9 +16,12 @@ from waferline.sources.replay import MonthlyReplay
 from waferline.streaming import maps, monitoring, readings, scoring
 
 
-def stream_validate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_validate_readings(
+    spark: SparkSession, data_dir: str, namespace: Namespace | None = None
+) -> DataFrame:
     """Split the stream into valid readings and a quarantine; return the quarantine."""
-    inputs, namespace = Inputs(spark, data_dir), Namespace.scratch(spark)
+    namespace = namespace or Namespace.scratch(spark)
+    inputs = Inputs(spark, data_dir)
     rows = selection.match_product_measurement(inputs.stream("measurements"), inputs.rules())
     rows = selection.filter_process_step(rows, Selection.process, Selection.series_suffix)
     readings.validate_readings(namespace, selection.project_points(rows), inputs.limits())
@@ -26,26 +29,35 @@ def stream_validate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected.select(*MAP_KEY, "x", "y", VALUE, START, "ingested_at", "reason")
 
 
-def stream_maps_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_maps_bounded(
+    spark: SparkSession, data_dir: str, namespace: Namespace | None = None
+) -> DataFrame:
     """Replay the measurements month by month under the lateness limit: each run's count and sum."""
-    namespace, replay = Namespace.scratch(spark), _replay(Inputs(spark, data_dir).points())
+    namespace = namespace or Namespace.scratch(spark)
+    replay = _replay(Inputs(spark, data_dir).points())
     for _ in replay.deliveries():
         maps.stream_wafermaps_bounded(namespace, replay.stream)
     value_sum = array_sum(F.filter("wafer_map.rh", is_finite)).alias("value_sum")
     return namespace.read(tables.BOUNDED_MAPS).select(*maps.RUN_KEY, "measurement_count", value_sum)
 
 
-def stream_closed_maps(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_closed_maps(
+    spark: SparkSession, data_dir: str, namespace: Namespace | None = None
+) -> DataFrame:
     """Replay the measurements month by month: the verdicts of the runs past the lateness limit."""
-    namespace, replay = Namespace.scratch(spark), _replay(Inputs(spark, data_dir).readings())
+    namespace = namespace or Namespace.scratch(spark)
+    replay = _replay(Inputs(spark, data_dir).readings())
     for _ in replay.deliveries():
         maps.stream_closed_maps(namespace, replay.stream)
     return namespace.read(tables.CLOSED_MAPS)
 
 
-def stream_wafer_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_wafer_status(
+    spark: SparkSession, data_dir: str, namespace: Namespace | None = None
+) -> DataFrame:
     """Each map's live statistics, status and score."""
-    namespace, points = Namespace.scratch(spark), Inputs(spark, data_dir).point_stream()
+    namespace = namespace or Namespace.scratch(spark)
+    points = Inputs(spark, data_dir).point_stream()
     maps.stream_wafer_status(namespace, selection.usable_points(points))
     return namespace.read(tables.WAFER_STATUS).select(
         *MAP_KEY,
@@ -59,58 +71,75 @@ def stream_wafer_status(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_summary(
+    spark: SparkSession, data_dir: str, namespace: Namespace | None = None
+) -> DataFrame:
     """The live pass and fail summary per day of the delivered records, each counted once."""
-    namespace = Namespace.scratch(spark)
+    namespace = namespace or Namespace.scratch(spark)
     scoring.summarize_records(namespace, Inputs(spark, data_dir).stream("wafer_features"))
     return namespace.read(tables.LIVE_SUMMARY)
 
 
-def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_deduplicate(
+    spark: SparkSession, data_dir: str, namespace: Namespace | None = None
+) -> DataFrame:
     """The selected readings without the copies that the source delivered again."""
-    namespace = Namespace.scratch(spark)
+    namespace = namespace or Namespace.scratch(spark)
     readings.deduplicate_readings(namespace, Inputs(spark, data_dir).point_stream())
     distinct = namespace.read(tables.DISTINCT_READINGS)
     return distinct.select(*MAP_KEY, "serial_number", "x", "y", VALUE, START)
 
 
-def stream_fail_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fail_alerts(
+    spark: SparkSession, data_dir: str, namespace: Namespace | None = None
+) -> DataFrame:
     """One alert for each map, at the moment that its readings reached the failing spread."""
-    namespace, points = Namespace.scratch(spark), Inputs(spark, data_dir).point_stream()
+    namespace = namespace or Namespace.scratch(spark)
+    points = Inputs(spark, data_dir).point_stream()
     monitoring.raise_fail_alerts(namespace, selection.usable_points(points))
     alerts = namespace.read(tables.FAIL_ALERTS)
     return alerts.select(*MAP_KEY, "alert_at", "readings_so_far", "spread")
 
 
-def stream_ingest_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_rate(
+    spark: SparkSession, data_dir: str, namespace: Namespace | None = None
+) -> DataFrame:
     """The volume and health of each product's arrivals over sliding periods of 24 hours."""
-    namespace = Namespace.scratch(spark)
+    namespace = namespace or Namespace.scratch(spark)
     monitoring.monitor_ingest_rate(namespace, Inputs(spark, data_dir).stream("measurements"))
     return namespace.read(tables.INGEST_RATE)
 
 
-def stream_arrival_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_arrival_bursts(
+    spark: SparkSession, data_dir: str, namespace: Namespace | None = None
+) -> DataFrame:
     """The bursts in which each session's rows arrived, which show stalled and resumed uploads."""
-    namespace = Namespace.scratch(spark)
+    namespace = namespace or Namespace.scratch(spark)
     monitoring.track_arrival_bursts(namespace, Inputs(spark, data_dir).stream("measurements"))
     bursts = namespace.read(tables.ARRIVAL_BURSTS)
     return bursts.select("measurement_session", "first_at", "last_at", "row_count", "null_values")
 
 
-def stream_probe_final_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_probe_final_pairs(
+    spark: SparkSession, data_dir: str, namespace: Namespace | None = None
+) -> DataFrame:
     """Each die's prober readings beside its final test readings of the following 30 days."""
-    namespace = Namespace.scratch(spark)
+    namespace = namespace or Namespace.scratch(spark)
     points = Inputs(spark, data_dir).point_stream(Selection(process=None, earliest_start=None))
     readings.pair_probe_and_final(namespace, points)
     return namespace.read(tables.PROBE_FINAL_PAIRS).drop(BATCH)
 
 
-def stream_classify_maps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save a defect model, then apply the saved model to stored maps as they arrive."""
-    inputs, namespace = Inputs(spark, data_dir), Namespace.scratch(spark)
+def stream_classify_maps(
+    spark: SparkSession, data_dir: str, namespace: Namespace | None = None
+) -> DataFrame:
+    """Apply the saved defect model, trained first if need be, to stored maps as they arrive."""
+    namespace = namespace or Namespace.scratch(spark)
+    inputs = Inputs(spark, data_dir)
     limits = inputs.limits()
-    examples = learning.labelled_features(inputs.maps(), limits, inputs.labels())
-    learning.train_model(namespace, examples, DEFECT_MODEL)
+    if not learning.has_model(namespace, DEFECT_MODEL):
+        examples = learning.labelled_features(inputs.maps(), limits, inputs.labels())
+        learning.train_model(namespace, examples, DEFECT_MODEL)
     model = learning.load_model(namespace, DEFECT_MODEL)
     scoring.classify_arriving_maps(namespace, inputs.stream("stored_maps"), limits, model)
     predictions = namespace.read(tables.LIVE_DEFECT_PREDICTIONS)

@@ -21,27 +21,37 @@ COUNTS_LAST_PUBLISHED = datetime(2026, 3, 1, tzinfo=UTC)
 TIGHTER_SCORING = Scoring(threshold=8.0, model_version="SPREAD_8_V2")
 
 
-def upsert_map_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_map_table(
+    spark: SparkSession, data_dir: str, namespace: Namespace | None = None
+) -> DataFrame:
     """Merge fresh maps into the current stored ones: which were inserted, replaced and kept."""
-    inputs, namespace = Inputs(spark, data_dir), Namespace.scratch(spark)
+    namespace = namespace or Namespace.scratch(spark)
+    inputs = Inputs(spark, data_dir)
     archive.adopt_versions(namespace, inputs.table("stored_maps"))
     merged = archive.replace_maps(namespace, assemble_wafermaps(inputs.points()))
     return merged.select(*MAP_KEY, "outcome", "previous_map_id", "measurement_count", START)
 
 
-def compact_map_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_map_versions(
+    spark: SparkSession, data_dir: str, namespace: Namespace | None = None
+) -> DataFrame:
     """Store the current version of each stored map; return it with the number of versions."""
+    namespace = namespace or Namespace.scratch(spark)
     versions = Inputs(spark, data_dir).table("stored_maps")
-    current = archive.compact_versions(Namespace.scratch(spark), versions)
+    current = archive.compact_versions(namespace, versions)
     entries = F.array_size("wafer_map").cast("long").alias("entries")
     return current.select(*MAP_KEY, "map_id", "generated_at", entries, "versions")
 
 
 def refresh_changed_images(
-    spark: SparkSession, data_dir: str, last_update: datetime = IMAGES_LAST_UPDATED
+    spark: SparkSession,
+    data_dir: str,
+    namespace: Namespace | None = None,
+    last_update: datetime = IMAGES_LAST_UPDATED,
 ) -> DataFrame:
     """Which maps the readings that arrived since ``last_update`` add, change and have redrawn."""
-    inputs, namespace = Inputs(spark, data_dir), Namespace.scratch(spark)
+    namespace = namespace or Namespace.scratch(spark)
+    inputs = Inputs(spark, data_dir)
     readings, limits = inputs.readings(), inputs.limits()
     seen = F.col("ingested_at") < F.lit(last_update)
     silver.merge_points(namespace, readings.where(seen))
@@ -49,33 +59,47 @@ def refresh_changed_images(
     return maintenance.absorb_points(namespace, readings.where(~seen), limits)
 
 
-def backfill_maps(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_maps(
+    spark: SparkSession, data_dir: str, namespace: Namespace | None = None
+) -> DataFrame:
     """Add the runs from before the earliest start to the map table: the maps added and rebuilt."""
-    inputs, namespace = Inputs(spark, data_dir), Namespace.scratch(spark)
+    namespace = namespace or Namespace.scratch(spark)
+    inputs = Inputs(spark, data_dir)
     silver.merge_points(namespace, inputs.points())
     return maintenance.backfill_maps(namespace, inputs.table("measurements"), inputs.rules())
 
 
-def assemble_maps_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+def assemble_maps_strict(
+    spark: SparkSession, data_dir: str, namespace: Namespace | None = None
+) -> DataFrame:
     """Accept the maps in which no die repeats and quarantine the others: each map's counts."""
-    return maintenance.assemble_strictly(Namespace.scratch(spark), Inputs(spark, data_dir).points())
+    namespace = namespace or Namespace.scratch(spark)
+    return maintenance.assemble_strictly(namespace, Inputs(spark, data_dir).points())
 
 
 def rescore_predictions(
-    spark: SparkSession, data_dir: str, scoring: Scoring = TIGHTER_SCORING
+    spark: SparkSession,
+    data_dir: str,
+    namespace: Namespace | None = None,
+    scoring: Scoring = TIGHTER_SCORING,
 ) -> DataFrame:
     """Add a new model version to the prediction history: each record's old and new verdict."""
-    namespace, features = Namespace.scratch(spark), Inputs(spark, data_dir).table("wafer_features")
+    namespace = namespace or Namespace.scratch(spark)
+    features = Inputs(spark, data_dir).table("wafer_features")
     gold.record_predictions(namespace, features, Scoring())
     gold.record_predictions(namespace, features, scoring)
     return gold.compare_versions(namespace, Scoring.model_version, scoring.model_version)
 
 
 def restate_summary_days(
-    spark: SparkSession, data_dir: str, published_at: datetime = COUNTS_LAST_PUBLISHED
+    spark: SparkSession,
+    data_dir: str,
+    namespace: Namespace | None = None,
+    published_at: datetime = COUNTS_LAST_PUBLISHED,
 ) -> DataFrame:
     """The days whose pass and fail counts were moved by readings that came after publication."""
-    namespace, readings = Namespace.scratch(spark), Inputs(spark, data_dir).readings()
+    namespace = namespace or Namespace.scratch(spark)
+    readings = Inputs(spark, data_dir).readings()
     known = readings.where(F.col("ingested_at") < F.lit(published_at))
     gold.publish_counts(namespace, with_verdict(wafer_stats(known)))
     return gold.restate_counts(namespace, with_verdict(wafer_stats(readings)))

@@ -62,6 +62,7 @@ def stream_closed_maps(
     """Append each run's verdict once, when the watermark passes its start and so makes it final.
 
     The state is one row per die of each open run, so no map's state sits in a single task.
+    Within one run of several batches, Spark applies the watermark to late rows one batch behind.
     """
     timely = readings.withWatermark(START, f"{microseconds(lateness)} microseconds")
     verdicts = with_verdict(wafer_stats(timely.select(*_DIE_COLUMNS), key=RUN_KEY), threshold)

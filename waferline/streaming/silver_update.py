@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from waferline.operators.selection import select_points
-from waferline.plans.silver import update_images
+from waferline.plans import silver
 from waferline.plans.tables import WAFER_MAPS
 from waferline.schema import MAP_SOURCE
 from waferline.settings import Bounds, Selection
@@ -29,4 +29,4 @@ def update_silver(
     stream = scan_stream(namespace.spark, source, MAP_SOURCE, files_per_batch)
     stream_wafermaps(namespace, select_points(stream, rules, selection))
     if namespace.exists(WAFER_MAPS):
-        update_images(namespace, limits, bounds)
+        silver.update_images(namespace, limits, bounds)
