@@ -64,6 +64,14 @@ def test_an_archive_of_many_files_is_not_shuffled(spark, odd_dir, tmp_path, plan
     assert "hashpartitioning" not in plan
 
 
+@pytest.mark.parametrize(
+    ("name", "sorts"), [("resize_rasters", 1), ("quantize_cells", 2), ("outlier_dies", 3)]
+)
+def test_no_map_is_sorted_more_often_than_its_query_needs(spark, odd_dir, name, sorts):
+    execution = all_queries()[name](spark, odd_dir)._jdf.queryExecution()
+    assert execution.optimizedPlan().toString().count("sort_array") == sorts
+
+
 def test_resizing_shuffles_maps_and_never_pixels(plan_of):
     (exchange,) = lines_with(plan_of("resize_rasters"), "hashpartitioning")
     assert "pixel" not in exchange

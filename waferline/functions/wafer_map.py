@@ -14,6 +14,11 @@ def entry(x: Column, y: Column, value: Column) -> Column:
     return F.struct(x.alias("x"), y.alias("y"), value.alias("rh"))
 
 
+def or_empty(entries: Column) -> Column:
+    """The entries, or none in place of a null map."""
+    return F.coalesce(entries, F.array().cast(WAFER_MAP_TYPE))
+
+
 def is_usable(x: Column, y: Column, value: Column) -> Column:
     """True for a reading that can be placed and computed with."""
     return x.isNotNull() & y.isNotNull() & is_finite(value)
@@ -35,8 +40,8 @@ def highest_per_position(entries: Column) -> Column:
 
 def usable_dies(entries: Column) -> Column:
     """The dies of a stored map: its usable entries, one per position. A null map has none."""
-    present = F.coalesce(entries, F.array().cast(WAFER_MAP_TYPE))
-    return highest_per_position(F.filter(present, lambda item: is_usable(item.x, item.y, item.rh)))
+    usable = F.filter(or_empty(entries), lambda item: is_usable(item.x, item.y, item.rh))
+    return highest_per_position(usable)
 
 
 def position_lookup(dies: Column) -> Column:

@@ -8,7 +8,6 @@ from waferline.functions.arrays import array_mean, array_median, array_sum, bind
 from waferline.functions.verdict import wafer_status
 from waferline.functions.wafer_map import entry
 from waferline.kernels.lattice import touching_groups
-from waferline.operators.maps import explode_wafermaps
 from waferline.operators.normalize import center_by_median
 from waferline.operators.per_map import for_each_map
 from waferline.schema import MAP_KEY, VALUE
@@ -22,16 +21,19 @@ def outlier_dies(maps: DataFrame, limit: float = 6.0) -> DataFrame:
     """Dies more than ``limit`` robust standard deviations from their map's median."""
     values = F.col("wafer_map.rh")
 
+    def outliers(median: Column, sigma: Column) -> Column:
+        def robust_z(die: Column) -> Column:
+            return F.try_divide(die.rh - median, sigma)
+
+        far = F.filter("wafer_map", lambda die: F.abs(robust_z(die)) > limit)
+        return F.transform(far, lambda die: die.withField("z", robust_z(die)))
+
     def around(median: Column) -> Column:
         deviation = array_median(F.transform(values, lambda value: F.abs(value - median)))
-        return F.struct(median.alias("median"), (MAD_TO_SIGMA * deviation).alias("sigma"))
+        return bind(MAD_TO_SIGMA * deviation, lambda sigma: outliers(median, sigma))
 
-    robust_z = F.try_divide(F.col(VALUE) - F.col("bulk.median"), F.col("bulk.sigma"))
-    return (
-        explode_wafermaps(maps, *MAP_KEY, bind(array_median(values), around).alias("bulk"))
-        .select(*MAP_KEY, "x", "y", VALUE, robust_z.alias("robust_z"))
-        .where(F.abs("robust_z") > limit)
-    )
+    flagged = F.inline(bind(array_median(values), around))
+    return maps.select(*MAP_KEY, flagged.alias("x", "y", VALUE, "robust_z"))
 
 
 def neighbour_residuals(

@@ -86,12 +86,13 @@ def export_png(maps: DataFrame, limits: DataFrame, key: Sequence[str]) -> DataFr
     }
     pixels = (
         distribute(attach_chip_limits(maps, limits, required=True), key)
-        .where(F.array_size(dies) > 0)
+        .withColumn("has_dies", F.array_size(dies) > 0)
         .withColumn("wafer_map", F.transform(inside, as_pixel))
         .withColumns(facts)
     )
     keep = list(dict.fromkeys([*key, "chip", *facts]))
-    return for_each_map(pixels, picture, "png binary", keep, ["width", "height"])
+    drawn = for_each_map(pixels, picture, "png binary", [*keep, "has_dies"], ["width", "height"])
+    return drawn.where("has_dies").drop("has_dies")
 
 
 def rasterize_wafermaps(

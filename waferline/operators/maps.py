@@ -7,7 +7,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waferline.functions.wafer_map import entry, highest_per_position, usable_dies
+from waferline.functions.wafer_map import entry, highest_per_position, or_empty, usable_dies
 from waferline.operators.joins import join_on_key
 from waferline.schema import MAP_KEY, START, VALUE
 
@@ -97,7 +97,9 @@ def repeated_dies(points: DataFrame) -> DataFrame:
 def explode_wafermaps(maps: DataFrame, *keep: Column | str) -> DataFrame:
     """One row per entry of ``wafer_map``, as it is stored, beside the map's ``keep`` columns."""
     per_map = maps.select(*keep, "wafer_map")
-    return per_map.select(*per_map.columns[:-1], F.inline("wafer_map").alias("x", "y", VALUE))
+    # For a bare column Spark would add emptiness tests, and compute a derived map again for each.
+    entries = F.inline(or_empty(F.col("wafer_map"))).alias("x", "y", VALUE)
+    return per_map.select(*per_map.columns[:-1], entries)
 
 
 def clean_wafermaps(maps: DataFrame) -> DataFrame:

@@ -65,6 +65,7 @@ CLOSED_MAPS = Table("live_closed_maps")
 WAFER_STATUS = _weekly("live_wafer_status")
 RUNNING_SPREADS = _weekly("live_running_spreads")
 FAIL_ALERTS = Table("live_fail_alerts", partition=BATCH)
+SUMMARY_RECORDS = Table("live_summary_records", partition=BATCH)
 LIVE_SUMMARY = Table("live_daily_summary", ("prediction_date",))
 INGEST_RATE = Table("live_ingest_rate", ("period_start", "product"))
 ARRIVAL_BURSTS = _weekly("live_arrival_bursts", ("measurement_session",), "first_at")

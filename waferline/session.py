@@ -5,6 +5,7 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every column costs a dozen calls into the JVM each.
@@ -23,6 +24,8 @@ def build_session(local_cores: int | None = None, local_memory: str = "8g") -> S
                 "spark.sql.shuffle.partitions": str(local_cores),
                 # Readings compress so well that a few megabytes are worth a task of their own.
                 "spark.sql.files.openCostInBytes": "512k",
+                # The local file system keeps checksums of its own.
+                "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
                 "spark.ui.showConsoleProgress": "false",
             }
         )

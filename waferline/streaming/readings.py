@@ -1,17 +1,13 @@
-"""Checking, deduplicating and pairing single readings as they arrive.
-
-A copy or a partner can come at any later time, so no reading may ever be forgotten. That history
-is kept in tables: as stream state it would grow on the executors without limit.
-"""
+"""Checking, deduplicating and pairing single readings as they arrive."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waferline.functions.instants import elapsed, microseconds
 from waferline.functions.numeric import is_finite
-from waferline.operators.joins import join_on_key
 from waferline.operators.profiling import with_rejection_reason
 from waferline.plans.tables import (
     DISTINCT_READINGS,
@@ -23,6 +19,7 @@ from waferline.plans.tables import (
 from waferline.schema import START, VALUE
 from waferline.settings import FINAL_TEST, PROBER
 from waferline.sources.namespace import BATCH, Namespace
+from waferline.streaming.history import append_unseen, of_batch, started_near
 from waferline.streaming.sinks import write_incremental
 
 
@@ -42,15 +39,7 @@ def deduplicate_readings(namespace: Namespace, points: DataFrame) -> None:
 
     Copies agree in everything but ``ingested_at``; a die measured again with another value stays.
     """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.distinct()
-        if namespace.exists(DISTINCT_READINGS):
-            stored = _started_near(namespace.read(DISTINCT_READINGS), batch)
-            earlier = stored.where(F.col(BATCH) != str(batch_id))
-            fresh = join_on_key(fresh, earlier, fresh.columns, "left_anti")
-        namespace.append_batch(DISTINCT_READINGS, fresh, batch_id)
-
+    write = partial(append_unseen, namespace, DISTINCT_READINGS)
     write_incremental(namespace, DISTINCT_READINGS, points.drop("ingested_at"), write)
 
 
@@ -71,7 +60,7 @@ def pair_probe_and_final(
     def write(batch: DataFrame, batch_id: int) -> None:
         namespace.append_batch(PAIRING_READINGS, batch, batch_id)
         stored = namespace.read(PAIRING_READINGS)
-        near = _started_near(stored, stored.where(F.col(BATCH) == str(batch_id)), within)
+        near = started_near(stored, of_batch(stored, batch_id), within)
         probes, finals = (near.where(F.col("process") == name) for name in (PROBER, FINAL_TEST))
         # Most dies, and above all those of the much-probed check wafer, have no final test.
         # Rebalancing what is left lets adaptive execution split a die with very many readings.
@@ -88,16 +77,3 @@ def pair_probe_and_final(
     taken = points.where(F.col("process").isin(PROBER, FINAL_TEST) & is_finite(F.col(VALUE)))
     readings = taken.select(*die, "process", START, VALUE).dropna()
     write_incremental(namespace, PROBE_FINAL_PAIRS, readings, write)
-
-
-def _started_near(
-    stored: DataFrame, batch: DataFrame, margin: timedelta = timedelta()
-) -> DataFrame:
-    """The stored rows that are undated or start within ``margin`` of the batch's range of starts.
-
-    The bounds reach the scan, which then skips the files of other periods.
-    """
-    start, slack = F.unix_micros(START), microseconds(margin)
-    bounds = batch.agg(F.min(start) - slack, F.max(start) + slack).first()
-    first, last = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds)
-    return stored.where(F.col(START).between(first, last) | F.isnull(START))

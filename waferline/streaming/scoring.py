@@ -1,5 +1,7 @@
 """Scoring records and maps as they arrive."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,31 +9,40 @@ from waferline.functions.instants import utc_date
 from waferline.functions.numeric import is_finite
 from waferline.functions.verdict import mean_score
 from waferline.models.classifier import DefectClassifier, classify_stored_maps
+from waferline.operators.joins import join_on_key
 from waferline.operators.maps import clean_wafermaps
 from waferline.operators.scoring import verdict_counts, with_verdict
-from waferline.plans.tables import LIVE_DEFECT_PREDICTIONS, LIVE_SUMMARY
+from waferline.plans.tables import LIVE_DEFECT_PREDICTIONS, LIVE_SUMMARY, SUMMARY_RECORDS
 from waferline.schema import START
 from waferline.settings import Scoring
 from waferline.sources.namespace import Namespace
-from waferline.streaming.sinks import upsert_stream, write_incremental
+from waferline.streaming.history import append_unseen, of_batch, started_near
+from waferline.streaming.sinks import write_incremental
 
 
 def summarize_records(
     namespace: Namespace, features: DataFrame, threshold: float = Scoring.threshold
 ) -> None:
-    """Keep verdict counts and the mean score per start date, counting each ``record_id`` once.
+    """Keep verdict counts and the mean score per start date, counting a record's copies once.
 
-    A record without two finite bounds has a verdict but no score.
+    The dates that a batch adds to are summarised afresh from the records seen so far. A record
+    without two finite bounds has a verdict but no score.
     """
-    records = features.select("record_id", "substrate_id", "min_value", "max_value", START)
     bounded = is_finite(F.col("min_value")) & is_finite(F.col("max_value"))
-    score = mean_score(F.when(bounded, F.col("quality_score"))) / 100
-    days = (
-        with_verdict(records.dropDuplicates(["record_id"]), threshold)
-        .groupBy(utc_date(START).alias("prediction_date"))
-        .agg(*verdict_counts(), score.alias("avg_quality_score"))
-    )
-    upsert_stream(namespace, LIVE_SUMMARY, days)
+    score = (mean_score(F.when(bounded, F.col("quality_score"))) / 100).alias("avg_quality_score")
+    date = utc_date(START).alias("prediction_date")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        append_unseen(namespace, SUMMARY_RECORDS, batch, batch_id)
+        seen = namespace.read(SUMMARY_RECORDS)
+        added = of_batch(seen, batch_id)
+        verdicts = with_verdict(started_near(seen, added, timedelta(days=1)), threshold)
+        days = verdicts.groupBy(date).agg(*verdict_counts(), score)
+        touched = join_on_key(days, added.select(date).distinct(), LIVE_SUMMARY.key, "left_semi")
+        namespace.upsert(LIVE_SUMMARY, touched)
+
+    records = features.select("record_id", "substrate_id", "min_value", "max_value", START)
+    write_incremental(namespace, LIVE_SUMMARY, records, write)
 
 
 def classify_arriving_maps(

@@ -9,8 +9,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from waferline.sources.namespace import Combine, Namespace, Table
 
-# State can outgrow the executors' memory, so it is kept on disk unless the session says otherwise.
-STATE_SETTINGS = {
+# What streams run with, unless the session says otherwise.
+STREAM_SETTINGS = {
+    # Spark's older timestamp encoding has no statistics by which a scan could skip files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # State can outgrow the executors' memory, so it is kept on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -64,17 +67,17 @@ def upsert_once(
 
 def _run(namespace: Namespace, table: Table, writer: DataStreamWriter) -> None:
     progress = namespace.folder / "_progress" / table.name
-    with _defaults(namespace.spark, STATE_SETTINGS):
+    with _defaults(namespace.spark, STREAM_SETTINGS):
         query = writer.trigger(availableNow=True).start(checkpointLocation=str(progress))
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open; a stream copies them as it starts."""
+    """Apply, for the length of the block, the settings that the session leaves open."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])
