@@ -73,6 +73,12 @@ def test_resize_equals_the_triangle_filter_in_fractions(picture, size):
     assert (resize(picture, size) == down).all()
 
 
+@pytest.mark.parametrize(("length", "size"), [(445, 256), (106, 256), (900, 8)])
+def test_resize_is_exact_for_long_lines(length, size):
+    line = np.random.default_rng(0).integers(256, size=length, dtype=np.uint8)
+    assert resize(line[None], size)[0].tolist() == brute_force.resize_line(line, size)
+
+
 def test_resize_widens_its_filter_when_shrinking():
     assert resize(np.uint8([[0, 255]]), 4)[0].tolist() == [0, 64, 191, 255]
     assert resize(np.uint8([[0, 70, 140, 210]]), 2)[0].tolist() == [50, 160]

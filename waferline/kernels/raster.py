@@ -4,6 +4,9 @@ import numpy as np
 
 from waferline.kernels.delaunay import triangulate
 
+# A grid is drawn in parts of about this many cells, whose arrays fit in the processor's cache.
+_CELLS_AT_ONCE = 20_000
+
 
 def interpolate_at(
     x: np.ndarray, y: np.ndarray, values: np.ndarray, at_x: np.ndarray, at_y: np.ndarray
@@ -30,16 +33,14 @@ def draw_grid(
         return None
     width, height = xmax - xmin + 1, ymax - ymin + 1
     x, y, greys = x.astype(np.int64) - xmin, y.astype(np.int64) - ymin, values * 255
-    line, left, right, level, slope = _spans(x, y, greys, triangles, np.arange(height))
-    line_start = line * width
-    first = line_start + np.ceil(left).clip(0, width).astype(np.int64)
-    stop = line_start + (np.floor(right) + 1).clip(0, width).astype(np.int64)
-    cell, level, slope = _expand(first, stop, level - slope * (line_start + left), slope)
-    slope *= cell
-    level += slope
-
-    picture = np.zeros(height * width, np.uint8)
-    picture[cell] = level.clip(0, 255, out=level).astype(np.uint8)
+    picture, lines = np.zeros(height * width, np.uint8), np.arange(height)
+    for part in np.array_split(triangles, -(-len(picture) // _CELLS_AT_ONCE)):
+        line, left, right, level, slope = _spans(x, y, greys, part, lines)
+        line_start = line * width
+        first = line_start + np.ceil(left).clip(0, width).astype(np.int64)
+        stop = line_start + (np.floor(right) + 1).clip(0, width).astype(np.int64)
+        cell, level, slope = _expand(first, stop, level - slope * (line_start + left), slope)
+        picture[cell] = (level + slope * cell).clip(0, 255).astype(np.uint8)
     inside = (x >= 0) & (x < width) & (y >= 0) & (y < height)
     picture[(y * width + x)[inside]] = greys[inside].clip(0, 255)
     return picture.reshape(height, width)
@@ -59,11 +60,12 @@ def _resize_rows(levels: np.ndarray, size: int) -> np.ndarray:
     weights = np.maximum(0, reach - np.abs((2 * taps + 1) * size - centers))
     weights[(taps < 0) | (taps >= length)] = 0
     totals = weights.sum(axis=0)[:, None]
-    exact = np.min_scalar_type(256 * totals.max())
+    # Single precision is faster, and for all but enormous grids it rounds to the same level.
+    exact = np.float32 if totals.max() < 1 << 14 else np.float64
     sums = np.repeat((totals // 2).astype(exact), levels.shape[1], axis=1)
     for rows, weight in zip(taps.clip(0, length - 1), weights.astype(exact), strict=True):
         sums += weight[:, None] * levels[rows]
-    sums //= totals.astype(exact)
+    sums /= totals.astype(exact)
     return sums.astype(np.uint8)
 
 

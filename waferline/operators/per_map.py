@@ -12,18 +12,14 @@ from pyspark.sql.types import StructType
 _MAPS_PER_BATCH = 64
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks keep the whole cluster busy."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
-
-
 def distribute(maps: DataFrame, key: Sequence[str]) -> DataFrame:
     """Share maps out over all cores ahead of work that costs far more than moving them.
 
     Spark sizes tasks by input bytes, and a map of a few kilobytes grows to 100,000 cells.
     """
-    return maps.repartition(task_count(maps.sparkSession), *key)
+    spark = maps.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
+    return maps.repartition(max(spark.sparkContext.defaultParallelism, configured), *key)
 
 
 def for_each_map(

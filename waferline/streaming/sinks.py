@@ -67,7 +67,11 @@ def upsert_once(
 
 def _run(namespace: Namespace, table: Table, writer: DataStreamWriter) -> None:
     progress = namespace.folder / "_progress" / table.name
-    with _defaults(namespace.spark, STREAM_SETTINGS):
+    settings, context = dict(STREAM_SETTINGS), namespace.spark.sparkContext
+    if context.master.startswith("local"):
+        # Spark does not merge state partitions, and each one is committed in every batch.
+        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    with _defaults(namespace.spark, settings):
         query = writer.trigger(availableNow=True).start(checkpointLocation=str(progress))
         try:
             query.awaitTermination()
