@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -77,9 +78,9 @@ def test_a_replayed_batch_replaces_itself(namespace, table_of):
 
 
 def test_tables_are_found_again_by_a_catalog_that_never_saw_them(spark, table_of, tmp_path):
-    folder = str(tmp_path / "wafer data")
+    folder = str(tmp_path / "wafer data%41")
     Namespace(spark, "first_session", folder).materialize(SHELVED, table_of(STOCK))
-    assert rows_of(Namespace(spark, "second_session", folder).read(SHELVED)) == STOCK
+    assert rows_of(Namespace(spark, "spark_catalog.second_session", folder).read(SHELVED)) == STOCK
     with pytest.raises(ValueError, match="already exists"):
         Namespace(spark, "first_session", str(tmp_path / "elsewhere"))
 
@@ -102,3 +103,11 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_working_space_lies_in_the_configured_folder(spark, tmp_path):
+    context = Mock(**{"getCheckpointDir.return_value": "file:/elsewhere/1"})
+    session = Mock(sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
+    session.conf = {"spark.checkpoint.dir": str(tmp_path)}
+    shared_folder(session)
+    context.setCheckpointDir.assert_called_once_with(str(tmp_path))

@@ -76,6 +76,7 @@ class Inputs:
     def archive(self) -> DataFrame:
         """Every stored map version, reduced to its usable dies."""
         versions = self.table("stored_maps")
+        # A large archive is read by enough tasks as it is, and needs no shuffle.
         if len(versions.inputFiles()) < self.spark.sparkContext.defaultParallelism:
             versions = distribute(versions, ["map_id"])
         return clean_wafermaps(versions)

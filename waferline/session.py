@@ -30,3 +30,8 @@ def build_session(local_cores: int | None = None, local_memory: str = "8g") -> S
             }
         )
     return builder.getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -5,6 +5,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waferline.session import is_local
 from waferline.sources.files import SharedPath
 
 
@@ -13,12 +14,15 @@ def shared_folder(spark: SparkSession) -> SharedPath:
 
     Only a local session may do without that setting; it gets a temporary folder.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured is None and not context.master.startswith("local"):
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    current = context.getCheckpointDir() or ""
+    if configured:
+        if not current.startswith(f"{SharedPath(spark, configured)}/"):
+            context.setCheckpointDir(configured)
+    elif not current:
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="waferline-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="waferline-"))
     return SharedPath(spark, context.getCheckpointDir())
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from waferline.session import is_local
 from waferline.sources.namespace import Combine, Namespace, Table
 
 # What streams run with, unless the session says otherwise.
@@ -67,11 +68,11 @@ def upsert_once(
 
 def _run(namespace: Namespace, table: Table, writer: DataStreamWriter) -> None:
     progress = namespace.folder / "_progress" / table.name
-    settings, context = dict(STREAM_SETTINGS), namespace.spark.sparkContext
-    if context.master.startswith("local"):
+    spark, settings = namespace.spark, dict(STREAM_SETTINGS)
+    if is_local(spark):
         # Spark does not merge state partitions, and each one is committed in every batch.
-        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
-    with _defaults(namespace.spark, settings):
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _defaults(spark, settings):
         query = writer.trigger(availableNow=True).start(checkpointLocation=str(progress))
         try:
             query.awaitTermination()
