@@ -14,7 +14,12 @@ from waferline.operators.joins import join_on_key
 from waferline.operators.maps import clean_wafermaps
 from waferline.operators.signatures import map_signatures
 from waferline.plans import learning as jobs
-from waferline.plans.tables import LIVE_DEFECT_PREDICTIONS
+from waferline.plans.tables import (
+    DEFECT_PREDICTIONS,
+    LIVE_DEFECT_PREDICTIONS,
+    PATTERN_COMPONENTS,
+    PATTERN_FAMILIES,
+)
 from waferline.queries import learning, streams
 from waferline.queries.inputs import Inputs
 from waferline.queries.learning import TRAIN_BEFORE
@@ -53,8 +58,10 @@ def unlabelled_dir(tmp_path_factory):
     return str(folder)
 
 
-def test_defect_classes_are_predicted_for_later_wafers(spark, large_dir):
-    maps = learning.classify_defects(spark, large_dir).toPandas()
+def test_defect_classes_are_predicted_for_later_wafers(spark, large_dir, namespace):
+    maps = learning.classify_defects(spark, large_dir, namespace, version="V7").toPandas()
+    assert jobs.has_model(namespace, "V7")
+    assert set(rows_of(namespace.read(DEFECT_PREDICTIONS), "model_version")) == {("V7",)}
     test = maps[maps.data_split == "test"]
     assert (test.predicted_class == test.reviewed_class).mean() > 0.8
     assert maps.confidence.between(0, 1).all()
@@ -108,8 +115,8 @@ def test_stray_values_do_not_move_the_line(spark):
     assert fit([(40.0, 41.0)]) == (41, 0)
 
 
-def test_clusters_are_tight_and_distances_true(medium, signatures):
-    result = learning.cluster_map_patterns(medium.spark, medium.folder)
+def test_clusters_are_tight_and_distances_true(medium, signatures, namespace):
+    result = learning.cluster_map_patterns(medium.spark, medium.folder, namespace)
     maps = join_on_key(result, signatures, MAP_KEY, "full").toPandas()
     vectors, ids = np.stack(maps.signature), sorted(set(maps.cluster_id))
     assert ids == list(range(8))
@@ -120,9 +127,14 @@ def test_clusters_are_tight_and_distances_true(medium, signatures):
     assert (distances.argmin(axis=1) == maps.cluster_id).mean() >= 0.95
     assert (maps.signature_distance**2).sum() <= 0.6 * len(maps) * vectors.var(axis=0).sum()
 
+    _, sizes, stored_means = zip(*rows_of(namespace.read(PATTERN_FAMILIES)), strict=True)
+    assert list(sizes) == np.bincount(maps.cluster_id).tolist()
+    np.testing.assert_allclose(stored_means, means, atol=1e-9)
 
-def test_components_equal_a_singular_value_decomposition(medium, signatures):
-    result = learning.map_principal_components(medium.spark, medium.folder)
+
+def test_components_equal_a_singular_value_decomposition(medium, signatures, namespace):
+    result = learning.map_principal_components(medium.spark, medium.folder, namespace)
+    stored = {row.component: row for row in namespace.read(PATTERN_COMPONENTS).collect()}
     scores = join_on_key(result, signatures, MAP_KEY, "full").toPandas()
     assert set(scores.component) == {1, 2, 3, 4}
     for component, maps in scores.groupby("component"):
@@ -132,6 +144,9 @@ def test_components_equal_a_singular_value_decomposition(medium, signatures):
         np.testing.assert_allclose(maps.score, expected * np.sign(expected @ maps.score), atol=1e-6)
         share = strengths[component - 1] ** 2 / (strengths**2).sum()
         np.testing.assert_allclose(maps.explained_share, share)
+        mode = stored[component]
+        from_table = (np.stack(maps.signature) - mode.mean_signature) @ mode.direction
+        np.testing.assert_allclose(maps.score, from_table, atol=1e-9)
 
 
 def test_with_nothing_to_learn_every_row_stays(spark, unlabelled_dir):
