@@ -35,8 +35,8 @@ class _Search:
             return list(term.blocks)
         best = max(parts, key=self._weight)
         own = sum(self._weight(part) for part in parts if _is_running_text(part))
-        share = 0.5 if term.label == "html" else _OWN_TEXT_SHARE
-        if term.tag == "article" or _is_running_text(best) or own > share * self._weight(term):
+        enough = sum(map(self._weight, parts)) * (0.5 if term.label == "html" else _OWN_TEXT_SHARE)
+        if term.tag == "article" or _is_running_text(best) or own > enough:
             return self._collect(term, term)
         named = " " in best.label
         bodies = [part for part in parts if part is best or (named and part.label == best.label)]
@@ -67,12 +67,15 @@ class _Search:
         return any(title in _headlines(part) for part in parts)
 
     def _wanted(self, term: Term) -> bool:
-        """Whether the page has the term and it is not furniture, whose names can also be on a frame."""
-        if term.blocks is None or not is_furniture(term.label):
-            return term.blocks is not None
+        return term.blocks is not None and not self._is_furniture(term)
+
+    def _is_furniture(self, term: Term) -> bool:
+        """Go by tag and names, unless they are on a frame around the article itself."""
+        if not is_furniture(term.label):
+            return False
         holds_most = 2 * term.chars / term.count > self._page_chars
         marks = {inner.tag for inner in term.walk()} if holds_most else set()
-        return "main" in marks or {"h1", "p"} <= marks
+        return not ("main" in marks or {"h1", "p"} <= marks)
 
     def _weight(self, term: Term) -> float:
         """About how many characters of fresh prose a match of the term holds."""
@@ -80,8 +83,8 @@ class _Search:
             if term.label == TEXT:
                 weight = term.chars / term.count * math.sqrt(term.variety)
             else:
-                parts = filter(self._wanted, term.children)
-                weight = sum(self._weight(part) * max(1, part.count / term.count) for part in parts)
+                parts = [part for part in term.children if not self._is_furniture(part)]
+                weight = sum([self._weight(part) * part.count for part in parts]) / term.count
             if _is_records(term):
                 weight /= 10
             elif term.tag in ("article", "main"):

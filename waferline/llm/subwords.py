@@ -23,8 +23,8 @@ _REACH = 100.0
 class Training:
     """The size of the model and the course of its training.
 
-    N-grams are hashed into ``2 ** hash_bits`` buckets. The ``max_embeddings`` buckets whose counts
-    differ most surely between the classes get an embedding, and all others share the zero vector.
+    The ``max_embeddings`` n-grams whose rates differ most surely between the classes get an
+    embedding, and all others share the zero vector. They are sought in ``2 ** hash_bits`` counters.
     """
 
     shortest: int = 3
@@ -54,9 +54,8 @@ class SubwordClassifier:
     ) -> None:
         self._training = training
         words = Words(texts)
-        buckets, salience = self._telling_buckets(words, labels)
-        self._rows = np.full(1 << training.hash_bits, -1, np.min_scalar_type(-len(buckets) - 1))
-        self._rows[buckets] = np.arange(len(buckets))
+        self._hashes, salience = self._telling_ngrams(words, labels)
+        self._slots = self._marked(self._bucket(self._hashes))
         self.embeddings, self.output, self.bias = _train(
             self._bags(words), labels, weights, salience, training
         )
@@ -68,7 +67,7 @@ class SubwordClassifier:
         return _softmax(logits)[:, 1]
 
     def _ngrams(self, vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The word and the bucket of all n-grams, in several instalments."""
+        """The word and the hash of all n-grams, in several instalments."""
         for first in range(0, len(vocabulary), _WORDS_AT_ONCE):
             spellings = vocabulary.slice(first, _WORDS_AT_ONCE).to_numpy(zero_copy_only=False)
             line = b" ".join([b"", *spellings, b""]).decode(errors="replace").lower()
@@ -79,35 +78,51 @@ class SubwordClassifier:
                 hashes = (hashes[:-1] + letters[size - 1 :]) * MIXER
                 if size >= self._training.shortest:
                     whole = owners[: len(hashes)] == owners[size - 2 : -1]
-                    buckets = hashes[whole] >> np.uint64(64 - self._training.hash_bits)
-                    yield owners[: len(hashes)][whole], buckets.view(np.int64)
+                    yield owners[: len(hashes)][whole], hashes[whole]
 
-    def _telling_buckets(self, words: Words, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The buckets to embed, and the log ratio of their two rates less two standard errors."""
+    def _bucket(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> np.uint64(64 - self._training.hash_bits)).view(np.int64)
+
+    def _marked(self, buckets: np.ndarray) -> np.ndarray:
+        slots = np.zeros(1 << self._training.hash_bits, bool)
+        slots[buckets] = True
+        return slots
+
+    def _telling_ngrams(self, words: Words, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted hashes to embed and their salience: screen whole buckets, then their members."""
         used = ragged.sorted_set(words.owners << 32 | words.codes)
         per_word = np.zeros((2, len(words.vocabulary)), np.float32)
         np.add.at(per_word, (labels[used >> 32], used & 0xFFFFFFFF), np.float32(1))
         counts = np.zeros((2, 1 << self._training.hash_bits), np.float32)
-        for owners, buckets in self._ngrams(words.vocabulary):
+        for owners, hashes in self._ngrams(words.vocabulary):
             for label in (0, 1):
-                np.add.at(counts[label], buckets, per_word[label][owners])
+                np.add.at(counts[label], self._bucket(hashes), per_word[label][owners])
+        totals, limit = counts.sum(axis=1, keepdims=True) + 1, self._training.max_embeddings
         seen = np.flatnonzero(counts[0] + counts[1] > 1)
-        counts = counts[:, seen].astype(float)
-        exposure = counts.sum(axis=1, keepdims=True) + 1
-        counts += 2 * exposure / exposure.sum()
-        rates = np.log(counts / exposure)
-        salience = np.abs(rates[1] - rates[0]) - 2 * np.sqrt((1 / counts).sum(axis=0))
-        best = np.argsort(-salience, kind="stable")[: self._training.max_embeddings]
-        best = best[salience[best] > 0]
-        return seen[best], salience[best]
+        slots = self._marked(seen[_most_salient(counts[:, seen], totals, limit)[0]])
+
+        owners, hashes, _ = self._ngrams_in(slots, words.vocabulary)
+        examples, kinds = ragged.distinct(hashes)
+        counts = np.stack([np.bincount(kinds, per_word[label][owners]) for label in (0, 1)])
+        best, salience = _most_salient(counts, totals, limit)
+        return hashes[examples[best]], salience
+
+    def _ngrams_in(self, slots: np.ndarray, vocabulary: pa.Array) -> tuple[np.ndarray, ...]:
+        """Words and hashes of the n-grams in marked buckets, and each word's number of n-grams."""
+        sizes = np.zeros(len(vocabulary))
+        found_owners, found_hashes = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+        for owners, hashes in self._ngrams(vocabulary):
+            sizes += np.bincount(owners, minlength=len(sizes))
+            marked = slots[self._bucket(hashes)]
+            found_owners.append(owners[marked])
+            found_hashes.append(hashes[marked])
+        return np.concatenate(found_owners), np.concatenate(found_hashes), sizes
 
     def _bags(self, words: Words) -> "_Bags":
-        sizes, known = np.zeros(len(words.vocabulary)), [np.empty((2, 0), np.int64)]
-        for owners, buckets in self._ngrams(words.vocabulary):
-            sizes += np.bincount(owners, minlength=len(sizes))
-            rows = self._rows[buckets]
-            known.append(np.stack([owners[rows >= 0], rows[rows >= 0]]))
-        return _Bags(words, sizes, *np.hstack(known))
+        owners, hashes, sizes = self._ngrams_in(self._slots, words.vocabulary)
+        rows = np.searchsorted(self._hashes, hashes)
+        known = self._hashes.take(rows, mode="clip") == hashes
+        return _Bags(words, sizes, owners[known], rows[known])
 
 
 class _Bags:
@@ -139,6 +154,16 @@ class _Bags:
         return pulled
 
 
+def _most_salient(counts: np.ndarray, totals: np.ndarray, limit: int) -> tuple[np.ndarray, ...]:
+    """The columns whose log ratio of the two classes' rates, less two standard errors, is largest."""
+    counts = counts + 2 * totals / totals.sum()
+    rates = np.log(counts / totals)
+    salience = np.abs(rates[1] - rates[0]) - 2 * np.sqrt((1 / counts).sum(axis=0))
+    best = np.flatnonzero(salience > 0)
+    best = np.sort(best[np.argsort(-salience[best], kind="stable")[:limit]])
+    return best, salience[best]
+
+
 def _train(
     bags: _Bags, labels: np.ndarray, weights: np.ndarray, salience: np.ndarray, training: Training
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
