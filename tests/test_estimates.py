@@ -106,3 +106,18 @@ def test_an_archive_of_many_blocks_with_a_crowd_of_copies(spark):
     table = pa.table({"map_id": range(size), "chip": chips, "signature": list(vectors)})
     signatures = spark.createDataFrame(table)
     assert recall_of(approximate_neighbours(signatures, block_rows=100), signatures) >= 0.85
+
+
+def test_the_look_alike_query_reaches_its_recall_over_many_blocks(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    inputs = Inputs(spark, folder)
+    maps = map_signatures(inputs.archive(), inputs.limits(), ["map_id", "chip"]).toPandas()
+    reach = {}
+    for _, chip in maps.groupby("chip"):
+        vectors = np.stack(chip.signature)
+        distances = np.sort(np.linalg.norm(vectors[:, None] - vectors, axis=2))
+        reach |= dict(zip(chip.map_id, distances[:, :6].max(axis=1), strict=True))
+    assert maps.chip.value_counts().max() > 3 * 60
+    found = patterns.approx_similar_maps(spark, folder, block_rows=60).toPandas()
+    assert (found.signature_distance <= found.map_id.map(reach) + 1e-9).mean() >= 0.8
+    assert found.groupby("map_id").neighbour_id.nunique().to_dict() == dict.fromkeys(reach, 5)

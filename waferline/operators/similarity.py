@@ -1,6 +1,6 @@
 """Look-alike maps of the same chip. Operators take signatures keyed by ``map_id`` and ``chip``."""
 
-import logging
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,10 +15,9 @@ from waferline.operators.ordering import number_in_order
 from waferline.operators.signatures import ZONES, signature_distance
 from waferline.sources.scratch import checkpoint
 
-log = logging.getLogger(__name__)
-
-# The maps drawn to place a pass's dividing planes, and to measure the recall.
-SAMPLE_MAPS = 512
+BLOCK_ROWS = 8192
+_PLANES = 512
+_PASSES_PER_WIDTH = 8
 _MATCH_COLUMNS = ["map_id", "neighbour_id", "signature_distance"]
 _MATCH_SCHEMA = "map_id bigint, neighbour_id bigint, signature_distance double"
 
@@ -47,39 +46,47 @@ def approximate_neighbours(
     signatures: DataFrame,
     count: int = 5,
     recall: float = 0.9,
-    block_rows: int = 8192,
-    max_passes: int = 64,
+    block_rows: int = BLOCK_ROWS,
+    sample_maps: int = 2048,
 ) -> DataFrame:
     """Near maps of every map, at a cost per pass that is linear in the archive.
 
     A pass sorts each chip's maps by the sides they take of random dividing planes (Bawa, Condie and
     Ganesan 2005), cuts that order into blocks of at most ``block_rows`` and searches each block
-    exactly. Blocks go by rank, so no crowd of equal maps can overfill one. Passes are added until
-    a sample of maps, searched exactly, has the share ``recall`` of its true neighbours.
+    exactly. Blocks go by rank, so no crowd of equal maps can overfill one.
+
+    Passes are added, with blocks twice as wide after every eight, until the share ``recall`` of true
+    neighbours is found; no poorer result is ever returned. Recall is measured on ``sample_maps``
+    random maps, searched exactly against the whole archive, and must hold with two standard errors
+    to spare. That margin is at most ``1 / sqrt(sample_maps)``, whatever the archive's size.
     """
     if block_rows < 2 * (count + 1):
         raise ValueError("block_rows must be at least twice count + 1")
+    if not 0 <= recall <= 1:
+        raise ValueError("recall must lie between 0 and 1")
     signatures = checkpoint(signatures.select("chip", "map_id", "signature"))
-    if signatures.groupBy("chip").count().where(F.col("count") > block_rows).isEmpty():
-        return _closest(_search_blocks(signatures, F.lit(0), count), count)
-
-    truth = broadcast_if_small(_true_reach(signatures, count))
-    blocks = F.ceil(F.col("group_size") / block_rows)
-    block = whole_quotient((F.col("ordinal") - 1) * blocks, F.col("group_size"))
-    hit = (F.col("signature_distance") <= F.col("reach") + 1e-9).cast("int")
+    truth = broadcast_if_small(_true_reach(signatures, count, sample_maps))
     best = None
-    for seed in range(1, max_passes + 1):
-        placed = signatures.withColumn("sides", _sides_of_planes(_sample(signatures, seed)))
+    for seed in itertools.count(1):
+        blocks = F.ceil(F.col("group_size") / (block_rows << (seed - 1) // _PASSES_PER_WIDTH))
+        block = whole_quotient((F.col("ordinal") - 1) * blocks, F.col("group_size"))
+        sides = _sides_of_planes(_sample(signatures, seed, _PLANES + 1))
         order = [F.col("sides"), F.xxhash64("signature", F.lit(seed)), F.col("map_id")]
-        found = _search_blocks(number_in_order(placed, ["chip"], order), block, count)
+        placed = number_in_order(signatures.withColumn("sides", sides), ["chip"], order)
+        found = _search_blocks(placed, block, count)
         if best is not None:
             found = found.union(best.select(*_MATCH_COLUMNS)).dropDuplicates(_MATCH_COLUMNS[:2])
         best = checkpoint(_closest(found, count))
-        (reached,) = best.join(truth, "map_id").agg(F.avg(hit)).first()
-        if reached >= recall:
+        if _assured_recall(best, truth) >= recall:
             return best
-    log.warning("recall is %.2f after %d passes; raise block_rows for more", reached, max_passes)
-    return best
+
+
+def _assured_recall(found: DataFrame, truth: DataFrame) -> float:
+    """The sampled maps' mean recall less two standard errors; 1 if no map has a neighbour."""
+    hit = (F.col("signature_distance") <= F.col("reach") + 1e-6).cast("int")
+    maps = found.join(truth, "map_id").groupBy("map_id").agg(F.avg(hit).alias("recall"))
+    margin = 2 * F.stddev_pop("recall") / F.sqrt(F.greatest(F.count("*"), F.lit(1)))
+    return maps.agg(F.coalesce(F.avg("recall") - margin, F.lit(1.0))).first()[0]
 
 
 def _closest(matches: DataFrame, count: int) -> DataFrame:
@@ -108,13 +115,13 @@ def _search_blocks(signatures: DataFrame, block: Column, count: int) -> DataFram
     )
 
 
-def _sample(signatures: DataFrame, seed: int) -> pa.Table:
-    return signatures.orderBy(F.xxhash64("map_id", F.lit(seed))).limit(SAMPLE_MAPS).toArrow()
+def _sample(signatures: DataFrame, seed: int, size: int) -> pa.Table:
+    return signatures.orderBy(F.xxhash64("map_id", F.lit(seed))).limit(size).toArrow()
 
 
-def _true_reach(signatures: DataFrame, count: int) -> DataFrame:
+def _true_reach(signatures: DataFrame, count: int, sample_maps: int) -> DataFrame:
     """For a sample of maps, the distance to the last of their true nearest neighbours."""
-    sample = _sample(signatures, seed=0)
+    sample = _sample(signatures, 0, sample_maps)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sample_chips = sample["chip"].to_numpy()

@@ -81,9 +81,12 @@ def similar_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.exact_neighbours(similarity.widest_maps(signatures), signatures)
 
 
-def approx_similar_maps(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_similar_maps(
+    spark: SparkSession, data_dir: str, block_rows: int = similarity.BLOCK_ROWS
+) -> DataFrame:
     """Five look-alikes for every stored map, without comparing all maps of a large archive."""
-    return similarity.approximate_neighbours(_archive_signatures(Inputs(spark, data_dir)))
+    signatures = _archive_signatures(Inputs(spark, data_dir))
+    return similarity.approximate_neighbours(signatures, block_rows=block_rows)
 
 
 def _archive_signatures(inputs: Inputs) -> DataFrame:
