@@ -1,6 +1,7 @@
 """Small input tables for the tests. All products, wafers and values here are made up."""
 
 import math
+import os
 import random
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -147,7 +148,10 @@ class Inbox:
 
     def deliver(self, rows, schema=MEASUREMENTS):
         number = len(list(self.folder.iterdir()))
-        pq.write_table(arrow_table(rows, schema), self.folder / f"{number}.parquet")
+        path = self.folder / f"{number}.parquet"
+        pq.write_table(arrow_table(rows, schema), path)
+        # Streams take files in the order of their times, which must therefore differ.
+        os.utime(path, (path.stat().st_mtime + number,) * 2)
 
     def stream(self, schema=MEASUREMENTS):
         return scan_stream(self.spark, self.path, schema)

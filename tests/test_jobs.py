@@ -7,6 +7,7 @@ import pytest
 from tests.builders import (
     BIRCH,
     CEDAR,
+    INF,
     LIMITS,
     NAN,
     RULES,
@@ -62,7 +63,7 @@ def test_an_update_redraws_only_what_changed(namespace, inbox, rules, limits):
     assert (new_maps["again"], new_images["again"]) == (maps["again"], images["again"])
     assert new_images["grown"]["raster_png"] != images["grown"]["raster_png"]
     assert new_images["new"]["raster_png"] == images["again"]["raster_png"]
-    moved = {"measurement_count": 4, START: day(2), "week": "2025-12-29"}
+    moved = {"measurement_count": 4, START: day(2)}
     assert new_images[None] == images[None] | moved
 
 
@@ -76,7 +77,18 @@ def test_new_limits_and_bounds_are_drawn(spark, namespace, limits):
     assert (first["C"]["has_image"], second["C"]["has_image"]) == (False, True)
     assert second["A"] == first["A"]
     silver.update_images(namespace, extended, Bounds(-9, 9))
-    assert by_wafer(namespace, tables.MAP_IMAGES)["A"]["raster_png"] != first["A"]["raster_png"]
+    third = by_wafer(namespace, tables.MAP_IMAGES)
+    assert third["A"]["raster_png"] != first["A"]["raster_png"]
+    silver.update_images(namespace, extended, Bounds(-9.0, 9.0))
+    assert by_wafer(namespace, tables.MAP_IMAGES) == third
+
+
+def test_a_non_finite_repeat_does_not_make_a_map_undrawable(namespace, inbox, rules, limits):
+    rows = [*triangle("A"), *triangle("B"), *triangle("C"), *triangle("D", **CEDAR)]
+    inbox.deliver([*rows, reading("A", 10, 0, NAN), reading("B", 10, 0, INF), reading("E", 0, 0, NAN)])
+    refresh_layers(namespace, inbox.path, rules, limits)
+    assert rows_of(namespace.read(tables.DAILY_SUMMARY), "passed", "drawable_maps") == [(4, 3)]
+    assert namespace.read(tables.WAFER_MAPS).count() == 5
 
 
 def test_one_layer_can_be_refreshed_alone(namespace, inbox, rules, limits):
@@ -124,7 +136,7 @@ def test_onboarding_leaves_other_products_alone(spark, namespace, limits):
     measurements = frame(spark, [*rows, reading("few", 1, 1, 1, **BIRCH)])
     rules = frame(spark, RULES[:1], PRODUCT_RULES)
     silver.merge_points(namespace, select_points(measurements, rules))
-    silver.update_images(namespace, limits)
+    silver.update_images(namespace, limits, Bounds(-9, 9))
     before = [by_wafer(namespace, table)["A"] for table in LAYERS[:2]]
 
     def onboard(proposed):

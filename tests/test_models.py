@@ -86,6 +86,23 @@ def test_every_stored_image_gets_a_class_and_a_score(spark, odd_dir):
     assert (scored.quality_score.between(0, 100) == scored.has_image).all()
 
 
+def test_later_reviews_of_stored_images_are_predicted(spark, large_dir):
+    scored = learning.infer_image_model(spark, large_dir).toPandas()
+    assert (scored.reviewed_class.isna() == (scored.data_split == "unlabelled")).all()
+    test = scored[scored.has_image & (scored.data_split == "test")]
+    guessed = test.reviewed_class.value_counts(normalize=True).max()
+    assert (test.predicted_class == test.reviewed_class).mean() > guessed + 0.25
+    scores, sound = test.quality_score.to_numpy(), test.reviewed_class == "none"
+    assert (scores[sound, None] > scores[~sound]).mean() > 0.8
+
+
+def test_classifying_resumes_after_the_model_was_saved(spark, unlabelled_dir, namespace):
+    with stopped_at(Namespace, "materialize"):
+        learning.classify_defects(spark, unlabelled_dir, namespace)
+    assert jobs.has_model(namespace, learning.DEFECT_MODEL)
+    assert learning.classify_defects(spark, unlabelled_dir, namespace).count() == 2
+
+
 def test_defective_maps_outscore_sound_ones(spark, large_dir):
     later = Inputs(spark, large_dir).labels().where(F.col("labeled_at") >= F.lit(TRAIN_BEFORE))
     maps = learning.map_anomaly_scores(spark, large_dir).join(later, "wafer_nr", "left").toPandas()

@@ -57,9 +57,9 @@ def test_upsert_leaves_other_partitions_and_no_staged_copy(namespace, table_of):
 
 
 @pytest.mark.parametrize("new_session", [False, True])
-def test_an_upsert_stopped_while_copying_is_completed(spark, namespace, table_of, new_session):
+def test_an_upsert_stopped_while_moving_is_completed(spark, namespace, table_of, new_session):
     namespace.materialize(SHELVED, table_of(STOCK))
-    with stopped_at(Namespace, "_overwrite_partitions"):
+    with stopped_at(Namespace, "_move_files"):
         namespace.upsert(SHELVED, table_of([("a", 10, "top")]))
     # The worst moment: the old partition is gone and the new one is not there yet.
     (namespace.folder / SHELVED.name / "shelf=top").remove()
@@ -70,6 +70,30 @@ def test_an_upsert_stopped_while_copying_is_completed(spark, namespace, table_of
     assert rows_of(namespace.read(SHELVED)) == STOCK
 
 
+@pytest.mark.parametrize("table", [SHELVED, FLAT])
+def test_files_are_written_once_and_a_stop_between_moves_loses_none(namespace, table_of, table):
+    namespace.materialize(table, table_of(STOCK))
+    changes = [("a", 10, "top"), ("c", 30, "it's/low")]
+    with stopped_at(Namespace, "_move_files"):
+        namespace.upsert(table, table_of(changes))
+    staging = Path(str(namespace.folder / "_staging").removeprefix("file:"))
+    staged = {file.stat().st_ino for file in staging.rglob("part-*")}
+    with stopped_at(Namespace, "_move_files", after=True):
+        namespace.read(table)
+    assert rows_of(namespace.read(table)) == [changes[0], STOCK[1], changes[1], STOCK[3]]
+    assert staged < {file.stat().st_ino for file in (staging.parent / table.name).rglob("part-*")}
+
+
+def test_a_description_outlives_rewrites_and_the_catalog(spark, namespace, table_of):
+    table = Table("told", description="What's in stock")
+    for _ in range(2):
+        namespace.materialize(table, table_of(STOCK))
+    reopened = Namespace(spark, f"{namespace.name}_again", str(namespace.folder))
+    for own in (namespace, reopened):
+        assert rows_of(own.read(table)) == STOCK
+        assert spark.catalog.getTable(own.full_name(table)).description == table.description
+
+
 def test_a_replayed_batch_replaces_itself(namespace, table_of):
     log = Table("log", partition=BATCH)
     for batch_id, rows in ((0, STOCK[:1]), (0, STOCK[:1]), (1, []), (2, STOCK[1:]), (2, STOCK[1:])):

@@ -77,6 +77,12 @@ def test_resizing_shuffles_maps_and_never_pixels(plan_of):
     assert "pixel" not in exchange
 
 
+def test_interpolating_shuffles_maps_and_never_cells(plan_of):
+    (exchange,) = lines_with(plan_of("interpolate_grid"), "hashpartitioning")
+    assert "(map_id#" in exchange
+    assert ", y#" not in exchange
+
+
 def test_the_weekly_worst_are_thinned_before_the_shuffle(plan_of):
     rankings = lines_with(plan_of("worst_maps_per_week"), "row_number")
     assert any("Partial" in line for line in rankings)

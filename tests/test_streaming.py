@@ -4,8 +4,9 @@ import random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from tests.builders import day, feature, frame, reading, rows_of, triangle
+from tests.builders import NAN, day, feature, frame, reading, rows_of, triangle
 from tests.comparison import assert_same_rows, run_sql
 from tests.faults import lose_last_commit, stopped_at
 from waferline.operators.maps import explode_wafermaps
@@ -16,7 +17,7 @@ from waferline.schema import MEASUREMENTS, START, WAFER_FEATURES
 from waferline.settings import Selection
 from waferline.sources.namespace import Namespace, Table
 from waferline.sources.readers import scan_stream
-from waferline.streaming import maps, monitoring, readings, scoring
+from waferline.streaming import maps, monitoring, readings, scoring, strict
 from waferline.streaming.sinks import append_stream
 
 
@@ -93,8 +94,63 @@ def test_runs_at_the_lateness_limit_take_no_more_rows_and_keep_no_state(spark, n
     assert counts == [("A", 1), ("B", 2), ("C", 1), ("D", 1)]
     assert closed == [[("A", "PASS")], [("A", "PASS")], [("A", "PASS"), ("B", "FAIL")]]
     progress = namespace.folder / "_progress" / tables.CLOSED_MAPS.name
-    state = spark.read.format("statestore").load(str(progress), operatorId=1)
-    assert rows_of(state, "key.map.wafer_nr") == [("C",), ("D",)]
+    assert not (progress / "state").exists()
+
+
+@pytest.mark.parametrize("one_run", [False, True])
+def test_runs_close_to_the_microsecond_however_the_backlog_is_read(spark, namespace, inbox, one_run):
+    def close():
+        stream = scan_stream(spark, inbox.path, MEASUREMENTS, files_per_batch=1)
+        maps.stream_closed_maps(namespace, project_points(stream))
+
+    at_limit, inside, newest = (day(n, microseconds=us) for n, us in ((0, 500), (0, 501), (30, 500)))
+    first = [reading(*row) for row in (("A", 0, 0, 1, at_limit), ("B", 0, 0, 1, inside))]
+    for rows in ([*first, reading("C", 0, 0, 1, newest)], [reading("A", 1, 0, 20, at_limit)]):
+        inbox.deliver(rows)
+        if not one_run:
+            close()
+    close()
+    lose_last_commit(namespace, tables.CLOSED_MAPS)
+    close()
+    closed = namespace.read(tables.CLOSED_MAPS)
+    assert rows_of(closed, "wafer_nr", "measurement_count", "wafer_status") == [("A", 1, "PASS")]
+
+
+@pytest.mark.parametrize(("fifth_day", "refused"), [(70, True), (41, True), (None, False)])
+def test_arrivals_out_of_order_are_refused_where_they_matter(namespace, inbox, fifth_day, refused):
+    def watch(*values_by_day):
+        inbox.deliver(reading("A", 0, 0, value, ingested_at=day(n)) for n, value in values_by_day)
+        monitoring.raise_fail_alerts(namespace, usable_points(project_points(inbox.stream())))
+
+    watch((1, 40), (5, fifth_day))
+    if refused:
+        with pytest.raises(StreamingQueryException, match="out of order"):
+            watch((2, 55))
+    else:
+        watch((0, 41), (2, 55))
+        assert rows_of(namespace.read(tables.FAIL_ALERTS), "alert_at", "spread") == [(day(2), 15)]
+
+
+def test_a_late_repeat_withdraws_its_map_but_a_replay_does_not(spark, namespace, inbox):
+    def run(own=namespace, **options):
+        strict.stream_strict_maps(own, project_points(inbox.stream()), **options)
+
+    inbox.deliver([*triangle("A"), reading("A", None, 0, NAN), *triangle(None)])
+    with stopped_at(Namespace, "upsert", after=True):
+        run()
+    run()
+    assert rows_of(namespace.read(tables.STRICT_MAPS), "measurement_count") == [(3,), (4,)]
+    repeats = ((10, 4, 9), (None, 0, 8), (14, 0, 8))
+    inbox.deliver(reading("A", x, y, 1, ingested_at=day(n)) for x, y, n in repeats)
+    run()
+    assert rows_of(namespace.read(tables.STRICT_MAPS), "wafer_map.rh") == [([40, 48, 44],)]
+    assert rows_of(namespace.read(tables.STRICT_QUARANTINE), "wafer_nr") == [("A",)] * 7
+    assert [row[5:-1] for row in rows_of(namespace.read(tables.STRICT_OUTCOMES))] == [
+        ("quarantined", day(8), 14, 0, 7, 135),
+        ("accepted", None, None, None, 3, 132),
+    ]
+    with pytest.raises(StreamingQueryException, match="'repeat_x': 14"):
+        run(Namespace.scratch(spark), quarantine=False)
 
 
 def test_a_stop_between_the_two_tables_leaves_each_reading_in_one(namespace, inbox, limits):

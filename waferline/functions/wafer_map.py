@@ -53,6 +53,37 @@ def position_lookup(dies: Column) -> Column:
     )
 
 
+def keyed_by_position(entries: Column) -> Column:
+    """Stored entries as a ``position_lookup`` that draws the same picture. A null map stays null.
+
+    A position keeps its largest finite value or, without one, its largest value of any kind.
+    """
+
+    def ranked(item: Column) -> Column:
+        place = item.x.alias("x"), item.y.alias("y")
+        return F.struct(*place, is_finite(item.rh).alias("finite"), item.rh.alias("rh"))
+
+    return position_lookup(highest_per_position(F.transform(F.array_compact(entries), ranked)))
+
+
+def die_differences(earlier: Column, later: Column) -> Column:
+    """Later minus earlier value at each shared position, whose two dies sort side by side."""
+
+    def signed(dies: Column, sign: int) -> Column:
+        return F.transform(
+            dies, lambda d: F.struct(d.x.alias("x"), d.y.alias("y"), (sign * d.rh).alias("rh"))
+        )
+
+    def pair_up(dies: Column) -> Column:
+        def with_next(die: Column, index: Column) -> Column:
+            other = F.get(dies, index + 1)
+            return F.when((other.x == die.x) & (other.y == die.y), die.rh + other.rh)
+
+        return F.array_compact(F.transform(dies, with_next))
+
+    return bind(F.sort_array(F.concat(signed(earlier, -1), signed(later, 1))), pair_up)
+
+
 def value_scale(dies: Column, bounds: Bounds = Bounds()) -> Column:
     """How one map's values scale to 0..1, as a struct to pass to ``apply_scale``."""
 

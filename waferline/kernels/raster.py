@@ -46,6 +46,39 @@ def draw_grid(
     return picture.reshape(height, width)
 
 
+def grid_stretches(
+    x: np.ndarray, y: np.ndarray, values: np.ndarray, xmin: int, xmax: int, ymin: int, ymax: int
+) -> list[np.ndarray]:
+    """Cut a chip's grid lines into stretches without overlap, on each of which the surface is linear.
+
+    Gives each stretch's y, first and last x, first value (NaN outside the hull), slope and whether it
+    is a die. There are no more stretches than cells, and none if the dies span no area.
+    """
+    triangles = triangulate(x, y)
+    if not len(triangles):
+        return [[]] * 6
+    width, height = xmax - xmin + 1, ymax - ymin + 1
+    x, y = x.astype(np.int64) - xmin, y.astype(np.int64) - ymin
+    line, left, right, level, slope = _spans(x, y, values, triangles, np.arange(height))
+    first = line * width + np.ceil(left).clip(0, width).astype(np.int64)
+    stop = line * width + (np.floor(right) + 1).clip(0, width).astype(np.int64)
+
+    # A cell belongs to a cut through a triangle, to a die after those, or to the nothing at the end.
+    owners = np.full(height * width, -1)
+    cell, cut = _expand(first, stop, np.arange(len(line)))
+    owners[cell] = cut
+    inside = (x >= 0) & (x < width) & (y >= 0) & (y < height)
+    owners[(y * width + x)[inside]] = len(line) + np.flatnonzero(inside)
+    begins = owners != np.roll(owners, 1)
+    begins[::width] = True
+    starts, owner, flat = np.flatnonzero(begins), owners[begins], np.zeros(len(x) + 1)
+    left, slope = np.append(left, flat)[owner], np.append(slope, flat)[owner]
+    row, column = np.divmod(starts, width)
+    last = column + np.diff(starts, append=len(owners)) - 1
+    value = np.concatenate([level, values, [np.nan]])[owner] + slope * (column - left)
+    return [row + ymin, column + xmin, last + xmin, value, slope, owner >= len(line)]
+
+
 def resize(levels: np.ndarray, size: int) -> np.ndarray:
     """Resize to ``size`` square with a triangle filter: first across, then down, rounding twice."""
     return _resize_rows(_resize_rows(levels.T, size).T, size)

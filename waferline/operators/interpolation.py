@@ -1,22 +1,21 @@
 """Triangles over a map's dies and the values between them. Operators take maps of usable dies."""
 
 from collections.abc import Sequence
-from itertools import combinations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waferline.functions.geometry import crossing, lines_between, spans_area, turn
 from waferline.functions.wafer_map import normalized_map
 from waferline.kernels.delaunay import triangulate
-from waferline.kernels.raster import interpolate_at
-from waferline.operators.grid import grid_lines
+from waferline.kernels.raster import grid_stretches, interpolate_at
 from waferline.operators.joins import attach_chip_limits
 from waferline.operators.per_map import distribute, for_each_map
 from waferline.schema import LIMITS
 from waferline.settings import Bounds
 
+_STRETCH = "y int, x_from int, x_to int, first_value double, slope double, is_die boolean"
+
 
 def triangulate_maps(maps: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per Delaunay triangle of each map's dies, whatever the chip.
@@ -44,28 +43,18 @@ def interpolate_grid(
     """Scaled values on every grid cell of the maps whose dies span an area.
 
     ``cell_source`` tells whether a cell is ``measured``, ``interpolated`` within the dies' hull, or
-    ``fill``. Only stretches of grid lines are shuffled; cells are generated last.
+    ``fill``. A map is cut into linear stretches of grid lines, from which Spark generates the cells.
+    Neither stretches nor cells are shuffled.
     """
     bounded = distribute(attach_chip_limits(maps, limits, required=True), key)
     scaled = bounded.withColumn("wafer_map", normalized_map(F.col("wafer_map"), bounds))
-    covered = _covered_stretches(triangulate_maps(scaled, [*key, *LIMITS]), key)
-    # An empty stretch past the end of each line accounts for the cells after the last triangle.
-    line_ends = grid_lines(bounded.where(spans_area(F.col("wafer_map"))), key).select(
-        *key, "xmin", "y", (F.col("xmax") + 1).alias("x_from"), F.col("xmax").alias("x_to")
-    )
-
-    x, x_from, x_to = F.col("x"), F.col("x_from"), F.col("x_to")
-    line = Window.partitionBy(*key, "y").orderBy(x_from)
-    earlier = line.rowsBetween(Window.unboundedPreceding, -1)
-    die = F.when(x == x_from, F.col("first_die")).when(x == x_to, F.col("last_die"))
-    source = F.when(x < x_from, "fill").when(die.isNull(), "interpolated").otherwise("measured")
-    on_plane = F.col("first_value") + F.col("slope") * (x - x_from)
-    value = F.when(x < x_from, float(fill)).otherwise(F.coalesce(die, on_plane))
+    x, outside = F.col("x"), F.isnan("first_value")
+    source = F.when(outside, "fill").when(F.col("is_die"), "measured").otherwise("interpolated")
+    on_plane = F.col("first_value") + F.col("slope") * (x - F.col("x_from"))
+    value = F.when(outside, float(fill)).otherwise(on_plane)
     return (
-        covered.unionByName(line_ends, allowMissingColumns=True)
-        .withColumn("unclaimed", F.coalesce(F.max(x_to).over(earlier) + 1, "xmin"))
-        .where(F.col("unclaimed") <= x_to)
-        .withColumn("x", F.explode(F.sequence("unclaimed", x_to)))
+        for_each_map(scaled, grid_stretches, _STRETCH, key, LIMITS)
+        .withColumn("x", F.explode(F.sequence("x_from", "x_to")))
         .select(*key, x, "y", source.alias("cell_source"), value.alias("cell_value"))
     )
 
@@ -89,46 +78,3 @@ def interpolation_error(maps: DataFrame, key: Sequence[str], every: int = 5) ->
             F.max(error).alias("max_error"),
         )
     )
-
-
-def _covered_stretches(triangles: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The cells that each triangle covers on each grid line, and its plane along them."""
-    corners = a, b, c = [
-        F.struct(*(F.col(f"{name}{n}").cast("double").alias(name) for name in ("x", "y", "rh")))
-        for n in "123"
-    ]
-    y, x_from, x_to = F.col("y"), F.col("x_from"), F.col("x_to")
-    slopes = {
-        "slope": ((b.rh - a.rh) * (c.y - a.y) - (c.rh - a.rh) * (b.y - a.y)) / turn(a, b, c),
-        "rise": ((c.rh - a.rh) * (b.x - a.x) - (b.rh - a.rh) * (c.x - a.x)) / turn(a, b, c),
-    }
-    crossed = lines_between(F.least("y1", "y2", "y3"), F.greatest("y1", "y2", "y3"))
-    sides = [
-        F.when((y - p.y) * (y - q.y) <= 0, crossing(p, q, y)) for p, q in combinations(corners, 2)
-    ]
-    ends = {
-        "x_from": F.greatest(F.ceil(F.least(*sides)), "xmin").cast("int"),
-        "x_to": F.least(F.floor(F.greatest(*sides)), "xmax").cast("int"),
-    }
-
-    def die_at(x: Column) -> Column:
-        return F.coalesce(*(F.when((p.x == x) & (p.y == y), p.rh) for p in corners))
-
-    first_value = a.rh + F.col("slope") * (x_from - a.x) + F.col("rise") * (y - a.y)
-    return (
-        triangles.withColumns(slopes)
-        .withColumn("y", F.explode(crossed))
-        .withColumns(ends)
-        .where(x_from <= x_to)
-        .select(
-            *key,
-            "xmin",
-            y,
-            x_from,
-            x_to,
-            first_value.alias("first_value"),
-            "slope",
-            die_at(x_from).alias("first_die"),
-            die_at(x_to).alias("last_die"),
-        )
-    )

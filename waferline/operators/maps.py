@@ -14,17 +14,18 @@ from waferline.schema import MAP_KEY, START, VALUE
 DuplicatePolicy = Literal["max", "mean", "latest", "error"]
 
 
-def per_position(points: DataFrame, *aggregates: Column, key: Sequence[str] = MAP_KEY) -> DataFrame:
+def per_position(
+    points: DataFrame, *aggregates: Column, key: Sequence[str] = MAP_KEY, of_text: bool = False
+) -> DataFrame:
     """Aggregate the points of each map and position.
 
     This shuffles by position as well as by map, so a map with a flood of readings is spread out.
+    Aggregates ``of_text`` make Spark sort the points, which is far quicker behind a leading hash.
     """
-    # Grouping by one struct takes about a fifth less time than by its five strings. A start stays
-    # outside it, where a watermark can see it.
-    labels = F.struct(*(name for name in key if name != START))
-    start = [START] if START in key else []
-    positions = points.withColumn("map", labels).groupBy("map", *start, "x", "y").agg(*aggregates)
-    return positions.select("map.*", *positions.columns[1:])
+    # Grouping by one struct takes about a fifth less time than by its five strings.
+    groups = [F.xxhash64("map", "x", "y")] * of_text + ["map", "x", "y"]
+    positions = points.withColumn("map", F.struct(*key)).groupBy(*groups).agg(*aggregates)
+    return positions.select("map.*", "x", "y", *positions.columns[len(groups) :])
 
 
 def kept_value(policy: DuplicatePolicy) -> Column:

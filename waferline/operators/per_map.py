@@ -1,6 +1,7 @@
 """Running a NumPy step on every map, for the work that column expressions cannot do."""
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -8,8 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-# Results can be far larger than their maps, so they leave the worker in small batches.
-_MAPS_PER_BATCH = 64
+from waferline.session import task_count
+
+# Results can be far larger than their maps, so they leave the worker in batches of few dies. A map
+# counts as at least so many, because its picture or grid is large however few dies it has.
+_DIES_PER_BATCH = 100_000
+_LEAST_DIES = 2_000
 
 
 def distribute(maps: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -17,9 +22,7 @@ def distribute(maps: DataFrame, key: Sequence[str]) -> DataFrame:
 
     Spark sizes tasks by input bytes, and a map of a few kilobytes grows to 100,000 cells.
     """
-    spark = maps.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
-    return maps.repartition(max(spark.sparkContext.defaultParallelism, configured), *key)
+    return maps.repartition(task_count(maps.sparkSession), *key)
 
 
 def for_each_map(
@@ -52,7 +55,9 @@ def for_each_map(
 
     def run_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for offset in range(0, len(batch), _MAPS_PER_BATCH):
-                yield run(batch.slice(offset, _MAPS_PER_BATCH))
+            dies = batch["wafer_map"].value_lengths().to_numpy().clip(min=_LEAST_DIES)
+            _, starts = np.unique((np.cumsum(dies) - dies) // _DIES_PER_BATCH, return_index=True)
+            for start, stop in pairwise([*starts, len(batch)]):
+                yield run(batch[start:stop])
 
     return maps.select(*dict.fromkeys([*keep, *arguments, "wafer_map"])).mapInArrow(run_all, schema)

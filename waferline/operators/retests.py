@@ -3,11 +3,16 @@
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from waferline.functions.arrays import array_mean, bind
+from waferline.functions.arrays import array_mean
 from waferline.functions.instants import elapsed_hours
+from waferline.functions.verdict import wafer_status
+from waferline.functions.wafer_map import die_differences
+from waferline.operators.maps import explode_wafermaps
 from waferline.operators.normalize import with_median
 from waferline.operators.ordering import number_in_order, over_previous_rows
-from waferline.schema import MAP_KEY, START
+from waferline.schema import MAP_KEY, START, VALUE
+from waferline.settings import Scoring
+from waferline.sources.scratch import checkpoint
 
 WAFER = ("chip", "wafer_nr")
 
@@ -55,12 +60,19 @@ def drift_chart(
 
 
 def retest_repeatability(maps: DataFrame) -> DataFrame:
-    """Die-by-die differences between each map and its wafer's run before."""
-    differences = F.col("differences")
+    """Die-by-die differences between each map and its wafer's run before.
+
+    Runs are paired by their keys alone, and only then do the two maps of each pair bring their dies.
+    """
+    maps = checkpoint(maps.dropna(subset=list(WAFER)).select(*MAP_KEY, START, "wafer_map"))
+    keyed = maps.withColumn("key", F.struct(*MAP_KEY))
+    pairs = _with_previous_run(keyed, "key").where(F.col("ordinal") > 1)
+    dies, differences = keyed.select("key", "wafer_map"), F.col("differences")
     return (
-        _with_previous_run(maps, "wafer_map")
-        .where(F.col("ordinal") > 1)
-        .withColumn("differences", _differences(F.col("previous.wafer_map"), F.col("wafer_map")))
+        pairs.withColumn("previous_key", F.col("previous.key"))
+        .join(dies.toDF("previous_key", "previous_map"), "previous_key")
+        .join(dies, "key")
+        .withColumn("differences", die_differences(F.col("previous_map"), F.col("wafer_map")))
         .select(
             *MAP_KEY,
             F.col("previous.measurement_session").alias("previous_session"),
@@ -73,6 +85,24 @@ def retest_repeatability(maps: DataFrame) -> DataFrame:
     )
 
 
+def consolidate_runs(maps: DataFrame, threshold: float = Scoring.threshold) -> DataFrame:
+    """One map per wafer, with its status, in which each die has the value of its last run.
+
+    Beside ``x``, ``y`` and ``rh``, a die names that run and counts the ``runs`` that measured it.
+    """
+    run = ("measurement_session", "measurement_series")
+    dies = (
+        explode_wafermaps(maps.dropna(subset=list(WAFER)), *WAFER, *run, START)
+        .groupBy(*WAFER, "x", "y")
+        .agg(F.max(F.struct(*run_order(), VALUE)).alias("last"), F.count("*").alias("runs"))
+    )
+    last, values = F.col("last"), F.col("wafer_map.rh")
+    die = F.struct("x", "y", last[VALUE].alias("rh"), *(last[n].alias(n) for n in run), "runs")
+    wafers = dies.groupBy(*WAFER).agg(F.sort_array(F.collect_list(die)).alias("wafer_map"))
+    status = wafer_status(F.array_min(values), F.array_max(values), threshold)
+    return wafers.withColumn("wafer_status", status)
+
+
 def _numbered_runs(maps: DataFrame, *facts: str) -> DataFrame:
     runs = maps.dropna(subset=list(WAFER)).select(*MAP_KEY, START, *facts)
     return number_in_order(runs, WAFER, run_order()).where(F.col("group_size") > 1)
@@ -83,21 +113,3 @@ def _with_previous_run(maps: DataFrame, *facts: str) -> DataFrame:
     return over_previous_rows(
         _numbered_runs(maps, *facts), WAFER, 1, lambda runs: {"previous": F.lag(run).over(runs)}
     )
-
-
-def _differences(earlier: Column, later: Column) -> Column:
-    """Later minus earlier value at each shared position, whose two dies sort side by side."""
-
-    def signed(dies: Column, sign: int) -> Column:
-        return F.transform(
-            dies, lambda d: F.struct(d.x.alias("x"), d.y.alias("y"), (sign * d.rh).alias("rh"))
-        )
-
-    def pair_up(dies: Column) -> Column:
-        def with_next(die: Column, index: Column) -> Column:
-            other = F.get(dies, index + 1)
-            return F.when((other.x == die.x) & (other.y == die.y), die.rh + other.rh)
-
-        return F.array_compact(F.transform(dies, with_next))
-
-    return bind(F.sort_array(F.concat(signed(earlier, -1), signed(later, 1))), pair_up)

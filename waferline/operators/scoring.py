@@ -13,38 +13,73 @@ from waferline.functions.verdict import (
     quality_score,
     wafer_status,
 )
-from waferline.functions.wafer_map import normalized_map
-from waferline.operators.joins import join_on_key
-from waferline.operators.maps import DuplicatePolicy, assemble_wafermaps, stamp_layer
-from waferline.schema import MAP_KEY, START
+from waferline.functions.wafer_map import entry, is_usable, normalized_map
+from waferline.operators.maps import (
+    DuplicatePolicy,
+    gathered_dies,
+    kept_value,
+    per_position,
+    stamp_layer,
+)
+from waferline.schema import MAP_KEY, START, VALUE
 from waferline.settings import Scoring
 
+# Of each of these, a map's features keep the smallest among its readings.
+_LABELS = ("serial_number", "series_suffix", START)
+
 
 def normalized_wafermaps(points: DataFrame, on_duplicate: DuplicatePolicy = "max") -> DataFrame:
     """The scoring input from usable points: each map raw and scaled to 0..1, with statistics.
 
     The statistics describe the raw values, because the pass threshold is in their unit.
     """
-    labels = points.groupBy(*MAP_KEY).agg(
-        F.min("serial_number").alias("serial_number"), F.min("series_suffix").alias("series_suffix")
+    labels = [F.min(name).alias(name) for name in _LABELS]
+    dies = per_position(points, kept_value(on_duplicate).alias(VALUE), *labels, of_text=True)
+    return scoring_input(dies.groupBy(*MAP_KEY).agg(gathered_dies(), *labels))
+
+
+def maps_with_usable_part(points: DataFrame) -> DataFrame:
+    """The maps of all points, each with what ``scoring_input`` needs of its readings as ``usable``.
+
+    One pass thus serves both layers. ``usable`` is null for a map without a usable reading.
+    """
+    x, y, reading = F.col("x"), F.col("y"), F.col("reading")
+    usable = is_usable(x, y, F.col(VALUE))
+    dies = per_position(
+        points,
+        F.max(VALUE).alias(VALUE),
+        F.min(START).alias(START),
+        F.max(F.when(usable, F.col(VALUE))).alias("reading"),
+        *(F.min(F.when(usable, F.col(name))).alias(f"usable_{name}") for name in _LABELS),
+        of_text=True,
     )
-    dies = F.col("wafer_map")
-    return (
-        join_on_key(assemble_wafermaps(points, on_duplicate), labels, MAP_KEY, "inner")
-        .select(
-            *labels.columns,
-            dies,
-            normalized_map(dies).alias("wafer_map_normalized"),
-            array_mean(dies.rh).alias("mean_value"),
-            F.array_min(dies.rh).alias("min_value"),
-            F.array_max(dies.rh).alias("max_value"),
-            "measurement_count",
-            START,
-        )
-        .withColumnRenamed("wafer_nr", "substrate_id")
+    readings = F.sort_array(F.collect_list(F.when(reading.isNotNull(), entry(x, y, reading))))
+    labels = (F.min(f"usable_{name}").alias(name) for name in _LABELS)
+    return dies.groupBy(*MAP_KEY).agg(
+        gathered_dies(),
+        F.count("*").alias("measurement_count"),
+        F.min(START).alias(START),
+        F.when(F.count(reading) > 0, F.struct(readings.alias("wafer_map"), *labels)).alias("usable"),
     )
 
 
+def scoring_input(maps: DataFrame) -> DataFrame:
+    """The scoring input from maps of usable dies that have a serial number, suffix and start."""
+    dies = F.col("wafer_map")
+    return maps.select(
+        *MAP_KEY,
+        "serial_number",
+        "series_suffix",
+        dies,
+        normalized_map(dies).alias("wafer_map_normalized"),
+        array_mean(dies.rh).alias("mean_value"),
+        F.array_min(dies.rh).alias("min_value"),
+        F.array_max(dies.rh).alias("max_value"),
+        F.array_size(dies).cast("long").alias("measurement_count"),
+        START,
+    ).withColumnRenamed("wafer_nr", "substrate_id")
+
+
 def with_verdict(stats: DataFrame, threshold: float = Scoring.threshold) -> DataFrame:
     """Add ``spread``, ``wafer_status`` and ``quality_score`` from each row's extreme values."""
     low, high = F.col("min_value"), F.col("max_value")

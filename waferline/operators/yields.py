@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waferline.functions.instants import utc_date, utc_month, utc_week
@@ -60,8 +60,13 @@ def yield_rollup(verdicts: DataFrame) -> DataFrame:
     )
 
 
+def lot_of(wafer: Column) -> Column:
+    """A wafer's name up to its last hyphen, or all of it if it has none."""
+    return F.regexp_replace(wafer, r"-[^-]*\z", "")
+
+
 def lot_yield(verdicts: DataFrame) -> DataFrame:
-    """First-pass and final yield per lot, which is the wafer's name up to its last hyphen."""
+    """First-pass and final yield per lot."""
     passed, order = F.col("wafer_status") == PASS, F.struct(*run_order())
     wafers = (
         verdicts.dropna(subset=["wafer_nr"])
@@ -72,7 +77,7 @@ def lot_yield(verdicts: DataFrame) -> DataFrame:
             F.max_by(passed, order).alias("at_last"),
         )
     )
-    return wafers.groupBy("chip", F.regexp_replace("wafer_nr", r"-[^-]*\z", "").alias("lot")).agg(
+    return wafers.groupBy("chip", lot_of(F.col("wafer_nr")).alias("lot")).agg(
         F.count("*").alias("wafers"),
         F.count_if(F.col("runs") > 1).alias("retested"),
         F.count_if("at_first").alias("passed_first"),

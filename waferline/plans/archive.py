@@ -3,11 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waferline.functions.wafer_map import keyed_by_position
 from waferline.operators.images import export_png, rasterize_wafermaps, with_saturation
 from waferline.operators.joins import join_on_key
 from waferline.operators.maps import clean_wafermaps, current_versions, stamp_layer
 from waferline.operators.per_map import distribute
-from waferline.plans.tables import ARCHIVE_IMAGES, CURRENT_VERSIONS, EXPORT_MANIFEST, MERGED_MAPS
+from waferline.plans.tables import (
+    ARCHIVE_IMAGES,
+    CURRENT_VERSIONS,
+    EXPORT_MANIFEST,
+    KEYED_MAPS,
+    MERGED_MAPS,
+)
 from waferline.schema import MAP_KEY, START
 from waferline.settings import Bounds
 from waferline.sources.image_files import write_png_files
@@ -22,6 +29,15 @@ def compact_versions(namespace: Namespace, versions: DataFrame) -> DataFrame:
     return namespace.materialize(CURRENT_VERSIONS, current_versions(versions))
 
 
+def store_keyed_maps(namespace: Namespace, versions: DataFrame) -> DataFrame:
+    """Store and return the versions with ``wafer_map`` as a map column from position to value.
+
+    ``scan_table`` reads such a table like one of lists, so every archive job accepts it.
+    """
+    keyed = versions.withColumn("wafer_map", keyed_by_position(F.col("wafer_map")))
+    return namespace.materialize(KEYED_MAPS, keyed)
+
+
 def adopt_versions(namespace: Namespace, versions: DataFrame) -> None:
     """Start the merged map table from each key's current version."""
     kept = current_versions(versions).select(

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waferline.models.classifier import DefectClassifier
@@ -46,15 +46,14 @@ def classify_maps(
 ) -> DataFrame:
     """Train on the labels given before a date, then store and return a prediction for every map.
 
-    Maps labelled later form the ``test`` split, on which the model can be judged.
+    Maps labelled later form the ``test`` split, on which the model can be judged. A version that
+    has been saved already is used as it is, so a stopped run can be started again.
     """
-    split = (
-        F.when(F.isnull("defect_class"), "unlabelled")
-        .when(F.col("labeled_at") < F.lit(train_before), "train")
-        .otherwise("test")
-    )
-    examples = checkpoint(examples.withColumn("data_split", split))
-    model = train_model(namespace, examples.where(F.col("data_split") == "train"), version)
+    examples = checkpoint(examples.withColumn("data_split", _data_split(train_before)))
+    if has_model(namespace, version):
+        model = load_model(namespace, version)
+    else:
+        model = train_model(namespace, examples.where(F.col("data_split") == "train"), version)
     trained = F.lit(bool(model.classes))
     predictions = model.predict(examples).select(
         *MAP_KEY,
@@ -67,25 +66,46 @@ def classify_maps(
     return namespace.materialize(DEFECT_PREDICTIONS, stamped)
 
 
+def reviewed_images(images: DataFrame, labels: DataFrame, train_before: datetime) -> DataFrame:
+    """Archive images with their wafer's label, and the ``data_split`` that its date puts them in."""
+    return attach_labels(images, labels).withColumn("data_split", _data_split(train_before))
+
+
 def train_image_model(
-    namespace: Namespace, maps: DataFrame, limits: DataFrame, labels: DataFrame, version: str
+    namespace: Namespace,
+    maps: DataFrame,
+    limits: DataFrame,
+    labels: DataFrame,
+    version: str,
+    archive: DataFrame | None = None,
 ) -> DefectClassifier:
-    """Draw the maps of labelled wafers, learn from the pictures and save the model."""
+    """Draw the maps of labelled wafers, learn from the pictures and save the model.
+
+    The ``train`` split of an ``archive`` of ``reviewed_images`` is learned from as well.
+    """
     labelled = attach_labels(maps.select(*MAP_KEY, "wafer_map"), labels)
     images = rasterize_wafermaps(labelled.where(F.isnotnull("defect_class")), limits, MAP_KEY)
-    return train_model(namespace, image_features(images, [*MAP_KEY, "defect_class"]), version)
+    examples = image_features(images, [*MAP_KEY, "defect_class"])
+    if archive is not None:
+        early = archive.where(F.col("data_split") == "train")
+        more = image_features(early, ["map_id", "defect_class"])
+        examples = examples.unionByName(more, allowMissingColumns=True)
+    return train_model(namespace, examples, version)
 
 
 def score_images(namespace: Namespace, images: DataFrame, model: DefectClassifier) -> DataFrame:
-    """Store and return a defect class and quality score for each row of an archive image table.
+    """Store and return a defect class and a quality score for each of the ``reviewed_images``.
 
-    The score is the chance in percent that the wafer is sound. Rows without an image get nulls.
+    The score is the chance in percent that the wafer is sound. Rows without an image get nulls, and
+    so do all rows if the model had nothing to learn from.
     """
     predictions = model.predict(image_features(images, ["map_id"]))
-    scored = images.join(predictions, "map_id", "left").select(
+    scored = images.join(predictions.where(F.lit(bool(model.classes))), "map_id", "left").select(
         "map_id",
         *MAP_KEY,
         "has_image",
+        "data_split",
+        F.col("defect_class").alias("reviewed_class"),
         "predicted_class",
         "confidence",
         F.round(100 * F.col("sound_chance"), 2).alias("quality_score"),
@@ -93,3 +113,11 @@ def score_images(namespace: Namespace, images: DataFrame, model: DefectClassifie
     )
     stamped = stamp_layer(scored, "gold", "prediction_timestamp")
     return namespace.materialize(IMAGE_PREDICTIONS, stamped)
+
+
+def _data_split(train_before: datetime) -> Column:
+    return (
+        F.when(F.isnull("defect_class"), "unlabelled")
+        .when(F.col("labeled_at") < F.lit(train_before), "train")
+        .otherwise("test")
+    )

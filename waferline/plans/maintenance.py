@@ -92,11 +92,11 @@ def onboard_products(
     if ambiguous:
         raise ValueError(f"more than one rule is proposed for {ambiguous.product}")
     merge_points(namespace, usable_points(select_points(measurements, added, selection)))
-    update_images(namespace, limits, bounds)
+    chips = added.select(F.col("product").alias("chip"))
+    update_images(namespace, limits, bounds, chips)
     # The rules come last: a product that has one is skipped when a stopped run is repeated.
     namespace.materialize(PRODUCT_RULES, rules.unionByName(added))
 
-    chips = added.select(F.col("product").alias("chip"))
     images = attach_chip_limits(namespace.read(MAP_IMAGES).join(chips, "chip", "left_semi"), limits)
     state = F.when(F.isnull("xmin"), "no_limits").when(F.col("has_image"), "drawn")
     return images.select(

@@ -5,9 +5,9 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waferline.operators.joins import join_on_key
-from waferline.operators.maps import assemble_wafermaps
-from waferline.operators.scoring import daily_summary
+from waferline.functions.geometry import spans_area
+from waferline.operators.joins import attach_chip_limits
+from waferline.operators.scoring import daily_summary, maps_with_usable_part, scoring_input
 from waferline.operators.selection import select_points
 from waferline.plans import gold, silver
 from waferline.plans.tables import DAILY_SUMMARY, FEATURES, MAP_IMAGES, PREDICTIONS, WAFER_MAPS
@@ -15,6 +15,7 @@ from waferline.schema import MAP_KEY, MAP_SOURCE, START
 from waferline.settings import Bounds, Scoring, Selection
 from waferline.sources.namespace import Namespace
 from waferline.sources.readers import scan_table
+from waferline.sources.scratch import checkpoint
 
 LAYERS = (WAFER_MAPS, MAP_IMAGES, FEATURES, PREDICTIONS, DAILY_SUMMARY)
 
@@ -39,20 +40,24 @@ def refresh_layers(
     points = select_points(scan_table(namespace.spark, source, MAP_SOURCE), rules, selection)
     wanted = {table for table in LAYERS if only is None or table.name in only}
 
+    maps = maps_with_usable_part(points)
+    if {WAFER_MAPS, FEATURES} <= wanted:
+        maps = checkpoint(maps)
     if WAFER_MAPS in wanted:
-        namespace.materialize(WAFER_MAPS, silver.map_rows(assemble_wafermaps(points)))
+        namespace.materialize(WAFER_MAPS, silver.map_rows(maps))
     if MAP_IMAGES in wanted:
         silver.redraw_images(namespace, limits, bounds)
     if FEATURES in wanted:
-        gold.build_features(namespace, points)
+        usable = maps.where(F.isnotnull("usable")).select(*MAP_KEY, "usable.*")
+        namespace.materialize(FEATURES, scoring_input(usable))
     if PREDICTIONS in wanted:
         gold.publish_predictions(namespace, namespace.read(FEATURES), scoring)
     if DAILY_SUMMARY in wanted:
-        namespace.materialize(DAILY_SUMMARY, _summary_with_images(namespace))
+        namespace.materialize(DAILY_SUMMARY, _summary(namespace.read(PREDICTIONS), limits))
 
 
-def _summary_with_images(namespace: Namespace) -> DataFrame:
-    images = namespace.read(MAP_IMAGES).select(*MAP_KEY, "has_image")
-    predictions = namespace.read(PREDICTIONS).withColumn("wafer_nr", F.col("substrate_id"))
-    drawable = F.count_if("has_image").alias("drawable_maps")
-    return daily_summary(join_on_key(predictions, images, MAP_KEY, "left"), drawable)
+def _summary(predictions: DataFrame, limits: DataFrame) -> DataFrame:
+    """Predictions hold the usable dies; in the map table a NaN can hide a die's good reading."""
+    drawable = F.isnotnull("xmin") & spans_area(F.col("wafer_map"))
+    bounded = attach_chip_limits(predictions, limits)
+    return daily_summary(bounded, F.count_if(drawable).alias("drawable_maps"))

@@ -1,6 +1,7 @@
 """The silver layer: the table of wafer maps and the table of their images."""
 
 from collections.abc import Sequence
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from waferline.operators.maps import (
     merge_wafermaps,
     stamp_layer,
 )
-from waferline.plans.tables import MAP_IMAGES, WAFER_MAPS, WEEK
+from waferline.plans.tables import BUCKET, MAP_IMAGES, WAFER_MAPS
 from waferline.schema import LIMITS, MAP_KEY, START
 from waferline.settings import Bounds
 from waferline.sources.namespace import Namespace, Table
@@ -22,6 +23,7 @@ from waferline.sources.scratch import checkpoint
 
 # What an image row takes over from its map; ``drawn_from`` sums up all that decides the picture.
 _IMAGE_FACTS = (*MAP_KEY, "drawn_from", "measurement_count", START)
+_DRAWN_BUCKETS = "drawn_buckets"
 
 
 def map_rows(maps: DataFrame, also: Sequence[str] = ()) -> DataFrame:
@@ -34,8 +36,11 @@ def map_rows(maps: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     return stamp_layer(rows.withColumn("dies_hash", F.xxhash64(drawn)), "silver")
 
 
-def merge_maps(namespace: Namespace, maps: DataFrame, table: Table = WAFER_MAPS) -> None:
-    """Add the dies of ``maps`` to those stored. A map that gains nothing keeps its write time."""
+def merge_maps(namespace: Namespace, maps: DataFrame, table: Table = WAFER_MAPS) -> DataFrame:
+    """Add the dies of ``maps`` to those stored, and return the buckets that they went to.
+
+    A map that gains nothing keeps its write time.
+    """
 
     def combine(stored: DataFrame, fresh: DataFrame) -> DataFrame:
         previous = F.col("previous")
@@ -44,7 +49,7 @@ def merge_maps(namespace: Namespace, maps: DataFrame, table: Table = WAFER_MAPS)
         merged = map_rows(merge_wafermaps(stored, fresh, table.key), also=["previous"])
         return merged.withColumn("generated_at", written).drop("previous")
 
-    namespace.upsert(table, map_rows(maps), combine)
+    return namespace.upsert(table, map_rows(maps), combine)
 
 
 def merge_points(namespace: Namespace, points: DataFrame) -> None:
@@ -58,48 +63,69 @@ def redraw_images(namespace: Namespace, limits: DataFrame, bounds: Bounds = Boun
     namespace.materialize(MAP_IMAGES, _image_rows(maps, limits, bounds))
 
 
-def update_images(namespace: Namespace, limits: DataFrame, bounds: Bounds = Bounds()) -> None:
+def update_images(
+    namespace: Namespace,
+    limits: DataFrame,
+    bounds: Bounds = Bounds(),
+    chips: DataFrame | None = None,
+) -> None:
     """Draw the maps whose dies, limits or bounds differ from those of their stored image.
 
-    The work to do is read off the two tables, so it is never lost, whenever a run stopped. A map of
-    which only the count or start moved keeps its picture and that picture's write time.
+    With ``chips``, only maps of a listed ``chip`` are looked at. The work to do is read off the two
+    tables, so it is never lost, whenever a run stopped; but buckets whose files are those that the
+    last update left are skipped. A map of which only the count or start moved keeps its picture and
+    that picture's write time.
     """
-    if not namespace.exists(MAP_IMAGES):
-        redraw_images(namespace, limits, bounds)
-        return
-    maps, images = _maps_to_draw(namespace, limits, bounds), namespace.read(MAP_IMAGES)
+    (grids,) = limits.agg(F.bit_xor(F.xxhash64("chip", *LIMITS))).first()
+    maps = _maps_to_draw(namespace, limits, bounds)
+    if chips is not None:
+        maps = maps.join(chips, "chip", "left_semi").select(maps.columns)
+    if namespace.exists(MAP_IMAGES):
+        drawn, states = namespace.recall(_DRAWN_BUCKETS) or {}, _states(namespace, grids, bounds)
+        stale = F.col(BUCKET).isin([name for name in states if states[name] != drawn.get(name)])
+        images = namespace.read(MAP_IMAGES).where(stale)
+        _draw_outdated(namespace, maps.where(stale), images, limits, bounds)
+    else:
+        namespace.materialize(MAP_IMAGES, _image_rows(maps, limits, bounds))
+    if chips is None:
+        namespace.remember(_DRAWN_BUCKETS, _states(namespace, grids, bounds))
+
+
+def _states(namespace: Namespace, *settings: object) -> dict[str, str]:
+    """A digest, per bucket, of the files of both tables and of the settings for drawing."""
+    images = namespace.files(MAP_IMAGES)
+    return {
+        bucket: sha256(repr((files, images.get(bucket), settings)).encode()).hexdigest()
+        for bucket, files in namespace.files(WAFER_MAPS).items()
+    }
+
+
+def _draw_outdated(
+    namespace: Namespace, maps: DataFrame, images: DataFrame, limits: DataFrame, bounds: Bounds
+) -> None:
     outdated = join_on_key(
-        maps.select(*_IMAGE_FACTS, WEEK), images.select(*_IMAGE_FACTS), _IMAGE_FACTS, "left_anti"
+        maps.select(*_IMAGE_FACTS, BUCKET), images.select(*_IMAGE_FACTS), _IMAGE_FACTS, "left_anti"
     )
     picture = (*MAP_KEY, "drawn_from")
-    pictures = images.select(*picture, F.col(WEEK).alias("picture_week"))
+    pictures = images.select(*picture, F.lit(True).alias("pictured"))
     outdated = checkpoint(join_on_key(outdated, pictures, picture, "left"))
-    weeks = outdated.select(WEEK, "picture_week").distinct().collect()
-    if not weeks:
+    buckets = [bucket for (bucket,) in outdated.select(BUCKET).distinct().collect()]
+    if not buckets:
         return
-
-    undrawn = join_on_key(
-        maps.where(F.col(WEEK).isin([week for week, kept in weeks if kept is None])),
-        outdated.where(F.isnull("picture_week")).select(*MAP_KEY),
-        MAP_KEY,
-        "left_semi",
-    )
-    reusable = images.where(F.col(WEEK).isin([kept for _, kept in weeks if kept is not None]))
-    relabelled = join_on_key(
-        outdated.select(*_IMAGE_FACTS),
-        reusable.drop("measurement_count", START, WEEK),
-        picture,
-        "inner",
-    )
-    namespace.upsert(MAP_IMAGES, _image_rows(undrawn, limits, bounds).unionByName(relabelled))
+    maps, images = (rows.where(F.col(BUCKET).isin(buckets)) for rows in (maps, images))
+    unpictured = outdated.where(F.isnull("pictured")).select(*MAP_KEY)
+    drawn = _image_rows(join_on_key(maps, unpictured, MAP_KEY, "left_semi"), limits, bounds)
+    reusable = images.drop("measurement_count", START, BUCKET)
+    relabelled = join_on_key(outdated.select(*_IMAGE_FACTS), reusable, picture, "inner")
+    namespace.upsert(MAP_IMAGES, drawn.unionByName(relabelled))
 
 
 def _maps_to_draw(namespace: Namespace, limits: DataFrame, bounds: Bounds) -> DataFrame:
     drawn_from = F.xxhash64("dies_hash", *LIMITS, F.lit(repr(bounds)))
     maps = attach_chip_limits(namespace.read(WAFER_MAPS), limits)
-    return maps.withColumn("drawn_from", drawn_from).select(*_IMAGE_FACTS, "wafer_map", WEEK)
+    return maps.withColumn("drawn_from", drawn_from).select(*_IMAGE_FACTS, "wafer_map", BUCKET)
 
 
 def _image_rows(maps: DataFrame, limits: DataFrame, bounds: Bounds) -> DataFrame:
-    images = rasterize_wafermaps(clean_wafermaps(maps.drop(WEEK)), limits, MAP_KEY, bounds)
+    images = rasterize_wafermaps(clean_wafermaps(maps.drop(BUCKET)), limits, MAP_KEY, bounds)
     return stamp_layer(images, "silver")

@@ -1,51 +1,83 @@
 """Every table that the jobs write, with its key and layout.
 
-Tables that are upserted by map are partitioned by the week in which the run started. New and late
-rows belong to recent runs, so an update leaves the older partitions alone.
+Tables that are upserted by map are partitioned by a hash bucket of the session. The bucket follows
+from the key, and a load holds few sessions, so an update reads and rewrites few buckets however late
+its rows are. The histories of streams are partitioned by the date on which the run started.
 """
 
-from functools import partial
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from waferline.functions.instants import utc_week
+from waferline.functions.instants import utc_date, utc_week
 from waferline.schema import MAP_KEY, START
 from waferline.sources.namespace import BATCH, Table
 
-WEEK = "week"
+BUCKET = "bucket"
+# In an appended table: a start date or a bucket, then ``_`` and the batch.
+SLICE = "slice"
+UNDATED = "undated"
+
+# Lateness limits keep about this many weeks open, which share the namespace's buckets.
+_OPEN_WEEKS = 5
+
+
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("measurement_session"), F.lit(buckets)).cast("string")
+
+
+def _week_and_bucket(buckets: int) -> Column:
+    week = F.coalesce(utc_week(START).cast("string"), F.lit(UNDATED))
+    return F.concat_ws("_", week, _bucket(max(1, buckets // _OPEN_WEEKS)))
 
 
-def _week_of(instant: str) -> Column:
-    return F.coalesce(utc_week(instant).cast("string"), F.lit("undated"))
+def _start_date(_: int) -> Column:
+    return F.coalesce(utc_date(START).cast("string"), F.lit(UNDATED))
 
 
-def _weekly(name: str, key: tuple[str, ...] = MAP_KEY, instant: str = START) -> Table:
-    return Table(name, key, WEEK, partial(_week_of, instant))
+def _bucketed(name: str, key: tuple[str, ...] = MAP_KEY) -> Table:
+    return Table(name, key, BUCKET, _bucket)
+
+
+def _by_run(name: str) -> Table:
+    return Table(name, (*MAP_KEY, START), BUCKET, _week_and_bucket)
+
+
+def _history(name: str) -> Table:
+    return Table(name, partition=SLICE, partition_value=_start_date)
 
 
 # Silver layer
 PRODUCT_RULES = Table("product_rules", ("product",))
-WAFER_MAPS = _weekly("silver_wafer_maps")
-MAP_IMAGES = _weekly("silver_map_images")
+WAFER_MAPS = _bucketed("silver_wafer_maps")
+MAP_IMAGES = _bucketed("silver_map_images")
 REPEATED_READINGS = Table("quarantine_repeated_readings")
+FINAL_WAFER_MAPS = Table("silver_final_wafer_maps")
+FINAL_TEST_MAPS = Table("silver_final_test_maps")
+UNPLACED_DIES = Table("quarantine_unplaced_dies")
 
 # The archive of stored map versions
 CURRENT_VERSIONS = Table("archive_current_maps")
-MERGED_MAPS = _weekly("archive_merged_maps")
+MERGED_MAPS = _bucketed("archive_merged_maps")
 ARCHIVE_IMAGES = Table("archive_map_images")
 COMMON_SCALE_IMAGES = Table("archive_common_scale_images")
+KEYED_MAPS = Table("archive_keyed_maps")
+LOT_GALLERIES = Table("archive_lot_galleries")
 EXPORT_MANIFEST = Table("archive_export_manifest")
 
 # Gold layer
 FEATURES = Table("gold_wafer_features")
 CHECKED_FEATURES = Table("gold_checked_features")
 UNTRUSTED_FEATURES = Table("quarantine_features")
-PREDICTIONS = Table("gold_predictions")
+PREDICTIONS = Table(
+    "gold_predictions",
+    description="Prediction layer with wafer quality scores and defect classification",
+)
 PREDICTION_HISTORY = Table(
     "gold_prediction_history", ("record_id", "model_version"), partition="model_version"
 )
-DAILY_SUMMARY = Table("gold_daily_summary")
+DAILY_SUMMARY = Table(
+    "gold_daily_summary", description="Summary statistics of wafer predictions by date"
+)
 PUBLISHED_COUNTS = Table("gold_published_counts", ("prediction_date",))
 
 # Learned models
@@ -57,16 +89,21 @@ PATTERN_COMPONENTS = Table("model_pattern_components")
 # Streams
 VALID_READINGS = Table("live_valid_readings", partition=BATCH)
 REJECTED_READINGS = Table("quarantine_readings", partition=BATCH)
-DISTINCT_READINGS = Table("live_distinct_readings", partition=BATCH)
-PAIRING_READINGS = Table("live_pairing_readings", partition=BATCH)
+DISTINCT_READINGS = _history("live_distinct_readings")
+PAIRING_READINGS = _history("live_pairing_readings")
 PROBE_FINAL_PAIRS = Table("live_probe_final_pairs", partition=BATCH)
-BOUNDED_MAPS = _weekly("live_bounded_maps", (*MAP_KEY, START))
-CLOSED_MAPS = Table("live_closed_maps")
-WAFER_STATUS = _weekly("live_wafer_status")
-RUNNING_SPREADS = _weekly("live_running_spreads")
+BOUNDED_MAPS = _by_run("live_bounded_maps")
+CLOSING_MAPS = _by_run("live_closing_maps")
+CLOSED_MAPS = Table("live_closed_maps", partition=BATCH)
+STRICT_POINTS = Table("live_strict_points", partition=SLICE, partition_value=_bucket)
+STRICT_MAPS = _bucketed("live_strict_maps")
+STRICT_OUTCOMES = _bucketed("live_strict_outcomes")
+STRICT_QUARANTINE = _bucketed("quarantine_strict_points")
+WAFER_STATUS = _bucketed("live_wafer_status")
+RUNNING_SPREADS = _bucketed("live_running_spreads")
 FAIL_ALERTS = Table("live_fail_alerts", partition=BATCH)
-SUMMARY_RECORDS = Table("live_summary_records", partition=BATCH)
+SUMMARY_RECORDS = _history("live_summary_records")
 LIVE_SUMMARY = Table("live_daily_summary", ("prediction_date",))
 INGEST_RATE = Table("live_ingest_rate", ("period_start", "product"))
-ARRIVAL_BURSTS = _weekly("live_arrival_bursts", ("measurement_session",), "first_at")
+ARRIVAL_BURSTS = _bucketed("live_arrival_bursts", ("measurement_session",))
 LIVE_DEFECT_PREDICTIONS = Table("live_defect_predictions", partition=BATCH)

@@ -20,6 +20,7 @@ SCHEMAS = {
     "stored_maps": schema.STORED_MAPS,
     "wafer_features": schema.WAFER_FEATURES,
     "defect_labels": schema.DEFECT_LABELS,
+    "stored_wafer_labels": schema.DEFECT_LABELS,
 }
 
 

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from waferline.functions.arrays import array_sum
 from waferline.operators.maps import explode_wafermaps
 from waferline.operators.scoring import newest_first
-from waferline.plans import archive, gold, refresh, tables
+from waferline.operators.selection import filter_process_step, project_points
+from waferline.plans import archive, gold, refresh, tables, wafers
 from waferline.queries.inputs import Inputs
 from waferline.schema import MAP_KEY, START, VALUE
-from waferline.settings import Scoring
-from waferline.sources.namespace import Namespace
+from waferline.settings import FINAL_TEST, PROBER, Scoring, Selection
+from waferline.sources.namespace import Namespace, Table
 from waferline.streaming.maps import stream_wafermaps
 from waferline.streaming.silver_update import update_silver
 
@@ -98,6 +99,47 @@ def gold_daily_summary(
     return gold.publish_summary(namespace)
 
 
+def describe_gold_tables(
+    spark: SparkSession, data_dir: str, namespace: Namespace | None = None
+) -> DataFrame:
+    """Publish the predictions and their summary; list them as the catalog describes them."""
+    namespace = namespace or Namespace.scratch(spark)
+    gold_daily_summary(spark, data_dir, namespace)
+
+    def listing(dataset: str, table: Table) -> DataFrame:
+        name = namespace.full_name(table)
+        return namespace.read(table).agg(
+            F.lit(dataset).alias("dataset"),
+            F.lit(name).alias("table_name"),
+            F.lit(spark.catalog.getTable(name).description).alias("description"),
+            F.count("*").alias("row_count"),
+        )
+
+    predictions = listing("predictions", tables.PREDICTIONS)
+    return predictions.union(listing("summary", tables.DAILY_SUMMARY))
+
+
+def consolidate_wafer_runs(
+    spark: SparkSession, data_dir: str, namespace: Namespace | None = None
+) -> DataFrame:
+    """Merge each wafer's runs into one stored map; return its dies with their run and its status."""
+    namespace = namespace or Namespace.scratch(spark)
+    merged = wafers.publish_final_maps(namespace, Inputs(spark, data_dir).maps())
+    dies = merged.select("chip", "wafer_nr", F.inline("wafer_map"), "wafer_status")
+    return dies.withColumnRenamed("rh", VALUE)
+
+
+def final_test_maps(
+    spark: SparkSession, data_dir: str, namespace: Namespace | None = None
+) -> DataFrame:
+    """Store maps of the final test results; return each die with the place it was traced to."""
+    namespace = namespace or Namespace.scratch(spark)
+    inputs = Inputs(spark, data_dir)
+    finals = inputs.points(Selection(FINAL_TEST, earliest_start=None))
+    probes = project_points(filter_process_step(inputs.table("measurements"), PROBER, None))
+    return wafers.map_final_tests(namespace, finals, probes)
+
+
 def refresh_all_layers(
     spark: SparkSession, data_dir: str, namespace: Namespace | None = None
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waferline.models import anomaly, final_test, patterns
-from waferline.operators.labels import NO_DEFECT
+from waferline.operators.labels import NO_DEFECT, latest_labels
 from waferline.operators.signatures import map_signatures
 from waferline.plans import archive, learning, tables
 from waferline.queries.inputs import Inputs
@@ -16,8 +16,9 @@ from waferline.sources.namespace import Namespace
 
 # Models learn from what was known before this instant and are judged on what came after.
 TRAIN_BEFORE = datetime(2026, 4, 1, tzinfo=UTC)
+ARCHIVE_TRAIN_BEFORE = datetime(2026, 3, 1, tzinfo=UTC)
 DEFECT_MODEL = "DEFECT_FOREST_V1"
-IMAGE_MODEL = "IMAGE_FOREST_V1"
+IMAGE_MODEL = "IMAGE_FOREST_V2"
 
 
 def classify_defects(
@@ -79,13 +80,19 @@ def predict_final_test(
 
 
 def infer_image_model(
-    spark: SparkSession, data_dir: str, namespace: Namespace | None = None
+    spark: SparkSession,
+    data_dir: str,
+    namespace: Namespace | None = None,
+    train_before: datetime = ARCHIVE_TRAIN_BEFORE,
 ) -> DataFrame:
     """Train on the images of inspected wafers: a class and a score for every stored map's image."""
     namespace = namespace or Namespace.scratch(spark)
     inputs = Inputs(spark, data_dir)
-    limits = inputs.limits()
+    limits, reviews = inputs.limits(), latest_labels(inputs.table("stored_wafer_labels"))
+    drawn = archive.draw_archive(namespace, inputs.table("stored_maps"), limits)
+    images = learning.reviewed_images(drawn, reviews, train_before)
     if not learning.has_model(namespace, IMAGE_MODEL):
-        learning.train_image_model(namespace, inputs.maps(), limits, inputs.labels(), IMAGE_MODEL)
-    images = archive.draw_archive(namespace, inputs.table("stored_maps"), limits)
-    return learning.score_images(namespace, images, learning.load_model(namespace, IMAGE_MODEL))
+        maps, labels = inputs.maps(), inputs.labels()
+        learning.train_image_model(namespace, maps, limits, labels, IMAGE_MODEL, images)
+    scored = learning.score_images(namespace, images, learning.load_model(namespace, IMAGE_MODEL))
+    return scored.drop(*MAP_KEY, "confidence", "prediction_timestamp")

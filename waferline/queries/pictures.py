@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waferline.operators import coverage, grid, images, interpolation
+from waferline.operators import coverage, galleries, grid, images, interpolation
 from waferline.operators.per_map import distribute
 from waferline.plans import archive
-from waferline.plans.tables import COMMON_SCALE_IMAGES
+from waferline.plans.tables import COMMON_SCALE_IMAGES, LOT_GALLERIES
 from waferline.queries.inputs import Inputs
 from waferline.settings import COMMON_SCALE, Bounds
 from waferline.sources.namespace import Namespace
@@ -101,6 +101,16 @@ def composite_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return images.composite_images(images.rasterize_wafermaps(maps, inputs.limits(), _KEY))
 
 
+def lot_galleries(
+    spark: SparkSession, data_dir: str, namespace: Namespace | None = None
+) -> DataFrame:
+    """Store and return sheets of 25 images, on which each lot can be reviewed at a glance."""
+    namespace = namespace or Namespace.scratch(spark)
+    inputs = Inputs(spark, data_dir)
+    sheets = galleries.lot_galleries(inputs.archive(), inputs.limits())
+    return namespace.materialize(LOT_GALLERIES, sheets)
+
+
 def interpolation_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well every fifth die of each stored map is predicted from the others."""
     return interpolation.interpolation_error(Inputs(spark, data_dir).archive(), _KEY)

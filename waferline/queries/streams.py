@@ -13,7 +13,7 @@ from waferline.schema import MAP_KEY, START, VALUE
 from waferline.settings import Selection
 from waferline.sources.namespace import BATCH, Namespace
 from waferline.sources.replay import MonthlyReplay
-from waferline.streaming import maps, monitoring, readings, scoring
+from waferline.streaming import maps, monitoring, readings, scoring, strict
 
 
 def stream_validate_readings(
@@ -49,7 +49,16 @@ def stream_closed_maps(
     replay = _replay(Inputs(spark, data_dir).readings())
     for _ in replay.deliveries():
         maps.stream_closed_maps(namespace, replay.stream)
-    return namespace.read(tables.CLOSED_MAPS)
+    return namespace.read(tables.CLOSED_MAPS).drop(BATCH)
+
+
+def stream_maps_strict(
+    spark: SparkSession, data_dir: str, namespace: Namespace | None = None
+) -> DataFrame:
+    """Keep only maps in which no die repeats: each map's outcome and its first repeated die."""
+    namespace = namespace or Namespace.scratch(spark)
+    strict.stream_strict_maps(namespace, Inputs(spark, data_dir).point_stream())
+    return namespace.read(tables.STRICT_OUTCOMES).drop(tables.BUCKET)
 
 
 def stream_wafer_status(

@@ -8,11 +8,17 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waferline.operators.maps import assemble_wafermaps, wafer_stats
+from waferline.operators.maps import (
+    assemble_wafermaps,
+    clean_wafermaps,
+    current_versions,
+    wafer_stats,
+)
 from waferline.operators.scoring import with_verdict
+from waferline.operators.tracing import reconcile_maps
 from waferline.plans import archive, gold, maintenance, silver
 from waferline.queries.inputs import Inputs
-from waferline.schema import MAP_KEY, START
+from waferline.schema import MAP_KEY, START, VALUE
 from waferline.settings import Scoring
 from waferline.sources.namespace import Namespace
 
@@ -43,6 +49,26 @@ def compact_map_versions(
     return current.select(*MAP_KEY, "map_id", "generated_at", entries, "versions")
 
 
+def migrate_keyed_maps(
+    spark: SparkSession, data_dir: str, namespace: Namespace | None = None
+) -> DataFrame:
+    """Store the archive with position-keyed maps; return that table with one row per position."""
+    namespace = namespace or Namespace.scratch(spark)
+    keyed = archive.store_keyed_maps(namespace, Inputs(spark, data_dir).table("stored_maps"))
+    size = F.array_size(F.map_values("wafer_map")).cast("long")
+    state = F.when(size > 0, "filled").when(size == 0, "empty").otherwise("absent")
+    facts = {"map_state": state, "positions": F.coalesce(size, F.lit(0))}
+    entries = keyed.withColumns(facts).select("*", F.explode_outer("wafer_map").alias("key", VALUE))
+    return entries.select("map_id", "wafer_nr", "chip", *facts, "key.*", VALUE)
+
+
+def reconcile_stored_maps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which current stored maps equal their source, differ from it, are missing or have none."""
+    inputs = Inputs(spark, data_dir)
+    versions = inputs.table("stored_maps").select(*MAP_KEY, "map_id", "generated_at", "wafer_map")
+    return reconcile_maps(inputs.maps(), clean_wafermaps(current_versions(versions)))
+
+
 def refresh_changed_images(
     spark: SparkSession,
     data_dir: str,

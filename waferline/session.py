@@ -32,6 +32,12 @@ def build_session(local_cores: int | None = None, local_memory: str = "8g") -> S
     return builder.getOrCreate()
 
 
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks for which the session is sized: its cores or its shuffle partitions."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
+    return max(spark.sparkContext.defaultParallelism, configured)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in one process on this machine."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -30,6 +30,12 @@ class Bounds:
     low: float | None = None
     high: float | None = None
 
+    def __post_init__(self) -> None:
+        # Images remember their bounds in writing, so 2 and 2.0, or 0.0 and -0.0, must read alike.
+        for name in ("low", "high"):
+            if (bound := getattr(self, name)) is not None:
+                object.__setattr__(self, name, float(bound) + 0.0)
+
 
 # The scale on which wafers are compared with each other.
 COMMON_SCALE = Bounds(-2.0, 2.0)

@@ -56,14 +56,18 @@ class SharedPath:
         finally:
             stream.close()
 
-    def create(self, text: str) -> None:
-        """Write a new small file so that it is either complete or absent."""
-        draft = self._at(f"{self}.draft")
-        stream = self._files.create(draft._path(), True)
+    def write_text(self, text: str) -> None:
+        """Write a small file in place. A stop can leave it incomplete."""
+        stream = self._files.create(self._path(), True)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
+
+    def create(self, text: str) -> None:
+        """Write a new small file so that it is either complete or absent."""
+        draft = self._at(f"{self}.draft")
+        draft.write_text(text)
         draft.move_to(self)
 
     def remove(self) -> None:

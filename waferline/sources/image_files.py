@@ -6,9 +6,10 @@ from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from waferline.session import is_local
 from waferline.sources.files import SharedPath
 
 _DRAFTS = "_drafts"
@@ -19,9 +20,10 @@ def write_png_files(pictures: DataFrame, folder: str) -> DataFrame:
 
     The files are written when the result is computed. Each one is finished under a draft name and
     then moved, so a retried task or a repeated export leaves one complete file per map. ``folder``
-    must be on a file system that the executors share.
+    must be on a file system that the executors share; on a cluster, a ``file:`` folder is taken to
+    be that only within the checkpoint folder or the warehouse.
     """
-    location = str(SharedPath(pictures.sparkSession, folder))
+    location = _shared_location(pictures.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = _open(location)
@@ -43,6 +45,16 @@ def write_png_files(pictures: DataFrame, folder: str) -> DataFrame:
     return pictures.mapInArrow(write, schema)
 
 
+def _shared_location(spark: SparkSession, folder: str) -> str:
+    location = str(SharedPath(spark, folder))
+    if location.startswith("file:") and not is_local(spark):
+        settings = ("spark.checkpoint.dir", "spark.sql.warehouse.dir")
+        mounts = filter(None, (spark.conf.get(name, None) for name in settings))
+        if not any(f"{location}/".startswith(f"{SharedPath(spark, mount)}/") for mount in mounts):
+            raise ValueError(f"{location} would be a different folder on each executor")
+    return location
+
+
 def _open(location: str) -> tuple[fs.FileSystem, str]:
     if location.startswith("file:"):
         return fs.LocalFileSystem(), location.removeprefix("file:")

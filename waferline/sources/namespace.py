@@ -1,9 +1,9 @@
 """Named Parquet tables in one catalog namespace: replace, upsert and append.
 
 Parquet has no transactions, so a change to an existing table is first written in full to a staging
-folder and then copied into place. A run that stops while copying is completed by the next use of
-the table. So only one job at a time may use a table through a ``Namespace``; others read it by its
-catalog name.
+folder, whose files are then moved into place. A run that stops while moving is completed by the
+next use of the table. So only one job at a time may use a table through a ``Namespace``; others
+read it by its catalog name.
 """
 
 import json
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waferline.operators.joins import join_on_key
+from waferline.session import task_count
 from waferline.sources.files import SharedPath
 from waferline.sources.scratch import new_folder
 
@@ -26,34 +27,43 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 BATCH = "batch_id"
 
+_BUCKETS_FILE = "_buckets"
 _SCHEMA_FILE = "_schema.json"
 _STAGED_FILE = "_staged.json"
+_CLEARED_FILE = "_cleared"
 _PUBLISHED_FILE = "_published"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, the key that upserts match on, and its text partition column.
+    """A table's name, the key that upserts match on, its text partition column and description.
 
-    ``partition_value`` derives that column where the rows do not bring it along.
+    ``partition_value`` derives that column, given the namespace's number of buckets. In a table with
+    a key it must read the key alone: an upsert then knows where to look without a search.
     """
 
     name: str
     key: tuple[str, ...] = ()
     partition: str | None = None
-    partition_value: Callable[[], Column] | None = None
-
-    def with_partition(self, rows: DataFrame) -> DataFrame:
-        if self.partition_value is None:
-            return rows
-        return rows.withColumn(self.partition, self.partition_value())
+    partition_value: Callable[[int], Column] | None = None
+    description: str | None = None
 
 
 class Namespace:
     """A catalog namespace and the folder that holds its tables, stream progress and models."""
 
-    def __init__(self, spark: SparkSession, name: str, location: str | None = None) -> None:
-        """Open or create ``name``. Without a ``location`` it lies in the session's warehouse."""
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        location: str | None = None,
+        buckets: int | None = None,
+    ) -> None:
+        """Open or create ``name``. Without a ``location`` it lies in the session's warehouse.
+
+        An upsert reads and rewrites whole ``buckets``, so choose enough to keep them small. The first
+        write fixes their number; by default it is that of the session's tasks.
+        """
         if not re.fullmatch(r"\w+(\.\w+)?", name, re.ASCII):
             raise ValueError(f"{name!r} is not a namespace or catalog.namespace")
         self.spark = spark
@@ -65,12 +75,13 @@ class Namespace:
         self.folder = SharedPath(spark, unquote(spark.catalog.getDatabase(name).locationUri))
         if wanted and str(wanted) != str(self.folder):
             raise ValueError(f"namespace {name} already exists, at {self.folder}")
+        self._wanted_buckets = buckets or task_count(spark)
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Namespace":
+    def scratch(cls, spark: SparkSession, buckets: int | None = None) -> "Namespace":
         """A new, empty namespace in the shared working folder."""
         folder = new_folder(spark, "waferline")
-        return cls(spark, folder.name, str(folder))
+        return cls(spark, folder.name, str(folder), buckets)
 
     def full_name(self, table: Table) -> str:
         """The name under which SQL finds the table."""
@@ -97,53 +108,108 @@ class Namespace:
         """Create the table, empty and with the columns of ``like``, unless it exists."""
         if not self.exists(table):
             self._claim(table)
-            schema = table.with_partition(like).schema
+            schema = self._placed(table, like).schema
             (self.folder / table.name / _SCHEMA_FILE).create(schema.json())
 
     def materialize(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content and return it. They may come from the table."""
-        rows = _gathered(table, table.with_partition(rows))
+        rows = _gathered(table, self._placed(table, rows))
         if self.exists(table):
             self._stage_and_publish(table, rows, partitions=None)
         else:
             self._overwrite_table(table, rows)
         return self.read(table)
 
-    def upsert(self, table: Table, changes: DataFrame, combine: Combine | None = None) -> None:
+    def upsert(
+        self,
+        table: Table,
+        changes: DataFrame,
+        combine: Combine | None = None,
+        unless: Column | None = None,
+    ) -> DataFrame:
         """Replace the rows whose key occurs in ``changes`` and insert the rest; nulls match nulls.
 
         ``combine(stored, changes)`` receives the stored rows of those keys and returns the rows
         to keep in their place. It must leave each row in the partition of one of its inputs.
-        Only the partitions that hold or receive such rows are rewritten.
+        Only the partitions that hold or receive such rows are rewritten, and not even those if one
+        of their rows meets ``unless``. Returns the rows of these partitions.
         """
-        changes = table.with_partition(changes)
+        changes = self._placed(table, changes)
         if not self.exists(table):
-            self.materialize(table, combine(changes.limit(0), changes) if combine else changes)
-            return
+            first_rows = combine(changes.limit(0), changes) if combine else changes
+            return self.materialize(table, first_rows)
         with _cached(changes):
             # Counting fills the cache, so the joins below are planned on the real size.
             if not changes.count():
-                return
-            stored, keys, partitions = self.read(table), changes.select(*table.key), None
-            if table.partition:
-                old = join_on_key(stored, keys, table.key, "left_semi").select(table.partition)
-                touched = old.union(changes.select(table.partition)).distinct()
-                partitions = [value for (value,) in touched.collect()]
-                stored = stored.where(F.col(table.partition).isin(partitions))
+                return self.read(table).limit(0)
+            keys, partitions = changes.select(*table.key), self._touched(table, changes)
+            touched = F.col(table.partition).isin(partitions) if partitions else F.lit(True)
+            stored = self.read(table).where(touched)
+            if unless is not None and not stored.where(unless).isEmpty():
+                return stored
             replacements = changes
             if combine:
                 replaced = join_on_key(stored, keys, table.key, "left_semi")
-                replacements = table.with_partition(combine(replaced, changes))
+                replacements = self._placed(table, combine(replaced, changes))
             merged = join_on_key(stored, keys, table.key, "left_anti").unionByName(replacements)
             self._stage_and_publish(table, _gathered(table, merged), partitions)
+        return self.read(table).where(touched)
 
     def append_batch(self, table: Table, rows: DataFrame, batch_id: int) -> None:
-        """Add a stream batch to a table partitioned by ``BATCH``; a replay replaces itself."""
+        """Add a stream batch, marked as ``BATCH``, in partitions of its own; a replay replaces them.
+
+        The table is partitioned by that column, or by its ``partition_value``, ``_`` and the batch.
+        """
         rows = rows.withColumn(BATCH, F.lit(str(batch_id)))
-        if self.exists(table):
-            self._overwrite_partitions(table, rows, [str(batch_id)])
-        else:
+        if table.partition_value:
+            value = F.concat_ws("_", table.partition_value(self._buckets()), BATCH)
+            rows = _gathered(table, rows.withColumn(table.partition, value))
+        if not self.exists(table):
             self._overwrite_table(table, rows)
+        elif table.partition_value:
+            self._stage_and_publish(table, rows, partitions=[])
+        else:
+            self._stage_and_publish(table, rows, [str(batch_id)])
+
+    def files(self, table: Table) -> dict[str, list[str]]:
+        """The names of each partition's files. They change whenever the partition is written."""
+        names: dict[str, list[str]] = {}
+        for path in sorted(self.read(table).inputFiles()):
+            *_, folder, name = unquote(path).split("/")
+            names.setdefault(_partition_value(folder), []).append(name)
+        return names
+
+    def remember(self, name: str, fact: object) -> None:
+        """Note a small fact for later runs."""
+        (self.folder / "_notes" / name).write_text(json.dumps([fact]))
+
+    def recall(self, name: str) -> object:
+        """What was last noted under this name; None if nothing was, or the writer was stopped."""
+        note = self.folder / "_notes" / name
+        try:
+            return json.loads(note.read_text())[0] if note.exists() else None
+        except json.JSONDecodeError:
+            return None
+
+    def _buckets(self) -> int:
+        record = self.folder / _BUCKETS_FILE
+        if not record.exists():
+            record.create(str(self._wanted_buckets))
+        return int(record.read_text())
+
+    def _placed(self, table: Table, rows: DataFrame) -> DataFrame:
+        if table.partition_value is None:
+            return rows
+        return rows.withColumn(table.partition, table.partition_value(self._buckets()))
+
+    def _touched(self, table: Table, changes: DataFrame) -> list[str] | None:
+        if not table.partition:
+            return None
+        values = changes.select(table.partition)
+        if table.partition_value is None and table.partition not in table.key:
+            old = join_on_key(self.read(table), changes.select(*table.key), table.key, "left_semi")
+            values = values.union(old.select(table.partition))
+        return [value for (value,) in values.distinct().collect()]
 
     def _staging(self, table: Table) -> SharedPath:
         return self.folder / "_staging" / table.name
@@ -159,6 +225,7 @@ class Namespace:
     def _stage_and_publish(
         self, table: Table, rows: DataFrame, partitions: list[str] | None
     ) -> None:
+        """Replace the whole table, or these ``partitions`` and any others that the rows lie in."""
         staging = self._staging(table) / uuid4().hex
         _writer(table, rows).save(str(staging))
         plan = {"schema": rows.schema.jsonValue(), "partitions": partitions}
@@ -168,41 +235,62 @@ class Namespace:
 
     def _publish(self, table: Table, staging: SharedPath) -> None:
         plan = json.loads((staging / _STAGED_FILE).read_text())
-        rows = self.spark.read.schema(StructType.fromJson(plan["schema"])).parquet(str(staging))
-        if plan["partitions"] is None:
-            self._overwrite_table(table, rows)
-        else:
-            self._overwrite_partitions(table, rows, plan["partitions"])
-            filled = {unquote(child.name.partition("=")[2]) for child in staging.children()}
-            for value in set(plan["partitions"]) - filled:
-                self._empty_partition(table, value)
+        target = self.folder / table.name
+        folders = [child.name for child in staging.children() if "=" in child.name]
+        filled = {_partition_value(name): target / name for name in folders}
+        if not (staging / _CLEARED_FILE).exists():
+            if plan["partitions"] is None:
+                self._overwrite_table(table, self._no_rows(StructType.fromJson(plan["schema"])))
+            else:
+                for value in {*plan["partitions"], *filled}:
+                    if value not in filled or filled[value].exists():
+                        self._empty_partition(table, value)
+            (staging / _CLEARED_FILE).create("")
+        self._move_files(staging, target)
+        if filled:
+            specs = " ".join(_partition_spec(table, value) for value in filled)
+            self.spark.sql(f"ALTER TABLE {self.full_name(table)} ADD IF NOT EXISTS {specs}")
+        self.spark.catalog.refreshTable(self.full_name(table))
         (staging / _STAGED_FILE).move_to(staging / _PUBLISHED_FILE)
 
+    def _move_files(self, source: SharedPath, target: SharedPath) -> None:
+        target.make_folder()
+        for child in source.children():
+            if "=" in child.name:
+                self._move_files(child, target / child.name)
+            elif child.name.startswith("part-"):
+                child.move_to(target / child.name)
+
     def _overwrite_table(self, table: Table, rows: DataFrame) -> None:
         self._claim(table)
         folder = self.folder / table.name
         _writer(table, rows).option("path", str(folder)).saveAsTable(self.full_name(table))
         (folder / _SCHEMA_FILE).create(rows.schema.json())
+        self._describe(table)
         self._registered.add(table.name)
 
-    def _overwrite_partitions(self, table: Table, rows: DataFrame, values: list[str]) -> None:
-        _writer(table, rows, overwrite="dynamic").save(str(self.folder / table.name))
-        specs = " ".join(_partition_spec(table, value) for value in values)
-        self.spark.sql(f"ALTER TABLE {self.full_name(table)} ADD IF NOT EXISTS {specs}")
-
     def _empty_partition(self, table: Table, value: str) -> None:
         name = self.full_name(table)
         self.spark.sql(
             f"INSERT OVERWRITE {name} {_partition_spec(table, value)} SELECT * FROM {{nothing}}",
-            nothing=self.spark.createDataFrame(
-                [], self.spark.read.table(name).drop(table.partition).schema
-            ),
+            nothing=self._no_rows(self.spark.read.table(name).drop(table.partition).schema),
         )
 
+    def _no_rows(self, schema: StructType) -> DataFrame:
+        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+        return self.spark.range(0, numPartitions=1).select(*nulls)
+
+    def _describe(self, table: Table) -> None:
+        if table.description:
+            name = self.full_name(table)
+            self.spark.sql(f"COMMENT ON TABLE {name} IS {_quoted(table.description)}")
+
     def _register(self, table: Table) -> None:
         """Bring the catalog in line with the folder; Spark's in-memory one starts out empty."""
         folder = self.folder / table.name
         schema = StructType.fromJson(json.loads((folder / _SCHEMA_FILE).read_text()))
+        if table.partition and table.partition not in schema.names:
+            raise ValueError(f"{self.full_name(table)} has an older layout; rebuild it elsewhere")
         columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
         layout = f"PARTITIONED BY ({table.partition})" if table.partition else ""
         self.spark.sql(
@@ -211,6 +299,7 @@ class Namespace:
         )
         if table.partition:
             self.spark.catalog.recoverPartitions(self.full_name(table))
+        self._describe(table)
         self._registered.add(table.name)
 
 
@@ -228,12 +317,16 @@ def _gathered(table: Table, rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", table.partition) if table.partition else rows
 
 
-def _writer(table: Table, rows: DataFrame, overwrite: str = "static") -> DataFrameWriter:
+def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
     writer = rows.write.format("parquet").mode("overwrite")
-    writer = writer.option("partitionOverwriteMode", overwrite)
+    writer = writer.option("partitionOverwriteMode", "static")
     return writer.partitionBy(table.partition) if table.partition else writer
 
 
+def _partition_value(folder_name: str) -> str:
+    return unquote(folder_name.partition("=")[2])
+
+
 def _partition_spec(table: Table, value: str) -> str:
     return f"PARTITION ({table.partition} = {_quoted(value)})"
 

@@ -2,13 +2,15 @@
 
 A *source* is the name of a catalog table or, if it has a slash, the path of a Parquet file or
 folder. Readers return exactly the columns of the schema that they are given. Case and underscores
-in a source's column names do not matter, so ``SerialNumber`` is read as ``serial_number``.
+in a source's column names do not matter, so ``SerialNumber`` is read as ``serial_number``. A
+wafer map may also be stored as a map column whose keys are structs of x and y, under any names.
 """
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import MapType
 
-from waferline.schema import Schema
+from waferline.schema import WAFER_MAP_TYPE, Schema
 from waferline.sources.files import SharedPath
 
 
@@ -57,9 +59,16 @@ def _conform(rows: DataFrame, source: str, schema: Schema) -> DataFrame:
     missing = [name for name in schema if _letters(name) not in found]
     if missing:
         raise MissingColumnsError(f"{source} lacks the columns {', '.join(missing)}")
-    return rows.selectExpr(
-        *(f"cast(`{found[_letters(name)]}` as {kind}) as {name}" for name, kind in schema.items())
-    )
+
+    def column(name: str, kind: str) -> str:
+        stored = found[_letters(name)]
+        value = f"`{stored}`"
+        if kind == WAFER_MAP_TYPE and isinstance(rows.schema[stored].dataType, MapType):
+            x, y = rows.schema[stored].dataType.keyType.names
+            value = f"transform(map_entries({value}), e -> (e.key.`{x}`, e.key.`{y}`, e.value))"
+        return f"cast({value} as {kind}) as {name}"
+
+    return rows.selectExpr(*(column(name, kind) for name, kind in schema.items()))
 
 
 def _letters(name: str) -> str:

@@ -4,37 +4,48 @@ Where a copy or a partner of a row can come at any later time, no row may ever b
 stream state, that history would grow on the executors without limit.
 """
 
-from datetime import timedelta
+from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waferline.functions.instants import microseconds
+from waferline.functions.instants import utc_date
 from waferline.operators.joins import join_on_key
+from waferline.plans.tables import SLICE, UNDATED
 from waferline.schema import START
-from waferline.sources.namespace import BATCH, Namespace, Table
+from waferline.sources.namespace import Namespace, Table
 
 
 def append_unseen(namespace: Namespace, table: Table, batch: DataFrame, batch_id: int) -> None:
     """Append one of each row of the batch that no earlier batch has brought."""
     fresh = batch.distinct()
     if namespace.exists(table):
-        earlier = started_near(namespace.read(table), batch).where(F.col(BATCH) != str(batch_id))
+        earlier = started_on(before_batch(namespace.read(table), batch_id), start_dates(batch))
         fresh = join_on_key(fresh, earlier, fresh.columns, "left_anti")
     namespace.append_batch(table, fresh, batch_id)
 
 
 def of_batch(stored: DataFrame, batch_id: int) -> DataFrame:
     """The rows that one batch has appended."""
-    return stored.where(F.col(BATCH) == str(batch_id))
+    return stored.where(F.substring_index(SLICE, "_", -1) == str(batch_id))
 
 
-def started_near(stored: DataFrame, batch: DataFrame, margin: timedelta = timedelta()) -> DataFrame:
-    """The stored rows that are undated or start within ``margin`` of the batch's range of starts.
+def before_batch(stored: DataFrame, batch_id: int) -> DataFrame:
+    """The rows that were appended before the latest batch."""
+    return stored.where(F.substring_index(SLICE, "_", -1) != str(batch_id))
 
-    The bounds reach the scan, which then skips the files of other periods.
-    """
-    start, slack = F.unix_micros(START), microseconds(margin)
-    bounds = batch.agg(F.min(start) - slack, F.max(start) + slack).first()
-    first, last = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds)
-    return stored.where(F.col(START).between(first, last) | F.isnull(START))
+
+def in_slices(stored: DataFrame, names: Iterable[str]) -> DataFrame:
+    """The rows that any batch has put under one of these dates or buckets. No others are read."""
+    return stored.where(F.substring_index(SLICE, "_", 1).isin(sorted(names)))
+
+
+def start_dates(rows: DataFrame) -> list[date | None]:
+    """The UTC dates on which the rows' runs started."""
+    return [day for (day,) in rows.select(utc_date(START)).distinct().collect()]
+
+
+def started_on(stored: DataFrame, dates: Iterable[date | None]) -> DataFrame:
+    """The stored rows of runs that started on these dates, where None stands for undated ones."""
+    return in_slices(stored, {day.isoformat() if day else UNDATED for day in dates})

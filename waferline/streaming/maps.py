@@ -2,19 +2,26 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waferline.functions.arrays import array_mean
-from waferline.functions.instants import microseconds
-from waferline.operators.maps import assemble_wafermaps, merge_wafermaps, wafer_stats
+from waferline.functions.instants import microseconds, utc_week
+from waferline.operators.maps import assemble_wafermaps, merge_wafermaps
 from waferline.operators.scoring import with_verdict
 from waferline.plans.silver import merge_maps, merge_points
-from waferline.plans.tables import BOUNDED_MAPS, CLOSED_MAPS, WAFER_MAPS, WAFER_STATUS
+from waferline.plans.tables import (
+    BOUNDED_MAPS,
+    BUCKET,
+    CLOSED_MAPS,
+    CLOSING_MAPS,
+    WAFER_MAPS,
+    WAFER_STATUS,
+)
 from waferline.schema import MAP_KEY, START, VALUE
 from waferline.settings import LATENESS_LIMIT, Scoring
-from waferline.sources.namespace import Namespace
-from waferline.streaming.sinks import append_stream, write_incremental
+from waferline.sources.namespace import Namespace, Table
+from waferline.streaming.sinks import write_incremental
 
 # Lateness is judged by the start, so under a limit each start of a resumed run makes its own map.
 RUN_KEY = (*MAP_KEY, START)
@@ -40,15 +47,12 @@ def stream_wafermaps_bounded(
 
     A run is past the limit once an earlier batch has brought one that started ``lateness`` or more
     after it. Its stored map is never touched again, so a batch rewrites recent weeks only. The
-    limit is read off the table; a watermark would keep a second copy of each open die as state.
+    newest start is noted with each batch. A watermark would be cut to milliseconds, lag a batch
+    behind and keep a second copy of each open die as state.
     """
 
-    def write(batch: DataFrame, _: int) -> None:
-        if namespace.exists(BOUNDED_MAPS):
-            (newest,) = namespace.read(BOUNDED_MAPS).agg(F.unix_micros(F.max(START))).first()
-            if newest is not None:
-                batch = batch.where(F.unix_micros(START) > newest - microseconds(lateness))
-        merge_maps(namespace, assemble_wafermaps(batch, key=RUN_KEY), BOUNDED_MAPS)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _merge_open_runs(namespace, BOUNDED_MAPS, batch, batch_id, lateness)
 
     write_incremental(namespace, BOUNDED_MAPS, points.select(*_DIE_COLUMNS), write)
 
@@ -59,15 +63,21 @@ def stream_closed_maps(
     lateness: timedelta = LATENESS_LIMIT,
     threshold: float = Scoring.threshold,
 ) -> None:
-    """Append each run's verdict once, when the watermark passes its start and so makes it final.
+    """Append each run's verdict once, with the batch that puts the run past the lateness limit.
 
-    The state is one row per die of each open run, so no map's state sits in a single task.
-    Within one run of several batches, Spark applies the watermark to late rows one batch behind.
+    Until then its dies are kept as in ``stream_wafermaps_bounded``.
     """
-    timely = readings.withWatermark(START, f"{microseconds(lateness)} microseconds")
-    verdicts = with_verdict(wafer_stats(timely.select(*_DIE_COLUMNS), key=RUN_KEY), threshold)
-    closed = verdicts.select(*RUN_KEY, "measurement_count", "spread", "wafer_status")
-    append_stream(namespace, CLOSED_MAPS, closed)
+    values = F.col("wafer_map.rh")
+    extremes = {"min_value": F.array_min(values), "max_value": F.array_max(values)}
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        just_closed = _merge_open_runs(namespace, CLOSING_MAPS, batch, batch_id, lateness)
+        runs = namespace.read(CLOSING_MAPS).where(just_closed)
+        verdicts = with_verdict(runs.withColumns(extremes), threshold)
+        closed = verdicts.select(*RUN_KEY, "measurement_count", "spread", "wafer_status")
+        namespace.append_batch(CLOSED_MAPS, closed, batch_id)
+
+    write_incremental(namespace, CLOSED_MAPS, readings.select(*_DIE_COLUMNS), write)
 
 
 def stream_wafer_status(
@@ -94,3 +104,27 @@ def stream_wafer_status(
         namespace.upsert(WAFER_STATUS, fresh, combine)
 
     write_incremental(namespace, WAFER_STATUS, readings.select(*_DIE_COLUMNS, "ingested_at"), write)
+
+
+def _merge_open_runs(
+    namespace: Namespace, table: Table, batch: DataFrame, batch_id: int, lateness: timedelta
+) -> Column:
+    """Merge the batch's rows of open runs into the table; return a test for the runs that it closes.
+
+    A cut-off is the last start, in microseconds, that is past the limit. Batches note it under two
+    names in turn, so a replayed batch still finds that of the batch before it.
+    """
+    start, week = F.unix_micros(START), F.substring_index(BUCKET, "_", 1)
+
+    def week_of(cut_off: int) -> Column:
+        return utc_week(F.timestamp_micros(F.lit(cut_off))).cast("string")
+
+    before = namespace.recall(f"{table.name}_cut_off_{(batch_id - 1) % 2}")
+    timely = batch if before is None else batch.where(start > before)
+    touched = merge_maps(namespace, assemble_wafermaps(timely, key=RUN_KEY), table)
+    (after,) = touched.agg(F.greatest(F.max(start) - microseconds(lateness), F.lit(before))).first()
+    namespace.remember(f"{table.name}_cut_off_{batch_id % 2}", after)
+    if after == before:
+        return F.lit(False)
+    closed = (start <= after) & (week <= week_of(after))
+    return closed if before is None else closed & (start > before) & (week >= week_of(before))

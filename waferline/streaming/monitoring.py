@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waferline.functions.instants import elapsed, microseconds, period_number
@@ -20,8 +20,9 @@ def raise_fail_alerts(
 ) -> None:
     """Append one alert per map, dated at the arrival with which its spread reaches the threshold.
 
-    Usable readings must come in order of ``ingested_at``. A table keeps each map's count and range
-    so far; it enters the next batch like one more, earliest, arrival.
+    A table keeps each map's count and range so far; it enters the next batch like one more arrival.
+    Batches should follow each other in order of ``ingested_at``. One that reaches back so as to put
+    an alert's date or figures in doubt stops the stream with an error, before anything is written.
     """
     totals = [
         F.sum("readings").alias("readings"),
@@ -42,15 +43,16 @@ def raise_fail_alerts(
                 spread.alias("spread"),
             )
             return (
-                stored.unionByName(arrivals)
+                stored.withColumn("known", F.lit(True))
+                .unionByName(arrivals.withColumn("known", F.lit(False)))
                 .withColumn("alert", F.coalesce("alert", F.when(spread >= threshold, alert)))
                 .groupBy(*MAP_KEY)
-                .agg(*totals, last_arrival, F.min("alert").alias("alert"))
+                .agg(*totals, last_arrival, _first_alert(batch_id).alias("alert"))
             )
 
         arrivals = batch.groupBy(*MAP_KEY, "ingested_at").agg(*totals, F.lit(None).alias("alert"))
-        upsert_once(namespace, RUNNING_SPREADS, arrivals, combine, batch_id)
-        raised = namespace.read(RUNNING_SPREADS).where(F.col("alert.raised_in") == batch_id)
+        touched = upsert_once(namespace, RUNNING_SPREADS, arrivals, combine, batch_id)
+        raised = touched.where(F.col("alert.raised_in") == batch_id)
         alerts = raised.select(*MAP_KEY, "alert.*").drop("raised_in")
         namespace.append_batch(FAIL_ALERTS, alerts, batch_id)
 
@@ -60,6 +62,18 @@ def raise_fail_alerts(
     write_incremental(namespace, FAIL_ALERTS, rows, write)
 
 
+def _first_alert(batch_id: int) -> Column:
+    """Aggregate: a map's earliest alert, refusing one that arrivals out of order may have moved."""
+    alert, known, arrival = F.min("alert"), F.col("known"), F.col("ingested_at")
+    known_until, news_from = F.max(F.when(known, arrival)), F.min(F.when(~known, arrival))
+    doubtful = F.when(alert.raised_in < batch_id, news_from <= alert.alert_at).otherwise(
+        (news_from < known_until) & (alert.alert_at <= known_until)
+    )
+    name = F.to_json(F.struct(*MAP_KEY), {"ignoreNullFields": "false"})
+    refusal = F.raise_error(F.concat(F.lit("readings arrived out of order for map "), name))
+    return F.when(doubtful, refusal).otherwise(alert)
+
+
 def monitor_ingest_rate(
     namespace: Namespace, measurements: DataFrame, period: str = "24 hours", step: str = "6 hours"
 ) -> None:

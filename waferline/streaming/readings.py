@@ -3,10 +3,10 @@
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waferline.functions.instants import elapsed, microseconds
+from waferline.functions.instants import elapsed, microseconds, period_number
 from waferline.functions.numeric import is_finite
 from waferline.operators.profiling import with_rejection_reason
 from waferline.plans.tables import (
@@ -18,10 +18,18 @@ from waferline.plans.tables import (
 )
 from waferline.schema import START, VALUE
 from waferline.settings import FINAL_TEST, PROBER
-from waferline.sources.namespace import BATCH, Namespace
-from waferline.streaming.history import append_unseen, of_batch, started_near
+from waferline.sources.namespace import Namespace
+from waferline.streaming.history import (
+    append_unseen,
+    before_batch,
+    of_batch,
+    start_dates,
+    started_on,
+)
 from waferline.streaming.sinks import write_incremental
 
+_DIE = ("serial_number", "chip")
+
 
 def validate_readings(namespace: Namespace, points: DataFrame, limits: DataFrame) -> None:
     """Append each point to the table of valid readings or, with its reason, to the quarantine."""
@@ -49,31 +57,40 @@ def pair_probe_and_final(
     """Append each pair of a die's prober reading and a final test that began ``within`` after it.
 
     Either side may come first, however late. A pair belongs to the batch that first brought the
-    later of its two readings, so it is written once.
+    later of its two readings, so it is made once, from the stored dates within reach of the new rows.
     """
-    die = ["serial_number", "chip"]
+    probing, testing = (F.col("process") == name for name in (PROBER, FINAL_TEST))
 
-    def distinct(rows: DataFrame, side: str) -> DataFrame:
-        reading = F.col(START).alias(f"{side}_start"), F.col(VALUE).alias(f"{side}_value")
-        return rows.groupBy(*die, *reading).agg(F.min(F.col(BATCH).cast("long")).alias(side))
+    def within_reach(stored: DataFrame, fresh: DataFrame, direction: int) -> DataFrame:
+        steps = [timedelta(days=direction * n) for n in range(1 - (-within).days)]
+        return started_on(stored, (day + step for day in start_dates(fresh) for step in steps))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        namespace.append_batch(PAIRING_READINGS, batch, batch_id)
+        append_unseen(namespace, PAIRING_READINGS, batch, batch_id)
         stored = namespace.read(PAIRING_READINGS)
-        near = started_near(stored, of_batch(stored, batch_id), within)
-        probes, finals = (near.where(F.col("process") == name) for name in (PROBER, FINAL_TEST))
-        # Most dies, and above all those of the much-probed check wafer, have no final test.
-        # Rebalancing what is left lets adaptive execution split a die with very many readings.
-        probes = probes.join(finals.select(*die), die, "left_semi").hint("rebalance")
-        pairs = (
-            distinct(probes, "probe")
-            .join(distinct(finals, "final"), die)
-            .where(F.greatest("probe", "final") == batch_id)
-            .where(elapsed("probe_start", "final_start").between(0, microseconds(within)))
-            .withColumn("value_shift", F.col("final_value") - F.col("probe_value"))
-        )
-        namespace.append_batch(PROBE_FINAL_PAIRS, pairs.drop("probe", "final"), batch_id)
+        probes, finals = (of_batch(stored, batch_id).where(side) for side in (probing, testing))
+        all_finals = within_reach(stored.where(testing), probes, 1)
+        old_probes = within_reach(before_batch(stored, batch_id).where(probing), finals, -1)
+        pairs = _pairs(probes, all_finals, within).union(_pairs(old_probes, finals, within))
+        namespace.append_batch(PROBE_FINAL_PAIRS, pairs, batch_id)
 
     taken = points.where(F.col("process").isin(PROBER, FINAL_TEST) & is_finite(F.col(VALUE)))
-    readings = taken.select(*die, "process", START, VALUE).dropna()
+    readings = taken.select(*_DIE, "process", START, VALUE).dropna()
     write_incremental(namespace, PROBE_FINAL_PAIRS, readings, write)
+
+
+def _pairs(probes: DataFrame, finals: DataFrame, within: timedelta) -> DataFrame:
+    """Readings meet by die and period, so a much-probed die never meets its whole history."""
+    period = period_number(START, within or timedelta(days=1))
+
+    def side(rows: DataFrame, name: str, periods: Column) -> DataFrame:
+        reading = F.col(START).alias(f"{name}_start"), F.col(VALUE).alias(f"{name}_value")
+        return rows.select(*_DIE, periods.alias("period"), *reading)
+
+    return (
+        side(probes, "probe", period)
+        .join(side(finals, "final", F.explode(F.array(period - 1, period))), [*_DIE, "period"])
+        .where(elapsed("probe_start", "final_start").between(0, microseconds(within)))
+        .withColumn("value_shift", F.col("final_value") - F.col("probe_value"))
+        .drop("period")
+    )

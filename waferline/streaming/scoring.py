@@ -1,7 +1,5 @@
 """Scoring records and maps as they arrive."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,14 +7,13 @@ from waferline.functions.instants import utc_date
 from waferline.functions.numeric import is_finite
 from waferline.functions.verdict import mean_score
 from waferline.models.classifier import DefectClassifier, classify_stored_maps
-from waferline.operators.joins import join_on_key
 from waferline.operators.maps import clean_wafermaps
 from waferline.operators.scoring import verdict_counts, with_verdict
 from waferline.plans.tables import LIVE_DEFECT_PREDICTIONS, LIVE_SUMMARY, SUMMARY_RECORDS
 from waferline.schema import START
 from waferline.settings import Scoring
 from waferline.sources.namespace import Namespace
-from waferline.streaming.history import append_unseen, of_batch, started_near
+from waferline.streaming.history import append_unseen, of_batch, start_dates, started_on
 from waferline.streaming.sinks import write_incremental
 
 
@@ -35,11 +32,9 @@ def summarize_records(
     def write(batch: DataFrame, batch_id: int) -> None:
         append_unseen(namespace, SUMMARY_RECORDS, batch, batch_id)
         seen = namespace.read(SUMMARY_RECORDS)
-        added = of_batch(seen, batch_id)
-        verdicts = with_verdict(started_near(seen, added, timedelta(days=1)), threshold)
-        days = verdicts.groupBy(date).agg(*verdict_counts(), score)
-        touched = join_on_key(days, added.select(date).distinct(), LIVE_SUMMARY.key, "left_semi")
-        namespace.upsert(LIVE_SUMMARY, touched)
+        touched = started_on(seen, start_dates(of_batch(seen, batch_id)))
+        days = with_verdict(touched, threshold).groupBy(date).agg(*verdict_counts(), score)
+        namespace.upsert(LIVE_SUMMARY, days)
 
     records = features.select("record_id", "substrate_id", "min_value", "max_value", START)
     write_incremental(namespace, LIVE_SUMMARY, records, write)

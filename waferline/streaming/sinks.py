@@ -52,18 +52,14 @@ def append_stream(namespace: Namespace, table: Table, stream: DataFrame) -> None
 
 def upsert_once(
     namespace: Namespace, table: Table, changes: DataFrame, combine: Combine, batch_id: int
-) -> None:
+) -> DataFrame:
     """Upsert a batch whose ``combine`` adds things up, unless the table already holds it."""
     last_batch = F.lit(batch_id).cast("long")
 
     def marked(stored: DataFrame, fresh: DataFrame) -> DataFrame:
         return combine(stored.drop("last_batch"), fresh).withColumn("last_batch", last_batch)
 
-    if namespace.exists(table):
-        applied = namespace.read(table).where(F.col("last_batch") == last_batch)
-        if not applied.isEmpty():
-            return
-    namespace.upsert(table, changes, marked)
+    return namespace.upsert(table, changes, marked, unless=F.col("last_batch") == last_batch)
 
 
 def _run(namespace: Namespace, table: Table, writer: DataStreamWriter) -> None:
