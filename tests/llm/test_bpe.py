@@ -39,8 +39,9 @@ def test_any_text_is_encoded_and_decoded_as_by_the_library(coders, texts):
 
 
 def test_words_far_longer_than_the_lookahead_and_a_tiny_cache(coders, monkeypatch):
-    monkeypatch.setattr(pieces, "_GENERATION_PIECES", 5)
-    codec, _, library = coders
+    monkeypatch.setattr(pieces, "_SLOTS", 5)
+    library = coders[2]
+    codec = Codec(library.to_str())
     glued = prose(1, 1000).replace(" ", "").replace(".", "")
     for text in (glued, "ha" * 2001, "-" * 3001, "🙂" * 500, *(prose(n % 3, 30) for n in range(9))):
         assert codec.encode(pa.array([text])).to_pylist() == [library.encode(text).ids]

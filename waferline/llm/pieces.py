@@ -10,11 +10,12 @@ from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from waferline.llm import ragged
-from waferline.llm.words import byte_class
+from waferline.llm.words import byte_class, hash_windows
 from waferline.sources.files import SharedPath
 
 ID_TYPE = np.dtype(np.int32)
@@ -22,9 +23,11 @@ ID_TYPE = np.dtype(np.int32)
 _SPACE = byte_class(rb"[ \t-\r]")
 _LETTER = byte_class(rb"[A-Za-z]")
 _STOP = byte_class(rb"[.,]")
-_GENERATION_PIECES = 350_000
 _PIECES_AT_ONCE = 200
-_LONGEST_CACHED = 48
+# A slot of the cache has room for a piece with its length, and for its ids: 64 bytes in all.
+_SLOTS = 1_500_007
+_KEY_BYTES = 24
+_SLOT_IDS = 10
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -67,44 +70,64 @@ class PieceCache:
     """Encodes texts with a function from pieces to their ids, given as bytes of ``ID_TYPE``.
 
     The function gets pieces that, put together as a text, would be cut at the same places again.
-    They are remembered in two generations of bounded size, and those in use move to the young one.
+    Short ones are remembered in a table of fixed size, where each displaces what was in its slot.
     """
 
     def __init__(self, encode_pieces: Callable[[Sequence[str]], Sequence[bytes]]) -> None:
         self._encode_pieces = encode_pieces
-        self._young: dict[bytes, bytes] = {}
-        self._old: dict[bytes, bytes] = {}
+        self._table: np.ndarray | None = None
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; none for a null."""
         bounds, data = ragged.bytes_of(texts)
         cuts = _cuts(bounds, data)
         pieces = ragged.binary_array(cuts, data).dictionary_encode()
-        known = self._look_up(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        offsets, ids = ragged.bytes_of(pa.array(known, pa.large_binary()).take(pieces.indices))
+        offsets, ids = ragged.bytes_of(self._look_up(pieces.dictionary).take(pieces.indices))
         text_offsets = offsets[np.searchsorted(cuts, bounds)] // ID_TYPE.itemsize
         return ragged.list_array(text_offsets, np.frombuffer(ids, ID_TYPE))
 
-    def _look_up(self, pieces: list[bytes]) -> list[bytes]:
-        if len(self._young) > _GENERATION_PIECES:
-            self._young, self._old = {}, self._young
-        known = list(map(self._young.get, pieces))
-        absent = [at for at, ids in enumerate(known) if ids is None]
-        for at in absent:
-            known[at] = self._old.get(pieces[at])
-        new = {at: pieces[at].decode(errors="replace") for at in absent if known[at] is None}
-        for group in _joinable(new):
-            for at, ids in zip(group, self._encode_pieces([new[at] for at in group]), strict=True):
-                known[at] = ids
-        short = (at for at in absent if len(pieces[at]) <= _LONGEST_CACHED)
-        self._young.update((pieces[at], known[at]) for at in short)
-        return known
-
-
-def _joinable(pieces: dict[int, str]) -> Iterator[list[int]]:
+    def _look_up(self, pieces: pa.Array) -> pa.Array:
+        if self._table is None:
+            self._table = np.zeros((_SLOTS, _KEY_BYTES + _SLOT_IDS * ID_TYPE.itemsize), np.uint8)
+        keys, lengths = _padded(pieces, _KEY_BYTES, 0)
+        keys[:, -1] = np.minimum(lengths, _KEY_BYTES)
+        words = keys.view(np.uint64)
+        hashes = hash_windows(words.ravel(), np.arange(len(keys)) * words.shape[1], words.shape[1])
+        slots = hashes % np.uint64(len(self._table))
+        rows = self._table[slots]
+        hit = (rows[:, :_KEY_BYTES].view(np.uint64) == words).all(axis=1)
+
+        ids = rows[hit, _KEY_BYTES:].view(ID_TYPE)
+        offsets = ragged.offsets_of((ids >= 0).sum(axis=1)) * ID_TYPE.itemsize
+        known = ragged.binary_array(offsets, ids[ids >= 0].view(np.uint8))
+        new = self._encode_new(pieces.filter(~hit))
+        values, sizes = _padded(new, _SLOT_IDS * ID_TYPE.itemsize, 0xFF)
+        fits = (lengths[~hit] < _KEY_BYTES) & (sizes <= values.shape[1])
+        self._table[slots[~hit][fits]] = np.hstack([keys[~hit], values])[fits]
+        places = np.where(hit, np.cumsum(hit), len(known) + np.cumsum(~hit)) - 1
+        return pa.concat_arrays([known, new]).take(places)
+
+    def _encode_new(self, pieces: pa.Array) -> pa.Array:
+        texts = [piece.decode(errors="replace") for piece in pieces.to_numpy(zero_copy_only=False)]
+        encoded = [b""] * len(texts)
+        for group in _joinable(texts):
+            for at, ids in zip(group, self._encode_pieces([texts[n] for n in group]), strict=True):
+                encoded[at] = ids
+        return pa.array(encoded, pa.large_binary())
+
+
+def _padded(values: pa.Array, width: int, filler: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``width`` bytes of each value as a row of a matrix, and the values' full lengths."""
+    offsets, data = ragged.bytes_of(values)
+    rows = sliding_window_view(np.frombuffer(data + bytes(width), np.uint8), width)[offsets[:-1]]
+    lengths = np.diff(offsets)
+    return np.where(np.arange(width) < lengths[:, None], rows, np.uint8(filler)), lengths
+
+
+def _joinable(pieces: Sequence[str]) -> Iterator[list[int]]:
     """Group the pieces that start with a space and do not end with one. The others go alone."""
     spaced = []
-    for at, piece in pieces.items():
+    for at, piece in enumerate(pieces):
         if piece[0] in " \n" and not piece[-1].isspace():
             spaced.append(at)
         else:
