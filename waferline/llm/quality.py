@@ -7,6 +7,7 @@ sees one count per vote pattern, which is at most 3 to the power of the number o
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from string import ascii_lowercase, whitespace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,15 +44,16 @@ class Rule:
 
 
 _ANY = float("inf")
+_UNUSUAL = f"[^{ascii_lowercase}{whitespace}]+\\s?"
 
 # What running prose looks like in languages that put spaces between words.
 RULES = (
     Rule("length", "n_words", (50, _ANY), (MIN_WORDS, _ANY)),
     Rule("word_length", "try_divide(word_chars, n_words)", (3.5, 7.5), (3, 10)),
     Rule("symbols", "try_divide(n_symbols, n_words)", (0, 0.03), (0, 0.1)),
-    Rule("letters", "try_divide(n_letters, word_chars)", (0.88, 1), (0.75, 1)),
-    Rule("capitals", "try_divide(n_capitals, n_letters)", (0, 0.15), (0, 0.5)),
-    Rule("plain_words", "try_divide(n_plain_words, n_words)", (0.85, 1), (0.7, 1)),
+    Rule("letters", "try_divide(n_non_letters, word_chars)", (0, 0.12), (0, 0.25)),
+    Rule("capitals", "try_divide(n_capitals, word_chars)", (0, 0.15), (0, 0.4)),
+    Rule("word_endings", "try_divide(n_odd_endings, n_words)", (0, 0.15), (0, 0.3)),
     Rule("function_words", "try_divide(n_short_words, n_words)", (0.15, 0.7), (0.06, 0.9)),
     Rule("sentences", "try_divide(n_sentence_ends, n_words)", (0.02, 0.25), (0.002, 0.5)),
     Rule("duplicate_lines", "try_divide(n_dup_lines, n_lines)", (0, 0.1), (0, 0.3)),
@@ -83,23 +85,27 @@ def filter_quality(
 
 def cast_votes(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Add the measures of each ``text``, and ``votes`` with one entry per rule."""
-    text, words, lines = F.coalesce("text", F.lit("")), F.col("words"), F.col("lines")
+    text = F.coalesce("text", F.lit(""))
+    words, lines, marks = map(F.col, ("words", "lines", "marks"))
+    # What is not a small ASCII letter, with a space where a word ends, is far quicker to search.
+    unusual = F.regexp_extract_all(F.concat(text, F.lit(" ")), F.lit(_UNUSUAL), 0)
     parts = {
         "words": split_words(text),
         "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")),
+        "marks": F.concat_ws("", unusual),
     }
     measures = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
-        "n_symbols": _matches(text, "[#*$%&|<>]"),
+        "n_symbols": _matches(marks, "[#*$%&|<>]"),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _repeated_words(words),
         "n_lines": F.size(lines),
-        "n_letters": F.length(text) - _matches(text, r"[^\p{L}\p{M}]"),
-        "n_capitals": _matches(text, r"\p{Lu}"),
-        "n_plain_words": _matches(text, r"[\p{L}\p{M}][.,;:!?)\"'”»]{0,2}+(?!\S)"),
-        "n_short_words": _matches(text, r"\s\p{Ll}{1,3}+(?![^\s.,])"),
-        "n_sentence_ends": _matches(text, r"[.!?](?!\S)"),
+        "n_non_letters": _matches(marks, r"[^\s\p{L}\p{M}]"),
+        "n_capitals": _matches(marks, r"\p{Lu}"),
+        "n_odd_endings": _matches(marks, r"(?:[^\s\p{L}\p{M}.,;:!?)\"'”»]|[!?]{2})\s"),
+        "n_short_words": F.size(F.filter(words, lambda word: F.length(word).isin(2, 3))),
+        "n_sentence_ends": _matches(marks, r"[.!?]\s"),
     }
     return (
         docs.withColumns(parts)
