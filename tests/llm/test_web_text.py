@@ -78,6 +78,7 @@ def test_odd_pages(table):
         ("http://a.example", "", ""),
         ("http://b.example", "<nav>Only a menu</nav><script>never closed <p>x", ""),
         (None, "<p>Fish &amp;amp; <i>chi</i>ps\n\t&#x1F642; 1 < 2<br>ok<!-- <p>no -->", "Fish &amp; chips 🙂 1 < 2 ok"),
+        ("", '<p>Text<h2 id="related-work">Related work</h2>', "Text Related work"),
         ("not a url", "no tags at all", "no tags at all"),
         ("http://c.example", '<P title="a > b">One</DIV></p></p><p>Two<img alt=it\'s', "One Two"),
         ("http://d.example", "<div>" * 3000 + "deep", "deep"),

@@ -82,7 +82,8 @@ def is_furniture(label: str) -> bool:
 
 def _label(tag: str, attributes: str) -> str:
     """The tag and the words of its class, id and role, less the numbers that vary between pages."""
-    if not attributes:
+    # A heading's id is made of its own words, which say nothing about the layout.
+    if not attributes or tag in HEADINGS:
         return tag
     names = []
     for attribute, value in _ATTRIBUTE.findall(attributes):
