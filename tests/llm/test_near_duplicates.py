@@ -31,7 +31,9 @@ def corpus():
 
 def compare_all_pairs(rows, size=5):
     words = [spaced_words(lower_ascii(text)) for _, text in rows]
-    sets = [{tuple(w[at : at + size]) for at in range(max(len(w) - size + 1, bool(w)))} for w in words]
+    sets = [
+        {tuple(w[at : at + size]) for at in range(max(len(w) - size + 1, bool(w)))} for w in words
+    ]
     groups = list(range(len(rows)))
     for a, b in combinations(range(len(rows)), 2):
         shared = len(sets[a] & sets[b])
@@ -70,20 +72,26 @@ def test_components_of_a_shuffled_path_and_a_star(table):
     links = [(max(pair), min(pair)) for pair in zip(path, path[1:])]
     links += [(200, leaf) for leaf in range(100, 130)] * 2
     roots = connected_components(table(links, "node long, root long")).collect()
-    wanted = [(node, 0) for node in range(1, 60)] + [(node, 100) for node in (*range(101, 130), 200)]
+    wanted = [(node, 0) for node in range(1, 60)] + [
+        (node, 100) for node in (*range(101, 130), 200)
+    ]
     assert bag(roots) == bag(wanted)
 
 
 def test_the_posterior_is_the_tail_of_a_beta_distribution():
     grid = (np.arange(100_000) + 0.5) / 100_000
     density = grid**22 * (1 - grid) ** 10
-    assert Similarity().posteriors(32)[22] == pytest.approx(density[grid > 0.8].sum() / density.sum())
+    assert Similarity().posteriors(32)[22] == pytest.approx(
+        density[grid > 0.8].sum() / density.sum()
+    )
 
 
 def test_pruning_keeps_pairs_at_the_threshold_and_drops_distant_ones():
     words = numbered(1004).split()
     close, distant = ([" ".join(words[at : at + n]) for at in range(200)] for n in (804, 404))
-    signatures = sketch(pa.array([" ".join(words), *close, *distant]), Similarity()).field("signature")
+    signatures = sketch(
+        pa.array([" ".join(words), *close, *distant]), Similarity()
+    ).field("signature")
     hashes = np.frombuffer(b"".join(signatures.to_pylist()), "<u2").reshape(401, -1)
     survivors = Verifier(Similarity()).survivors(hashes, 0, np.arange(1, 401))
     assert survivors.tolist() == list(range(1, 201))

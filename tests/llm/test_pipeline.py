@@ -17,14 +17,18 @@ def folder_of(table, tmp_path):
     def write(rows):
         docs = table([(*row, None, "web", len(row[1] or "")) for row in rows], DOCUMENTS)
         with_clashes(docs, "kept", "ids").write.parquet(f"{tmp_path}/documents.parquet")
-        table([(1, ITEM)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+        table(
+            [(1, ITEM)], "item_id long, text string"
+        ).write.parquet(f"{tmp_path}/benchmark.parquet")
         return str(tmp_path)
 
     return write
 
 
 def test_planted_cases_go_and_clean_documents_stay(spark, folder_of):
-    clean = [*((number, prose(number, 120)) for number in range(20)), (20, f"{prose(20, 48)} {PASSAGE}")]
+    clean = [
+        *((number, prose(number, 120)) for number in range(20)), (20, f"{prose(20, 48)} {PASSAGE}")
+    ]
     planted = [
         (30, prose(30, 120).replace(" ", "### ")),
         (31, prose(1, 120)),
@@ -32,9 +36,16 @@ def test_planted_cases_go_and_clean_documents_stay(spark, folder_of):
         (33, f"{PASSAGE}\n{prose(33, 48)}"),
         (34, f"{prose(34, 48)} {ITEM}"),
     ]
-    odd = [(900, prose(900, 40)), (900, prose(901, 40)), (None, prose(902, 30)), (907, prose(907, 30_000))]
+    odd = [
+        (900, prose(900, 40)),
+        (900, prose(901, 40)),
+        (None, prose(902, 30)),
+        (907, prose(907, 30_000)),
+    ]
     library = Tokenizer.from_file(tokenizer_path(WORD_TOKENIZER))
-    wanted = [(doc_id, library.encode(text).ids) for doc_id, text in (*clean, (33, prose(33, 48)), *odd)]
+    wanted = [
+        (doc_id, library.encode(text).ids) for doc_id, text in (*clean, (33, prose(33, 48)), *odd)
+    ]
     result = corpus_pipeline.run(spark, folder_of([*clean, *planted, *odd_rows()])).collect()
     assert bag((row.doc_id, row.ids) for row in result) == bag(wanted)
     assert all(row.n_tokens == len(row.ids) for row in result)

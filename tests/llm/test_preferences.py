@@ -47,13 +47,17 @@ def test_ties_nulls_and_one_sided_pairs(table):
         ([(None, None), YES], [None, ("assistant", None)]),
     ]
     rows = formatted(table, pairs, ChatTemplate("[", "] ", ".", " "))
-    assert [row.status for row in rows] == ["ok", "identical", "nothing_to_train", "identical", "ok"]
+    assert [row.status for row in rows] == [
+        "ok", "identical", "nothing_to_train", "identical", "ok"
+    ]
     assert (rows[3].prompt, rows[3].chosen, rows[3].chosen_mask) == ("", "", [])
     assert (rows[4].prompt, trained(rows[4], "rejected")) == ("[unknown] . ", ["."])
 
 
 def test_other_columns_stay_unless_a_result_takes_their_name(table):
-    pairs = table([(1, [ASK, YES], [ASK, NO])] * 2, PAIRS).selectExpr("*", "7 as Prompt", "8 as `a.b`")
+    pairs = table(
+        [(1, [ASK, YES], [ASK, NO])] * 2, PAIRS
+    ).selectExpr("*", "7 as Prompt", "8 as `a.b`")
     result = format_preferences(pairs)
     assert result.columns[:4] == ["pair", "a.b", "n_prompt_turns", "prompt"]
     assert [row.prompt for row in result.collect()] == [render([ASK])] * 2
@@ -61,6 +65,10 @@ def test_other_columns_stay_unless_a_result_takes_their_name(table):
 
 
 def test_turns_are_gathered_in_order_and_once(table):
-    rows = [(1, 1, *YES), (1, 0, *ASK), (1, 1, *YES), (1, 1, *NO), (1, None, None, "?"), (None, 0, *ASK)]
-    (row,) = gather_turns(table(rows, "conv_id long, turn long, role string, text string")).collect()
+    rows = [
+        (1, 1, *YES), (1, 0, *ASK), (1, 1, *YES), (1, 1, *NO), (1, None, None, "?"), (None, 0, *ASK)
+    ]
+    (row,) = gather_turns(
+        table(rows, "conv_id long, turn long, role string, text string")
+    ).collect()
     assert [tuple(turn) for turn in row.turns] == [(None, "?"), ASK, NO, YES]

@@ -11,7 +11,9 @@ from waferline.llm.quality import assess_quality, filter_quality
 
 # Made-up prose, and junk that is made by corrupting more of it on purpose.
 GOOD_DOCS = [(number, prose(number, 60 + number)) for number in range(40)]
-JUNK = [(100 + n, prose(100 + n, 80).replace(" ", glue)) for n, glue in enumerate(["### ", " | "] * 3)]
+JUNK = [
+    (100 + n, prose(100 + n, 80).replace(" ", glue)) for n, glue in enumerate(["### ", " | "] * 3)
+]
 REFRAIN = (50, "\n".join(f"{prose(50 + line, 25)}\nand so on." for line in range(6)))
 
 

@@ -77,7 +77,9 @@ def test_stored_tokens(spark, folder):
     library, wanted, start = Tokenizer.from_file(tokenizer_path(queries.BYTE_TOKENIZER)), [], 0
     for row in sorted(rows_of(folder, "documents"), key=lambda row: row["doc_id"]):
         ids = [*library.encode(row["text"], add_special_tokens=False).ids, 2]
-        wanted.append((row["doc_id"], start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))))
+        wanted.append(
+            (row["doc_id"], start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids)))
+        )
         start += len(ids)
     assert bag(queries.stored_tokens(spark, folder).collect()) == bag(wanted)
 
@@ -87,7 +89,9 @@ def test_token_round_trip(spark, folder):
     for row in rows_of(folder, "documents"):
         ids = library.encode(row["text"], add_special_tokens=False).ids
         texts = " ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False)
-        wanted.append((row["doc_id"], len(ids), *(hashlib.sha256(t.encode()).hexdigest() for t in texts)))
+        wanted.append(
+            (row["doc_id"], len(ids), *(hashlib.sha256(t.encode()).hexdigest() for t in texts))
+        )
     report = queries.token_round_trip(spark, folder)
     assert plan_of(report).count("ArrowEvalPython") == 1
     assert bag(report.collect()) == bag(wanted)

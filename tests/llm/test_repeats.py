@@ -12,11 +12,13 @@ from waferline.llm.repeats import find_repeats, remove_repeats
 
 
 def corpus(window):
-    """Passages just long enough and just too short at all alignments, and texts full of near misses."""
+    """Passages just long enough and just too short at all alignments, and many near misses."""
     dice, texts, period = random.Random(window), [], min(Cover(window).period, 7)
     for seed, (first, second, size) in enumerate(product(range(period), range(period), (0, 1))):
         passage = prose(1000 + seed, window - size)
-        texts += [f"{prose(2000 + seed, first)} {passage}", f"{prose(3000 + seed, second)} {passage}"]
+        texts += [
+            f"{prose(2000 + seed, first)} {passage}", f"{prose(3000 + seed, second)} {passage}"
+        ]
     texts += [" ".join(dice.choices("ab", k=dice.randint(0, 60))) for _ in range(80)]
     texts += [f"{prose(n, n)}\n{prose(99, 70)}\t{prose(50 + n, 9)}" for n in range(40)]
     dice.shuffle(texts)
@@ -32,12 +34,18 @@ def judge_all_windows(rows, window):
         for at in range(len(words) - window + 1):
             first.setdefault(tuple(words[at : at + window]), rank)
     for (doc_id, _), (rank, words) in zip(rows, ranked, strict=True):
-        starts = [at for at in range(len(words)) if first.get(tuple(words[at : at + window]), rank) < rank]
+        starts = [
+            at for at in range(len(words)) if first.get(tuple(words[at : at + window]), rank) < rank
+        ]
         gone = {at + step for at in starts for step in range(window)}
-        yield doc_id, len(words), len(gone), [word for at, word in enumerate(words) if at not in gone]
+        yield doc_id, len(words), len(gone), [
+            word for at, word in enumerate(words) if at not in gone
+        ]
 
 
-@pytest.mark.parametrize(("window", "parcel_bytes"), [(13, 1 << 20), (13, 600), (50, 5000), (3, 5000)])
+@pytest.mark.parametrize(
+    ("window", "parcel_bytes"), [(13, 1 << 20), (13, 600), (50, 5000), (3, 5000)]
+)
 def test_removals_equal_those_of_all_windows(table, window, parcel_bytes):
     rows = corpus(window)
     found = find_repeats(with_clashes(table(rows), "n_words"), window, parcel_bytes).collect()
@@ -48,7 +56,9 @@ def test_removals_equal_those_of_all_windows(table, window, parcel_bytes):
 
 def test_the_rest_of_a_row_stays_as_it_is_and_emptied_rows_go(table):
     passage = prose(1, 13)
-    rows = [(2, f" Start\n\n{passage}\tend  "), (1, f"  {passage}\n"), (3, passage), (4, None), (5, " ")]
+    rows = [
+        (2, f" Start\n\n{passage}\tend  "), (1, f"  {passage}\n"), (3, passage), (4, None), (5, " ")
+    ]
     left = [(2, " Start\n\nend  "), rows[1], *rows[3:]]
     docs, wanted = (with_clashes(table(own), "n_removed", "parcel") for own in (rows, left))
     kept = remove_repeats(docs)

@@ -17,7 +17,9 @@ def places(spark, *trees):
 
 
 def test_shards_fill_in_proportion_to_their_weights(spark):
-    counts = Counter(place.shard for (place,) in places(spark, TREE.reweighted({0: 3, 9: 0, 23: 0})))
+    counts = Counter(
+        place.shard for (place,) in places(spark, TREE.reweighted({0: 3, 9: 0, 23: 0}))
+    )
     assert set(counts) == set(range(24)) - {9, 23}
     for shard, count in counts.items():
         assert count == pytest.approx(3000 if shard == 0 else 1000, rel=0.12)

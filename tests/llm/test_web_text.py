@@ -22,14 +22,17 @@ LAYOUTS = {
     '</h1></header>{first}<div class="ad">{stock}</div>{rest}<footer>{fresh}</footer></article>'
     '<section id="comments">{comments}</section></main><aside><p>{fresh}</p></aside>'
     "<form><label>Mail</label><button>Go</button></form><footer>{stock}</footer>",
-    "named": '<div class="with-sidebar"><div class="top-menu">{menu}</div><div class="cookieNotice">'
-    '{stock}</div><div class="post"><h1>{title}</h1><div class="entry">{first}{rest}</div></div>'
+    "named": '<div class="with-sidebar"><div class="top-menu">{menu}</div>'
+    '<div class="cookieNotice">{stock}</div><div class="post"><h1>{title}</h1>'
+    '<div class="entry">{first}{rest}</div></div>'
     '<div class="sidebar"><p>{fresh}</p></div><div class="comments">{comments}</div></div>',
     "opaque": '<div class="k1">{menu}</div><div class="k2"><div class="k3"><h1>{title}</h1>{first}'
-    '<div class="k4">{stock}</div>{rest}<div class="k8">{menu}</div></div><div class="k5"><p>{fresh}'
-    '</p></div><div class="k6">{comments}</div></div><div class="k7"><p>{legal}</p></div>',
+    '<div class="k4">{stock}</div>{rest}<div class="k8">{menu}</div></div>'
+    '<div class="k5"><p>{fresh}</p></div><div class="k6">{comments}</div></div>'
+    '<div class="k7"><p>{legal}</p></div>',
     "bare": "<div>{menu}</div><div><h1>{title}</h1>{first}{rest}</div><div>{stock}</div>",
-    "tables": "<table><tr><td>{menu}<td class=c><h1>{title}</h1>{first}{rest}<td class=r>{stock}</table>",
+    "tables": "<table><tr><td>{menu}<td class=c><h1>{title}</h1>{first}{rest}"
+    "<td class=r>{stock}</table>",
 }
 
 
@@ -40,7 +43,9 @@ def site_page(layout, number):
         return prose(dice.getrandbits(32), dice.randint(low, high))
 
     title, blocks = fresh(3, 8), [fresh(20, 70) for _ in range(dice.randint(1, 7))]
-    forms = ["<p>{}</p>"] * 4 + ["<p><b>{}<br>", "<h2>{}</h2>", "<ul><li>{}</ul>", "<blockquote>{}</blockquote>"]
+    forms = ["<p>{}</p>"] * 4 + [
+        "<p><b>{}<br>", "<h2>{}</h2>", "<ul><li>{}</ul>", "<blockquote>{}</blockquote>"
+    ]
     reply = '<div class="r1"><div class="r2">{}</div><p>{}</p></div>'
     body = LAYOUTS[layout].format(
         title=title,
@@ -50,7 +55,9 @@ def site_page(layout, number):
         stock=prose(dice.randint(0, 2), 12),
         fresh=fresh(5, 15),
         legal=prose(5, 400),
-        comments="".join(reply.format(fresh(1, 2), fresh(20, 90)) for _ in range(dice.randint(0, 9))),
+        comments="".join(
+            reply.format(fresh(1, 2), fresh(20, 90)) for _ in range(dice.randint(0, 9))
+        ),
     )
     head = f"<!DOCTYPE html><html><head><title>{title}</title><script>a='</p><p>x'</script></head>"
     return f"{head}<body>{body}</body></html>", " ".join([title, *blocks])
@@ -61,12 +68,16 @@ def inferred(*pages):
 
 
 def test_articles_of_all_layouts_are_found_whatever_the_partitioning(table):
-    made = [(layout, number, *site_page(layout, number)) for layout in LAYOUTS for number in range(40)]
+    made = [
+        (layout, number, *site_page(layout, number)) for layout in LAYOUTS for number in range(40)
+    ]
     pages = table([(n, f"https://{site}.example/{n}", html) for site, n, html, _ in made], PAGES)
     wanted = {f"https://{site}.example/{n}": text for site, n, _, text in made}
     assert {row.url: row.text for row in extract_main_text(pages).collect()} == wanted
     known = infer_wrappers(pages.where("page_id < 25"))
-    assert bag(known.collect()) == bag(infer_wrappers(pages.where("page_id < 25").repartition(5)).collect())
+    assert bag(known.collect()) == bag(
+        infer_wrappers(pages.where("page_id < 25").repartition(5)).collect()
+    )
     assert {row.url: row.text for row in extract_main_text(pages, known).collect()} == wanted
 
 
@@ -77,12 +88,20 @@ def test_odd_pages(table):
         ("http://a.example", None, ""),
         ("http://a.example", "", ""),
         ("http://b.example", "<nav>Only a menu</nav><script>never closed <p>x", ""),
-        (None, "<p>Fish &amp;amp; <i>chi</i>ps\n\t&#x1F642; 1 < 2<br>ok<!-- <p>no -->", "Fish &amp; chips 🙂 1 < 2 ok"),
+        (
+            None,
+            "<p>Fish &amp;amp; <i>chi</i>ps\n\t&#x1F642; 1 < 2<br>ok<!-- <p>no -->",
+            "Fish &amp; chips 🙂 1 < 2 ok",
+        ),
         ("", '<p>Text<h2 id="related-work">Related work</h2>', "Text Related work"),
         ("not a url", "no tags at all", "no tags at all"),
         ("http://c.example", '<P title="a > b">One</DIV></p></p><p>Two<img alt=it\'s', "One Two"),
         ("http://d.example", "<div>" * 3000 + "deep", "deep"),
-        ("http://e.example", "".join(f"<p>{block}" for block in long_blocks), " ".join(long_blocks)),
+        (
+            "http://e.example",
+            "".join(f"<p>{block}" for block in long_blocks),
+            " ".join(long_blocks),
+        ),
         *[("http://user@F.example:80/x", copied, "Same Lead Text")] * 5,
     ]
     pages = table([(None, url, html) for url, html, _ in cases], PAGES)
@@ -105,7 +124,9 @@ def test_mismatches_become_optional_or_repeated_groups(pages, expression):
     assert inferred(*pages).expression() == f"<html>{expression}</html>"
 
 
-SOUP = st.lists(st.sampled_from("<p> </p> <div> </div> <li> <h1> <nav> </nav> text".split()), max_size=9)
+SOUP = st.lists(
+    st.sampled_from("<p> </p> <div> </div> <li> <h1> <nav> </nav> text".split()), max_size=9
+)
 
 
 @settings(max_examples=500, deadline=None)

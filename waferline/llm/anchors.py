@@ -62,8 +62,8 @@ class Cover:
 class Anchors:
     """The anchors of a parcel. ``keys`` lists the distinct ones in ascending order.
 
-    A key has one of ``n_buckets`` in its upper half and 32 bits of hash in its lower half. Keys that
-    agree by accident only cause a needless extension.
+    A key has one of ``n_buckets`` in its upper half and 32 bits of hash in its lower half. Keys
+    that agree by accident only cause a needless extension.
     """
 
     def __init__(self, words: Words, cover: Cover, n_buckets: int) -> None:

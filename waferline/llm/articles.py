@@ -109,11 +109,15 @@ def _is_records(term: Term) -> bool:
     if term.label != REPEAT or len(term.children) != 1 or term.children[0].tag == "tr":
         return False
     (box,) = term.children
-    fields = [field for field in box.children if not field.optional and field.chars + field.link_chars]
+    fields = [
+        field for field in box.children if not field.optional and field.chars + field.link_chars
+    ]
     if len(fields) < 2 or any(inner.tag in ("h1", "h2", "h3") for inner in box.walk()):
         return False
     lengths = [(field.chars + field.link_chars) / field.count for field in fields]
-    return 3 * min(lengths) < max(lengths) and not any(field.tag in ("ul", "ol") for field in fields)
+    return 3 * min(lengths) < max(lengths) and not any(
+        field.tag in ("ul", "ol") for field in fields
+    )
 
 
 def _is_thread(term: Term, parent: Term) -> bool:

@@ -30,10 +30,10 @@ _IDS_AT_ONCE = 8192
 def encode_texts(docs: DataFrame, tokenizer_file: str, with_decoded: bool = False) -> DataFrame:
     """Report the token ``ids`` of each whole text, without special tokens, truncation or padding.
 
-    Special tokens that are spelled out in a text get their ids. ``with_decoded`` adds the ``decoded``
-    ids in the same pass, which shows what the tokenizer loses. Null and empty texts have no ids. Each
-    row is encoded alone, so repeated rows and repeated or null ids pass through, and an empty corpus
-    gives an empty report.
+    Special tokens that are spelled out in a text get their ids. ``with_decoded`` adds the
+    ``decoded`` ids in the same pass, which shows what the tokenizer loses. Null and empty texts
+    have no ids. Each row is encoded alone, so repeated rows and repeated or null ids pass through,
+    and an empty corpus gives an empty report.
     """
     spark = docs.sparkSession
     codec = share(spark, Codec(read_tokenizer(spark, tokenizer_file)))
@@ -43,7 +43,8 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, with_decoded: bool = Fals
         return struct_of(ids=ids, **({"decoded": codec().decode(ids)} if with_decoded else {}))
 
     results = portion_function(encode, "ids array<int>" + (", decoded string" * with_decoded))
-    return texts_of(docs).select("doc_id", results("text").alias("coded")).select("doc_id", "coded.*")
+    coded = texts_of(docs).select("doc_id", results("text").alias("coded"))
+    return coded.select("doc_id", "coded.*")
 
 
 def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -65,7 +66,9 @@ class Codec:
         spec, library = json.loads(tokenizer_json), Tokenizer.from_str(tokenizer_json)
         model, decoder = spec["model"], spec["decoder"]
         if not (_is_plain_byte_bpe(spec) and works_piecewise(library)):
-            raise ValueError("only byte-level BPE tokenizers that split at white space are supported")
+            raise ValueError(
+                "only byte-level BPE tokenizers that split at white space are supported"
+            )
         self._normalizer, self._splitter = library.normalizer, library.pre_tokenizer
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         word_end = model.get("end_of_word_suffix") or ""

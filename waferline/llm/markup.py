@@ -57,7 +57,8 @@ def read_page(markup: str, keep_blocks: bool) -> tuple[Term, list[str]]:
     """The expression of a page and its blocks of text, with references decoded and spaces evened.
 
     Inline tags vanish, and so do comments, scripts and styles. Missing end tags are supplied and
-    stray ones ignored. With ``keep_blocks`` the terms point at their texts; without, they sample them.
+    stray ones ignored. With ``keep_blocks`` the terms point at their texts; without, they sample
+    them.
     """
     builder, read = _Builder(keep_blocks), 0
     for match in _MARKUP.finditer(markup):
@@ -98,7 +99,7 @@ def _label(tag: str, attributes: str) -> str:
 
 
 class _Builder:
-    """Nests the tokens of one page. Open elements have their tags, labels and children in stacks."""
+    """Nests the tokens of one page. The open elements lie on three stacks."""
 
     def __init__(self, keep_blocks: bool) -> None:
         self.blocks: list[str] = []
@@ -125,8 +126,8 @@ class _Builder:
             self._begin(tag, _label(tag, attributes))
             if attributes.endswith("/"):
                 self.close(tag)
-        elif tag == "span" and (is_furniture(label := _label(tag, attributes)) or tag in self._tags):
-            self._begin(tag, label)
+        elif tag == "span" and (tag in self._tags or is_furniture(_label(tag, attributes))):
+            self._begin(tag, _label(tag, attributes))
 
     def close(self, tag: str) -> None:
         if tag == "a":

@@ -72,7 +72,7 @@ def drop_near_duplicates(
 
 
 def _group(docs: DataFrame, similarity: Similarity, capacity: int) -> tuple[DataFrame, DataFrame]:
-    """Every row's sketch, and for the ``digest`` of each non-empty set its component's first row."""
+    """Every row's sketch, and for each non-empty set's ``digest`` its component's first row."""
     sketch_of = portion_function(lambda texts: sketch(texts, similarity), SKETCH)
     sketched = docs.select("doc_id", _row_key(), sketch_of("text").alias("sketch"))
     sketches = settle(sketched.select("doc_id", "row_key", "sketch.*"))
@@ -173,7 +173,7 @@ def _within_families(housed: DataFrame) -> DataFrame:
 
 
 def _split_off_components(placed: DataFrame, capacity: int) -> DataFrame:
-    """Make each large component a family of its own, with an odd number; the others get even ones."""
+    """Make each large component a family of its own, with an odd number; others get even ones."""
     sizes = placed.groupBy("component").agg((F.sum("weight") >= capacity * _SMALL).alias("large"))
     family = F.when(F.col("large"), 2 * F.col("component") + 1).otherwise(2 * F.col("family"))
     return placed.join(sizes, "component").withColumn("family", family).drop("large")
@@ -183,7 +183,9 @@ def _across_blocks(housed: DataFrame, members: DataFrame) -> DataFrame:
     """Pair a node's block with all blocks of each home that holds a bucket mate yet to be met."""
     located = members.join(housed, "node")
     marks = ("component", "first_block")
-    common = (F.when(F.min(mark) == F.max(mark), F.min(mark)).alias(f"all_{mark}") for mark in marks)
+    common = (
+        F.when(F.min(mark) == F.max(mark), F.min(mark)).alias(f"all_{mark}") for mark in marks
+    )
     hosts = located.groupBy(
         "bucket", F.col("home").alias("host"), F.col("n_blocks").alias("host_blocks")
     ).agg(*common)

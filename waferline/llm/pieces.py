@@ -46,7 +46,7 @@ def read_tokenizer(spark: SparkSession, path: str) -> str:
 
 
 def works_piecewise(tokenizer: Tokenizer) -> bool:
-    """Whether pieces give the same words as whole texts, for any three kinds of character in a row."""
+    """Whether pieces give the words of the whole text, for any three kinds of character."""
 
     def words(text: str) -> list[str]:
         if tokenizer.normalizer is not None:
@@ -58,7 +58,9 @@ def works_piecewise(tokenizer: Tokenizer) -> bool:
         return [data[a:b].decode() for a, b in pairwise(_cuts(np.array([0, len(data)]), data))]
 
     added = tokenizer.get_added_tokens_decoder().values()
-    if any(token.lstrip or token.rstrip or len(pieces(f"a{token.content}.")) > 1 for token in added):
+    if any(
+        token.lstrip or token.rstrip or len(pieces(f"a{token.content}.")) > 1 for token in added
+    ):
         return False
     if tokenizer.pre_tokenizer is None or getattr(tokenizer.model, "dropout", None):
         return False
@@ -117,7 +119,7 @@ class PieceCache:
 
 
 def _padded(values: pa.Array, width: int, filler: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``width`` bytes of each value as a row of a matrix, and the values' full lengths."""
+    """The first ``width`` bytes of each value as a row of a matrix, and the full lengths."""
     offsets, data = ragged.bytes_of(values)
     rows = sliding_window_view(np.frombuffer(data + bytes(width), np.uint8), width)[offsets[:-1]]
     lengths = np.diff(offsets)
@@ -142,7 +144,7 @@ def _cuts(bounds: np.ndarray, data: bytes) -> np.ndarray:
         np.frombuffer(data.translate(kind), bool) for kind in (_SPACE, _LETTER, _STOP)
     )
     starts = np.flatnonzero(space[1:] & ~space[:-1]) + 1
-    # Other white space begins with the byte C2, E1, E2 or E3. It belongs to the run that it touches.
+    # Other white space begins with the byte C2, E1, E2 or E3, and belongs to the run it touches.
     codes = np.frombuffer(data, np.uint8)
     second_last, third_last = (codes.take(starts - back, mode="clip") for back in (2, 3))
     doubtful = (second_last == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3))

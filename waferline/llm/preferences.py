@@ -19,7 +19,8 @@ _MASK = "array<struct<start:int,end:int>>"
 class ChatTemplate:
     """A turn is ``before_role``, the role, ``after_role``, the text, ``end`` and ``separator``.
 
-    The text and the ``end`` of turns in ``trained_roles`` count in the loss. The defaults are ChatML.
+    The text and the ``end`` of turns in ``trained_roles`` count in the loss. The defaults are
+    ChatML.
     """
 
     before_role: str = "<|im_start|>"
@@ -62,8 +63,8 @@ def gather_turns(turns: DataFrame, key: Sequence[str] = ("conv_id",)) -> DataFra
     """Collect rows of ``turn``, ``role`` and ``text`` into one array of ``turns`` per key.
 
     Repeated rows count once and are merged before the shuffle. Different rows with the same turn
-    number are all kept, ordered by role and text, and rows without a number come first. Rows with
-    a null in their key belong to no conversation and are left out. A conversation must fit in a row.
+    number are all kept, ordered by role and text, and rows without a number come first. Rows with a
+    null in their key belong to no conversation and are left out. A conversation must fit in a row.
     """
     ordered = F.sort_array(F.collect_set(F.struct("turn", "role", "text")))
     spoken = F.transform(ordered, lambda row: row.dropFields("turn"))

@@ -61,7 +61,7 @@ def find_repeats(
 def remove_repeats(
     docs: DataFrame, window: int = WINDOW_WORDS, parcel_bytes: int = PORTION_BYTES
 ) -> DataFrame:
-    """The rows with the texts that ``find_repeats`` leaves, less those that lose all their words."""
+    """The rows with the texts that ``find_repeats`` leaves, less those that lose every word."""
     cut = _cut_repeats(carry_columns(docs), Cover(window), parcel_bytes)
     removed = F.col("n_removed")
     return restore_columns(cut.where((removed == 0) | (removed < F.col("n_words"))), docs)
@@ -127,7 +127,9 @@ def _mail(parcel: int, keys: np.ndarray, **details: np.ndarray) -> pa.Table:
     """One row for each bucket that the sorted ``keys`` fall in."""
     offsets = ragged.run_offsets(keys >> 32)
     firsts = offsets[:-1]
-    address = {"bucket": keys[firsts] >> 32, "parcel": np.full(len(firsts), parcel), "first": firsts}
+    address = {
+        "bucket": keys[firsts] >> 32, "parcel": np.full(len(firsts), parcel), "first": firsts
+    }
     entries = {"key": keys.astype(np.int32)} | details
     return pa.table(address | {name: ragged.list_array(offsets, entries[name]) for name in entries})
 
@@ -163,7 +165,7 @@ def _answer(
 
 
 def _open_mail(batches: Iterator[pa.RecordBatch], backlog: int) -> Iterator[list[Entries]]:
-    """The entries of a bucket's mail, each with its parcel and index, some ``backlog`` at a time."""
+    """The entries of a bucket's mail, with parcel and index, some ``backlog`` at a time."""
     opened, count = [], 0
     for batch in batches:
         sizes = batch["key"].value_lengths().to_numpy()

@@ -71,7 +71,7 @@ class ShardTree:
         return ShardTree(tuple(changed))
 
     def locate(self, key: Column) -> Column:
-        """The ``region``, ``rack`` and ``shard`` of an integer key. Null is a key like any other."""
+        """The ``region``, ``rack`` and ``shard`` of an integer key, which may be null."""
         kind = "struct<path:string,weight:double,place:struct<region:string,rack:string,shard:int>>"
         for _ in LEVELS:
             kind = f"struct<path:string,weight:double,children:array<{kind}>>"
@@ -90,8 +90,8 @@ def assign_shards(docs: DataFrame, tree: ShardTree, stripe_bits: int = STRIPE_BI
     neighbouring slots, and null, empty and long texts are placed like any other. Columns with the
     results' names are replaced. An empty corpus stays empty.
 
-    No task sorts a whole shard: stripes of the hash range are numbered apart and offset by the sizes
-    of the stripes before them. ``stripe_bits`` has no effect on the result.
+    No task sorts a whole shard: stripes of the hash range are numbered apart and offset by the
+    sizes of the stripes before them. ``stripe_bits`` has no effect on the result.
     """
     if not 1 <= stripe_bits <= 24:
         raise ValueError("stripe_bits must lie between 1 and 24")
@@ -108,7 +108,8 @@ def assign_shards(docs: DataFrame, tree: ShardTree, stripe_bits: int = STRIPE_BI
         .select("shard", "stripe", (F.sum(size).over(earlier) - size).alias("offset"))
     )
     within = F.row_number().over(Window.partitionBy("shard", "stripe").orderBy("order", "doc_id"))
-    slotted = rows.join(offsets, ["shard", "stripe"]).withColumn("slot", F.col("offset") + within - 1)
+    slot = F.col("offset") + within - 1
+    slotted = rows.join(offsets, ["shard", "stripe"]).withColumn("slot", slot)
     return restore_columns(slotted, docs, *LEVELS, "slot")
 
 

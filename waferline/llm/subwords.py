@@ -89,7 +89,7 @@ class SubwordClassifier:
         return slots
 
     def _telling_ngrams(self, words: Words, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The sorted hashes to embed and their salience: screen whole buckets, then their members."""
+        """The sorted hashes to embed and their salience: screen buckets, then their members."""
         used = ragged.sorted_set(words.owners << 32 | words.codes)
         per_word = np.zeros((2, len(words.vocabulary)), np.float32)
         np.add.at(per_word, (labels[used >> 32], used & 0xFFFFFFFF), np.float32(1))
@@ -128,7 +128,9 @@ class SubwordClassifier:
 class _Bags:
     """The sparse matrix of each text's n-gram shares, as texts by words times words by rows."""
 
-    def __init__(self, words: Words, sizes: np.ndarray, owners: np.ndarray, rows: np.ndarray) -> None:
+    def __init__(
+        self, words: Words, sizes: np.ndarray, owners: np.ndarray, rows: np.ndarray
+    ) -> None:
         self._n_texts, self._n_words = len(words.counts), len(sizes)
         self._owners, self._rows = owners, rows
         totals = np.bincount(words.owners, sizes[words.codes], self._n_texts)
@@ -155,7 +157,7 @@ class _Bags:
 
 
 def _most_salient(counts: np.ndarray, totals: np.ndarray, limit: int) -> tuple[np.ndarray, ...]:
-    """The columns whose log ratio of the two classes' rates, less two standard errors, is largest."""
+    """The columns whose log ratio of the classes' rates, less two standard errors, is largest."""
     counts = counts + 2 * totals / totals.sum()
     rates = np.log(counts / totals)
     salience = np.abs(rates[1] - rates[0]) - 2 * np.sqrt((1 / counts).sum(axis=0))

@@ -3,8 +3,8 @@
 ``tokens/`` has one row per document, in ascending order of id, with the ids as a list column. Row
 groups and pages are small and indexed, so a filter on ``doc_id`` or ``offset`` skips nearly all of
 them, and the other columns can be read without touching the ids. A task counts offsets within its
-own ``part`` only. ``parts/`` says where each part starts in the whole stream of tokens, and since it
-is written last it also marks the folder as complete.
+own ``part`` only. ``parts/`` says where each part starts in the whole stream of tokens, and since
+it is written last it also marks the folder as complete.
 """
 
 from collections.abc import Iterator, Sequence
@@ -27,12 +27,11 @@ from waferline.operators.joins import broadcast_if_small
 _TOKENS = "part int, doc_id long, offset long, end_offset long, ids array<int>"
 _PARTS = "part int, first_doc_id long, last_doc_id long, n_docs long, n_tokens long, start long"
 _BROADCAST_PARTS = 2_000_000
-_PIECES_AT_ONCE = 500
 
 
 @dataclass(frozen=True)
 class Layout:
-    """How the files are encoded. Ids take a ``dictionary`` or ``delta`` encoding, all else deltas."""
+    """Sizes and encodings. Ids take a ``dictionary`` or ``delta`` encoding, all else deltas."""
 
     encoding: Literal["dictionary", "delta"] = "dictionary"
     row_group_bytes: int = 16 << 20
@@ -43,10 +42,11 @@ class Layout:
         """The settings of the Parquet writer, which adds column and offset indexes by itself."""
         if self.encoding not in ("dictionary", "delta"):
             raise ValueError(f"encoding must be 'dictionary' or 'delta', not {self.encoding!r}")
+        dictionary = "true" if self.encoding == "dictionary" else "false"
         return {
             "parquet.writer.version": "v2",
             "parquet.enable.dictionary": "false",
-            "parquet.enable.dictionary#ids.list.element": str(self.encoding == "dictionary").lower(),
+            "parquet.enable.dictionary#ids.list.element": dictionary,
             "parquet.block.size": str(self.row_group_bytes),
             "parquet.page.size": str(self.page_bytes),
             "parquet.page.row.count.limit": str(self.page_rows),
@@ -74,7 +74,7 @@ class TokenFiles:
         )
 
     def token_range(self, start: int, stop: int) -> DataFrame:
-        """The tokens from ``start`` up to ``stop``, as ``doc_id``, ``start`` and ``ids`` of each run."""
+        """The tokens from ``start`` up to ``stop``, as ``doc_id``, ``start`` and ``ids``."""
         base, part = F.col("start"), F.col("part")
         parts = self.parts.where((base < stop) & (base + F.col("n_tokens") > start))
         ends = F.struct("part", "start")
@@ -96,7 +96,7 @@ class TokenFiles:
 def write_token_files(
     docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, layout: Layout = Layout()
 ) -> TokenFiles:
-    """Encode each whole text with the ``tokenizers`` library, add ``end_id`` and write a new folder.
+    """Encode whole texts with the ``tokenizers`` library, add ``end_id`` and write a new folder.
 
     Null and empty texts become the end id alone. Every row is written: rows with the same id follow
     each other in the order of their texts' hashes, and those without one come last. An empty corpus

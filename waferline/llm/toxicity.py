@@ -22,15 +22,17 @@ def fit_toxicity(
 ) -> SubwordClassifier:
     """Learn from the texts of the documents that ``labels`` marks as ``toxic`` (1) or not (0).
 
-    The model is fitted to a reproducible sample of whole texts, of at most ``max_examples`` rows and
-    ``max_example_bytes``. Each class gets half of that and is then weighted by its true share. Null
-    labels and ids are ignored, a document with conflicting labels counts as toxic, copies of a text
-    count once, and of several texts with one id the first in order is used.
+    The model is fitted to a reproducible sample of whole texts, of at most ``max_examples`` rows
+    and ``max_example_bytes``. Each class gets half of that and is then weighted by its true share.
+    Null labels and ids are ignored, a document with conflicting labels counts as toxic, copies of a
+    text count once, and of several texts with one id the first in order is used.
     """
     toxic, draw = F.col("toxic"), F.xxhash64("doc_id", F.lit(training.seed))
     known = labels.select(F.col("doc_id").cast("long"), toxic.cast("int")).dropna()
     verdicts = known.where(toxic.isin(0, 1)).groupBy("doc_id").agg(F.max(toxic).alias("toxic"))
-    classes = [verdicts.where(toxic == label).orderBy(draw).limit(max_examples // 2) for label in (0, 1)]
+    classes = [
+        verdicts.where(toxic == label).orderBy(draw).limit(max_examples // 2) for label in (0, 1)
+    ]
     size, budget = F.octet_length("text"), max_example_bytes // 2
     examples = (
         texts_of(docs)
@@ -56,8 +58,8 @@ def score_toxicity(docs: DataFrame, model: SubwordClassifier) -> DataFrame:
     """Report the ``score`` of each whole text: the probability that it is toxic.
 
     Nothing but the text counts. Null and empty texts get the score of a text without telling
-    n-grams. Each row is scored alone, so repeated rows and repeated or null ids pass through, and an
-    empty corpus gives an empty report.
+    n-grams. Each row is scored alone, so repeated rows and repeated or null ids pass through, and
+    an empty corpus gives an empty report.
     """
     shared = share(docs.sparkSession, model)
     score = portion_function(lambda texts: pa.array(shared().probabilities(texts)), "double")

@@ -31,9 +31,9 @@ def sufficient_lookahead(merges: Sequence[Sequence[str]]) -> int:
     """How many symbols at the end of an unfinished word may yet be tokenised differently.
 
     Apply the merges in order, to the symbols read and to any continuation of them. The two agree up
-    to a frontier, at first the end of the input. It recedes only when a merge joins the token before
-    it to the one after it, and then by the length of the former. ``depth`` holds how far it can have
-    receded with a given token right after it.
+    to a frontier, at first the end of the input. It recedes only when a merge joins the token
+    before it to the one after it, and then by the length of the former. ``depth`` holds how far it
+    can have receded with a given token right after it.
     """
     depth: dict[str, int] = defaultdict(int)
     for left, right in merges:

@@ -1,8 +1,9 @@
 """Extracting the main text of web pages with wrappers that are inferred for each host.
 
 All pages take part in the inference. Pages of the same shape are added up where they lie, and a
-host's distinct shapes are aligned in a tree of ever fewer lanes, so a host with a third of all pages
-is spread over many tasks. The order of alignment depends on the shapes alone, not on partitioning.
+host's distinct shapes are aligned in a tree of ever fewer lanes, so a host with a third of all
+pages is spread over many tasks. The order of alignment depends on the shapes alone, not on
+partitioning.
 """
 
 from collections.abc import Iterator
@@ -46,11 +47,11 @@ def infer_wrappers(pages: DataFrame, max_terms: int = MAX_TERMS) -> DataFrame:
 def extract_main_text(pages: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Report ``page_id``, ``url`` and the ``text`` of the article, its blocks joined by spaces.
 
-    ``known`` holds wrappers from ``infer_wrappers``; by default they are inferred from ``pages``.
-    A page is aligned with its host's wrapper, so it need not match it exactly, and one without a
-    wrapper or a usable URL is judged by itself. Null or empty markup, or none with an article, gives
-    an empty text. Pages are read whole. Every row gives one row, also a repeated one, and no pages
-    give an empty report.
+    ``known`` holds wrappers from ``infer_wrappers``; by default they are inferred from ``pages``. A
+    page is aligned with its host's wrapper, so it need not match it exactly, and one without a
+    wrapper or a usable URL is judged by itself. Null or empty markup, or none with an article,
+    gives an empty text. Pages are read whole. Every row gives one row, also a repeated one, and no
+    pages give an empty report.
     """
     if known is None:
         # As files the wrappers have a known size, by which Spark decides whether to broadcast them.
@@ -75,7 +76,7 @@ def _markup() -> Column:
 
 
 def _add_up_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One draft per host and shape in a portion of pages. Its ``place`` is the hash of the shape."""
+    """One draft per host and shape in a portion of pages. Its ``place`` hashes the shape."""
     for batch in batches:
         for portion in portions(text_bytes(batch["html"]), PORTION_BYTES):
             drafts: dict[tuple[str, int], Term] = {}
@@ -87,7 +88,7 @@ def _add_up_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _align_in_lanes(drafts: DataFrame, lanes: int, max_terms: int) -> DataFrame:
-    """Generalise each host's drafts into one per lane, streaming them in the order of their places."""
+    """Generalise each host's drafts into one per lane, streaming them in order of place."""
 
     def aligned(rows: Iterator[dict]) -> Iterator[tuple[str, int, Term]]:
         for (host, lane), members in groupby(rows, lambda row: (row["host"], row["lane"])):

@@ -19,7 +19,7 @@ MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def byte_class(pattern: bytes) -> bytes:
-    """A translation table that turns the bytes matching ``pattern`` into 1 and all others into 0."""
+    """A translation table that turns bytes matching ``pattern`` into 1 and all others into 0."""
     return bytes(bool(re.fullmatch(pattern, bytes([byte]))) for byte in range(256))
 
 
@@ -30,8 +30,8 @@ ALPHANUMERIC = byte_class(rb"[0-9A-Za-z\x80-\xff]")
 class Words:
     """The maximal runs of ``word_bytes`` in each text, with A-Z in lower case if ``fold``.
 
-    ``codes`` gives each word's place in ``vocabulary`` and ``owners`` its text. Per text, ``counts``
-    has the number of words and ``offsets`` the position of the first.
+    ``codes`` gives each word's place in ``vocabulary`` and ``owners`` its text. Per text,
+    ``counts`` has the number of words and ``offsets`` the position of the first.
     """
 
     def __init__(self, texts: pa.Array, word_bytes: bytes = NON_SPACE, fold: bool = False) -> None:

@@ -145,7 +145,9 @@ def _align_all(sequences: Sequence[Sequence[Term]]) -> tuple[Term, ...]:
 
 def _align(left: Sequence[Term], right: Sequence[Term]) -> tuple[Term, ...]:
     """Generalise two sequences, resolving mismatches by repeated groups before optional ones."""
-    known = dict.fromkeys(_tokens(term.children) for term in (*left, *right) if term.label == REPEAT)
+    known = dict.fromkeys(
+        _tokens(term.children) for term in (*left, *right) if term.label == REPEAT
+    )
     bodies, tried = sorted(filter(None, known), key=lambda body: len(str(body))), set()
     while True:
         for body in bodies:
