@@ -7,17 +7,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from waferline.queries.inputs import SCHEMAS
-
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of a statement over the input tables in a folder."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for name in SCHEMAS:
-        path = Path(data_dir) / f"{name}.parquet"
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return pa.table(connection.sql(sql))
 
 

@@ -92,7 +92,9 @@ def test_threshold_sweep_passes_strictly_below_and_takes_the_last_finished_revie
         for n, (wafer, verdict, at) in enumerate(reviews)
     ]
     runs = line("A", 40, 50), line("B", 40, 43), line("C", 40)
-    result = ask("threshold_sweep", *runs, defect_labels=labels).where("threshold IN (3, 4, 10, 11)")
+    result = ask(
+        "threshold_sweep", *runs, defect_labels=labels
+    ).where("threshold IN (3, 4, 10, 11)")
     expect(result, (3, 3, 1, 0, 1), (4, 3, 2, 0, 0), (10, 3, 2, 0, 0), (11, 3, 3, 1, 0))
 
 
@@ -112,7 +114,9 @@ def test_wafer_retest_history_leaves_out_single_runs_and_nameless_wafers(ask):
 
 
 def test_retest_repeatability_compares_shared_positions_only(ask):
-    second, third = line("A", 43, 37, measurement_series="R2"), line("A", 1, y=5, measurement_series=None)
+    second, third = line(
+        "A", 43, 37, measurement_series="R2"
+    ), line("A", 1, y=5, measurement_series=None)
     expect(
         ask("retest_repeatability", line("A", 40, 41, 42), second, third, line("B", 1)),
         ("A", "S1", "R1", 2, -0.5, sqrt(12.5), 4),
@@ -121,9 +125,16 @@ def test_retest_repeatability_compares_shared_positions_only(ask):
 
 
 def test_measurement_correlation_is_null_against_a_constant(ask):
-    falling, flat = line(None, 6, 4, 2, 9, measurement_name="B"), line(None, 5, 5, measurement_name="C")
+    falling, flat = line(
+        None, 6, 4, 2, 9, measurement_name="B"
+    ), line(None, 5, 5, measurement_name="C")
     result = ask("measurement_correlation", line(None, 1, 2, 3), line(None, 0), falling, flat)
-    expect(result.drop("product"), ("ALD_RH", "B", 3, -1), ("ALD_RH", "C", 2, None), ("B", "C", 2, None))
+    expect(
+        result.drop("product"),
+        ("ALD_RH", "B", 3, -1),
+        ("ALD_RH", "C", 2, None),
+        ("B", "C", 2, None),
+    )
 
 
 def test_composite_map_centres_on_even_and_odd_medians(ask):
@@ -173,7 +184,9 @@ def test_zone_signatures_on_zone_borders(ask):
 
 def test_similar_maps_break_ties_by_id_and_stay_within_their_chip(ask):
     entries = [[(0, 0, 40.0), (5, 0, 40.0), (10, 0, 40.0 + rise)] for rise in (0, 7, 3, 3)]
-    maps = [*(stored_map(n, own) for n, own in enumerate(entries)), stored_map(9, entries[0], "Birch")]
+    maps = [
+        *(stored_map(n, own) for n, own in enumerate(entries)), stored_map(9, entries[0], "Birch")
+    ]
     result = ask("similar_maps", stored_maps=maps).where("map_id IN (0, 9)")
     expect(result, (0, 1, 2, 3), (0, 2, 3, 3), (0, 3, 1, 7))
 
@@ -203,7 +216,10 @@ def test_selection_funnel_gives_each_row_its_first_failure(ask):
     expect(
         ask("selection_funnel", *runs, line("A", None, process="x"), line("A", NAN, 1, 1)),
         ("Alder", "kept", 3, 3 / 8),
-        *(("Alder", n, 1, 1 / 8) for n in "measurement_name no_value process start_time suffix".split()),
+        *(
+            ("Alder", n, 1, 1 / 8)
+            for n in "measurement_name no_value process start_time suffix".split()
+        ),
         (None, "product", 1, 1),
     )
 
@@ -267,7 +283,9 @@ def test_final_test_maps_trace_only_unambiguous_places(ask):
         return dies("A", *entries, serial_number=serial, process="FinalTest", start=None)
 
     finals = final("a", (1, 1, 5), (None, 1, 6), (2, 2, NAN)) + final("b", (1, 1, 7), (2, 1, 8))
-    probes = dies("P", (3, 4, None), (3, 4, 1), serial_number="b") + line("P", 1, 1, serial_number="c")
+    probes = dies(
+        "P", (3, 4, None), (3, 4, 1), serial_number="b"
+    ) + line("P", 1, 1, serial_number="c")
     expect(
         ask("final_test_maps", finals, final("c", (None, None, 9)), final(None, (0, 0, 1)), probes),
         ("a", "A", 1, 1, 6, "final_test"),
@@ -314,7 +332,9 @@ def test_keyed_maps_draw_the_same_images_whatever_their_fields_are_called(namesp
     renamed.createOrReplaceTempView("renamed_maps")
     from_keys, from_lists = (
         rows_of(archive.draw_archive(namespace, versions, inputs.limits()), "map_id", "raster_png")
-        for versions in (scan_table(inputs.spark, "renamed_maps", STORED_MAPS), inputs.table("stored_maps"))
+        for versions in (
+            scan_table(inputs.spark, "renamed_maps", STORED_MAPS), inputs.table("stored_maps")
+        )
     )
     assert from_keys == from_lists
 
@@ -331,7 +351,9 @@ def test_lot_galleries_fill_sheets_in_wafer_order(ask):
     versions = [
         stored_map(n, [*CORNERS, (n % 9, 9, 41.0)], wafer_nr=f"L-1-{99 - n}") for n in range(27)
     ]
-    versions += [stored_map(30, CORNERS[:2], wafer_nr="L-1-0"), stored_map(31, CORNERS, wafer_nr=None)]
+    versions += [
+        stored_map(30, CORNERS[:2], wafer_nr="L-1-0"), stored_map(31, CORNERS, wafer_nr=None)
+    ]
     first, second = rows_of(ask("lot_galleries", stored_maps=versions))
     assert (first[1:4], second[1:5]) == (("L-1", 1, 25), ("L-1", 2, 2, "1,0"))
     images = dict(rows_of(ask("silver_map_images", stored_maps=versions), "map_id", "raster_png"))

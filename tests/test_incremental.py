@@ -97,7 +97,9 @@ def test_a_refresh_is_done_with_the_source_before_it_writes(namespace, inbox, ru
 
 
 def test_retests_are_numbered_without_their_dies(spark):
-    maps = assemble_wafermaps(points(spark, [*triangle("A"), *triangle("A", measurement_series="R2")]))
+    maps = assemble_wafermaps(
+        points(spark, [*triangle("A"), *triangle("A", measurement_series="R2")])
+    )
     with patch.object(ordering, "checkpoint", wraps=ordering.checkpoint) as numbering:
         assert rows_of(retest_repeatability(maps), "shared_dies") == [(3,)]
     assert "array" not in numbering.call_args.args[0].schema.simpleString()

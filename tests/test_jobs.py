@@ -85,7 +85,9 @@ def test_new_limits_and_bounds_are_drawn(spark, namespace, limits):
 
 def test_a_non_finite_repeat_does_not_make_a_map_undrawable(namespace, inbox, rules, limits):
     rows = [*triangle("A"), *triangle("B"), *triangle("C"), *triangle("D", **CEDAR)]
-    inbox.deliver([*rows, reading("A", 10, 0, NAN), reading("B", 10, 0, INF), reading("E", 0, 0, NAN)])
+    inbox.deliver(
+        [*rows, reading("A", 10, 0, NAN), reading("B", 10, 0, INF), reading("E", 0, 0, NAN)]
+    )
     refresh_layers(namespace, inbox.path, rules, limits)
     assert rows_of(namespace.read(tables.DAILY_SUMMARY), "passed", "drawable_maps") == [(4, 3)]
     assert namespace.read(tables.WAFER_MAPS).count() == 5

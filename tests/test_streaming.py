@@ -98,12 +98,16 @@ def test_runs_at_the_lateness_limit_take_no_more_rows_and_keep_no_state(spark, n
 
 
 @pytest.mark.parametrize("one_run", [False, True])
-def test_runs_close_to_the_microsecond_however_the_backlog_is_read(spark, namespace, inbox, one_run):
+def test_runs_close_to_the_microsecond_however_the_backlog_is_read(
+    spark, namespace, inbox, one_run
+):
     def close():
         stream = scan_stream(spark, inbox.path, MEASUREMENTS, files_per_batch=1)
         maps.stream_closed_maps(namespace, project_points(stream))
 
-    at_limit, inside, newest = (day(n, microseconds=us) for n, us in ((0, 500), (0, 501), (30, 500)))
+    at_limit, inside, newest = (
+        day(n, microseconds=us) for n, us in ((0, 500), (0, 501), (30, 500))
+    )
     first = [reading(*row) for row in (("A", 0, 0, 1, at_limit), ("B", 0, 0, 1, inside))]
     for rows in ([*first, reading("C", 0, 0, 1, newest)], [reading("A", 1, 0, 20, at_limit)]):
         inbox.deliver(rows)

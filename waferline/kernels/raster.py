@@ -49,10 +49,10 @@ def draw_grid(
 def grid_stretches(
     x: np.ndarray, y: np.ndarray, values: np.ndarray, xmin: int, xmax: int, ymin: int, ymax: int
 ) -> list[np.ndarray]:
-    """Cut a chip's grid lines into stretches without overlap, on each of which the surface is linear.
+    """Cut a chip's grid lines into disjoint stretches, on each of which the surface is linear.
 
-    Gives each stretch's y, first and last x, first value (NaN outside the hull), slope and whether it
-    is a die. There are no more stretches than cells, and none if the dies span no area.
+    Gives each stretch's y, first and last x, first value (NaN outside the hull), slope and whether
+    it is a die. There are no more stretches than cells, and none if the dies span no area.
     """
     triangles = triangulate(x, y)
     if not len(triangles):
@@ -63,7 +63,7 @@ def grid_stretches(
     first = line * width + np.ceil(left).clip(0, width).astype(np.int64)
     stop = line * width + (np.floor(right) + 1).clip(0, width).astype(np.int64)
 
-    # A cell belongs to a cut through a triangle, to a die after those, or to the nothing at the end.
+    # A cell belongs to a cut through a triangle, to a die (numbered after the cuts) or to none.
     owners = np.full(height * width, -1)
     cell, cut = _expand(first, stop, np.arange(len(line)))
     owners[cell] = cut

@@ -43,8 +43,8 @@ def interpolate_grid(
     """Scaled values on every grid cell of the maps whose dies span an area.
 
     ``cell_source`` tells whether a cell is ``measured``, ``interpolated`` within the dies' hull, or
-    ``fill``. A map is cut into linear stretches of grid lines, from which Spark generates the cells.
-    Neither stretches nor cells are shuffled.
+    ``fill``. A map is cut into linear stretches of grid lines, from which Spark generates the
+    cells. Neither stretches nor cells are shuffled.
     """
     bounded = distribute(attach_chip_limits(maps, limits, required=True), key)
     scaled = bounded.withColumn("wafer_map", normalized_map(F.col("wafer_map"), bounds))

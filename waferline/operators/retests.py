@@ -62,7 +62,8 @@ def drift_chart(
 def retest_repeatability(maps: DataFrame) -> DataFrame:
     """Die-by-die differences between each map and its wafer's run before.
 
-    Runs are paired by their keys alone, and only then do the two maps of each pair bring their dies.
+    Runs are paired by their keys alone, and only then do the two maps of each pair bring their
+    dies.
     """
     maps = checkpoint(maps.dropna(subset=list(WAFER)).select(*MAP_KEY, START, "wafer_map"))
     keyed = maps.withColumn("key", F.struct(*MAP_KEY))

@@ -59,7 +59,9 @@ def maps_with_usable_part(points: DataFrame) -> DataFrame:
         gathered_dies(),
         F.count("*").alias("measurement_count"),
         F.min(START).alias(START),
-        F.when(F.count(reading) > 0, F.struct(readings.alias("wafer_map"), *labels)).alias("usable"),
+        F.when(
+            F.count(reading) > 0, F.struct(readings.alias("wafer_map"), *labels)
+        ).alias("usable"),
     )
 
 

@@ -55,10 +55,11 @@ def approximate_neighbours(
     Ganesan 2005), cuts that order into blocks of at most ``block_rows`` and searches each block
     exactly. Blocks go by rank, so no crowd of equal maps can overfill one.
 
-    Passes are added, with blocks twice as wide after every eight, until the share ``recall`` of true
-    neighbours is found; no poorer result is ever returned. Recall is measured on ``sample_maps``
-    random maps, searched exactly against the whole archive, and must hold with two standard errors
-    to spare. That margin is at most ``1 / sqrt(sample_maps)``, whatever the archive's size.
+    Passes are added, with blocks twice as wide after every eight, until the share ``recall`` of
+    true neighbours is found; no poorer result is ever returned. Recall is measured on
+    ``sample_maps`` random maps, searched exactly against the whole archive, and must hold with two
+    standard errors to spare. That margin is at most ``1 / sqrt(sample_maps)``, whatever the
+    archive's size.
     """
     if block_rows < 2 * (count + 1):
         raise ValueError("block_rows must be at least twice count + 1")

@@ -67,7 +67,7 @@ def classify_maps(
 
 
 def reviewed_images(images: DataFrame, labels: DataFrame, train_before: datetime) -> DataFrame:
-    """Archive images with their wafer's label, and the ``data_split`` that its date puts them in."""
+    """Archive images with their wafer's label, and the ``data_split`` that its date gives."""
     return attach_labels(images, labels).withColumn("data_split", _data_split(train_before))
 
 

@@ -1,8 +1,8 @@
 """Every table that the jobs write, with its key and layout.
 
 Tables that are upserted by map are partitioned by a hash bucket of the session. The bucket follows
-from the key, and a load holds few sessions, so an update reads and rewrites few buckets however late
-its rows are. The histories of streams are partitioned by the date on which the run started.
+from the key, and a load holds few sessions, so an update reads and rewrites few buckets however
+late its rows are. The histories of streams are partitioned by the date on which the run started.
 """
 
 from pyspark.sql import Column

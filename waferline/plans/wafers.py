@@ -21,7 +21,7 @@ def publish_final_maps(
 
 
 def map_final_tests(namespace: Namespace, finals: DataFrame, probes: DataFrame) -> DataFrame:
-    """Store each wafer's map of final test values, and the dies without a place; return all dies."""
+    """Store each wafer's map of final test values and the unplaced dies; return all dies."""
     dies, placed = checkpoint(place_final_tests(finals, probes)), F.isnotnull("wafer_nr")
     points = dies.where(placed).withColumnRenamed("final_value", VALUE)
     namespace.materialize(FINAL_TEST_MAPS, assemble_wafermaps(points, key=WAFER))

@@ -122,7 +122,7 @@ def describe_gold_tables(
 def consolidate_wafer_runs(
     spark: SparkSession, data_dir: str, namespace: Namespace | None = None
 ) -> DataFrame:
-    """Merge each wafer's runs into one stored map; return its dies with their run and its status."""
+    """Merge each wafer's runs into one stored map; return its dies, their runs and its status."""
     namespace = namespace or Namespace.scratch(spark)
     merged = wafers.publish_final_maps(namespace, Inputs(spark, data_dir).maps())
     dies = merged.select("chip", "wafer_nr", F.inline("wafer_map"), "wafer_status")

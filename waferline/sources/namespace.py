@@ -38,8 +38,8 @@ _PUBLISHED_FILE = "_published"
 class Table:
     """A table's name, the key that upserts match on, its text partition column and description.
 
-    ``partition_value`` derives that column, given the namespace's number of buckets. In a table with
-    a key it must read the key alone: an upsert then knows where to look without a search.
+    ``partition_value`` derives that column, given the namespace's number of buckets. In a table
+    with a key it must read the key alone: an upsert then knows where to look without a search.
     """
 
     name: str
@@ -61,8 +61,8 @@ class Namespace:
     ) -> None:
         """Open or create ``name``. Without a ``location`` it lies in the session's warehouse.
 
-        An upsert reads and rewrites whole ``buckets``, so choose enough to keep them small. The first
-        write fixes their number; by default it is that of the session's tasks.
+        An upsert reads and rewrites whole ``buckets``, so choose enough to keep them small. The
+        first write fixes their number; by default it is that of the session's tasks.
         """
         if not re.fullmatch(r"\w+(\.\w+)?", name, re.ASCII):
             raise ValueError(f"{name!r} is not a namespace or catalog.namespace")

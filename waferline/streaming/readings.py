@@ -57,7 +57,8 @@ def pair_probe_and_final(
     """Append each pair of a die's prober reading and a final test that began ``within`` after it.
 
     Either side may come first, however late. A pair belongs to the batch that first brought the
-    later of its two readings, so it is made once, from the stored dates within reach of the new rows.
+    later of its two readings, so it is made once, from the stored dates within reach of the new
+    rows.
     """
     probing, testing = (F.col("process") == name for name in (PROBER, FINAL_TEST))
 

@@ -28,9 +28,9 @@ def stream_strict_maps(namespace: Namespace, points: DataFrame, quarantine: bool
     """Keep a table of the maps without a repeated die, and one of every map's outcome.
 
     When a repeat arrives, however late, its map is withdrawn and all its points, earlier and later
-    ones too, go to a quarantine table. Without ``quarantine`` the stream stops instead and names the
-    die. Points are logged by batch and a batch's maps are judged afresh from that log, so a replayed
-    batch is no repeat.
+    ones too, go to a quarantine table. Without ``quarantine`` the stream stops instead and names
+    the die. Points are logged by batch and a batch's maps are judged afresh from that log, so a
+    replayed batch is no repeat.
     """
     accepted = F.col("outcome") == "accepted"
 
