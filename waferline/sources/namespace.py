@@ -156,7 +156,7 @@ class Namespace:
         return self.read(table).where(touched)
 
     def append_batch(self, table: Table, rows: DataFrame, batch_id: int) -> None:
-        """Add a stream batch, marked as ``BATCH``, in partitions of its own; a replay replaces them.
+        """Add a stream batch, marked as ``BATCH``, in its own partitions; a replay replaces them.
 
         The table is partitioned by that column, or by its ``partition_value``, ``_`` and the batch.
         """

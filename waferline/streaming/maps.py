@@ -109,7 +109,7 @@ def stream_wafer_status(
 def _merge_open_runs(
     namespace: Namespace, table: Table, batch: DataFrame, batch_id: int, lateness: timedelta
 ) -> Column:
-    """Merge the batch's rows of open runs into the table; return a test for the runs that it closes.
+    """Merge the batch's rows of open runs into the table; return a test for the runs it closes.
 
     A cut-off is the last start, in microseconds, that is past the limit. Batches note it under two
     names in turn, so a replayed batch still finds that of the batch before it.
