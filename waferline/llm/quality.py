@@ -1,8 +1,8 @@
 """Quality filtering by weak supervision, in column expressions alone.
 
 Each rule votes good or bad or abstains. A label model learns the rules' accuracies from the votes
-of the whole corpus, and a document stays if it is probably good, even if a rule objects. The driver
-sees one count per vote pattern, which is at most 3 to the power of the number of rules.
+of the whole corpus, and a document stays if it is probably good, even if a rule objects. Only one
+count per vote pattern is collected, so at most 3 to the power of the number of rules.
 """
 
 from collections.abc import Callable, Sequence
