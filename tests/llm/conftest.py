@@ -18,3 +18,19 @@ def table(spark):
         return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
     return make
+
+
+@pytest.fixture
+def shuffled_joins(spark):
+    """Makes small tables join as large ones do: by a shuffle into many tasks."""
+    settings = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waferline.llm.corpus import settle
+from waferline.llm.crowds import Crowds
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -13,7 +14,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     the smallest node of a component has none. Each round hooks nodes to their smallest neighbour,
     halves the paths and moves the other links up (Liu and Tarjan 2019), so the number of rounds
     grows only with a power of the logarithm of a component's size. No node's neighbours are ever
-    gathered.
+    gathered, and the links of a hub are spread over tasks.
     """
     node, root, parent = F.col("node"), F.col("root"), F.col("parent")
     above_root = F.coalesce("grandparent", "root")
@@ -21,9 +22,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = settle(links)
     while True:
         parents = links.groupBy("node").agg(F.min("root").alias("parent"))
+        hubs = Crowds(links, F.explode(F.array(node, root)))
+        hooked = hubs.join(links, parents, "node", salt="root")
         moved = settle(
-            links.join(parents, "node")
-            .join(parents.toDF("root", "grandparent"), "root", "left")
+            hubs.join(hooked, parents.toDF("root", "grandparent"), "root", "node", "left")
             .select(
                 F.when(hook, node).otherwise(F.greatest(parent, above_root)).alias("node"),
                 F.least(parent, above_root).alias("root"),

@@ -10,7 +10,8 @@
 
 Every candidate pair is thus either verified or connected anyway. A group of close copies takes
 linear work. Members that resemble a group without joining it cost one pass over the group for each
-block of them.
+block of them. Any digest, bucket, family or component may hold much of the corpus, so the joins on
+those keys are salted.
 """
 
 import math
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from waferline.llm import ragged
 from waferline.llm.components import connected_components
 from waferline.llm.corpus import carry_columns, restore_columns, settle, texts_of
+from waferline.llm.crowds import Crowds, join_evenly
 from waferline.llm.minhash import BYTES_PER_HASH, SKETCH, Similarity, Verifier, sketch
 from waferline.llm.tasks import portion_function
 
@@ -49,7 +51,7 @@ def find_near_duplicates(
     sketches, keepers = _group(texts_of(docs), similarity, block_shingles)
     alone = F.col("keeper").isNull()
     component = F.when(alone, F.col("doc_id")).otherwise(F.col("keeper.doc_id"))
-    return sketches.join(keepers, "digest", "left").select(
+    return join_evenly(sketches, keepers, "digest", "row_key", "left").select(
         "doc_id",
         "n_shingles",
         component.alias("component_id"),
@@ -65,7 +67,7 @@ def drop_near_duplicates(
     It is the one with the smallest id. Of rows with the same id and text, any one stays.
     """
     sketches, keepers = _group(texts_of(docs), similarity, block_shingles)
-    grouped = sketches.join(keepers, "digest")
+    grouped = join_evenly(sketches, keepers, "digest", "row_key")
     surplus = grouped.where(F.col("row_key") != F.col("keeper.row_key")).select("row_key")
     kept = _distinct_rows(carry_columns(docs)).join(surplus, "row_key", "left_anti")
     return restore_columns(kept, docs)
@@ -87,14 +89,15 @@ def _group(docs: DataFrame, similarity: Similarity, capacity: int) -> tuple[Data
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
-    placed = _with_component(nodes, _link(docs, nodes, similarity, capacity))
+    roots = _link(docs, nodes, similarity, capacity)
+    placed = settle(_with_component(nodes.select("node", "digest", "first"), roots))
     firsts = placed.groupBy("component").agg(F.min("first").alias("keeper"))
-    return sketches, placed.join(firsts, "component").select("digest", "keeper")
+    return sketches, join_evenly(placed, firsts, "component", "node").select("digest", "keeper")
 
 
 def _link(docs: DataFrame, nodes: DataFrame, similarity: Similarity, capacity: int) -> DataFrame:
     """The ``root`` of every ``node`` that is connected to a smaller one."""
-    members = settle(_shared_buckets(nodes, similarity))
+    members, crowds = _shared_buckets(nodes, similarity)
     described = nodes.select("node", "weight", "signature", "first.row_key")
     candidates = settle(
         _families(members)
@@ -108,9 +111,9 @@ def _link(docs: DataFrame, nodes: DataFrame, similarity: Similarity, capacity: i
     housed = settle(_house(candidates.select("node", "family", "weight"), capacity, pools))
     roots = connected_components(_verify(_within_families(housed), candidates, verifier))
 
-    placed = _with_component(housed.withColumn("first_block", _block()), roots)
-    rehoused = settle(_house(_split_off_components(placed, capacity), capacity, pools))
-    links = _verify(_across_blocks(rehoused, members), candidates, verifier)
+    placed = settle(_with_component(housed.withColumn("first_block", _block()), roots))
+    rehoused = settle(_house(settle(_split_off_components(placed, capacity)), capacity, pools))
+    links = _verify(_across_blocks(rehoused, members, crowds), candidates, verifier)
     return connected_components(roots.unionByName(links))
 
 
@@ -129,8 +132,11 @@ def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("root", "node")).drop("root")
 
 
-def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``bucket`` and ``node`` of the buckets with several nodes, and the bucket's smallest."""
+def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> tuple[DataFrame, Crowds]:
+    """The members of the buckets with several nodes, and which of these buckets are crowded.
+
+    A member has its ``bucket``, its ``node`` and the bucket's smallest node as ``leader``.
+    """
     width = similarity.band_hashes * BYTES_PER_HASH
     keys = [
         F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width))
@@ -138,15 +144,17 @@ def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     ]
     members = nodes.select("node", F.explode(F.array(*keys)).alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
-    return members.join(buckets.where(F.col("n") > 1).drop("n"), "bucket")
+    shared = settle(buckets.where(F.col("n") > 1))
+    crowds = Crowds(shared, "bucket", weight="n")
+    return settle(crowds.join(members, shared.drop("n"), "bucket", "node")), crowds
 
 
 def _families(members: DataFrame) -> DataFrame:
     """The node that is reached by going three times to the smallest bucket mate."""
-    steps = members.groupBy("node").agg(F.min("leader").alias("family"))
+    steps = settle(members.groupBy("node").agg(F.min("leader").alias("family")))
     families = steps
     for _ in range(2):
-        onward = families.join(steps.toDF("family", "next"), "family")
+        onward = join_evenly(families, steps.toDF("family", "next"), "family", "node")
         families = onward.select("node", F.col("next").alias("family"))
     return families
 
@@ -158,7 +166,7 @@ def _house(nodes: DataFrame, capacity: int, pools: int) -> DataFrame:
     homes = nodes.groupBy("family").agg(
         pool.otherwise(-1 - family).alias("home"), F.ceil(weight / capacity).alias("n_blocks")
     )
-    return nodes.drop("home", "n_blocks").join(homes, "family")
+    return join_evenly(nodes.drop("home", "n_blocks"), homes, "family", "node")
 
 
 def _block(cut: int = 0) -> Column:
@@ -176,10 +184,11 @@ def _split_off_components(placed: DataFrame, capacity: int) -> DataFrame:
     """Make each large component a family of its own, with an odd number; others get even ones."""
     sizes = placed.groupBy("component").agg((F.sum("weight") >= capacity * _SMALL).alias("large"))
     family = F.when(F.col("large"), 2 * F.col("component") + 1).otherwise(2 * F.col("family"))
-    return placed.join(sizes, "component").withColumn("family", family).drop("large")
+    sized = join_evenly(placed, sizes, "component", "node")
+    return sized.withColumn("family", family).drop("large")
 
 
-def _across_blocks(housed: DataFrame, members: DataFrame) -> DataFrame:
+def _across_blocks(housed: DataFrame, members: DataFrame, crowds: Crowds) -> DataFrame:
     """Pair a node's block with all blocks of each home that holds a bucket mate yet to be met."""
     located = members.join(housed, "node")
     marks = ("component", "first_block")
@@ -192,7 +201,7 @@ def _across_blocks(housed: DataFrame, members: DataFrame) -> DataFrame:
     connected, met = (F.col(mark).eqNullSafe(F.col(f"all_{mark}")) for mark in marks)
     own, other = F.col("block"), F.concat_ws("/", "host", "host_part")
     return (
-        located.join(hosts, "bucket")
+        crowds.join(located, hosts, "bucket", "node")
         .where(~connected & ~met)
         .select("node", *marks, _block().alias("block"), "host", "host_blocks")
         .distinct()
