@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from functools import reduce
 
 import pytest
@@ -81,6 +82,16 @@ def test_articles_of_all_layouts_are_found_whatever_the_partitioning(table):
     assert {row.url: row.text for row in extract_main_text(pages, known).collect()} == wanted
 
 
+def test_a_large_host_is_spread_when_wrappers_are_too_many_to_broadcast(table, shuffled_joins):
+    sites = ["opaque"] * 150 + [*LAYOUTS] * 40
+    made = [(n, f"https://{site}.example/{n}", *site_page(site, n)) for n, site in enumerate(sites)]
+    made.append((-1, None, "<p>No host", "No host"))
+    texts = extract_main_text(table([row[:3] for row in made], PAGES), broadcast_bytes=0)
+    found = texts.selectExpr("*", "spark_partition_id() as task").collect()
+    assert bag(row[:3] for row in found) == bag((n, url, text) for n, url, _, text in made)
+    assert max(Counter(row.task for row in found).values()) < 100
+
+
 def test_odd_pages(table):
     long_blocks = [prose(number, 8) for number in range(5000)]
     copied = "<nav>Menu</nav><article><h1>Same</h1><p class=lead>Lead</p><p>Text</p></article>"

@@ -17,13 +17,15 @@ from pyspark.sql import functions as F
 
 from waferline.llm import wrappers
 from waferline.llm.articles import article_blocks
+from waferline.llm.corpus import settle
+from waferline.llm.crowds import join_evenly
 from waferline.llm.markup import read_page
 from waferline.llm.ragged import portions
 from waferline.llm.tasks import PORTION_BYTES, portion_function, text_bytes
 from waferline.llm.wrappers import Term, generalise
-from waferline.sources.scratch import new_folder
 
 MAX_TERMS = 1000
+BROADCAST_WRAPPER_BYTES = 32 << 20
 
 _LANES = (2048, 32, 1)
 _DRAFTS = "host string, place long, wrapper string"
@@ -44,7 +46,9 @@ def infer_wrappers(pages: DataFrame, max_terms: int = MAX_TERMS) -> DataFrame:
     return drafts.select("host", "wrapper")
 
 
-def extract_main_text(pages: DataFrame, known: DataFrame | None = None) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, known: DataFrame | None = None, broadcast_bytes: int = BROADCAST_WRAPPER_BYTES
+) -> DataFrame:
     """Report ``page_id``, ``url`` and the ``text`` of the article, its blocks joined by spaces.
 
     ``known`` holds wrappers from ``infer_wrappers``; by default they are inferred from ``pages``. A
@@ -52,18 +56,19 @@ def extract_main_text(pages: DataFrame, known: DataFrame | None = None) -> DataF
     wrapper or a usable URL is judged by itself. Null or empty markup, or none with an article,
     gives an empty text. Pages are read whole. Every row gives one row, also a repeated one, and no
     pages give an empty report.
+
+    Wrappers of up to ``broadcast_bytes`` in all are broadcast. Beyond that the pages are shuffled
+    to them, those of a large host to many tasks, with the same result.
     """
-    if known is None:
-        # As files the wrappers have a known size, by which Spark decides whether to broadcast them.
-        folder = str(new_folder(pages.sparkSession, "wrappers"))
-        infer_wrappers(pages).hint("rebalance").write.parquet(folder)
-        known = pages.sparkSession.read.schema("host string, wrapper string").parquet(folder)
+    known = (settle(infer_wrappers(pages)) if known is None else known).select("host", "wrapper")
+    hosted = pages.select("page_id", "url", _host(), _markup())
+    (size,) = known.agg(F.sum(F.octet_length(F.concat_ws("", "host", "wrapper")))).first()
+    if (size or 0) <= broadcast_bytes:
+        wrapped = hosted.join(F.broadcast(known), "host", "left")
+    else:
+        wrapped = join_evenly(hosted, known, "host", F.struct("page_id", "url"), "left")
     extract = portion_function(_extract, "string", lambda rows: text_bytes(rows.field("html")))
-    return (
-        pages.select("page_id", "url", _host(), _markup())
-        .join(known.select("host", "wrapper"), "host", "left")
-        .select("page_id", "url", extract(F.struct("html", "wrapper")).alias("text"))
-    )
+    return wrapped.select("page_id", "url", extract(F.struct("html", "wrapper")).alias("text"))
 
 
 def _host() -> Column:
