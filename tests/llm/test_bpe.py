@@ -11,7 +11,6 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
 from tests.llm.corpora import bag, odd_rows, prose, with_clashes
-from waferline.llm import pieces
 from waferline.llm.bpe import Codec, decode_ids, encode_texts
 from waferline.llm.pieces import tokenizer_path
 from waferline.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
@@ -38,10 +37,9 @@ def test_any_text_is_encoded_and_decoded_as_by_the_library(coders, texts):
     assert codec.decode(encoded).to_pylist() == library.decode_batch(wanted, False)
 
 
-def test_words_far_longer_than_the_lookahead_and_a_tiny_cache(coders, monkeypatch):
-    monkeypatch.setattr(pieces, "_SLOTS", 5)
+def test_words_far_longer_than_the_lookahead_and_a_tiny_cache(coders):
     library = coders[2]
-    codec = Codec(library.to_str())
+    codec = Codec(library.to_str(), cache_slots=5)
     glued = prose(1, 1000).replace(" ", "").replace(".", "")
     for text in (glued, "ha" * 2001, "-" * 3001, "🙂" * 500, *(prose(n % 3, 30) for n in range(9))):
         assert codec.encode(pa.array([text])).to_pylist() == [library.encode(text).ids]

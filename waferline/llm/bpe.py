@@ -20,23 +20,26 @@ from tokenizers import Tokenizer
 
 from waferline.llm import ragged
 from waferline.llm.corpus import texts_of
-from waferline.llm.pieces import ID_TYPE, PieceCache, read_tokenizer, works_piecewise
+from waferline.llm.pieces import CACHE_SLOTS, ID_TYPE, PieceCache, read_tokenizer, works_piecewise
 from waferline.llm.tasks import id_bytes, portion_function, share, struct_of
 from waferline.llm.transducer import MergeTransducer, TextDecoder, byte_alphabet
 
 _IDS_AT_ONCE = 8192
 
 
-def encode_texts(docs: DataFrame, tokenizer_file: str, with_decoded: bool = False) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, tokenizer_file: str, with_decoded: bool = False, cache_slots: int = CACHE_SLOTS
+) -> DataFrame:
     """Report the token ``ids`` of each whole text, without special tokens, truncation or padding.
 
     Special tokens that are spelled out in a text get their ids. ``with_decoded`` adds the
     ``decoded`` ids in the same pass, which shows what the tokenizer loses. Null and empty texts
     have no ids. Each row is encoded alone, so repeated rows and repeated or null ids pass through,
-    and an empty corpus gives an empty report.
+    and an empty corpus gives an empty report. Each worker remembers up to ``cache_slots`` encoded
+    words at 64 bytes each, which trades memory for time and has no effect on the result.
     """
     spark = docs.sparkSession
-    codec = share(spark, Codec(read_tokenizer(spark, tokenizer_file)))
+    codec = share(spark, Codec(read_tokenizer(spark, tokenizer_file), cache_slots))
 
     def encode(texts: pa.Array) -> pa.StructArray:
         ids = codec().encode(texts)
@@ -62,7 +65,7 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
 class Codec:
     """Encodes and decodes Arrow columns as the tokenizer with this JSON text does."""
 
-    def __init__(self, tokenizer_json: str) -> None:
+    def __init__(self, tokenizer_json: str, cache_slots: int = CACHE_SLOTS) -> None:
         spec, library = json.loads(tokenizer_json), Tokenizer.from_str(tokenizer_json)
         model, decoder = spec["model"], spec["decoder"]
         if not (_is_plain_byte_bpe(spec) and works_piecewise(library)):
@@ -77,7 +80,7 @@ class Codec:
         self._added = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._around_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._cache = PieceCache(self._encode_pieces)
+        self._cache = PieceCache(self._encode_pieces, cache_slots)
 
         tokens = model["vocab"] | self._added
         self._separator, alphabet = (b"", byte_alphabet()) if decoder else (b" ", {})

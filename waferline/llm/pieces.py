@@ -19,13 +19,13 @@ from waferline.llm.words import byte_class, hash_windows
 from waferline.sources.files import SharedPath
 
 ID_TYPE = np.dtype(np.int32)
+CACHE_SLOTS = 1_500_007
 
 _SPACE = byte_class(rb"[ \t-\r]")
 _LETTER = byte_class(rb"[A-Za-z]")
 _STOP = byte_class(rb"[.,]")
 _PIECES_AT_ONCE = 200
 # A slot of the cache has room for a piece with its length, and for its ids: 64 bytes in all.
-_SLOTS = 1_500_007
 _KEY_BYTES = 24
 _SLOT_IDS = 10
 
@@ -72,11 +72,16 @@ class PieceCache:
     """Encodes texts with a function from pieces to their ids, given as bytes of ``ID_TYPE``.
 
     The function gets pieces that, put together as a text, would be cut at the same places again.
-    Short ones are remembered in a table of fixed size, where each displaces what was in its slot.
+    Short ones are remembered in ``slots`` slots, where each displaces what was there before.
     """
 
-    def __init__(self, encode_pieces: Callable[[Sequence[str]], Sequence[bytes]]) -> None:
+    def __init__(
+        self, encode_pieces: Callable[[Sequence[str]], Sequence[bytes]], slots: int = CACHE_SLOTS
+    ) -> None:
+        if slots < 1:
+            raise ValueError("the cache needs at least one slot")
         self._encode_pieces = encode_pieces
+        self._shape = slots, _KEY_BYTES + _SLOT_IDS * ID_TYPE.itemsize
         self._table: np.ndarray | None = None
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -90,7 +95,7 @@ class PieceCache:
 
     def _look_up(self, pieces: pa.Array) -> pa.Array:
         if self._table is None:
-            self._table = np.zeros((_SLOTS, _KEY_BYTES + _SLOT_IDS * ID_TYPE.itemsize), np.uint8)
+            self._table = np.zeros(self._shape, np.uint8)
         keys, lengths = _padded(pieces, _KEY_BYTES, 0)
         keys[:, -1] = np.minimum(lengths, _KEY_BYTES)
         words = keys.view(np.uint64)

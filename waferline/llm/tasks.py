@@ -1,6 +1,9 @@
 """Running NumPy steps inside tasks, on portions of bounded size."""
 
+import ctypes
+import gc
 import pickle
+import sys
 from collections.abc import Callable, Iterator
 from typing import TypeVar
 
@@ -63,7 +66,16 @@ def share(spark: SparkSession, value: Value) -> Callable[[], Value]:
     def fetch() -> Value:
         held = broadcast.value
         if "packed" in held:
+            _release_memory()
             held["value"] = pickle.loads(held.pop("packed"))
         return held["value"]
 
     return fetch
+
+
+def _release_memory() -> None:
+    """Give back what earlier jobs left in this worker, which Spark reuses from job to job."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(ctypes.c_size_t(0))
