@@ -17,6 +17,9 @@ from waferline.llm.queries import WORD_TOKENIZER, read_table
 from waferline.llm.repeats import remove_repeats
 from waferline.sources.scratch import new_folder
 
+# 32 MB per worker. By the last stage the executors' heaps have grown, which leaves Python less room.
+WORD_CACHE_SLOTS = 500_009
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
@@ -43,7 +46,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document's ``doc_id``, ``n_tokens`` and token ``ids``."""
-    encoded = encode_texts(docs, tokenizer_path(WORD_TOKENIZER))
+    encoded = encode_texts(docs, tokenizer_path(WORD_TOKENIZER), cache_slots=WORD_CACHE_SLOTS)
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
 
 
