@@ -155,6 +155,23 @@ def test_alignment_loses_no_block_of_any_page(pages):
         assert len(chosen) == len(set(chosen))
 
 
-def test_an_overgrown_wrapper_keeps_its_common_terms():
-    pages = [f"<p>text</p><div class=c{number}>rare</div>" for number in range(30)]
-    assert wrappers.trimmed(inferred(*pages), 20).expression() == "<html><p>#text</p></html>"
+def test_a_layout_gives_the_same_texts_however_large_its_template(table):
+    made = []
+    for boxes in (5, 700):
+        links = "".join(f'<div class=m{box}><a href="/">Link</a></div>' for box in range(boxes))
+        for number in range(40):
+            html, text = site_page("opaque", number)
+            html = html.replace("<body>", f"<body><div class=k0>{links}</div>")
+            made.append((number, f"https://boxes{boxes}.example/{number}", html, text))
+    pages = table([row[:3] for row in made], PAGES)
+    assert bag(extract_main_text(pages).collect()) == bag((n, u, text) for n, u, _, text in made)
+    known = [wrappers.from_json(row.wrapper) for row in infer_wrappers(pages).collect()]
+    small, large = sorted(len(list(wrapper.walk())) for wrapper in known)
+    assert small < 1000 < large
+
+
+def test_a_large_wrapper_keeps_its_common_and_its_rare_terms(table):
+    made = [(n, "//a.example", f"<p>text</p><div class=c{n}>rare</div>") for n in range(600)]
+    wrapper = wrappers.from_json(infer_wrappers(table(made, PAGES)).first().wrapper)
+    rare = {f"div c{number}": 1 for number in range(600)}
+    assert {term.label: term.count for term in wrapper.children} == {"p": 600} | rare

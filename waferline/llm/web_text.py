@@ -7,7 +7,7 @@ partitioning.
 """
 
 from collections.abc import Iterator
-from functools import lru_cache, reduce
+from functools import reduce
 from itertools import groupby
 
 import pyarrow as pa
@@ -24,25 +24,23 @@ from waferline.llm.ragged import portions
 from waferline.llm.tasks import PORTION_BYTES, portion_function, text_bytes
 from waferline.llm.wrappers import Term, generalise
 
-MAX_TERMS = 1000
 BROADCAST_WRAPPER_BYTES = 32 << 20
 
 _LANES = (2048, 32, 1)
 _DRAFTS = "host string, place long, wrapper string"
-_ROWS_AT_ONCE = 256
 
 
-def infer_wrappers(pages: DataFrame, max_terms: int = MAX_TERMS) -> DataFrame:
+def infer_wrappers(pages: DataFrame) -> DataFrame:
     """The ``wrapper`` of each ``host`` among pages with ``url`` and ``html``, as JSON.
 
-    ``wrappers.from_json(text).expression()`` shows one. A wrapper that outgrows ``max_terms``
-    forgets its rarest terms; pages that have those are still extracted in full. Pages without a
-    host belong to no site and give no wrapper.
+    ``wrappers.from_json(text).expression()`` shows one. A wrapper keeps every term of its host's
+    pages, so it grows with the variety of their markup, and it must fit in one row. Pages without
+    a host belong to no site and give no wrapper.
     """
     hosted = pages.select(_host(), _markup()).where(F.col("host") != "")
     drafts = hosted.mapInArrow(_add_up_shapes, _DRAFTS)
     for lanes in _LANES:
-        drafts = _align_in_lanes(drafts, lanes, max_terms)
+        drafts = _align_in_lanes(drafts, lanes)
     return drafts.select("host", "wrapper")
 
 
@@ -92,7 +90,7 @@ def _add_up_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield from _batches((*key, draft) for key, draft in drafts.items())
 
 
-def _align_in_lanes(drafts: DataFrame, lanes: int, max_terms: int) -> DataFrame:
+def _align_in_lanes(drafts: DataFrame, lanes: int) -> DataFrame:
     """Generalise each host's drafts into one per lane, streaming them in order of place."""
 
     def aligned(rows: Iterator[dict]) -> Iterator[tuple[str, int, Term]]:
@@ -101,9 +99,7 @@ def _align_in_lanes(drafts: DataFrame, lanes: int, max_terms: int) -> DataFrame:
                 reduce(generalise, (wrappers.from_json(row["wrapper"]) for row in alike))
                 for _, alike in groupby(members, lambda row: row["place"])
             )
-            wrapper = wrappers.trimmed(next(shapes), max_terms)
-            for shape in shapes:
-                wrapper = wrappers.trimmed(generalise(wrapper, shape), max_terms)
+            wrapper = reduce(generalise, shapes)
             yield host, lane, wrappers.finished(wrapper) if lanes == 1 else wrapper
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,16 +110,28 @@ def _align_in_lanes(drafts: DataFrame, lanes: int, max_terms: int) -> DataFrame:
 
 
 def _batches(drafts: Iterator[tuple[str, int, Term]]) -> Iterator[pa.RecordBatch]:
-    for _, numbered in groupby(enumerate(drafts), lambda item: item[0] // _ROWS_AT_ONCE):
-        hosts, places, terms = zip(*(draft for _, draft in numbered), strict=True)
-        written = [wrappers.to_json(term) for term in terms]
-        yield pa.record_batch({"host": hosts, "place": places, "wrapper": written})
+    rows, size = [], 0
+    for host, place, term in drafts:
+        rows.append({"host": host, "place": place, "wrapper": wrappers.to_json(term)})
+        size += len(rows[-1]["wrapper"])
+        if size >= PORTION_BYTES:
+            yield pa.RecordBatch.from_pylist(rows)
+            rows, size = [], 0
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows)
 
 
 def _extract(rows: pa.StructArray) -> pa.Array:
-    load, texts = lru_cache(maxsize=_ROWS_AT_ONCE)(wrappers.from_json), []
-    for markup, wrapper in zip(*(field.to_pylist() for field in rows.flatten()), strict=True):
-        page, blocks = read_page(markup, keep_blocks=True)
-        matched = generalise(load(wrapper), page) if wrapper else page
-        texts.append(" ".join(blocks[number] for number in article_blocks(matched)))
+    """The text of each page. Wrappers can be large, so just one is unpacked at a time."""
+    markups, written = rows.flatten()
+    sites: dict[str | None, list[int]] = {}
+    for at, site in enumerate(written):
+        sites.setdefault(site.as_py(), []).append(at)
+    texts = [""] * len(rows)
+    for site, members in sites.items():
+        wrapper = wrappers.from_json(site) if site else None
+        for at in members:
+            page, blocks = read_page(markups[at].as_py(), keep_blocks=True)
+            matched = generalise(wrapper, page) if wrapper else page
+            texts[at] = " ".join(blocks[number] for number in article_blocks(matched))
     return pa.array(texts, pa.string())

@@ -111,19 +111,6 @@ def finished(term: Term) -> Term:
     return term._replace(children=tuple(map(finished, term.children)), sample=(), variety=variety)
 
 
-def trimmed(wrapper: Term, max_terms: int) -> Term:
-    """The wrapper, without its rarest terms if it has more than ``max_terms``."""
-    counts = sorted((term.count for term in wrapper.walk()), reverse=True)
-    if len(counts) <= max_terms:
-        return wrapper
-
-    def common(term: Term) -> Term:
-        kept = (common(child) for child in term.children if child.count > counts[max_terms // 2])
-        return term._replace(children=tuple(kept))
-
-    return common(wrapper)
-
-
 def to_json(term: Term) -> str:
     return json.dumps(term, separators=(",", ":"))
 
