@@ -175,3 +175,26 @@ def test_a_large_wrapper_keeps_its_common_and_its_rare_terms(table):
     wrapper = wrappers.from_json(infer_wrappers(table(made, PAGES)).first().wrapper)
     rare = {f"div c{number}": 1 for number in range(600)}
     assert {term.label: term.count for term in wrapper.children} == {"p": 600} | rare
+
+
+def extracted(*pages):
+    wrapper = wrappers.from_json(wrappers.to_json(wrappers.finished(inferred(*pages))))
+    return [
+        " ".join(blocks[number] for number in article_blocks(wrappers.generalise(wrapper, page)))
+        for page, blocks in (read_page(markup, True) for markup in pages)
+    ]
+
+
+@pytest.mark.parametrize("depth", [1, 39, 40, 3000])
+@pytest.mark.parametrize("frame", ["<div>", "<div class=frame><nav>Menu</nav>"])
+def test_furniture_stays_out_at_any_depth(frame, depth):
+    texts = [prose(number, 60) for number in range(3)]
+    boxes = "<nav><p>Menu</nav><aside><p>Aside</aside><div class=comments><p>Reply</div>"
+    assert extracted(*(f"{frame * depth}<p>{text}</p>{boxes}" for text in texts)) == texts
+    assert extracted(f"{frame * depth}<p>{texts[0]}</p>{boxes}") == texts[:1]
+
+
+@pytest.mark.parametrize("depth", [20, 2000])
+def test_boxes_of_text_without_end_tags_are_read_whole(depth):
+    texts = [prose(number, 8) for number in range(depth)]
+    assert extracted("".join(f"<div class=part>{text}" for text in texts)) == [" ".join(texts)]

@@ -8,10 +8,12 @@ comments are lists of records. Tags and class names count as well where they say
 import math
 
 from waferline.llm.markup import HEADINGS, PARAGRAPHS, is_furniture
-from waferline.llm.wrappers import REPEAT, TEXT, Term
+from waferline.llm.wrappers import REPEAT, TEXT, Nested, Term, unwind
 
 _PROSE = PARAGRAPHS | {TEXT, "ul", "ol", "dl", "figure"}
 _RUNNING_TEXT = _PROSE - {"tr", "td"}
+_MARKS = ("main", "h1", "p")
+_HEADLINE = "headline"
 # Shares of a parent's weight or variety, and the matches needed before variety means anything.
 _OWN_TEXT_SHARE = 0.2
 _STOCK_SHARE = 0.35
@@ -20,15 +22,20 @@ _ENOUGH_MATCHES = 3
 
 def article_blocks(page: Term) -> list[int]:
     """The numbers of the article's blocks, given the page generalised with its site's wrapper."""
-    return sorted(_Search(page).descend(page))
+    return sorted(unwind(_Search(page).descend(page)))
 
 
 class _Search:
     def __init__(self, page: Term) -> None:
         self._page_chars = page.chars / page.count
         self._weights: dict[int, float] = {}
+        self._marks: dict[int, set[str]] = {}
+        self._record_chars: dict[int, int] = {}
+        self._furniture: set[int] = set()
+        for term in reversed(list(page.walk())):
+            self._measure(term)
 
-    def descend(self, term: Term) -> list[int]:
+    def descend(self, term: Term) -> Nested[list[int]]:
         """Follow the weight down to the element that holds running text, minding a headline."""
         parts = [child for child in term.children if self._wanted(child)]
         if not parts:
@@ -36,62 +43,87 @@ class _Search:
         best = max(parts, key=self._weight)
         own = sum(self._weight(part) for part in parts if _is_running_text(part))
         enough = sum(map(self._weight, parts)) * (0.5 if term.label == "html" else _OWN_TEXT_SHARE)
-        if term.tag == "article" or _is_running_text(best) or own > enough:
-            return self._collect(term, term)
         named = " " in best.label
+        # Boxes of text that lack their end tags lie one inside the other, and belong together.
+        continued = own > 0 and named and best.label == term.label
+        if term.tag == "article" or _is_running_text(best) or own > enough or continued:
+            return self._collect(term, term)
         bodies = [part for part in parts if part is best or (named and part.label == best.label)]
-        blocks = [block for body in bodies for block in self.descend(body)]
-        if not _headlines(best):
+        blocks = []
+        for body in bodies:
+            blocks += yield self.descend(body)
+        if _HEADLINE not in self._marks[id(best)]:
             earlier = term.children[: next(i for i, c in enumerate(term.children) if c is best)]
             titles = [title for part in earlier for title in _headlines(part)]
             titles = [title for title in titles if self._is_title(title, parts, best)]
             blocks += self._collect(titles[-1], best) if titles else []
         return blocks
 
-    def _collect(self, term: Term, article: Term) -> list[int]:
+    def _collect(self, top: Term, article: Term) -> list[int]:
         """The blocks below a term of the article, less those of whatever was inserted into it."""
-        blocks = list(term.blocks)
-        for child in term.children:
-            minor = 2 * child.chars / child.count < article.chars / article.count
-            if not self._wanted(child):
-                titles = _headlines(child) if "header" in child.label.split(" ") else []
-                blocks += (block for title in titles for block in self._collect(title, article))
-            elif not (minor and _is_inserted(child, article)) and not _is_thread(child, term):
-                blocks += self._collect(child, article)
+        blocks, waiting = [], [top]
+        while waiting:
+            term = waiting.pop()
+            blocks += term.blocks
+            for child in term.children:
+                minor = 2 * child.chars / child.count < article.chars / article.count
+                if not self._wanted(child):
+                    waiting += _headlines(child) if "header" in child.label.split(" ") else []
+                elif not (minor and _is_inserted(child, article) or self._is_thread(child, term)):
+                    waiting.append(child)
         return blocks
 
     def _is_title(self, title: Term, parts: list[Term], article: Term) -> bool:
         """Whether a heading before the article is its headline and not the name of the site."""
         if title.count >= _ENOUGH_MATCHES:
             return not _is_stock(title, article)
-        return any(title in _headlines(part) for part in parts)
+        return any(title is other for part in parts for other in _headlines(part))
+
+    def _is_thread(self, term: Term, parent: Term) -> bool:
+        """Whether a term is mainly a list of records that follows running text, as comments do."""
+        if 2 * self._record_chars[id(term)] <= term.chars:
+            return False
+        earlier = parent.children[: next(i for i, c in enumerate(parent.children) if c is term)]
+        return any("p" in self._marks[id(part)] for part in earlier)
 
     def _wanted(self, term: Term) -> bool:
-        return term.blocks is not None and not self._is_furniture(term)
+        return term.blocks is not None and id(term) not in self._furniture
 
     def _is_furniture(self, term: Term) -> bool:
         """Go by tag and names, unless they are on a frame around the article itself."""
         if not is_furniture(term.label):
             return False
         holds_most = 2 * term.chars / term.count > self._page_chars
-        marks = {inner.tag for inner in term.walk()} if holds_most else set()
+        marks = self._marks[id(term)] if holds_most else set()
         return not ("main" in marks or {"h1", "p"} <= marks)
 
     def _weight(self, term: Term) -> float:
         """About how many characters of fresh prose a match of the term holds."""
-        if id(term) not in self._weights:
-            if term.label == TEXT:
-                weight = term.chars / term.count * math.sqrt(term.variety)
-            else:
-                parts = [part for part in term.children if not self._is_furniture(part)]
-                weight = sum([self._weight(part) * part.count for part in parts]) / term.count
-            if _is_records(term):
-                weight /= 10
-            elif term.tag in ("article", "main"):
-                weight = 4 * weight + 1
-            self._weights[id(term)] = weight
         return self._weights[id(term)]
 
+    def _measure(self, term: Term) -> None:
+        """Note a term's weight, telling tags and largest list of records, after its children's."""
+        key, tag = id(term), term.tag
+        marks, record_chars, weights = {tag} if tag in _MARKS else set(), 0, []
+        if tag == "h1" and term.blocks is not None:
+            marks.add(_HEADLINE)
+        for part in term.children:
+            marks |= self._marks[id(part)]
+            record_chars = max(record_chars, self._record_chars[id(part)])
+            if id(part) not in self._furniture:
+                weights.append(self._weight(part) * part.count)
+        if tag == TEXT:
+            weight = term.chars / term.count * math.sqrt(term.variety)
+        else:
+            weight = sum(weights) / term.count
+        if _is_records(term):
+            weight, record_chars = weight / 10, max(record_chars, term.chars)
+        elif tag in ("article", "main"):
+            weight = 4 * weight + 1
+        self._weights[key], self._marks[key], self._record_chars[key] = weight, marks, record_chars
+        if tag != TEXT and self._is_furniture(term):
+            self._furniture.add(key)
+
 
 def _headlines(term: Term) -> list[Term]:
     return [inner for inner in term.walk() if inner.tag == "h1" and inner.blocks is not None]
@@ -120,14 +152,6 @@ def _is_records(term: Term) -> bool:
     )
 
 
-def _is_thread(term: Term, parent: Term) -> bool:
-    """Whether a term is mainly a list of records that follows running text, as comments do."""
-    if not any(_is_records(inner) and 2 * inner.chars > term.chars for inner in term.walk()):
-        return False
-    earlier = parent.children[: next(i for i, c in enumerate(parent.children) if c is term)]
-    return any(inner.tag == "p" for part in earlier for inner in part.walk())
-
-
 def _is_stock(term: Term, article: Term) -> bool:
     return term.count >= _ENOUGH_MATCHES and term.variety <= _STOCK_SHARE * article.variety
 

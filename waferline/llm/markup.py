@@ -3,6 +3,7 @@
 import html
 import re
 import zlib
+from collections import defaultdict
 from itertools import groupby
 from operator import attrgetter
 from string import digits
@@ -41,7 +42,6 @@ FURNITURE_WORDS = frozenset(
     "sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 
-_DEEPEST = 40
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
       | <(script|style|title|textarea|noscript|template|iframe)(?![\w-]).*?(?:</\1\s*>|\Z)
@@ -57,8 +57,8 @@ def read_page(markup: str, keep_blocks: bool) -> tuple[Term, list[str]]:
     """The expression of a page and its blocks of text, with references decoded and spaces evened.
 
     Inline tags vanish, and so do comments, scripts and styles. Missing end tags are supplied and
-    stray ones ignored. With ``keep_blocks`` the terms point at their texts; without, they sample
-    them.
+    stray ones ignored. Elements nest to any depth. With ``keep_blocks`` the terms point at their
+    texts; without, they sample them.
     """
     builder, read = _Builder(keep_blocks), 0
     for match in _MARKUP.finditer(markup):
@@ -106,6 +106,7 @@ class _Builder:
         self._keep_blocks = keep_blocks
         self._tags, self._labels = [""], ["html"]
         self._children: list[list[Term]] = [[]]
+        self._open: dict[str, int] = defaultdict(int)
         self._pieces: list[str] = []
         self._link_chars, self._in_link = 0, False
 
@@ -126,13 +127,13 @@ class _Builder:
             self._begin(tag, _label(tag, attributes))
             if attributes.endswith("/"):
                 self.close(tag)
-        elif tag == "span" and (tag in self._tags or is_furniture(_label(tag, attributes))):
+        elif tag == "span" and (self._open[tag] or is_furniture(_label(tag, attributes))):
             self._begin(tag, _label(tag, attributes))
 
     def close(self, tag: str) -> None:
         if tag == "a":
             self._in_link = False
-        elif tag in self._tags:
+        elif self._open[tag]:
             self._end_block()
             while self._end_element() != tag:
                 pass
@@ -151,9 +152,7 @@ class _Builder:
             inner in ("p", "head") and tag not in _WITHIN_PARAGRAPH
         ):
             self._end_element()
-        # Elements nested deeper than any real layout become siblings.
-        if len(self._tags) > _DEEPEST:
-            self._end_element()
+        self._open[tag] += 1
         self._tags.append(tag)
         self._labels.append(label)
         self._children.append([])
@@ -174,6 +173,7 @@ class _Builder:
         element = self._element(self._labels.pop(), self._children.pop())
         self._children[-1].append(element)
         self._in_link = False
+        self._open[self._tags[-1]] -= 1
         return self._tags.pop()
 
     def _element(self, label: str, children: list[Term]) -> Term:

@@ -8,16 +8,19 @@ they have matched, from which the main text is told later.
 """
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Generator, Iterator, Sequence
 from difflib import SequenceMatcher
 from itertools import chain
-from typing import NamedTuple
+from typing import Any, NamedTuple, TypeVar
 
 TEXT, REPEAT = "#text", "+"
 
 _LONGEST_ROUND = 4
 _SAMPLE_SIZE = 32
 
+Result = TypeVar("Result")
+Nested = Generator[Generator, Any, Result]
+
 
 class Term(NamedTuple):
     """An element with its ``children``, a ``TEXT`` slot, or a ``REPEAT`` of its children.
@@ -50,17 +53,26 @@ class Term(NamedTuple):
 
     def expression(self) -> str:
         """The regular expression in writing."""
-        written = "".join([child.expression() for child in self.children])
-        if self.label == TEXT:
-            written = TEXT
-        elif self.label == REPEAT:
-            written = f"({written})+"
-        else:
-            written = f"<{self.label}>{written}</{self.tag}>"
-        return f"({written})?" if self.optional else written
+        written: list[str] = []
+        waiting: list[Term | str] = [self]
+        while waiting:
+            term = waiting.pop()
+            if isinstance(term, str):
+                written.append(term)
+                continue
+            if term.label == TEXT:
+                start, end = TEXT, ""
+            elif term.label == REPEAT:
+                start, end = "(", ")+"
+            else:
+                start, end = f"<{term.label}>", f"</{term.tag}>"
+            written.append(f"({start}" if term.optional else start)
+            waiting.append(f"{end})?" if term.optional else end)
+            waiting += term.children[::-1]
+        return "".join(written)
 
     def walk(self) -> Iterator["Term"]:
-        """This term and all below it."""
+        """This term and all below it: parents before their children, and last children first."""
         waiting = [self]
         while waiting:
             term = waiting.pop()
@@ -68,14 +80,34 @@ class Term(NamedTuple):
             yield term
 
 
+def unwind(call: Nested[Result]) -> Result:
+    """Run a generator that yields its recursive calls and is sent their results.
+
+    The calls wait in a list, because pages can be nested deeper than Python's stack allows.
+    """
+    calls, result = [call], None
+    while calls:
+        try:
+            calls.append(calls[-1].send(result))
+            result = None
+        except StopIteration as returned:
+            calls.pop()
+            result = returned.value
+    return result
+
+
 def generalise(*terms: Term) -> Term:
     """The term that matches all that any of several terms with the same token does."""
+    return terms[0] if len(terms) == 1 else unwind(_generalise(terms))
+
+
+def _generalise(terms: Sequence[Term]) -> Nested[Term]:
     if len(terms) == 1:
         return terms[0]
     labels, children, optional, counts, chars, links, samples, varieties, blocks = zip(*terms)
     return Term(
         labels[0],
-        _align_all(children) if any(children) else (),
+        (yield _align_all(children)) if any(children) else (),
         any(optional),
         sum(counts),
         sum(chars),
@@ -103,34 +135,57 @@ def repeat(rounds: Sequence[Sequence[Term]]) -> Term:
     )
 
 
-def finished(term: Term) -> Term:
+def finished(wrapper: Term) -> Term:
     """The wrapper with its samples replaced by the varieties that they show."""
-    full = len(term.sample) == _SAMPLE_SIZE
-    distinct = (_SAMPLE_SIZE - 1) * 2**32 / term.sample[-1] if full else len(term.sample)
-    variety = float(f"{min(1.0, distinct / term.count):.2g}") if distinct else 1.0
-    return term._replace(children=tuple(map(finished, term.children)), sample=(), variety=variety)
+    return _nested([term._replace(sample=(), variety=_variety(term)) for term in _flat(wrapper)])
 
 
 def to_json(term: Term) -> str:
-    return json.dumps(term, separators=(",", ":"))
+    return json.dumps(_flat(term), separators=(",", ":"))
 
 
 def from_json(text: str) -> Term:
-    def build(fields: list) -> Term:
-        term = Term(*fields)
-        return term._replace(children=tuple(map(build, term.children)), sample=tuple(term.sample))
+    return _nested(json.loads(text))
+
+
+def _variety(term: Term) -> float:
+    full = len(term.sample) == _SAMPLE_SIZE
+    distinct = (_SAMPLE_SIZE - 1) * 2**32 / term.sample[-1] if full else len(term.sample)
+    return float(f"{min(1.0, distinct / term.count):.2g}") if distinct else 1.0
+
 
-    return build(json.loads(text))
+def _flat(wrapper: Term) -> list[Term]:
+    """All terms in the order of ``walk``, each with the number of its children in their place."""
+    return [Term(term.label, len(term.children), *term[2:]) for term in wrapper.walk()]
+
+
+def _nested(flat: Sequence[Sequence]) -> Term:
+    built: list[Term] = []
+    for label, size, *matches, sample, variety, blocks in reversed(flat):
+        first = len(built) - size
+        children = tuple(built[first:])
+        built[first:] = [Term(label, children, *matches, tuple(sample), variety, blocks)]
+    return built[0]
+
+
+def _zip_terms(*sequences: Sequence[Term]) -> Nested[tuple[Term, ...]]:
+    """Generalise sequences of equal tokens, place by place."""
+    merged = []
+    for terms in zip(*sequences):
+        merged.append((yield from _generalise(terms)))
+    return tuple(merged)
 
 
-def _align_all(sequences: Sequence[Sequence[Term]]) -> tuple[Term, ...]:
+def _align_all(sequences: Sequence[Sequence[Term]]) -> Nested[tuple[Term, ...]]:
     if len(set(map(_tokens, sequences))) == 1:
-        return tuple(map(generalise, *sequences))
+        return (yield from _zip_terms(*sequences))
     half = len(sequences) // 2
-    return _align(_align_all(sequences[:half]), _align_all(sequences[half:]))
+    left = yield _align_all(sequences[:half])
+    right = yield _align_all(sequences[half:])
+    return (yield from _align(left, right))
 
 
-def _align(left: Sequence[Term], right: Sequence[Term]) -> tuple[Term, ...]:
+def _align(left: Sequence[Term], right: Sequence[Term]) -> Nested[tuple[Term, ...]]:
     """Generalise two sequences, resolving mismatches by repeated groups before optional ones."""
     known = dict.fromkeys(
         _tokens(term.children) for term in (*left, *right) if term.label == REPEAT
@@ -138,11 +193,11 @@ def _align(left: Sequence[Term], right: Sequence[Term]) -> tuple[Term, ...]:
     bodies, tried = sorted(filter(None, known), key=lambda body: len(str(body))), set()
     while True:
         for body in bodies:
-            left, right = _fold(left, body), _fold(right, body)
+            left, right = (yield from _fold(left, body)), (yield from _fold(right, body))
         tried.update(bodies)
         sides = _tokens(left), _tokens(right)
         if sides[0] == sides[1]:
-            return tuple(map(generalise, left, right))
+            return (yield from _zip_terms(left, right))
         steps = SequenceMatcher(None, *sides).get_opcodes()
         bodies = [body for body in dict.fromkeys(_squares(*sides, steps)) if body not in tried]
         if not bodies:
@@ -151,7 +206,7 @@ def _align(left: Sequence[Term], right: Sequence[Term]) -> tuple[Term, ...]:
     for kind, left_start, left_end, right_start, right_end in steps:
         own, other = left[left_start:left_end], right[right_start:right_end]
         if kind == "equal":
-            merged += map(generalise, own, other)
+            merged += yield from _zip_terms(own, other)
         else:
             merged += (term._replace(optional=True) for term in (*own, *other))
     return tuple(merged)
@@ -173,7 +228,7 @@ def _squares(left: tuple, right: tuple, steps: list[tuple]) -> Iterator[tuple[st
                         yield tokens[seam : seam + size]
 
 
-def _fold(terms: Sequence[Term], body: tuple[str, ...]) -> list[Term]:
+def _fold(terms: Sequence[Term], body: tuple[str, ...]) -> Nested[list[Term]]:
     """Replace each run of rounds with the tokens ``body``, grouped already or not, by one group."""
     tokens, folded, run, at = _tokens(terms), [], [], 0
     while at < len(terms) or run:
@@ -187,7 +242,8 @@ def _fold(terms: Sequence[Term], body: tuple[str, ...]) -> list[Term]:
             folded.append(run.pop())
         elif run:
             optional, count = all(term.optional for term in run), max(term.count for term in run)
-            folded.append(generalise(*run)._replace(optional=optional, count=count))
+            group = yield from _generalise(run)
+            folded.append(group._replace(optional=optional, count=count))
             run = []
         else:
             folded.append(terms[at])
