@@ -1,10 +1,14 @@
 """The toxicity model. Texts, insults and misspellings are made up for these tests."""
 
+import random
+import string
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import odd_rows, prose, with_clashes
-from waferline.llm.subwords import Training
+from waferline.llm.subwords import SubwordClassifier, Training
 from waferline.llm.toxicity import fit_toxicity, score_toxicity
 
 LABELS = "doc_id long, toxic int"
@@ -45,3 +49,15 @@ def test_without_labels_or_with_one_class(table):
     for labels, low, high in (([], 0.5, 0.5), ([(1, 0)], 0, 0.1)):
         model = fit_toxicity(docs, table(labels, LABELS), training=SMALL)
         assert low <= score_toxicity(docs, model).first().score <= high
+
+
+def test_a_rare_insult_counts_beside_thousands_of_more_telling_ngrams():
+    dice = random.Random(0)
+    common = ["".join(dice.choices(string.ascii_lowercase, k=14)) for _ in range(100)]
+    endings = common * 30 + ["dunderpate"] * 15 + [""] * 3000
+    texts = pa.array([f"{prose(n, 8)} {ending}" for n, ending in enumerate(endings)])
+    labels = np.array([int(bool(ending)) for ending in endings])
+    model = SubwordClassifier(texts, labels, np.ones(len(labels)), Training())
+    unseen = [f"{prose(9000, 8)} {ending}" for ending in ("", "dunderpate", *common)]
+    assert (model.probabilities(pa.array(unseen)) >= 0.5).tolist() == [False] + [True] * 101
+    assert len(model.embeddings) > 4000

@@ -23,14 +23,13 @@ _REACH = 100.0
 class Training:
     """The size of the model and the course of its training.
 
-    The ``max_embeddings`` n-grams whose rates differ most surely between the classes get an
+    Every n-gram whose rates differ between the classes by more than two standard errors gets an
     embedding, and all others share the zero vector. They are sought in ``2 ** hash_bits`` counters.
     """
 
     shortest: int = 3
     longest: int = 7
     hash_bits: int = 23
-    max_embeddings: int = 4000
     dimensions: int = 16
     steps: int = 150
     learning_rate: float = 0.1
@@ -97,14 +96,14 @@ class SubwordClassifier:
         for owners, hashes in self._ngrams(words.vocabulary):
             for label in (0, 1):
                 np.add.at(counts[label], self._bucket(hashes), per_word[label][owners])
-        totals, limit = counts.sum(axis=1, keepdims=True) + 1, self._training.max_embeddings
+        totals = counts.sum(axis=1, keepdims=True) + 1
         seen = np.flatnonzero(counts[0] + counts[1] > 1)
-        slots = self._marked(seen[_most_salient(counts[:, seen], totals, limit)[0]])
+        slots = self._marked(seen[_salient(counts[:, seen], totals)[0]])
 
         owners, hashes, _ = self._ngrams_in(slots, words.vocabulary)
         examples, kinds = ragged.distinct(hashes)
         counts = np.stack([np.bincount(kinds, per_word[label][owners]) for label in (0, 1)])
-        best, salience = _most_salient(counts, totals, limit)
+        best, salience = _salient(counts, totals)
         return hashes[examples[best]], salience
 
     def _ngrams_in(self, slots: np.ndarray, vocabulary: pa.Array) -> tuple[np.ndarray, ...]:
@@ -156,13 +155,12 @@ class _Bags:
         return pulled
 
 
-def _most_salient(counts: np.ndarray, totals: np.ndarray, limit: int) -> tuple[np.ndarray, ...]:
-    """The columns whose log ratio of the classes' rates, less two standard errors, is largest."""
+def _salient(counts: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The columns whose log ratio of the classes' rates, less two standard errors, is above 0."""
     counts = counts + 2 * totals / totals.sum()
     rates = np.log(counts / totals)
     salience = np.abs(rates[1] - rates[0]) - 2 * np.sqrt((1 / counts).sum(axis=0))
     best = np.flatnonzero(salience > 0)
-    best = np.sort(best[np.argsort(-salience[best], kind="stable")[:limit]])
     return best, salience[best]
 
 
