@@ -19,6 +19,16 @@ def or_empty(entries: Column) -> Column:
     return F.coalesce(entries, F.array().cast(WAFER_MAP_TYPE))
 
 
+def packed(dies: Column) -> Column:
+    """The dies as one array per field, which takes far less room in a shuffle."""
+    return entry(dies.x, dies.y, dies.rh)
+
+
+def unpacked(fields: Column) -> Column:
+    """The dies that were ``packed``."""
+    return F.arrays_zip(fields.x.alias("x"), fields.y.alias("y"), fields.rh.alias("rh"))
+
+
 def is_usable(x: Column, y: Column, value: Column) -> Column:
     """True for a reading that can be placed and computed with."""
     return x.isNotNull() & y.isNotNull() & is_finite(value)

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waferline.operators.lanes import LANE, into_lanes
 from waferline.operators.maps import resolve_dies
 from waferline.schema import MAP_KEY, VALUE
+from waferline.session import tasks_for
 
 
 def measurement_correlation(points: DataFrame) -> DataFrame:
@@ -13,13 +15,16 @@ def measurement_correlation(points: DataFrame) -> DataFrame:
     It is null where either measurement never varies. Repeats are resolved first, so what is
     gathered per die is one value for each measurement of the test program.
     """
-    site = [name for name in MAP_KEY if name != "measurement_name"] + ["x", "y"]
+    run = [name for name in MAP_KEY if name != "measurement_name"]
+    # Gathering makes Spark sort the dies, which is far quicker behind a leading hash.
+    site = [F.xxhash64(LANE, "x", "y"), LANE, *run, "x", "y"]
+    dies = resolve_dies(points.dropna(subset=["chip", "measurement_name"]))
     reading = F.struct(F.col("measurement_name").alias("name"), F.col(VALUE).alias("value"))
     count, a, b = F.array_size("readings"), F.col("a.value"), F.col("b.value")
     varies = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
     pearson = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
     return (
-        resolve_dies(points.dropna(subset=["chip", "measurement_name"]))
+        into_lanes(dies, tasks_for(points), run)
         .groupBy(*site)
         .agg(F.sort_array(F.collect_list(reading)).alias("readings"))
         .where(count > 1)

@@ -9,6 +9,7 @@ from waferline.functions.numeric import clamp
 from waferline.operators.grid import chip_grid
 from waferline.operators.joins import attach_chip_limits
 from waferline.schema import LIMITS, MAP_KEY
+from waferline.session import tasks_for
 from waferline.sources.scratch import checkpoint
 
 
@@ -30,7 +31,7 @@ def map_coverage(dies: DataFrame, limits: DataFrame) -> DataFrame:
     """
     measured = F.col("measured_cells")
     lines = (
-        attach_chip_limits(dies, limits, required=True)
+        attach_chip_limits(dies.repartition(tasks_for(dies), *MAP_KEY), limits, required=True)
         .groupBy(*MAP_KEY, *LIMITS, "y")
         .agg(
             F.min("x").alias("left"),

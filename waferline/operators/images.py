@@ -19,6 +19,9 @@ from waferline.operators.per_map import distribute, for_each_map
 from waferline.schema import LIMITS, MAP_KEY
 from waferline.settings import IMAGE_SIZE, Bounds
 
+# About so many pixels does the filter of ``resize_rasters`` light around a die that stands alone.
+PIXELS_PER_DIE = 16
+
 
 def quantize_cells(
     maps: DataFrame, limits: DataFrame, keep: Sequence[str], scales: Mapping[str, Bounds]
@@ -106,14 +109,17 @@ def rasterize_wafermaps(
 
     A map without chip limits, or whose dies span no area, keeps its row with ``has_image`` false.
     The picture is the one that ``interpolate_grid``, ``grey_level`` and ``resize_rasters`` give,
-    but drawn in one step, so that its cells never become rows.
+    but drawn in one step, so that its cells never become rows. Maps are first shared out by
+    ``key``; with an empty one they are drawn in the tasks that hold them.
     """
 
     def picture(x: np.ndarray, y: np.ndarray, values: np.ndarray, *grid: int | None) -> list[list]:
         levels = None if None in grid else draw_grid(x, y, values, *grid)
         return [[None if levels is None else encode_png(resize(levels, size))]]
 
-    bounded = distribute(attach_chip_limits(maps, limits), key)
+    bounded = attach_chip_limits(maps, limits)
+    if key:
+        bounded = distribute(bounded, key)
     scaled = bounded.withColumn("wafer_map", normalized_map(F.col("wafer_map"), bounds))
     keep = maps.drop("wafer_map").columns
     drawn = for_each_map(scaled, picture, "raster_png binary", keep, LIMITS)

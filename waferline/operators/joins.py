@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 20_000
+BROADCAST_KEYS = 300_000
 
 
 def join_on_key(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
@@ -29,6 +30,14 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataF
     return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
 
 
+def as_lookup(keys: DataFrame, count: int) -> DataFrame:
+    """Mark up to ``count`` keys as the hashed side of a join, so that the other is never sorted.
+
+    Nor is the other side shuffled, if the keys are few enough to broadcast.
+    """
+    return F.broadcast(keys) if count <= BROADCAST_KEYS else keys.distinct().hint("shuffle_hash")
+
+
 def attach_chip_limits(maps: DataFrame, limits: DataFrame, required: bool = False) -> DataFrame:
     """Add the chip's grid limits. Rows of an unknown chip get nulls, or go if ``required``."""
     return maps.join(broadcast_if_small(limits), "chip", "inner" if required else "left")

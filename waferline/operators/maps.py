@@ -1,6 +1,6 @@
 """From points to dies to wafer maps, and back."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from typing import Literal
 
@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from waferline.functions.wafer_map import entry, highest_per_position, or_empty, usable_dies
 from waferline.operators.joins import join_on_key
+from waferline.operators.lanes import LANE, gather_lanes, lane_positions
 from waferline.schema import MAP_KEY, START, VALUE
+from waferline.session import tasks_for
 
 DuplicatePolicy = Literal["max", "mean", "latest", "error"]
 
@@ -22,10 +24,8 @@ def per_position(
     This shuffles by position as well as by map, so a map with a flood of readings is spread out.
     Aggregates ``of_text`` make Spark sort the points, which is far quicker behind a leading hash.
     """
-    # Grouping by one struct takes about a fifth less time than by its five strings.
-    groups = [F.xxhash64("map", "x", "y")] * of_text + ["map", "x", "y"]
-    positions = points.withColumn("map", F.struct(*key)).groupBy(*groups).agg(*aggregates)
-    return positions.select("map.*", "x", "y", *positions.columns[len(groups) :])
+    tasks = tasks_for(points)
+    return lane_positions(points, tasks, *aggregates, key=key, of_text=of_text).drop(LANE)
 
 
 def kept_value(policy: DuplicatePolicy) -> Column:
@@ -65,8 +65,12 @@ def assemble_wafermaps(
     points: DataFrame, on_duplicate: DuplicatePolicy = "max", key: Sequence[str] = MAP_KEY
 ) -> DataFrame:
     """One row per map, with its dies, their number, its earliest start and its latest arrival."""
-    dies, count = resolve_dies(points, on_duplicate, key), F.count("*").alias("measurement_count")
-    return dies.groupBy(*key).agg(gathered_dies(), count, *_times(dies, key))
+    value, tasks = kept_value(on_duplicate).alias(VALUE), tasks_for(points)
+    dies = lane_positions(points, tasks, value, *_times(points, key), key=key)
+    die, times = entry(F.col("x"), F.col("y"), F.col(VALUE)), _time_extremes(points, key)
+    maps = gather_lanes(dies, tasks, {"wafer_map": die}, times, key)
+    count = F.array_size("wafer_map").cast("long").alias("measurement_count")
+    return maps.select(*key, "wafer_map", count, *times)
 
 
 def wafer_stats(
@@ -156,6 +160,9 @@ def stamp_layer(
 
 def _times(rows: DataFrame, key: Sequence[str]) -> list[Column]:
     """Aggregates: the earliest start and the latest arrival, as far as the rows have them."""
+    return [extreme(name).alias(name) for name, extreme in _time_extremes(rows, key).items()]
+
+
+def _time_extremes(rows: DataFrame, key: Sequence[str]) -> dict[str, Callable[[str], Column]]:
     extremes = {START: F.min, "ingested_at": F.max}
-    carried = [name for name in extremes if name in rows.columns and name not in key]
-    return [extremes[name](name).alias(name) for name in carried]
+    return {name: extremes[name] for name in extremes if name in rows.columns and name not in key}

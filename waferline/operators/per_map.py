@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from waferline.session import task_count
+from waferline.session import task_count, tasks_for
 
 # Results can be far larger than their maps, so they leave the worker in batches of few dies. A map
 # counts as at least so many, because its picture or grid is large however few dies it has.
@@ -17,12 +17,14 @@ _DIES_PER_BATCH = 100_000
 _LEAST_DIES = 2_000
 
 
-def distribute(maps: DataFrame, key: Sequence[str]) -> DataFrame:
+def distribute(maps: DataFrame, key: Sequence[str], rows_per_die: int = 0) -> DataFrame:
     """Share maps out over all cores ahead of work that costs far more than moving them.
 
-    Spark sizes tasks by input bytes, and a map of a few kilobytes grows to 100,000 cells.
+    Spark sizes tasks by input bytes, and a map of a few kilobytes grows to 100,000 cells. Work that
+    keeps ``rows_per_die`` rows in memory until its task ends gets more tasks as the input grows.
     """
-    return maps.repartition(task_count(maps.sparkSession), *key)
+    needed = tasks_for(maps, rows_per_die) if rows_per_die else 0
+    return maps.repartition(max(task_count(maps.sparkSession), needed), *key)
 
 
 def for_each_map(

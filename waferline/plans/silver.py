@@ -6,9 +6,9 @@ from hashlib import sha256
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waferline.functions.wafer_map import is_usable
+from waferline.functions.wafer_map import is_usable, packed, unpacked
 from waferline.operators.images import rasterize_wafermaps
-from waferline.operators.joins import attach_chip_limits, join_on_key
+from waferline.operators.joins import as_lookup, attach_chip_limits, join_on_key
 from waferline.operators.maps import (
     assemble_wafermaps,
     clean_wafermaps,
@@ -17,6 +17,7 @@ from waferline.operators.maps import (
 )
 from waferline.plans.tables import BUCKET, MAP_IMAGES, WAFER_MAPS
 from waferline.schema import LIMITS, MAP_KEY, START
+from waferline.session import task_count
 from waferline.settings import Bounds
 from waferline.sources.namespace import Namespace, Table
 from waferline.sources.scratch import checkpoint
@@ -24,6 +25,8 @@ from waferline.sources.scratch import checkpoint
 # What an image row takes over from its map; ``drawn_from`` sums up all that decides the picture.
 _IMAGE_FACTS = (*MAP_KEY, "drawn_from", "measurement_count", START)
 _DRAWN_BUCKETS = "drawn_buckets"
+# A task holds its images until it has sorted them into their buckets.
+_IMAGES_PER_TASK = 2_500
 
 
 def map_rows(maps: DataFrame, also: Sequence[str] = ()) -> DataFrame:
@@ -59,8 +62,7 @@ def merge_points(namespace: Namespace, points: DataFrame) -> None:
 
 def redraw_images(namespace: Namespace, limits: DataFrame, bounds: Bounds = Bounds()) -> None:
     """Replace the image table by a drawing of every map in the map table."""
-    maps = _maps_to_draw(namespace, limits, bounds)
-    namespace.materialize(MAP_IMAGES, _image_rows(maps, limits, bounds))
+    _draw_all(namespace, _maps_to_draw(namespace, limits, bounds), limits, bounds)
 
 
 def update_images(
@@ -86,7 +88,7 @@ def update_images(
         images = namespace.read(MAP_IMAGES).where(stale)
         _draw_outdated(namespace, maps.where(stale), images, limits, bounds)
     else:
-        namespace.materialize(MAP_IMAGES, _image_rows(maps, limits, bounds))
+        _draw_all(namespace, maps, limits, bounds)
     if chips is None:
         namespace.remember(_DRAWN_BUCKETS, _states(namespace, grids, bounds))
 
@@ -100,6 +102,17 @@ def _states(namespace: Namespace, *settings: object) -> dict[str, str]:
     }
 
 
+def _draw_all(namespace: Namespace, maps: DataFrame, limits: DataFrame, bounds: Bounds) -> None:
+    """Share the maps out in the order of their buckets, so that the images need no shuffle."""
+    dies, tasks = F.col("wafer_map"), -(-maps.count() // _IMAGES_PER_TASK)
+    shared = (
+        maps.withColumn("wafer_map", packed(dies))
+        .repartitionByRange(max(task_count(namespace.spark), tasks), BUCKET, F.xxhash64(*MAP_KEY))
+        .withColumn("wafer_map", unpacked(dies))
+    )
+    namespace.materialize(MAP_IMAGES, _image_rows(shared, limits, bounds, key=()), gathered=True)
+
+
 def _draw_outdated(
     namespace: Namespace, maps: DataFrame, images: DataFrame, limits: DataFrame, bounds: Bounds
 ) -> None:
@@ -109,14 +122,16 @@ def _draw_outdated(
     picture = (*MAP_KEY, "drawn_from")
     pictures = images.select(*picture, F.lit(True).alias("pictured"))
     outdated = checkpoint(join_on_key(outdated, pictures, picture, "left"))
-    buckets = [bucket for (bucket,) in outdated.select(BUCKET).distinct().collect()]
+    counts = dict(outdated.groupBy(BUCKET).count().collect())
+    buckets, count = list(counts), sum(counts.values())
     if not buckets:
         return
     maps, images = (rows.where(F.col(BUCKET).isin(buckets)) for rows in (maps, images))
-    unpictured = outdated.where(F.isnull("pictured")).select(*MAP_KEY)
+    unpictured = as_lookup(outdated.where(F.isnull("pictured")).select(*MAP_KEY), count)
     drawn = _image_rows(join_on_key(maps, unpictured, MAP_KEY, "left_semi"), limits, bounds)
     reusable = images.drop("measurement_count", START, BUCKET)
-    relabelled = join_on_key(outdated.select(*_IMAGE_FACTS), reusable, picture, "inner")
+    facts = as_lookup(outdated.where("pictured").select(*_IMAGE_FACTS), count)
+    relabelled = join_on_key(facts, reusable, picture, "inner")
     namespace.upsert(MAP_IMAGES, drawn.unionByName(relabelled))
 
 
@@ -126,6 +141,8 @@ def _maps_to_draw(namespace: Namespace, limits: DataFrame, bounds: Bounds) -> Da
     return maps.withColumn("drawn_from", drawn_from).select(*_IMAGE_FACTS, "wafer_map", BUCKET)
 
 
-def _image_rows(maps: DataFrame, limits: DataFrame, bounds: Bounds) -> DataFrame:
-    images = rasterize_wafermaps(clean_wafermaps(maps.drop(BUCKET)), limits, MAP_KEY, bounds)
+def _image_rows(
+    maps: DataFrame, limits: DataFrame, bounds: Bounds, key: Sequence[str] = MAP_KEY
+) -> DataFrame:
+    images = rasterize_wafermaps(clean_wafermaps(maps.drop(BUCKET)), limits, key, bounds)
     return stamp_layer(images, "silver")

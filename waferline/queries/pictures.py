@@ -48,7 +48,7 @@ def resize_rasters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lit pixels of each stored map's picture of measured dies, resized to 256x256."""
     inputs = Inputs(spark, data_dir)
     # Partitioned by map once, the pixels go through both passes of the filter without a shuffle.
-    maps, limits = distribute(inputs.archive(), _KEY), inputs.limits()
+    maps, limits = distribute(inputs.archive(), _KEY, images.PIXELS_PER_DIE), inputs.limits()
     pixels = images.quantize_cells(maps, limits, [*_KEY, "chip"], {"grey_level": Bounds()})
     return images.resize_rasters(pixels, limits, _KEY)
 

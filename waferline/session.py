@@ -1,6 +1,6 @@
 """A Spark session for the command line and for local work. The jobs accept any session."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -13,6 +13,11 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+# Grouping or sorting this many readings takes a task a few hundred megabytes.
+READINGS_PER_TASK = 1_000_000
+# What a reading takes in a well compressed Parquet file.
+_BYTES_PER_READING = 6
+
 
 def build_session(local_cores: int | None = None, local_memory: str = "8g") -> SparkSession:
     """Join the cluster that ``spark-submit`` names, or run on ``local_cores`` of this machine."""
@@ -38,6 +43,27 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, configured)
 
 
+def tasks_for(readings: DataFrame, weight: int = 1) -> int:
+    """How many tasks it takes to hold the readings in memory, if each counts as ``weight``.
+
+    Spark never adds partitions to a grouping, so with a fixed number a task grows with the input.
+    """
+    needed = -(-_estimated_readings(readings) * weight // READINGS_PER_TASK)
+    return max(readings.sparkSession.sparkContext.defaultParallelism, needed)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in one process on this machine."""
     return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def _estimated_readings(rows: DataFrame) -> int:
+    """Judge by the size of the files behind the rows. Rows from anywhere else are counted."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sources = [leaves.apply(index) for index in range(leaves.size())]
+    if all(source.nodeName() in ("LogicalRelation", "LocalRelation") for source in sources):
+        size = sum(int(str(source.stats().sizeInBytes())) for source in sources)
+        # Spark gives a table of unknown size the largest long.
+        if size < 2**63 - 1:
+            return size // _BYTES_PER_READING
+    return rows.count()

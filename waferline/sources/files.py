@@ -42,6 +42,11 @@ class SharedPath:
         names = (status.getPath().getName() for status in self._files.listStatus(self._path()))
         return [self / name for name in sorted(names)]
 
+    def usage(self) -> tuple[int, int]:
+        """The number of files in and below the folder, and their bytes."""
+        summary = self._files.getContentSummary(self._path())
+        return summary.getFileCount(), summary.getLength()
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path())
 

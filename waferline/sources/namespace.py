@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from waferline.operators.joins import join_on_key
+from waferline.operators.joins import BROADCAST_KEYS, as_lookup, join_on_key
 from waferline.session import task_count
 from waferline.sources.files import SharedPath
 from waferline.sources.scratch import new_folder
@@ -32,6 +32,8 @@ _SCHEMA_FILE = "_schema.json"
 _STAGED_FILE = "_staged.json"
 _CLEARED_FILE = "_cleared"
 _PUBLISHED_FILE = "_published"
+# Files below this size are worth a shuffle that merges them.
+_SMALL_FILE_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -111,9 +113,14 @@ class Namespace:
             schema = self._placed(table, like).schema
             (self.folder / table.name / _SCHEMA_FILE).create(schema.json())
 
-    def materialize(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the table's whole content and return it. They may come from the table."""
-        rows = _gathered(table, self._placed(table, rows))
+    def materialize(self, table: Table, rows: DataFrame, gathered: bool = False) -> DataFrame:
+        """Make ``rows`` the table's whole content and return it. They may come from the table.
+
+        Rows that are already ``gathered`` by partition are written without a shuffle.
+        """
+        rows = self._placed(table, rows)
+        if not gathered:
+            rows = _gathered(table, rows)
         if self.exists(table):
             self._stage_and_publish(table, rows, partitions=None)
         else:
@@ -140,9 +147,10 @@ class Namespace:
             return self.materialize(table, first_rows)
         with _cached(changes):
             # Counting fills the cache, so the joins below are planned on the real size.
-            if not changes.count():
+            if not (count := changes.count()):
                 return self.read(table).limit(0)
-            keys, partitions = changes.select(*table.key), self._touched(table, changes)
+            keys = as_lookup(changes.select(*table.key), count)
+            partitions = self._touched(table, changes)
             touched = F.col(table.partition).isin(partitions) if partitions else F.lit(True)
             stored = self.read(table).where(touched)
             if unless is not None and not stored.where(unless).isEmpty():
@@ -151,8 +159,13 @@ class Namespace:
             if combine:
                 replaced = join_on_key(stored, keys, table.key, "left_semi")
                 replacements = self._placed(table, combine(replaced, changes))
-            merged = join_on_key(stored, keys, table.key, "left_anti").unionByName(replacements)
-            self._stage_and_publish(table, _gathered(table, merged), partitions)
+            kept = join_on_key(stored, keys, table.key, "left_anti")
+            if count <= BROADCAST_KEYS and self._is_compact(table, partitions or []):
+                # The kept rows still lie as they were read, and go from file to file.
+                merged = kept.unionByName(_gathered(table, replacements))
+            else:
+                merged = _gathered(table, kept.unionByName(replacements))
+            self._stage_and_publish(table, merged, partitions)
         return self.read(table).where(touched)
 
     def append_batch(self, table: Table, rows: DataFrame, batch_id: int) -> None:
@@ -211,6 +224,13 @@ class Namespace:
             values = values.union(old.select(table.partition))
         return [value for (value,) in values.distinct().collect()]
 
+    def _is_compact(self, table: Table, partitions: list[str]) -> bool:
+        """Whether these partitions are sizeable, and in too few files to be worth merging."""
+        wanted, folders = set(partitions), (self.folder / table.name).children()
+        usage = [child.usage() for child in folders if _partition_value(child.name) in wanted]
+        full_files = sum(size for _, size in usage) // _SMALL_FILE_BYTES
+        return full_files > 0 and sum(files for files, _ in usage) <= full_files + 3 * len(usage)
+
     def _staging(self, table: Table) -> SharedPath:
         return self.folder / "_staging" / table.name
 

@@ -14,6 +14,8 @@ from waferline.sources.namespace import Combine, Namespace, Table
 STREAM_SETTINGS = {
     # Spark's older timestamp encoding has no statistics by which a scan could skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Readings are sorted on their way into partitions, at ten times their size in a shuffle.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     # State can outgrow the executors' memory, so it is kept on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

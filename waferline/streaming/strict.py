@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waferline.functions.numeric import is_finite
-from waferline.operators.joins import join_on_key
-from waferline.operators.maps import gathered_dies
+from waferline.functions.wafer_map import entry
+from waferline.operators.joins import as_lookup, join_on_key
+from waferline.operators.lanes import LANE, gather_lanes, into_lanes
 from waferline.plans.maintenance import RepeatedDieError
 from waferline.plans.silver import map_rows
 from waferline.plans.tables import (
@@ -16,9 +17,10 @@ from waferline.plans.tables import (
     STRICT_QUARANTINE,
 )
 from waferline.schema import MAP_KEY, START, VALUE
+from waferline.session import tasks_for
 from waferline.sources.namespace import BATCH, Namespace
 from waferline.sources.scratch import checkpoint
-from waferline.streaming.history import in_slices, of_batch
+from waferline.streaming.history import before_batch, in_slices, of_batch
 from waferline.streaming.sinks import write_incremental
 
 _OUTCOME = ("outcome", "first_repeat_at", "repeat_x", "repeat_y", "readings", "value_sum")
@@ -44,7 +46,8 @@ def stream_strict_maps(namespace: Namespace, points: DataFrame, quarantine: bool
         offending = maps.where(~accepted).select(*MAP_KEY, "repeat_x", "repeat_y")
         if not quarantine and (die := offending.first()):
             raise RepeatedDieError(f"die measured more than once: {die.asDict()}")
-        namespace.upsert(STRICT_QUARANTINE, join_on_key(rows, offending, MAP_KEY, "left_semi"))
+        keys = as_lookup(offending.select(*MAP_KEY), offending.count())
+        namespace.upsert(STRICT_QUARANTINE, join_on_key(rows, keys, MAP_KEY, "left_semi"))
         namespace.upsert(STRICT_MAPS, maps, publishable)
         namespace.upsert(STRICT_OUTCOMES, maps.select(*MAP_KEY, *_OUTCOME))
 
@@ -54,33 +57,45 @@ def stream_strict_maps(namespace: Namespace, points: DataFrame, quarantine: bool
 def _points_of_touched_maps(log: DataFrame, batch_id: int) -> DataFrame:
     arrived = of_batch(log, batch_id)
     buckets = (name.partition("_")[0] for (name,) in arrived.select(SLICE).distinct().collect())
-    keys = arrived.select(*MAP_KEY).distinct()
-    return join_on_key(in_slices(log, buckets), keys, MAP_KEY, "left_semi").drop(SLICE, BATCH)
+    earlier = before_batch(in_slices(log, buckets), batch_id)
+    if not earlier.isEmpty():
+        keys = arrived.select(*MAP_KEY).distinct()
+        earlier = join_on_key(earlier, as_lookup(keys, keys.count()), MAP_KEY, "left_semi")
+    return arrived.unionByName(earlier).drop(SLICE, BATCH)
 
 
 def _judge(points: DataFrame) -> DataFrame:
     """One row per map, with its dies and the columns of its outcome."""
-    die, x, y = (*MAP_KEY, "x", "y"), F.col("x"), F.col("y")
-    sums = [F.sum(name).alias(name) for name in ("readings", "value_sum")]
-    totals = [*sums, F.min(START).alias(START), F.max(VALUE).alias(VALUE)]
-    finite = F.when(is_finite(F.col(VALUE)), F.col(VALUE)).otherwise(0.0)
-    so_far = F.sum("readings").over(Window.partitionBy(*die).orderBy("ingested_at"))
+    x, y, value, repeat = (F.col(name) for name in ("x", "y", VALUE, "repeat"))
+    # Sorting is far quicker behind a leading hash.
+    die, tasks = ("die_hash", LANE, *MAP_KEY, "x", "y"), tasks_for(points)
+    so_far = F.row_number().over(Window.partitionBy(*die).orderBy("ingested_at"))
     dies = (
-        points.withColumns({"readings": F.lit(1), "value_sum": finite})
-        .groupBy(*die, "ingested_at")
-        .agg(*totals)
+        into_lanes(points, tasks)
+        .withColumn("die_hash", F.xxhash64(LANE, x, y))
         .withColumn("at", F.when(so_far > 1, F.col("ingested_at")))
         .groupBy(*die)
-        .agg(*totals, F.min("at").alias("at"))
+        .agg(
+            F.count("*").alias("readings"),
+            F.sum(F.when(is_finite(value), value).otherwise(0.0)).alias("value_sum"),
+            F.min(START).alias(START),
+            F.max(VALUE).alias(VALUE),
+            F.min("at").alias("at"),
+        )
+        .withColumn(
+            "repeat", F.when(F.isnotnull("at"), F.struct("at", x.isNull(), x, y.isNull(), y))
+        )
     )
-    repeat = F.min(F.when(F.isnotnull("at"), F.struct("at", x.isNull(), x, y.isNull(), y)))
-    return dies.groupBy(*MAP_KEY).agg(
+    totals = {"repeat": F.min, "readings": F.sum, "value_sum": F.sum, START: F.min}
+    return gather_lanes(dies, tasks, {"wafer_map": entry(x, y, value)}, totals).select(
+        *MAP_KEY,
         F.when(repeat.isNull(), "accepted").otherwise("quarantined").alias("outcome"),
         repeat["at"].alias("first_repeat_at"),
         repeat["x"].alias("repeat_x"),
         repeat["y"].alias("repeat_y"),
-        *sums,
-        gathered_dies(),
-        F.count("*").alias("measurement_count"),
-        F.min(START).alias(START),
+        "readings",
+        "value_sum",
+        "wafer_map",
+        F.array_size("wafer_map").cast("long").alias("measurement_count"),
+        START,
     )
