@@ -25,6 +25,16 @@ def into_lanes(points: DataFrame, tasks: int, key: Sequence[str] = MAP_KEY) -> D
     return points.repartition(tasks, lane).withColumn(LANE, lane)
 
 
+def lane_order() -> Column:
+    """A number to lead a sort by lane and position, so that keys are seldom compared as text.
+
+    It keeps a lane together and its dies nearly in order, which makes gathering them cheap. Two
+    dies can share a number, so it never stands in for their key.
+    """
+    x, y = (F.coalesce(F.col(axis).bitwiseAND(0xFFF), F.lit(0)) for axis in "xy")
+    return F.shiftleft(F.shiftright(LANE, 24), 24).bitwiseOR(F.shiftleft(x, 12)).bitwiseOR(y)
+
+
 def lane_positions(
     points: DataFrame,
     tasks: int,
@@ -34,10 +44,10 @@ def lane_positions(
 ) -> DataFrame:
     """Aggregate the points of each map and position, and leave the results in their lanes.
 
-    Aggregates ``of_text`` make Spark sort the points, which is far quicker behind a leading hash.
+    Aggregates ``of_text`` make Spark sort the points, which is far quicker behind ``lane_order``.
     """
     # Grouping by one struct takes about a fifth less time than by its five strings.
-    groups = [F.xxhash64(LANE, "x", "y")] * of_text + [LANE, "map", "x", "y"]
+    groups = [lane_order()] * of_text + [LANE, "map", "x", "y"]
     keyed = into_lanes(points, tasks, key).withColumn("map", F.struct(*key))
     positions = keyed.groupBy(*groups).agg(*aggregates)
     return positions.select(LANE, "map.*", "x", "y", *positions.columns[len(groups) :])

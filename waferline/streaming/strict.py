@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from waferline.functions.numeric import is_finite
 from waferline.functions.wafer_map import entry
 from waferline.operators.joins import as_lookup, join_on_key
-from waferline.operators.lanes import LANE, gather_lanes, into_lanes
+from waferline.operators.lanes import LANE, gather_lanes, into_lanes, lane_order
 from waferline.plans.maintenance import RepeatedDieError
 from waferline.plans.silver import map_rows
 from waferline.plans.tables import (
@@ -65,29 +65,25 @@ def _points_of_touched_maps(log: DataFrame, batch_id: int) -> DataFrame:
 
 
 def _judge(points: DataFrame) -> DataFrame:
-    """One row per map, with its dies and the columns of its outcome."""
+    """One row per map, with the columns of its outcome and, if it is accepted, its dies.
+
+    Numbering each die's readings finds the repeats, so a task needs no hash table of its dies.
+    """
     x, y, value, repeat = (F.col(name) for name in ("x", "y", VALUE, "repeat"))
-    # Sorting is far quicker behind a leading hash.
-    die, tasks = ("die_hash", LANE, *MAP_KEY, "x", "y"), tasks_for(points)
-    so_far = F.row_number().over(Window.partitionBy(*die).orderBy("ingested_at"))
-    dies = (
-        into_lanes(points, tasks)
-        .withColumn("die_hash", F.xxhash64(LANE, x, y))
-        .withColumn("at", F.when(so_far > 1, F.col("ingested_at")))
-        .groupBy(*die)
-        .agg(
-            F.count("*").alias("readings"),
-            F.sum(F.when(is_finite(value), value).otherwise(0.0)).alias("value_sum"),
-            F.min(START).alias(START),
-            F.max(VALUE).alias(VALUE),
-            F.min("at").alias("at"),
-        )
-        .withColumn(
-            "repeat", F.when(F.isnotnull("at"), F.struct("at", x.isNull(), x, y.isNull(), y))
-        )
+    at, first, tasks = F.col("ingested_at"), F.col("so_far") == 1, tasks_for(points)
+    die = Window.partitionBy(lane_order(), LANE, *MAP_KEY, x, y).orderBy(at, value.desc())
+    numbered = into_lanes(points, tasks).withColumn("so_far", F.row_number().over(die))
+    when_and_where = F.struct(at.alias("at"), x.isNull(), x, y.isNull(), y)
+    readings = numbered.withColumns(
+        {
+            "readings": F.lit(1),
+            "value_sum": F.when(is_finite(value), value).otherwise(0.0),
+            "repeat": F.when(~first & at.isNotNull(), when_and_where),
+        }
     )
+    dies = {"wafer_map": F.when(first, entry(x, y, value))}
     totals = {"repeat": F.min, "readings": F.sum, "value_sum": F.sum, START: F.min}
-    return gather_lanes(dies, tasks, {"wafer_map": entry(x, y, value)}, totals).select(
+    return gather_lanes(readings, tasks, dies, totals).select(
         *MAP_KEY,
         F.when(repeat.isNull(), "accepted").otherwise("quarantined").alias("outcome"),
         repeat["at"].alias("first_repeat_at"),
@@ -95,7 +91,7 @@ def _judge(points: DataFrame) -> DataFrame:
         repeat["y"].alias("repeat_y"),
         "readings",
         "value_sum",
-        "wafer_map",
+        F.when(repeat.isNull(), F.col("wafer_map")).alias("wafer_map"),
         F.array_size("wafer_map").cast("long").alias("measurement_count"),
         START,
     )
