@@ -7,7 +7,11 @@ import pytest
 from tests import builders
 from waferline import session
 from waferline.operators import joins
+from waferline.operators.maps import assemble_wafermaps
+from waferline.operators.scoring import maps_with_usable_part
+from waferline.plans.tables import WAFER_MAPS
 from waferline.queries.catalog import all_queries
+from waferline.queries.inputs import Inputs
 from waferline.sources import namespace as storage
 from waferline.streaming import strict
 
@@ -116,6 +120,28 @@ def test_a_full_refresh_shuffles_maps_to_draw_them_and_never_images(spark, lot_d
     assert "raster_png" not in columns
 
 
+def test_a_full_refresh_sends_maps_to_their_buckets_packed(spark, lot_dir, namespace, monkeypatch):
+    shuffled, gathered = {}, storage._gathered
+
+    def noting(table, rows):
+        shuffled[table] = dict(rows.dtypes)
+        return gathered(table, rows)
+
+    monkeypatch.setattr(storage, "_gathered", noting)
+    all_queries()["refresh_all_layers"](spark, lot_dir, namespace)
+    assert shuffled[WAFER_MAPS]["wafer_map"].startswith("struct<x:array<int>")
+    assembled = assemble_wafermaps(Inputs(spark, lot_dir).points())
+    stored = builders.rows_of(namespace.read(WAFER_MAPS), "wafer_nr", "wafer_map")
+    assert stored == builders.rows_of(assembled, "wafer_nr", "wafer_map")
+
+
+def test_dies_that_sort_under_one_number_stay_apart(spark):
+    places = [None, *range(-4096 * 10, 4096 * 10, 4096)]
+    rows = [builders.reading("W", x, -1, value) for value in (41.0, 40.0) for x in places]
+    maps = maps_with_usable_part(builders.points(spark, rows))
+    assert builders.rows_of(maps, "wafer_map.x", "wafer_map.rh") == [(places, [41.0] * 21)]
+
+
 def test_an_update_shuffles_only_the_rows_that_change(spark, namespace, writes, monkeypatch):
     table = storage.Table("notes", ("id",), "part")
     rows = spark.range(100).selectExpr("id", "string(id % 2) AS part", "'old' AS note")

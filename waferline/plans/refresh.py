@@ -44,7 +44,7 @@ def refresh_layers(
     if {WAFER_MAPS, FEATURES} <= wanted:
         maps = checkpoint(maps)
     if WAFER_MAPS in wanted:
-        namespace.materialize(WAFER_MAPS, silver.map_rows(maps))
+        silver.rebuild_maps(namespace, maps)
     if MAP_IMAGES in wanted:
         silver.redraw_images(namespace, limits, bounds)
     if FEATURES in wanted:

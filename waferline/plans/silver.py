@@ -39,6 +39,13 @@ def map_rows(maps: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     return stamp_layer(rows.withColumn("dies_hash", F.xxhash64(drawn)), "silver")
 
 
+def rebuild_maps(namespace: Namespace, maps: DataFrame) -> None:
+    """Replace the map table by assembled maps, which travel to their buckets packed."""
+    dies = F.col("wafer_map")
+    rows = namespace.gather(WAFER_MAPS, map_rows(maps).withColumn("wafer_map", packed(dies)))
+    namespace.materialize(WAFER_MAPS, rows.withColumn("wafer_map", unpacked(dies)), gathered=True)
+
+
 def merge_maps(namespace: Namespace, maps: DataFrame, table: Table = WAFER_MAPS) -> DataFrame:
     """Add the dies of ``maps`` to those stored, and return the buckets that they went to.
 

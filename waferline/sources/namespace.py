@@ -113,6 +113,10 @@ class Namespace:
             schema = self._placed(table, like).schema
             (self.folder / table.name / _SCHEMA_FILE).create(schema.json())
 
+    def gather(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Shuffle rows into the table's partitions, for a caller that has them travel packed."""
+        return _gathered(table, self._placed(table, rows))
+
     def materialize(self, table: Table, rows: DataFrame, gathered: bool = False) -> DataFrame:
         """Make ``rows`` the table's whole content and return it. They may come from the table.
 
