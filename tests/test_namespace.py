@@ -135,3 +135,18 @@ def test_working_space_lies_in_the_configured_folder(spark, tmp_path):
     session.conf = {"spark.checkpoint.dir": str(tmp_path)}
     shared_folder(session)
     context.setCheckpointDir.assert_called_once_with(str(tmp_path))
+
+
+def test_changes_that_derive_from_their_table_are_computed_once(spark, namespace):
+    table, computed = Table("counters", ("id",), "part"), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows = spark.range(10).selectExpr("id", "0 AS n", "string(id % 2) AS part")
+    raised = namespace.materialize(table, rows).where("id < 4").selectExpr("id", "1 AS n", "part")
+    assert namespace.upsert(table, raised.mapInArrow(counting, raised.schema)).count() == 10
+    assert namespace.read(table).where("n = 1").count() == 4
+    assert computed.value == 4

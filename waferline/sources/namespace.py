@@ -149,14 +149,16 @@ class Namespace:
         if not self.exists(table):
             first_rows = combine(changes.limit(0), changes) if combine else changes
             return self.materialize(table, first_rows)
+        # Reading refreshes the table, which would empty the cache of changes that derive from it.
+        current = self.read(table)
         with _cached(changes):
             # Counting fills the cache, so the joins below are planned on the real size.
             if not (count := changes.count()):
-                return self.read(table).limit(0)
+                return current.limit(0)
             keys = as_lookup(changes.select(*table.key), count)
-            partitions = self._touched(table, changes)
+            partitions = self._touched(table, current, changes)
             touched = F.col(table.partition).isin(partitions) if partitions else F.lit(True)
-            stored = self.read(table).where(touched)
+            stored = current.where(touched)
             if unless is not None and not stored.where(unless).isEmpty():
                 return stored
             replacements = changes
@@ -219,12 +221,12 @@ class Namespace:
             return rows
         return rows.withColumn(table.partition, table.partition_value(self._buckets()))
 
-    def _touched(self, table: Table, changes: DataFrame) -> list[str] | None:
+    def _touched(self, table: Table, current: DataFrame, changes: DataFrame) -> list[str] | None:
         if not table.partition:
             return None
         values = changes.select(table.partition)
         if table.partition_value is None and table.partition not in table.key:
-            old = join_on_key(self.read(table), changes.select(*table.key), table.key, "left_semi")
+            old = join_on_key(current, changes.select(*table.key), table.key, "left_semi")
             values = values.union(old.select(table.partition))
         return [value for (value,) in values.distinct().collect()]
 
