@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import array_shapes, arrays
 
 from tests import brute_force
+from waferline.kernels import raster
 from waferline.kernels.delaunay import triangulate
 from waferline.kernels.lattice import fill_holes, polish, touching_groups
 from waferline.kernels.png import decode_png, encode_png
@@ -79,6 +80,30 @@ def test_resize_is_exact_for_long_lines(length, size):
     assert resize(line[None], size)[0].tolist() == brute_force.resize_line(line, size)
 
 
+@pytest.mark.parametrize("shape", [(90, 17), (3, 41), (41, 200)])
+def test_resize_is_exact_across_its_bands_of_rows(shape):
+    picture = np.random.default_rng(0).integers(256, size=shape, dtype=np.uint8)
+    across = np.array([brute_force.resize_line(row, 41) for row in picture])
+    down = np.array([brute_force.resize_line(column, 41) for column in across.T]).T
+    assert (resize(picture, 41) == down).all()
+
+
+def test_a_mesh_is_cut_once_however_many_parts_its_grid_is_drawn_in(monkeypatch):
+    random = np.random.default_rng(0)
+    x, y = np.divmod(np.sort(random.choice(50 * 40, 80, replace=False)), 40)
+    wafer = x, y, random.random(80), 2, 45, -3, 35
+    whole, cuts, spans = draw_grid(*wafer), [], raster._spans
+
+    def noting(*mesh):
+        cuts.append(mesh)
+        return spans(*mesh)
+
+    monkeypatch.setattr(raster, "_spans", noting)
+    monkeypatch.setattr(raster, "_CELLS_AT_ONCE", 100)
+    assert (draw_grid(*wafer) == whole).all()
+    assert len(cuts) == 1
+
+
 def test_resize_widens_its_filter_when_shrinking():
     assert resize(np.uint8([[0, 255]]), 4)[0].tolist() == [0, 64, 191, 255]
     assert resize(np.uint8([[0, 70, 140, 210]]), 2)[0].tolist() == [50, 160]

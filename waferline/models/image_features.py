@@ -47,5 +47,12 @@ def image_features(images: DataFrame, key: Sequence[str]) -> DataFrame:
 def _tile_means(png: bytes) -> np.ndarray:
     """The mean of the pixels that are not black, for each tile in reading order."""
     picture = decode_png(png)
-    tiles = picture.reshape(TILES_PER_SIDE, len(picture) // TILES_PER_SIDE, TILES_PER_SIDE, -1)
-    return (tiles.sum(axis=(1, 3)) / np.count_nonzero(tiles, axis=(1, 3)).clip(min=1)).ravel()
+
+    def tile_sums(pixels: np.ndarray) -> np.ndarray:
+        """Adding whole rows, for one axis after the other, is far quicker than adding tiles."""
+        for _ in range(2):
+            rows = pixels.reshape(TILES_PER_SIDE, -1, pixels.shape[1])
+            pixels = np.ascontiguousarray(rows.sum(axis=1, dtype=np.uint32).T)
+        return pixels
+
+    return (tile_sums(picture) / np.maximum(tile_sums(picture > 0), 1)).ravel()
