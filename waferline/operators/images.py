@@ -12,7 +12,7 @@ from waferline.functions.geometry import grid_size, on_grid
 from waferline.functions.numeric import grey_level, whole_quotient
 from waferline.functions.wafer_map import entry, normalized_map
 from waferline.kernels.png import decode_png, encode_png
-from waferline.kernels.raster import draw_grid, resize
+from waferline.kernels.raster import draw_grid, resize, resize_lines
 from waferline.operators.joins import attach_chip_limits, broadcast_if_small
 from waferline.operators.normalize import normalize_fixed_bounds
 from waferline.operators.per_map import distribute, for_each_map
@@ -49,21 +49,30 @@ def resize_rasters(
     """Resize pictures held as pixel rows from their ``chip``'s grid to ``size`` square.
 
     Absent pixels are black, in the input and in the result. The filter is bilinear, widened when
-    shrinking; it runs across and then down in whole numbers, rounding half up each time.
+    shrinking; it runs across and then down in whole numbers, rounding half up each time. A task
+    resizes one picture at a time and passes its pixels on, so it never holds those of the others.
     """
-    place = list(dict.fromkeys([*key, "chip", "pixel_row", "pixel_col"]))
-    level, total = F.col("grey_level"), F.first("total")
-    rounded = whole_quotient(2 * F.sum(level * F.col("weight")) + total, 2 * total)
-    for axis, position in (("x", "pixel_col"), ("y", "pixel_row")):
-        weights = _filter_weights(limits, axis, size).withColumnRenamed("source", position)
-        pixels = (
-            pixels.join(broadcast_if_small(weights), ["chip", position])
-            .withColumn(position, F.col("target"))
-            .groupBy(*place)
-            .agg(rounded.cast("int").alias("grey_level"))
-            .where(level > 0)
-        )
-    return pixels.select(*key, "pixel_row", "pixel_col", level)
+    picture, fields = list(dict.fromkeys([*key, "chip"])), ("pixel_row", "pixel_col", "grey_level")
+
+    def resized(lit: pa.Table) -> pa.Table:
+        rows, columns, levels = (lit[name].to_numpy() for name in fields)
+        rows, columns, levels = resize_lines(rows, columns, levels, lit["_width"][0].as_py(), size)
+        columns, rows, levels = resize_lines(columns, rows, levels, lit["_height"][0].as_py(), size)
+        owner = (pa.repeat(lit[name][0], len(levels)) for name in key)
+        found = (pa.array(field, pa.int32()) for field in (rows, columns, levels))
+        return pa.table([*owner, *found], names=[*key, *fields])
+
+    grids = limits.select("chip", grid_size("x").alias("_width"), grid_size("y").alias("_height"))
+    result = pixels.select(*key, *(F.col(name).cast("int") for name in fields))
+    return (
+        pixels.select(*picture, *fields)
+        .join(broadcast_if_small(grids), "chip")
+        .where(F.col("pixel_col").between(0, F.col("_width") - 1))
+        .where(F.col("pixel_row").between(0, F.col("_height") - 1))
+        .fillna(0, "grey_level")
+        .groupBy(*picture)
+        .applyInArrow(resized, result.schema)
+    )
 
 
 def export_png(maps: DataFrame, limits: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -182,27 +191,3 @@ def composite_images(images: DataFrame, size: int = IMAGE_SIZE) -> DataFrame:
             (F.sum("level") / F.sum("images")).alias("mean_level"),
         )
     )
-
-
-def _filter_weights(limits: DataFrame, axis: str, size: int) -> DataFrame:
-    """Per chip, the ``weight`` of each ``source`` index in each ``target``, and their ``total``.
-
-    Distances are counted in units of ``1 / (2 * size)`` source pixels, which makes them whole.
-    """
-    length = grid_size(axis).cast("long")
-    center, reach = (2 * F.col("target") + 1) * length, 2 * F.greatest(length, F.lit(size))
-    near = F.sequence(
-        F.greatest(whole_quotient(center - reach, 2 * size), F.lit(0)).cast("int"),
-        F.least(whole_quotient(center + reach, 2 * size), length - 1).cast("int"),
-    )
-
-    def weight(source: Column) -> Column:
-        return F.greatest(reach - F.abs((2 * source + 1) * size - center), F.lit(0))
-
-    return (
-        limits.withColumn("target", F.explode(F.sequence(F.lit(0), F.lit(size - 1))))
-        .withColumn("total", array_sum(near, weight).cast("long"))
-        .withColumn("source", F.explode(near))
-        .select("chip", "source", "target", weight(F.col("source")).alias("weight"), "total")
-        .where(F.col("weight") > 0)
-    )

@@ -21,7 +21,7 @@ def distribute(maps: DataFrame, key: Sequence[str], rows_per_die: int = 0) -> Da
     """Share maps out over all cores ahead of work that costs far more than moving them.
 
     Spark sizes tasks by input bytes, and a map of a few kilobytes grows to 100,000 cells. Work that
-    keeps ``rows_per_die`` rows in memory until its task ends gets more tasks as the input grows.
+    makes ``rows_per_die`` rows of every die gets more tasks as the input grows.
     """
     needed = tasks_for(maps, rows_per_die) if rows_per_die else 0
     return maps.repartition(max(task_count(maps.sparkSession), needed), *key)
