@@ -17,10 +17,14 @@ from waferline.schema import MAP_KEY
 LANE = "_lane"
 
 
+def lane_number(points: DataFrame) -> Column:
+    """Which of its map's lanes a point belongs to."""
+    return F.pmod(F.xxhash64("y", "x"), F.lit(points.sparkSession.sparkContext.defaultParallelism))
+
+
 def into_lanes(points: DataFrame, tasks: int, key: Sequence[str] = MAP_KEY) -> DataFrame:
     """Shuffle points and add their ``LANE``. Groupings that include it need no further shuffle."""
-    lanes = points.sparkSession.sparkContext.defaultParallelism
-    lane = F.xxhash64(*key, F.pmod(F.xxhash64("y", "x"), F.lit(lanes)))
+    lane = F.xxhash64(*key, lane_number(points))
     # Worked out again afterwards, the lane does not have to travel with each row.
     return points.repartition(tasks, lane).withColumn(LANE, lane)
 

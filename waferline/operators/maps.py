@@ -7,7 +7,9 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waferline.functions.arrays import array_sum
 from waferline.functions.wafer_map import entry, highest_per_position, or_empty, usable_dies
+from waferline.operators.bundles import bundled_dies
 from waferline.operators.joins import join_on_key
 from waferline.operators.lanes import LANE, gather_lanes, lane_positions
 from waferline.schema import MAP_KEY, START, VALUE
@@ -55,6 +57,24 @@ def resolve_dies(
     return per_position(points, value, *_times(points, key), key=key)
 
 
+def resolve_lanes(
+    points: DataFrame,
+    tasks: int,
+    on_duplicate: DuplicatePolicy = "max",
+    labels: Sequence[str] = (),
+    key: Sequence[str] = MAP_KEY,
+) -> DataFrame:
+    """The dies of ``resolve_dies`` as one bundle per lane, with the smallest of each label."""
+    if on_duplicate == "max":
+        return bundled_dies(points, tasks, key, per_lane=dict.fromkeys(labels, "min"))
+    value, least = kept_value(on_duplicate).alias(VALUE), [F.min(n).alias(n) for n in labels]
+    of_text = any((name, "string") in points.dtypes for name in labels)
+    dies = lane_positions(points, tasks, value, *least, key=key, of_text=of_text)
+    gathered = F.collect_list(F.struct("x", "y", VALUE)).alias("dies")
+    lanes = dies.groupBy(LANE, *key).agg(gathered, *least)
+    return lanes.select(*key, LANE, *labels, "dies.x", "dies.y", f"dies.{VALUE}")
+
+
 def gathered_dies() -> Column:
     """Aggregate: a map's dies as its ``wafer_map``, ordered by x, then y."""
     die = entry(F.col("x"), F.col("y"), F.col(VALUE))
@@ -77,13 +97,15 @@ def wafer_stats(
     points: DataFrame, on_duplicate: DuplicatePolicy = "max", key: Sequence[str] = MAP_KEY
 ) -> DataFrame:
     """One row per map, with the count, mean and extremes of its dies and its earliest start."""
-    dies = resolve_dies(points, on_duplicate, key).drop("ingested_at")
-    return dies.groupBy(*key).agg(
-        F.count("*").alias("measurement_count"),
-        F.avg(VALUE).alias("mean_value"),
-        F.min(VALUE).alias("min_value"),
-        F.max(VALUE).alias("max_value"),
-        *_times(dies, key),
+    start = list(_time_extremes(points.drop("ingested_at"), key))
+    lanes = resolve_lanes(points, tasks_for(points), on_duplicate, start, key)
+    values = F.array_compact(VALUE)
+    return lanes.groupBy(*key).agg(
+        F.sum(F.array_size(VALUE)).alias("measurement_count"),
+        F.try_divide(F.sum(array_sum(values)), F.sum(F.array_size(values))).alias("mean_value"),
+        F.min(F.array_min(VALUE)).alias("min_value"),
+        F.max(F.array_max(VALUE)).alias("max_value"),
+        *_times(lanes, key),
     )
 
 
