@@ -10,6 +10,7 @@ from tests import builders
 from tests.builders import day, reading, rows_of
 from tests.plans import grouping_columns, shuffled_rows
 from waferline.operators import maps
+from waferline.operators.scoring import normalized_wafermaps
 from waferline.schema import MAP_KEY, START, VALUE
 
 # The dies of a made-up wafer.
@@ -61,3 +62,13 @@ def test_statistics_of_bundles_equal_those_of_single_dies(awkward, policy):
     totals = F.count("*"), F.avg(VALUE), F.min(VALUE), F.max(VALUE), F.min(START)
     stats = maps.wafer_stats(awkward, policy)
     assert as_text(stats) == as_text(dies.groupBy(*MAP_KEY).agg(*totals).toDF(*stats.columns))
+
+
+def test_features_shuffle_one_serial_number_per_bundle(spark):
+    serials = [None, "é", "a", *(f"Z{n}" for n in range(len(DIES) - 3))]
+    rows = [reading("W", *die, serial_number=s) for die, s in zip(DIES, serials, strict=True)]
+    rows.append(reading("W", 0, 0, 1.0, serial_number="Y"))
+    features = normalized_wafermaps(builders.points(spark, rows))
+    assert max(shuffled_rows(features)) < len(DIES) / 20
+    (row,) = features.collect()
+    assert (row.serial_number, list(map(tuple, row.wafer_map))) == ("Y", DIES)

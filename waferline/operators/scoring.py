@@ -15,7 +15,7 @@ from waferline.functions.verdict import (
 )
 from waferline.functions.wafer_map import entry, is_usable, normalized_map
 from waferline.operators.lanes import gather_lanes, lane_positions
-from waferline.operators.maps import DuplicatePolicy, kept_value, stamp_layer
+from waferline.operators.maps import DuplicatePolicy, resolve_lanes, stamp_layer
 from waferline.schema import MAP_KEY, START, VALUE
 from waferline.session import tasks_for
 from waferline.settings import Scoring
@@ -30,10 +30,11 @@ def normalized_wafermaps(points: DataFrame, on_duplicate: DuplicatePolicy = "max
     The statistics describe the raw values, because the pass threshold is in their unit.
     """
     labels = [F.min(name).alias(name) for name in _LABELS]
-    value, tasks = kept_value(on_duplicate).alias(VALUE), tasks_for(points)
-    dies = lane_positions(points, tasks, value, *labels, of_text=True)
-    entries = {"wafer_map": entry(F.col("x"), F.col("y"), F.col(VALUE))}
-    return scoring_input(gather_lanes(dies, tasks, entries, dict.fromkeys(_LABELS, F.min)))
+    tasks = tasks_for(points)
+    lanes = resolve_lanes(points, tasks, on_duplicate, _LABELS).repartition(tasks, *MAP_KEY)
+    dies = F.arrays_zip("x", "y", F.col(VALUE).alias("rh"))
+    wafer_map = F.sort_array(F.flatten(F.collect_list(dies))).alias("wafer_map")
+    return scoring_input(lanes.groupBy(*MAP_KEY).agg(wafer_map, *labels))
 
 
 def maps_with_usable_part(points: DataFrame) -> DataFrame:
