@@ -10,6 +10,7 @@ from tests import builders
 from tests.builders import day, reading, rows_of
 from tests.plans import grouping_columns, shuffled_rows
 from waferline.operators import maps
+from waferline.operators.correlation import measurement_correlation
 from waferline.operators.scoring import normalized_wafermaps
 from waferline.schema import MAP_KEY, START, VALUE
 
@@ -72,3 +73,14 @@ def test_features_shuffle_one_serial_number_per_bundle(spark):
     assert max(shuffled_rows(features)) < len(DIES) / 20
     (row,) = features.collect()
     assert (row.serial_number, list(map(tuple, row.wafer_map))) == ("Y", DIES)
+
+
+def test_sites_are_paired_without_a_shuffle_of_single_dies(spark):
+    rows = [
+        reading(wafer, x, y, sign * value, measurement_name=name)
+        for wafer, name, sign in (("W", "A", 1), ("W", "B", -1), ("alone", "A", 1))
+        for x, y, value in DIES
+    ]
+    pairs = measurement_correlation(builders.points(spark, rows))
+    assert max(shuffled_rows(pairs)) < len(DIES) / 20
+    assert rows_of(pairs) == [("Alder", "A", "B", 1000, pytest.approx(-1))]

@@ -1,10 +1,11 @@
 """Relations between different measurements of the same dies."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from waferline.operators.lanes import LANE, into_lanes
-from waferline.operators.maps import resolve_dies
+from waferline.operators.bundles import unbundled
+from waferline.operators.lanes import LANE
+from waferline.operators.maps import resolve_lanes
 from waferline.schema import MAP_KEY, VALUE
 from waferline.session import tasks_for
 
@@ -17,14 +18,20 @@ def measurement_correlation(points: DataFrame) -> DataFrame:
     """
     run = [name for name in MAP_KEY if name != "measurement_name"]
     # Gathering makes Spark sort the dies, which is far quicker behind a leading hash.
-    site = [F.xxhash64(LANE, "x", "y"), LANE, *run, "x", "y"]
-    dies = resolve_dies(points.dropna(subset=["chip", "measurement_name"]))
+    site = [F.xxhash64(*run, "x", "y"), LANE, *run, "x", "y"]
+    tasks = tasks_for(points)
+    lanes = resolve_lanes(points.dropna(subset=["chip", "measurement_name"]), tasks)
+    # A position is in the same lane in every map, so a lane with one measurement holds no pair.
+    measurements = F.count("*").over(Window.partitionBy(*run, LANE))
     reading = F.struct(F.col("measurement_name").alias("name"), F.col(VALUE).alias("value"))
     count, a, b = F.array_size("readings"), F.col("a.value"), F.col("b.value")
     varies = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
     pearson = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
     return (
-        into_lanes(dies, tasks_for(points), run)
+        lanes.repartition(tasks, *run, LANE)
+        .withColumn("measurements", measurements)
+        .where(F.col("measurements") > 1)
+        .select(*MAP_KEY, LANE, unbundled())
         .groupBy(*site)
         .agg(F.sort_array(F.collect_list(reading)).alias("readings"))
         .where(count > 1)
