@@ -12,6 +12,7 @@ from tests.plans import grouping_columns, shuffled_rows
 from waferline.operators import maps
 from waferline.operators.correlation import measurement_correlation
 from waferline.operators.scoring import normalized_wafermaps
+from waferline.queries import pictures
 from waferline.schema import MAP_KEY, START, VALUE
 
 # The dies of a made-up wafer.
@@ -84,3 +85,24 @@ def test_sites_are_paired_without_a_shuffle_of_single_dies(spark):
     pairs = measurement_correlation(builders.points(spark, rows))
     assert max(shuffled_rows(pairs)) < len(DIES) / 20
     assert rows_of(pairs) == [("Alder", "A", "B", 1000, pytest.approx(-1))]
+
+
+def test_coverage_needs_neither_a_shuffle_of_readings_nor_a_table_of_dies(spark, tmp_path):
+    tables = {
+        "measurements": [reading("W", *die) for die in DIES * 2],
+        "product_rules": builders.RULES,
+        "chip_limits": [{"chip": "Alder", "xmin": 0, "xmax": 49, "ymin": 0, "ymax": 19}],
+    }
+    builders.write_inputs(tmp_path, tables)
+    coverage = pictures.map_coverage(spark, str(tmp_path))
+    assert shuffled_rows(coverage)[0] < len(DIES) / 20
+    assert "x" not in grouping_columns(coverage)
+    assert rows_of(coverage.drop(*MAP_KEY)) == [(800, 0, 200, 39.0 * 24)]
+
+
+@pytest.mark.parametrize("key", [MAP_KEY, (START,)])
+def test_dies_from_bundles_equal_those_of_a_plain_grouping(awkward, key):
+    start = [] if START in key else [F.min(START)]
+    expected = awkward.groupBy(*key, "x", "y").agg(F.max(VALUE), *start, F.max("ingested_at"))
+    dies = maps.resolve_dies(awkward, key=key)
+    assert as_text(dies) == as_text(expected.toDF(*dies.columns))

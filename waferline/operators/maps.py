@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from waferline.functions.arrays import array_sum
 from waferline.functions.wafer_map import entry, highest_per_position, or_empty, usable_dies
-from waferline.operators.bundles import bundled_dies
+from waferline.operators.bundles import bundled_dies, unbundled
 from waferline.operators.joins import join_on_key
 from waferline.operators.lanes import LANE, gather_lanes, lane_positions
 from waferline.schema import MAP_KEY, START, VALUE
@@ -53,6 +53,10 @@ def resolve_dies(
     points: DataFrame, on_duplicate: DuplicatePolicy = "max", key: Sequence[str] = MAP_KEY
 ) -> DataFrame:
     """One row per map and position, with its value, earliest start and latest arrival."""
+    if on_duplicate == "max":
+        times = {name: extreme.__name__ for name, extreme in _time_extremes(points, key).items()}
+        lanes = bundled_dies(points, tasks_for(points), key, per_die=times)
+        return lanes.select(*key, unbundled(*times))
     value = kept_value(on_duplicate).alias(VALUE)
     return per_position(points, value, *_times(points, key), key=key)
 

@@ -64,7 +64,7 @@ class Inputs:
 
     def dies(self) -> DataFrame:
         """The largest reading of each map and position."""
-        return resolve_dies(self.readings())
+        return resolve_dies(self.readings().drop(schema.START, "ingested_at"))
 
     def maps(self) -> DataFrame:
         """The maps that the readings make."""
