@@ -15,15 +15,18 @@ from waferline.operators.joins import join_on_key
 from waferline.plans.tables import SLICE, UNDATED
 from waferline.schema import START
 from waferline.sources.namespace import Namespace, Table
+from waferline.streaming.sizing import partitions_to_fit
 
 
 def append_unseen(namespace: Namespace, table: Table, batch: DataFrame, batch_id: int) -> None:
     """Append one of each row of the batch that no earlier batch has brought."""
-    fresh = batch.distinct()
+    fresh, shuffled = batch.distinct(), [batch]
     if namespace.exists(table):
         earlier = started_on(before_batch(namespace.read(table), batch_id), start_dates(batch))
         fresh = join_on_key(fresh, earlier, fresh.columns, "left_anti")
-    namespace.append_batch(table, fresh, batch_id)
+        shuffled.append(earlier)
+    with partitions_to_fit(fresh.sparkSession, shuffled):
+        namespace.append_batch(table, fresh, batch_id)
 
 
 def of_batch(stored: DataFrame, batch_id: int) -> DataFrame:

@@ -27,6 +27,7 @@ from waferline.streaming.history import (
     started_on,
 )
 from waferline.streaming.sinks import write_incremental
+from waferline.streaming.sizing import small_tasks
 
 _DIE = ("serial_number", "chip")
 
@@ -46,9 +47,11 @@ def deduplicate_readings(namespace: Namespace, points: DataFrame) -> None:
     """Append each reading once, however often and however much later it is delivered again.
 
     Copies agree in everything but ``ingested_at``; a die measured again with another value stays.
+    A task holds each distinct reading that it sees, so a larger batch gets more tasks.
     """
     write = partial(append_unseen, namespace, DISTINCT_READINGS)
-    write_incremental(namespace, DISTINCT_READINGS, points.drop("ingested_at"), write)
+    with small_tasks(points.sparkSession):
+        write_incremental(namespace, DISTINCT_READINGS, points.drop("ingested_at"), write)
 
 
 def pair_probe_and_final(
