@@ -25,24 +25,28 @@ def absorb_points(
 ) -> DataFrame:
     """Add new and late points to existing silver tables and report what became of every map."""
 
-    def state() -> DataFrame:
-        maps = namespace.read(WAFER_MAPS).select(*MAP_KEY, "dies_hash", "measurement_count")
-        images = namespace.read(MAP_IMAGES).select(*MAP_KEY, "drawn_from", "has_image")
-        return join_on_key(maps, images, MAP_KEY, "left")
+    def state(when: str) -> DataFrame:
+        names = {"dies_hash": f"hash_{when}", "measurement_count": f"dies_{when}"}
+        return namespace.read(WAFER_MAPS).select(*MAP_KEY, *names).withColumnsRenamed(names)
 
-    facts = F.struct("dies_hash", "measurement_count", "drawn_from").alias("before")
-    earlier = checkpoint(state().select(*MAP_KEY, facts))
+    earlier = checkpoint(state("before"))
     merge_points(namespace, points)
-    update_images(namespace, limits, bounds)
+    drawn = update_images(namespace, limits, bounds).withColumn("drawn", F.lit(True))
 
-    before = F.col("before")
-    outcome = F.when(before.isNull(), "new").when(before.dies_hash != F.col("dies_hash"), "changed")
-    return join_on_key(state(), earlier, MAP_KEY, "left").select(
+    # Each part has at most one row per map, so one grouping does the work of three joins.
+    parts = state("after")
+    for part in (earlier, drawn, namespace.read(MAP_IMAGES).select(*MAP_KEY, "has_image")):
+        parts = parts.unionByName(part, allowMissingColumns=True)
+    facts = (F.max(name).alias(name) for name in parts.drop(*MAP_KEY).columns)
+    maps = parts.groupBy(*MAP_KEY).agg(*facts).where(F.isnotnull("hash_after"))
+
+    new, changed = F.isnull("hash_before"), F.col("hash_before") != F.col("hash_after")
+    return maps.select(
         *MAP_KEY,
-        outcome.otherwise("unchanged").alias("outcome"),
-        F.coalesce(before.measurement_count, F.lit(0)).alias("dies_before"),
-        F.col("measurement_count").alias("dies_after"),
-        (F.col("has_image") & ~before.drawn_from.eqNullSafe(F.col("drawn_from"))).alias("redrawn"),
+        F.when(new, "new").when(changed, "changed").otherwise("unchanged").alias("outcome"),
+        F.coalesce("dies_before", F.lit(0)).alias("dies_before"),
+        "dies_after",
+        (F.col("has_image") & (new | F.isnotnull("drawn"))).alias("redrawn"),
     )
 
 

@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 from hashlib import sha256
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waferline.functions.numeric import whole_quotient
 from waferline.functions.wafer_map import is_usable, packed, unpacked
 from waferline.operators.images import rasterize_wafermaps
-from waferline.operators.joins import as_lookup, attach_chip_limits, join_on_key
+from waferline.operators.joins import BROADCAST_ROWS, as_lookup, attach_chip_limits, join_on_key
 from waferline.operators.maps import (
     assemble_wafermaps,
     clean_wafermaps,
@@ -77,14 +79,15 @@ def update_images(
     limits: DataFrame,
     bounds: Bounds = Bounds(),
     chips: DataFrame | None = None,
-) -> None:
+) -> DataFrame:
     """Draw the maps whose dies, limits or bounds differ from those of their stored image.
 
     With ``chips``, only maps of a listed ``chip`` are looked at. The work to do is read off the two
     tables, so it is never lost, whenever a run stopped; but buckets whose files are those that the
     last update left are skipped. A map of which only the count or start moved keeps its picture and
-    that picture's write time.
+    that picture's write time. Returns the keys of the maps that were drawn anew.
     """
+    limits = _read_once(limits)
     (grids,) = limits.agg(F.bit_xor(F.xxhash64("chip", *LIMITS))).first()
     maps = _maps_to_draw(namespace, limits, bounds)
     if chips is not None:
@@ -93,11 +96,21 @@ def update_images(
         drawn, states = namespace.recall(_DRAWN_BUCKETS) or {}, _states(namespace, grids, bounds)
         stale = F.col(BUCKET).isin([name for name in states if states[name] != drawn.get(name)])
         images = namespace.read(MAP_IMAGES).where(stale)
-        _draw_outdated(namespace, maps.where(stale), images, limits, bounds)
+        keys = _draw_outdated(namespace, maps.where(stale), images, limits, bounds)
     else:
         _draw_all(namespace, maps, limits, bounds)
+        keys = maps.select(*MAP_KEY)
     if chips is None:
         namespace.remember(_DRAWN_BUCKETS, _states(namespace, grids, bounds))
+    return keys
+
+
+def _read_once(limits: DataFrame) -> DataFrame:
+    """The limits in memory for all steps of an update, unless they are too many to broadcast."""
+    head = limits.limit(BROADCAST_ROWS + 1).toArrow()
+    if head.num_rows > BROADCAST_ROWS:
+        return limits
+    return limits.sparkSession.createDataFrame(head, limits.schema)
 
 
 def _states(namespace: Namespace, *settings: object) -> dict[str, str]:
@@ -111,35 +124,50 @@ def _states(namespace: Namespace, *settings: object) -> dict[str, str]:
 
 def _draw_all(namespace: Namespace, maps: DataFrame, limits: DataFrame, bounds: Bounds) -> None:
     """Share the maps out in the order of their buckets, so that the images need no shuffle."""
-    dies, tasks = F.col("wafer_map"), -(-maps.count() // _IMAGES_PER_TASK)
+    dies, counts = F.col("wafer_map"), dict(maps.groupBy(BUCKET).count().collect())
+    tasks = max(task_count(namespace.spark), -(-sum(counts.values()) // _IMAGES_PER_TASK))
     shared = (
         maps.withColumn("wafer_map", packed(dies))
-        .repartitionByRange(max(task_count(namespace.spark), tasks), BUCKET, F.xxhash64(*MAP_KEY))
+        .repartitionById(tasks, _task_in_bucket_order(counts, tasks))
         .withColumn("wafer_map", unpacked(dies))
     )
     namespace.materialize(MAP_IMAGES, _image_rows(shared, limits, bounds, key=()), gathered=True)
 
 
+def _task_in_bucket_order(counts: dict[str, int], tasks: int) -> Column:
+    """A map's task, if the buckets are laid end to end and cut into equal shares.
+
+    Range partitioning would do the same, but reads all maps once more to find where to cut.
+    """
+    sizes = (counts.get(str(n), 0) for n in range(max(map(int, counts), default=0) + 1))
+    starts, bucket = F.lit(list(accumulate(sizes, initial=0))), F.col(BUCKET).cast("int")
+    place = starts[bucket] + F.pmod(F.xxhash64(*MAP_KEY), starts[bucket + 1] - starts[bucket])
+    return whole_quotient(place * tasks, sum(counts.values()) or 1).cast("int")
+
+
 def _draw_outdated(
     namespace: Namespace, maps: DataFrame, images: DataFrame, limits: DataFrame, bounds: Bounds
-) -> None:
-    outdated = join_on_key(
-        maps.select(*_IMAGE_FACTS, BUCKET), images.select(*_IMAGE_FACTS), _IMAGE_FACTS, "left_anti"
+) -> DataFrame:
+    picture, labels = (*MAP_KEY, "drawn_from"), F.struct("measurement_count", START)
+    pictures = images.select(*picture, labels.alias("stored"))
+    outdated = checkpoint(
+        join_on_key(maps.select(*_IMAGE_FACTS, BUCKET), pictures, picture, "left")
+        .where(~labels.eqNullSafe(F.col("stored")))
+        .select(*_IMAGE_FACTS, BUCKET, F.isnotnull("stored").alias("pictured"))
     )
-    picture = (*MAP_KEY, "drawn_from")
-    pictures = images.select(*picture, F.lit(True).alias("pictured"))
-    outdated = checkpoint(join_on_key(outdated, pictures, picture, "left"))
     counts = dict(outdated.groupBy(BUCKET).count().collect())
     buckets, count = list(counts), sum(counts.values())
+    unpictured = outdated.where(~F.col("pictured")).select(*MAP_KEY)
     if not buckets:
-        return
+        return unpictured
     maps, images = (rows.where(F.col(BUCKET).isin(buckets)) for rows in (maps, images))
-    unpictured = as_lookup(outdated.where(F.isnull("pictured")).select(*MAP_KEY), count)
-    drawn = _image_rows(join_on_key(maps, unpictured, MAP_KEY, "left_semi"), limits, bounds)
+    wanted = join_on_key(maps, as_lookup(unpictured, count), MAP_KEY, "left_semi")
+    drawn = _image_rows(wanted, limits, bounds)
     reusable = images.drop("measurement_count", START, BUCKET)
     facts = as_lookup(outdated.where("pictured").select(*_IMAGE_FACTS), count)
     relabelled = join_on_key(facts, reusable, picture, "inner")
     namespace.upsert(MAP_IMAGES, drawn.unionByName(relabelled))
+    return unpictured
 
 
 def _maps_to_draw(namespace: Namespace, limits: DataFrame, bounds: Bounds) -> DataFrame:
