Read each stored reading once in stream_probe_final_pairs

Symptom: stream_probe_final_pairs read the readings that it had just stored four times over.
Evidence: On 10 million source rows, four scans of a history of 7,743,035 rows made up 30,863,550 of the 41,633,191 rows read. Two only listed dates, and each side of the join also read the other side's rows.
Fix: Store prober and final test readings in separate partitions, whose names also give the dates. A join with an empty side is skipped, a large side is never broadcast, and histories in the older layout still resume.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 907 -> 908 s, shuffle 5.20 -> 5.13 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 1.82 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 3947 -> 3954 s, shuffle 31.87 -> 31.51 GB, spill 0.00 -> 0.00 GB, read 19.48 -> 11.15 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 916 -> 838 s, shuffle 5.20 -> 5.13 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 1.82 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -13,7 +13,7 @@ from waferline.schema import MAP_KEY, START
 from waferline.sources.namespace import BATCH, Table
 
 BUCKET = "bucket"
-# In an appended table: a start date or a bucket, then ``_`` and the batch.
+# In an appended table: a start date or a bucket, perhaps a process, and the batch, joined by ``_``.
 SLICE = "slice"
 UNDATED = "undated"
 
@@ -34,6 +34,10 @@ def _start_date(_: int) -> Column:
     return F.coalesce(utc_date(START).cast("string"), F.lit(UNDATED))
 
 
+def _start_date_and_process(buckets: int) -> Column:
+    return F.concat_ws("_", _start_date(buckets), "process")
+
+
 def _bucketed(name: str, key: tuple[str, ...] = MAP_KEY) -> Table:
     return Table(name, key, BUCKET, _bucket)
 
@@ -90,7 +94,9 @@ PATTERN_COMPONENTS = Table("model_pattern_components")
 VALID_READINGS = Table("live_valid_readings", partition=BATCH)
 REJECTED_READINGS = Table("quarantine_readings", partition=BATCH)
 DISTINCT_READINGS = _history("live_distinct_readings")
-PAIRING_READINGS = _history("live_pairing_readings")
+PAIRING_READINGS = Table(
+    "live_pairing_readings", partition=SLICE, partition_value=_start_date_and_process
+)
 PROBE_FINAL_PAIRS = Table("live_probe_final_pairs", partition=BATCH)
 BOUNDED_MAPS = _by_run("live_bounded_maps")
 CLOSING_MAPS = _by_run("live_closing_maps")

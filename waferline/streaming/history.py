@@ -7,7 +7,7 @@ stream state, that history would grow on the executors without limit.
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waferline.functions.instants import utc_date
@@ -44,8 +44,25 @@ def in_slices(stored: DataFrame, names: Iterable[str]) -> DataFrame:
     return stored.where(F.substring_index(SLICE, "_", 1).isin(sorted(names)))
 
 
+def is_mixed() -> Column:
+    """True for a slice that is not named after a process, and so can hold rows of any."""
+    return F.array_size(F.split(SLICE, "_")) == 2
+
+
+def of_process(stored: DataFrame, process: str) -> DataFrame:
+    """The stored rows of one process. Slices that are named after another are not read."""
+    slices = stored.where(is_mixed() | F.col(SLICE).contains(f"_{process}_"))
+    return slices.where(F.col("process") == process)
+
+
 def start_dates(rows: DataFrame) -> list[date | None]:
-    """The UTC dates on which the rows' runs started."""
+    """The UTC dates on which the rows' runs started.
+
+    Stored rows are not read: their dates are those of the slices that a scan of them would open.
+    """
+    if SLICE in rows.columns:
+        days = {path.rpartition(f"/{SLICE}=")[2].partition("_")[0] for path in rows.inputFiles()}
+        return [None if day == UNDATED else date.fromisoformat(day) for day in days]
     return [day for (day,) in rows.select(utc_date(START)).distinct().collect()]
 
 

@@ -22,12 +22,14 @@ from waferline.sources.namespace import Namespace
 from waferline.streaming.history import (
     append_unseen,
     before_batch,
+    is_mixed,
     of_batch,
+    of_process,
     start_dates,
     started_on,
 )
 from waferline.streaming.sinks import write_incremental
-from waferline.streaming.sizing import small_tasks
+from waferline.streaming.sizing import FILE_BYTES_PER_TASK, file_bytes, small_tasks
 
 _DIE = ("serial_number", "chip")
 
@@ -61,20 +63,21 @@ def pair_probe_and_final(
 
     Either side may come first, however late. A pair belongs to the batch that first brought the
     later of its two readings, so it is made once, from the stored dates within reach of the new
-    rows.
+    rows. The two sides are stored apart, so that neither is read to find the other.
     """
-    probing, testing = (F.col("process") == name for name in (PROBER, FINAL_TEST))
 
     def within_reach(stored: DataFrame, fresh: DataFrame, direction: int) -> DataFrame:
         steps = [timedelta(days=direction * n) for n in range(1 - (-within).days)]
         return started_on(stored, (day + step for day in start_dates(fresh) for step in steps))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_unseen(namespace, PAIRING_READINGS, batch, batch_id)
+        if not _stored_mixed(namespace, batch_id):
+            append_unseen(namespace, PAIRING_READINGS, batch, batch_id)
         stored = namespace.read(PAIRING_READINGS)
-        probes, finals = (of_batch(stored, batch_id).where(side) for side in (probing, testing))
-        all_finals = within_reach(stored.where(testing), probes, 1)
-        old_probes = within_reach(before_batch(stored, batch_id).where(probing), finals, -1)
+        probed, tested = (of_process(stored, process) for process in (PROBER, FINAL_TEST))
+        probes, finals = (of_batch(side, batch_id) for side in (probed, tested))
+        all_finals = within_reach(tested, probes, 1)
+        old_probes = within_reach(before_batch(probed, batch_id), finals, -1)
         pairs = _pairs(probes, all_finals, within).union(_pairs(old_probes, finals, within))
         namespace.append_batch(PROBE_FINAL_PAIRS, pairs, batch_id)
 
@@ -83,9 +86,25 @@ def pair_probe_and_final(
     write_incremental(namespace, PROBE_FINAL_PAIRS, readings, write)
 
 
+def _stored_mixed(namespace: Namespace, batch_id: int) -> bool:
+    """Whether a replayed batch is already stored in the older layout, with both sides in a slice.
+
+    Storing it again would add to those slices instead of replacing them.
+    """
+    if not namespace.exists(PAIRING_READINGS):
+        return False
+    return bool(of_batch(namespace.read(PAIRING_READINGS), batch_id).where(is_mixed()).inputFiles())
+
+
 def _pairs(probes: DataFrame, finals: DataFrame, within: timedelta) -> DataFrame:
     """Readings meet by die and period, so a much-probed die never meets its whole history."""
     period = period_number(START, within or timedelta(days=1))
+    if not (probes.inputFiles() and finals.inputFiles()):
+        # Spark would read one side in full before it found the other empty.
+        probes = probes.limit(0)
+    elif min(file_bytes(probes), file_bytes(finals)) > FILE_BYTES_PER_TASK:
+        # Files that look small enough to broadcast can hold more readings than fit in a task.
+        probes = probes.hint("merge")
 
     def side(rows: DataFrame, name: str, periods: Column) -> DataFrame:
         reading = F.col(START).alias(f"{name}_start"), F.col(VALUE).alias(f"{name}_value")

@@ -39,14 +39,18 @@ def partitions_to_fit(
     split = _bytes(spark, spark.conf.get(_SPLIT))
 
     def full_splits(rows: DataFrame) -> int:
-        size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
         # Spark vastly overstates a size that it cannot work out.
-        return min(-(-size // split), rows.rdd.getNumPartitions())
+        return min(-(-file_bytes(rows) // split), rows.rdd.getNumPartitions())
 
     needed = sum(map(full_splits, inputs))
     return _overridden(spark, {_PARTITIONS: max(needed, int(spark.conf.get(_PARTITIONS)))})
 
 
+def file_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the rows' size, which goes by the files that it would read."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _bytes(spark: SparkSession, size: str) -> int:
     return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)
 
